@@ -1 +1,5 @@
-"""Column expressions: columns in, a column out, evaluated in the JVM."""
+"""Column expressions, evaluated in the JVM.
+
+Those that are repeated for many columns take the column's name and are written as one piece of SQL:
+each operation on a ``Column`` object is a round trip to the JVM, and hundreds of them add up to seconds.
+"""

@@ -6,32 +6,40 @@ from pyspark.sql import functions as F
 from homeband.functions.numbers import finite
 from homeband.schema import BANDS
 
+_BANDS = ", ".join(f"'{band}'" for band in BANDS)
+
 
 def is_band(label: str) -> Column:
     """Whether the column ``label`` holds exactly one of the five bands."""
-    return F.col(label).isin(*BANDS)
+    return F.expr(f"{label} IN ({_BANDS})")
 
 
 def band_code(label: str) -> Column:
     """The band's code, 1 (cheapest) to 5; null for anything that is no band."""
-    return F.nullif(F.array_position(F.lit(list(BANDS)), F.col(label)).cast("int"), F.lit(0))
+    return _numbered(label, 1)
 
 
 def band_index(label: str) -> Column:
     """The band's position, 0 to 4; null for anything that is no band."""
-    return band_code(label) - 1
+    return _numbered(label, 0)
 
 
-def band_at(index: Column) -> Column:
+def band_at(index: str) -> Column:
     """The band at a position from 0."""
-    return F.get(F.lit(list(BANDS)), index.cast("int"))
+    return F.expr(f"get(array({_BANDS}), int({index}))")
 
 
 def leading_band(figures: str) -> Column:
     """The band with the greatest of five figures in band order; ties go to the cheaper band."""
-    return band_at(F.array_position(figures, F.array_max(figures)) - 1)
+    return band_at(f"array_position({figures}, array_max({figures})) - 1")
 
 
 def confidence(probabilities: str) -> Column:
-    """The greatest finite probability; null if there is none."""
-    return F.array_max(F.transform(probabilities, finite))
+    """The greatest finite probability; null if there is none. Only a list with NaN or infinity is copied."""
+    ordinary = f"array_remove(array_remove({probabilities}, double('nan')), double('inf'))"
+    return F.coalesce(finite(f"array_max({probabilities})"), finite(f"array_max({ordinary})"))
+
+
+def _numbered(label: str, first: int) -> Column:
+    cases = " ".join(f"WHEN '{band}' THEN {number}" for number, band in enumerate(BANDS, first))
+    return F.expr(f"CASE {label} {cases} END")

@@ -7,15 +7,15 @@ while refusing ``4.0`` as an integer, so both steps are spelled out here.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from homeband.functions.numbers import finite
-
 # The spellings that exports use for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _NEXT_FIELD = rf'\G("{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+),'
+_DIGITS = r"\A\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _ZERO_MANTISSA = r"\A[^1-9eE]*+(?:[eE]|\z)"
+_FLAG = r"\A(?i:true|false|1|0)\z"
 
 
 def raw_fields(record: Column) -> Column:
@@ -28,31 +28,32 @@ def is_malformed(record: Column, fields: Column, width: int) -> Column:
     return (F.size(fields) > width) | (F.octet_length(F.array_join(fields, ",")) != F.octet_length(record))
 
 
-def unquote(field: Column) -> Column:
-    """A field's text without its enclosing quotes, and with doubled quotes made single."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unquoted(field: str) -> Column:
+    """A raw field's text without its enclosing quotes, and with doubled quotes made single."""
+    inner = rf"""regexp_replace({field}, r'\A"({_QUOTED_TEXT})"', '$1')"""
+    return F.expr(f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})""")
 
 
-def without_null_token(text: Column) -> Column:
-    """``text``, or null where it spells a missing value."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+def without_null_token(text: str) -> Column:
+    """The column ``text``, or null where it spells a missing value."""
+    return F.expr(f"IF({text} IN {NULL_TOKENS}, NULL, {text})")
 
 
-def typed(text: Column, data_type: str) -> Column:
-    """``text`` as a value of ``data_type``; null where it does not fit."""
+def typed(text: str, data_type: str) -> Column:
+    """The column ``text`` as a value of ``data_type``; null where it does not fit."""
+    cast, size = f"try_cast({text} AS {data_type})", f"abs(try_cast({text} AS double))"
     if data_type == "string":
-        return text
+        return F.col(text)
     if data_type == "boolean":
-        return F.when(text.rlike(r"\A(?i:true|false|1|0)\z"), text.try_cast("boolean"))
-    number = finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+        return F.expr(f"IF({text} RLIKE r'{_FLAG}', {cast}, NULL)")
     if data_type == "double":
-        return number
-    # Whole numbers go through a decimal, because a double cannot hold every 64-bit id.
-    exact = F.when(F.abs(number) >= 1, text.try_cast("decimal(38,18)"))
-    is_zero = (number == 0) & text.rlike(_ZERO_MANTISSA)
-    return (
-        F.when(text.rlike(r"\A\d++\z"), text.try_cast(data_type))
-        .when(exact % 1 == 0, exact.try_cast(data_type))
-        .when(is_zero, 0)
+        return F.expr(f"IF({text} RLIKE r'{_DECIMAL}' AND {size} < double('inf'), {cast}, NULL)")
+    # Whole numbers such as 4.0 go through a decimal, because a double cannot hold every 64-bit id.
+    exact = f"try_cast({text} AS decimal(38, 18))"
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_DIGITS}' THEN {cast}
+                 WHEN {text} NOT RLIKE r'{_DECIMAL}' THEN NULL
+                 WHEN {text} RLIKE r'{_ZERO_MANTISSA}' THEN 0
+                 WHEN {size} >= 1 AND {size} < 1e19 AND {exact} % 1 = 0 THEN try_cast({exact} AS {data_type})
+            END"""
     )

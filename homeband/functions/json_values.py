@@ -1,12 +1,13 @@
-"""Strict reading of untrusted JSON objects. The text is only ever parsed, never executed."""
+"""Strict reading of untrusted JSON objects. The text is only ever parsed, never executed.
+
+Members are read as variants, which remember how they were written: ``"3"``, ``3`` and ``3.0`` all differ.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NULL, TEXT, FLAG, INTEGER = "VOID", "STRING", "BOOLEAN", "BIGINT"
-
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -14,12 +15,12 @@ _STRICT = {
 }
 
 
-def strict_object(text: Column, keys: Sequence[str]) -> Column:
+def strict_object(text: str, keys: Sequence[str]) -> Column:
     """The top-level ``keys`` as a struct of variants; null unless ``text`` is exactly one JSON object.
 
-    An absent key is a null field, while a JSON null is a variant of type ``NULL``. Spark's parser stops
-    after the first value and ignores what follows, so the text is placed in an envelope that ends with
-    the text's own hash: the parser only reaches that seal when nothing trails the object.
+    An absent key is a null field, while a JSON null is a variant. Spark's parser stops after the first
+    value and ignores what follows, so the text is placed in an envelope that ends with the text's own
+    hash: the parser only reaches that seal when nothing trails the object.
     """
     seal = F.xxhash64(text)
     envelope = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
@@ -29,11 +30,17 @@ def strict_object(text: Column, keys: Sequence[str]) -> Column:
     return F.get(intact, 0)["body"]
 
 
-def json_type(value: Column) -> Column:
-    """The type of a variant as the JSON text wrote it (2010 is an ``INTEGER``, 2010.0 is not)."""
-    return F.schema_of_variant(value)
+def json_text(member: str) -> Column:
+    """A variant's text if it is a JSON string, else null."""
+    return F.expr(f"IF(schema_of_variant({member}) = 'STRING', try_cast({member} AS string), NULL)")
+
+
+def json_number(member: str, flags: bool = False) -> Column:
+    """A variant's value if it is a JSON number, else null. With ``flags``, booleans count as 1 and 0."""
+    refused = "'STRING'" if flags else "'STRING', 'BOOLEAN'"
+    return F.expr(f"IF(schema_of_variant({member}) IN ({refused}), NULL, try_cast({member} AS double))")
 
 
-def is_number_type(type_name: Column) -> Column:
-    """Whether a result of ``json_type`` stands for a JSON number."""
-    return type_name.isin(INTEGER, "DOUBLE") | type_name.startswith("DECIMAL")
+def is_json_integer(member: str) -> Column:
+    """Whether a variant is a number written without fraction or exponent."""
+    return F.expr(f"schema_of_variant({member}) <=> 'BIGINT'")

@@ -1,18 +1,14 @@
 """Arithmetic that treats gaps and zero divisors the same way everywhere."""
 
-import math
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite(number: Column) -> Column:
-    """``number`` as a double; null where it is NaN or infinite."""
-    value = number.cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+def finite(number: str) -> Column:
+    """A column or SQL expression as a double; null where it is NaN or infinite."""
+    return F.expr(f"IF(abs(double({number})) < double('inf'), double({number}), NULL)")
 
 
 def ratio_or_zero(part: Column, whole: Column) -> Column:
@@ -26,11 +22,11 @@ def rounded_ratio(part: Column, whole: Column, decimals: int) -> Column:
     return F.bround(exact, decimals).cast("double")
 
 
-def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of ``conditions`` hold in a row."""
-    return reduce(operator.add, (condition.cast("int") for condition in conditions), F.lit(0))
+def null_count(names: Iterable[str]) -> Column:
+    """How many of the named columns are null in a row."""
+    return F.expr(" + ".join(f"int({name} IS NULL)" for name in names))
 
 
 def none_null(names: Iterable[str]) -> Column:
     """Whether all the named columns have a value."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))

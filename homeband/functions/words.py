@@ -1,19 +1,15 @@
 """Words of a description, and the fixed word lists that features are built on."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Words that signal luxury, good condition and amenities. "high-end" never matches: hyphens separate words.
 KEYWORDS = {
-    "luxury": (
-        "luxury", "premium", "elegant", "stunning", "beautiful",
-        "custom", "designer", "gourmet", "exclusive", "high-end",
-    ),
-    "condition": ("new", "renovated", "updated", "modern", "fresh", "recent", "remodeled", "immaculate"),
-    "amenity": (
-        "pool", "spa", "garage", "fireplace", "patio",
-        "deck", "garden", "view", "waterfront", "gated",
-    ),
+    "luxury": "luxury premium elegant stunning beautiful custom designer gourmet exclusive high-end".split(),
+    "condition": "new renovated updated modern fresh recent remodeled immaculate".split(),
+    "amenity": "pool spa garage fireplace patio deck garden view waterfront gated".split(),
 }
 
 # Two English words written as one; each comes apart after its third letter.
@@ -22,28 +18,32 @@ FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 # Words that turn the tone of what follows.
 NEGATIONS = ("no", "not", "never")
 
-
-def words(text: Column) -> Column:
-    """The runs of Unicode letters, numbers and underscores in the lower-cased text; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}_]+"), 0)
+# Naming a-z first spares most characters the slower test of their Unicode category.
+_WORD = r"[a-z\p{L}\p{N}_]++"
 
 
-def split_fused(word_list: Column) -> Column:
-    """``word_list`` with each fused word replaced by its two halves."""
+def words(text: str) -> Column:
+    """The runs of Unicode letters, numbers and underscores in the lower-cased column; none for null."""
+    return F.expr(f"regexp_extract_all(lower(coalesce({text}, '')), r'{_WORD}', 0)")
 
-    def parts(word: Column) -> Column:
-        halves = F.array(F.left(word, F.lit(3)), F.substr(word, F.lit(4)))
-        return F.when(word.isin(*FUSED_WORDS), halves).otherwise(F.array(word))
 
-    has_fused = F.arrays_overlap(word_list, F.lit(list(FUSED_WORDS)))
-    return F.when(has_fused, F.flatten(F.transform(word_list, parts))).otherwise(word_list)
+def split_fused(word_list: str) -> Column:
+    """The array column ``word_list`` with each fused word replaced by its two halves."""
+    fused = _quoted(FUSED_WORDS)
+    parts = f"IF(word IN ({fused}), array(left(word, 3), substr(word, 4)), array(word))"
+    apart = f"flatten(transform({word_list}, word -> {parts}))"
+    return F.expr(f"IF(arrays_overlap({word_list}, array({fused})), {apart}, {word_list})")
 
 
-def among(word_list: Column, wanted: tuple[str, ...]) -> Column:
-    """The members of ``word_list`` that are in ``wanted``."""
-    return F.filter(word_list, lambda word: word.isin(*wanted))
+def among(word_list: str, keywords: Iterable[str]) -> Column:
+    """The members of the array column ``word_list`` that are ``keywords``."""
+    return F.expr(f"filter({word_list}, word -> word IN ({_quoted(keywords)}))")
 
 
-def exclamation_count(text: Column) -> Column:
+def exclamation_count(text: str) -> Column:
     """The number of ASCII exclamation marks; 0 for null."""
-    return F.coalesce(F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))), F.lit(0))
+    return F.expr(f"coalesce(octet_length({text}) - octet_length(replace({text}, '!')), 0)")
+
+
+def _quoted(listed: Iterable[str]) -> str:
+    return ", ".join(f"'{word}'" for word in listed)

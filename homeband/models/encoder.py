@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +18,14 @@ from homeband.session import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
-# Tree growing keeps one bin number per row and indicator, so the number of indicators needs a limit.
+# The model goes to every executor, and tree growing keeps a number per row and indicator.
 MAX_INDICATORS = 4096
 
 VECTOR, LABEL = "_vector", "_label"
 
+# Few enough to leave out the noise that the order of a distributed sum puts into a mean or a spread.
+_SCALE_DIGITS = 9
+
 
 class NoTrainingRowsError(ValueError):
     """There is no listing that a model could learn from."""
@@ -47,13 +50,13 @@ class TrainingSet:
     partitions: int
 
 
-def encode_training_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet:
+def encode_training_rows(rows: DataFrame, features: Sequence[str] = FEATURES, fits_at_once: int = 1) -> TrainingSet:
     """Fit standardization and one-hot encoding on trainable ``rows`` and lay them out for tree growing.
 
     Bootstrap draws depend on where each row lies, so the layout is derived from the rows alone and
     checkpointed: the same listings give the same forest, whatever the files, the cluster or its failures.
-    Each partition sends its own histograms for every tree node, which is why their number grows only with
-    the square root of the rows.
+    Each partition sends its own histograms for every tree node. Their number therefore grows only with the
+    square root of the rows, and is smaller where ``fits_at_once`` forests will share the cluster.
     """
     band_sizes, scales, indicators = concurrently(
         rows.sparkSession,
@@ -66,13 +69,12 @@ def encode_training_rows(rows: DataFrame, features: Sequence[str] = FEATURES) ->
     count = sum(band_sizes.values())
     if not count:
         raise NoTrainingRowsError("No listing has both a price band and all features, so no model can be fitted.")
-    encoder = PipelineModel(_stages(rows, scales, indicators))
+    encoder = PipelineModel(_stages(scales, indicators))
     slots = (*(Slot(name, name) for name in scales), *indicators)
-    partitions = math.ceil(math.sqrt(count) / 30)
-    # Declared as plain numbers, indicators split just as they would as categories, and faster.
+    partitions = math.ceil(math.sqrt(count / fits_at_once) / 30)
     vectors = encoder.transform(rows.repartition(partitions, "uid").sortWithinPartitions("uid")).select(
         band_index("price_range").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": len(BANDS)}}),
-        F.col(VECTOR).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(slots)}}),
+        VECTOR,
     )
     classes = tuple(band for band in BANDS if band in band_sizes)
     return TrainingSet(encoder, slots, classes, materialize(vectors), count, partitions)
@@ -81,30 +83,24 @@ def encode_training_rows(rows: DataFrame, features: Sequence[str] = FEATURES) ->
 def _learn_indicators(rows: DataFrame, columns: Sequence[str]) -> list[Slot]:
     if not columns:
         return []
-    counts = category_counts(rows, columns).orderBy(F.desc("listing_count"), "feature_name")
-    commonest = counts.limit(MAX_INDICATORS + 1).collect()
+    commonest = category_counts(rows, columns).orderBy(F.desc("listing_count"), "feature_name").take(MAX_INDICATORS + 1)
     if len(commonest) > MAX_INDICATORS:
         log.warning("The model knows the %d commonest categories and treats the rest as unseen.", MAX_INDICATORS)
     return sorted(Slot(row.feature_name, row.column_name) for row in commonest[:MAX_INDICATORS])
 
 
-def _stages(rows: DataFrame, scales: Mapping[str, Scale], indicators: Sequence[Slot]) -> list[Transformer]:
-    columns = sorted({slot.feature for slot in indicators})
-    names, indices, hots = ([f"_{column}_{step}" for column in columns] for step in ("name", "index", "hot"))
-    # Nine digits leave out the noise that the order of a distributed sum puts into the statistics.
-    scaled = [
-        f"nanvl(coalesce(({name} - double('{scale.mean:.9g}')) / double('{scale.divisor:.9g}'), 0), 0) AS _{name}"
-        for name, scale in scales.items()
+def _stages(scales: Mapping[str, Scale], indicators: Sequence[Slot]) -> list[Transformer]:
+    """A missing number becomes the mean, so that rows whose prediction is not wanted pass without an error."""
+    parts = [f"_{name}" for name in scales]
+    columns = [
+        f"coalesce(nanvl({scale.apply_to(name, _SCALE_DIGITS)}, NULL), 0) AS _{name}" for name, scale in scales.items()
     ]
-    named = [f"concat('{column}_', {column}) AS {name}" for column, name in zip(columns, names)]
-    stages: list[Transformer] = [SQLTransformer(statement=f"SELECT *, {', '.join(scaled + named)} FROM __THIS__")]
-    if columns:
-        labels = [[slot.name for slot in indicators if slot.feature == column] for column in columns]
-        stages += [
-            StringIndexerModel.from_labels(known, name, index, handleInvalid="keep")
-            for known, name, index in zip(labels, names, indices)
-        ]
-        # The last index stands for null and unseen categories; dropping it leaves them all zeros.
-        one_hot = OneHotEncoder(inputCols=indices, outputCols=hots, dropLast=True)
-        stages.append(one_hot.fit(PipelineModel(stages).transform(rows)))
-    return [*stages, VectorAssembler(inputCols=[f"_{name}" for name in scales] + hots, outputCol=VECTOR)]
+    one_hot = []
+    if indicators:
+        # Counting a row's category names against the known ones leaves null and unseen categories all zeros.
+        names = (f"coalesce('{name}_' || {name}, '')" for name in sorted({slot.feature for slot in indicators}))
+        columns.append(f"array({', '.join(names)}) AS _categories")
+        one_hot.append(CountVectorizerModel.from_vocabulary([slot.name for slot in indicators], "_categories", "_hot"))
+        parts.append("_hot")
+    derive = SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+    return [derive, *one_hot, VectorAssembler(inputCols=parts, outputCol=VECTOR)]

@@ -103,6 +103,7 @@ def grow(training: TrainingSet, block: TreeBlock, seed: int) -> RandomForestClas
         featureSubsetStrategy="sqrt",
         seed=seed + (block.first << 32),
         cacheNodeIds=True,
+        checkpointInterval=16,
     )
     return classifier.fit(training.vectors)
 
@@ -137,10 +138,9 @@ def join_blocks(
     """One stock forest model from the blocks stored at the given paths, cut back to ``min_split``."""
 
     def renumbered(tables: list[DataFrame]) -> DataFrame:
-        shifted = (
-            table.withColumn("treeID", F.col("treeID") + block.first)
-            for table, block in zip(tables, stored.values())
-        )
+        number = tables[0].columns[0]
+        blocks = zip(tables, stored.values())
+        shifted = (table.withColumn(number, F.col(number) + block.first) for table, block in blocks)
         return reduce(DataFrame.unionByName, shifted)
 
     header = json.loads(spark.read.text(f"{next(iter(stored))}/metadata").first().value)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from homeband.functions.numbers import none_null
 from homeband.models.price_model import ModelNotLoadedError, PriceModel
 from homeband.operators.cleaning import fill_gaps, with_derived_features, with_model_values
-from homeband.operators.requests import check_requests, distinct_requests, with_property_index
+from homeband.operators.requests import check_requests, with_property_index
+from homeband.operators.revisions import drop_copies
 from homeband.operators.validation import with_validation_error
-from homeband.schema import BANDS, INPUTS, NUMBER_OR_FLAG_INPUTS, SOURCE_NAMES
+from homeband.schema import BANDS, NUMBER_OR_FLAG_INPUTS, REQUIRED_FEATURES
 from homeband.session import small_table
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,10 @@ NOT_LOADED_ANSWER = "Model not loaded. Please check model file."
 
 PREDICTION_COLUMNS = ("prediction", "probabilities", "confidence")
 ANSWER_COLUMNS = ("success", "error", *PREDICTION_COLUMNS, "scored_at")
+ANSWER_SCHEMA = (
+    "request_id bigint, batch_id bigint, success boolean, error string, "
+    "prediction string, probabilities array<double>, confidence double, scored_at timestamp"
+)
 
 
 def score_listings(listings: DataFrame, model: PriceModel, fill: bool = False) -> DataFrame:
@@ -36,7 +41,7 @@ def score_listings(listings: DataFrame, model: PriceModel, fill: bool = False) -
 
 def answer_requests(requests: DataFrame, model: PriceModel | None) -> DataFrame:
     """One answer per distinct request, in a batch or a stream. Successes carry the time of scoring."""
-    checked = distinct_requests(check_requests(requests.select("request_id", "batch_id", "payload")))
+    checked = drop_copies(check_requests(requests.select("request_id", "batch_id", "payload")), "request_id")
     if model is None:
         types = dict(zip(PREDICTION_COLUMNS, ("string", "array<double>", "double")))
         nulls = {name: F.lit(None).cast(data_type) for name, data_type in types.items()}
@@ -84,12 +89,12 @@ class Predictor:
             "setting": self.model.setting.choices(),
             "training_rows": self.model.training_rows,
             "price_classes": list(self.model.classes),
-            "required_features": [SOURCE_NAMES[name] for name in INPUTS],
+            "required_features": list(REQUIRED_FEATURES),
         }
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Answer a table of ``request_id``, ``batch_id`` and JSON ``payload``."""
-        answers = with_property_index(answer_requests(requests, self.model))
+        answers = with_property_index(answer_requests(requests, self.model), requests)
         return answers.select("request_id", "batch_id", "property_index", *ANSWER_COLUMNS)
 
     def predict_many(self, properties: Sequence[Mapping[str, Any]]) -> list[dict[str, Any]]:

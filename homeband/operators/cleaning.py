@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeband.functions.bands import is_band
-from homeband.functions.numbers import count_true, finite, none_null
-from homeband.operators.order_statistics import group_spans, values_at
+from homeband.functions.numbers import finite, none_null, null_count
+from homeband.operators.order_statistics import OrderStatistics
+from homeband.operators.reshape import long_values
 from homeband.schema import CATEGORIES, DERIVED_FEATURES, FEATURES, INPUTS, NUMERIC_INPUTS
-from homeband.session import concurrently
+from homeband.session import concurrently, small_table
 
 # Ages are counted up to this fixed year, so that a saved model sees the same feature whenever it runs.
 VALUATION_YEAR = 2024
@@ -20,29 +21,27 @@ FillValues = Mapping[str, float | int | str | None]
 def model_value(name: str) -> Column:
     """A listing column as the model sees it: numbers as finite doubles or null, the spa flag as 0 or 1."""
     if name in NUMERIC_INPUTS:
-        return finite(F.col(name))
-    return F.col(name).cast("int") if name == "has_spa" else F.col(name)
+        return finite(name)
+    return F.expr("int(has_spa)") if name == "has_spa" else F.col(name)
 
 
 def with_model_values(listings: DataFrame) -> DataFrame:
     """Turn the inputs into their ``model_value``, leaving gaps open."""
-    return listings.withColumns({name: model_value(name) for name in INPUTS if name in listings.columns})
+    return listings.withColumns({name: model_value(name) for name in _present(listings, INPUTS)})
 
 
-def long_values(table: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and entry of ``values``, with the entry's name as ``group`` beside its ``value``."""
-    wide = table.select(*keep, *(value.alias(name) for name, value in values.items()))
-    return wide.unpivot(list(keep), list(values), "group", "value")
+def with_gap_count(listings: DataFrame) -> DataFrame:
+    """Model values, and ``gap_count``: how many of the listing's inputs are missing."""
+    return with_model_values(listings).withColumn("gap_count", null_count(INPUTS))
 
 
 def exact_medians(table: DataFrame, names: Sequence[str]) -> dict[str, float]:
     """The median of each column's finite values; a column without any has no entry."""
     if not names:
         return {}
-    values = long_values(table, {name: finite(F.col(name)) for name in names})
-    spans = group_spans(values)
-    middles = {name: [(name, (span.rows + 1) // 2), (name, span.rows // 2 + 1)] for name, span in spans.items()}
-    found = values_at(values, spans, [rank for pair in middles.values() for rank in pair])
+    columns = OrderStatistics(table, {name: finite(name) for name in names})
+    middles = {name: [(name, (size + 1) // 2), (name, size // 2 + 1)] for name, size in columns.sizes.items() if size}
+    found = columns.at(rank for pair in middles.values() for rank in pair)
     return {name: found[lower] / 2 + found[upper] / 2 for name, (lower, upper) in middles.items()}
 
 
@@ -51,14 +50,14 @@ def exact_modes(listings: DataFrame, names: Sequence[str]) -> dict[str, str | in
     if not names:
         return {}
     values = long_values(listings, {name: model_value(name).cast("string") for name in names})
-    counts = values.where(F.col("value").isNotNull()).groupBy("group", "value").count()
-    modes = counts.groupBy("group").agg(F.min(F.struct(-F.col("count"), "value"))["value"])
+    counts = values.where("value IS NOT NULL").groupBy("name", "value").count()
+    modes = counts.groupBy("name").agg(F.expr("min_by(value, struct(-count, value))"))
     return {name: mode if name in CATEGORIES else int(mode) for name, mode in modes.collect()}
 
 
 def learn_fill_values(listings: DataFrame, names: Sequence[str] = INPUTS) -> FillValues:
     """The median of each numeric input and the mode of each other one. Absent columns are skipped."""
-    present = [name for name in names if name in listings.columns]
+    present = _present(listings, names)
     medians, modes = concurrently(
         listings.sparkSession,
         [
@@ -72,36 +71,25 @@ def learn_fill_values(listings: DataFrame, names: Sequence[str] = INPUTS) -> Fil
 def fill_gaps(listings: DataFrame, fill_values: FillValues) -> DataFrame:
     """Replace null, NaN and infinite inputs by their fill values."""
     return listings.withColumns(
-        {
-            name: F.coalesce(model_value(name), F.lit(value))
-            for name, value in fill_values.items()
-            if name in listings.columns
-        }
+        {name: F.coalesce(model_value(name), F.lit(fill_values[name])) for name in _present(listings, fill_values)}
     )
 
 
-def gap_count() -> Column:
-    """How many of a listing's inputs are missing."""
-    return count_true(model_value(name).isNull() for name in INPUTS)
-
-
 def with_derived_features(inputs: DataFrame) -> DataFrame:
     """Add the age, room and lot features to model values. A null operand or a zero divisor gives null."""
-    bathrooms, bedrooms = F.col("num_of_bathrooms"), F.col("num_of_bedrooms")
-    rooms = bathrooms + bedrooms
     return inputs.withColumns(
         {
-            "property_age": VALUATION_YEAR - F.col("year_built"),
-            "total_rooms": rooms,
-            "bath_bed_ratio": F.try_divide(bathrooms, bedrooms + 1),
-            "lot_per_room": F.try_divide("lot_size_sq_ft", rooms + 1),
+            "property_age": F.expr(f"{VALUATION_YEAR} - year_built"),
+            "total_rooms": F.expr("num_of_bathrooms + num_of_bedrooms"),
+            "bath_bed_ratio": F.expr("try_divide(num_of_bathrooms, num_of_bedrooms + 1)"),
+            "lot_per_room": F.expr("try_divide(lot_size_sq_ft, num_of_bathrooms + num_of_bedrooms + 1)"),
         }
     )
 
 
 def is_trainable() -> Column:
     """Whether a prepared listing has a band and every feature."""
-    return F.col("price_range").isNotNull() & is_band("price_range") & none_null(FEATURES)
+    return none_null(["price_range", *FEATURES]) & is_band("price_range")
 
 
 def prepare(listings: DataFrame, fill_values: FillValues) -> DataFrame:
@@ -116,34 +104,35 @@ def trainable_rows(listings: DataFrame, fill_values: FillValues | None = None) -
     return with_derived_features(filled).where(is_trainable())
 
 
-def describe_fill_values(listings: DataFrame, fill_values: FillValues) -> DataFrame:
-    """Per input, how its gaps are filled, with what, and how many there are."""
-    rows = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit("median" if name in NUMERIC_INPUTS else "mode").alias("method"),
-            F.lit(None if name in CATEGORIES else value).cast("double").alias("number_value"),
-            F.lit(value if name in CATEGORIES else None).cast("string").alias("text_value"),
-            F.count_if(model_value(name).isNull()).alias("missing"),
-        )
-        for name, value in fill_values.items()
-    ]
-    return listings.select(F.inline(F.array(rows)))
+def count_gaps(listings: DataFrame) -> dict[str, int]:
+    """Per column, how many values are null; in the numeric inputs, NaN and infinity count too."""
+    counts = (f"count_if(`{name}` IS NULL) AS `{name}`" for name in listings.columns)
+    return with_model_values(listings).selectExpr(*counts).first().asDict()
+
+
+def describe_fill_values(listings: DataFrame) -> DataFrame:
+    """Per input that the table has, how its gaps are filled, with what, and how many there are."""
+    inputs = listings.select(_present(listings, INPUTS))
+    learned, gaps = concurrently(inputs.sparkSession, [lambda: learn_fill_values(inputs), lambda: count_gaps(inputs)])
+
+    def row(name: str, value: float | str | None) -> tuple:
+        number, text = (None, value) if name in CATEGORIES else (value, None)
+        return name, "median" if name in NUMERIC_INPUTS else "mode", number, text, gaps[name]
+
+    schema = "column_name string, method string, number_value double, text_value string, missing bigint"
+    return small_table(inputs.sparkSession, [row(*entry) for entry in learned.items()], schema)
 
 
 def gaps_before_and_after(listings: DataFrame, fill_values: FillValues) -> DataFrame:
-    """Per column and in ``total``, the missing values before and after cleaning, counted in one scan."""
-    gaps = {name: model_value(name).isNull() for name in listings.columns}
-    gaps |= {name: F.lit(False) for name in DERIVED_FEATURES}
-    marked = listings.withColumns({f"_gap_{name}": gap for name, gap in gaps.items()})
-    counts = [
-        f"named_struct('name', '{name}', 'before', count_if(_gap_{name}), 'after', count_if({name} IS NULL))"
-        for name in gaps
-    ]
-    return (
-        with_derived_features(fill_gaps(marked, fill_values))
-        .selectExpr(f"inline(array({', '.join(counts)}))")
-        .rollup("name")
-        .agg(F.sum("before").alias("missing_before"), F.sum("after").alias("missing_after"))
-        .select(F.coalesce("name", F.lit("total")).alias("column_name"), "missing_before", "missing_after")
-    )
+    """Per column and in ``total``, the missing values before and after cleaning."""
+    features = with_derived_features(fill_gaps(listings, fill_values)).select(*FEATURES)
+    before, after = concurrently(listings.sparkSession, [lambda: count_gaps(listings), lambda: count_gaps(features)])
+    before |= dict.fromkeys(DERIVED_FEATURES, 0)
+    after = before | after
+    rows = [*zip(before, before.values(), after.values()), ("total", sum(before.values()), sum(after.values()))]
+    return small_table(listings.sparkSession, rows, "column_name string, missing_before bigint, missing_after bigint")
+
+
+def _present(listings: DataFrame, names: Sequence[str] | FillValues) -> list[str]:
+    columns = listings.columns
+    return [name for name in names if name in columns]

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeband.functions.bands import band_code, is_band
-from homeband.operators.cleaning import long_values
+from homeband.operators.ranking import with_position
+from homeband.operators.reshape import long_values
 
 
 def price_correlations(listings: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -16,27 +17,27 @@ def price_correlations(listings: DataFrame, features: Sequence[str], by: Sequenc
     summation error can leave a constant column with a tiny variance.
     """
     coded = listings.where(is_band("price_range")).withColumn("code", band_code("price_range"))
-    values = long_values(coded, {name: F.col(name).cast("double") for name in features}, keep=[*by, "code"])
-    varies = (F.min("value") < F.max("value")) & (F.min("code") < F.max("code"))
-    pearson = F.try_divide(F.covar_pop("value", "code"), F.stddev_pop("value") * F.stddev_pop("code"))
+    values = long_values(coded, {name: F.expr(f"double({name})") for name in features}, keep=[*by, "code"])
+    varies = "min(value) < max(value) AND min(code) < max(code)"
+    pearson = "try_divide(covar_pop(value, code), stddev_pop(value) * stddev_pop(code))"
     return (
-        values.where(F.col("value").isNotNull())
-        .groupBy(*by, F.col("group").alias("feature"))
-        .agg(F.count("*").alias("pairs"), F.when(varies & ~F.isnan(pearson), pearson).alias("correlation"))
+        values.where("value IS NOT NULL")
+        .groupBy(*by, F.expr("name AS feature"))
+        .agg(F.expr("count(*) AS pairs"), F.expr(f"IF({varies}, nanvl({pearson}, NULL), NULL) AS correlation"))
     )
 
 
 def ranked_price_correlations(listings: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The defined correlations, highest first. The window sees one row per feature."""
-    order = Window.orderBy(F.desc("correlation"), "feature")
-    defined = price_correlations(listings, features).where(F.col("correlation").isNotNull())
-    return defined.withColumn("correlation_rank", F.row_number().over(order))
+    """The defined correlations, highest first; those that differ only by rounding error go by name."""
+    defined = price_correlations(listings, features).where("correlation IS NOT NULL")
+    ranked = with_position(defined.selectExpr("*", "-round(correlation, 12) AS lag"), ["lag", "feature"], "place")
+    return ranked.selectExpr(*defined.columns, "int(place + 1) AS correlation_rank")
 
 
 def means_by_label(listings: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's mean per label as stored; listings without a label are left out."""
     return (
-        listings.where(F.col("price_range").isNotNull())
+        listings.where("price_range IS NOT NULL")
         .groupBy("price_range")
-        .agg(F.count("*").alias("listing_count"), *(F.avg(name).alias(name) for name in features))
+        .agg(F.expr("count(*) AS listing_count"), *(F.expr(f"avg({name}) AS {name}") for name in features))
     )

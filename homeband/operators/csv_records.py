@@ -3,29 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeband.functions.csv_fields import is_malformed, raw_fields, typed, unquote, without_null_token
-from homeband.functions.numbers import count_true
+from homeband.functions.csv_fields import is_malformed, raw_fields, typed, unquoted, without_null_token
 from homeband.schema import LISTING_COLUMNS, LISTING_FIELDS, Field
 
 PROBLEMS = ("malformed", "bad_uid", "bad_value")
-TALLIES = ("records", "skipped", "loaded", *PROBLEMS)
+ORIGIN = ("record_id", "file_name")
+QUARANTINE_COLUMNS = (*ORIGIN, "problem", "csv_text")
 
 
 def is_skipped() -> Column:
     """Whether ``csv_text`` is null, empty or a header."""
-    text = F.col("csv_text")
-    return text.isNull() | (text == "") | F.substring_index(text, ",", 1).isin("uid", '"uid"')
+    return F.expr("""coalesce(csv_text, '') = '' OR substring_index(csv_text, ',', 1) IN ('uid', '"uid"')""")
 
 
 def split_records(records: DataFrame) -> DataFrame:
-    """The records that are not skipped, with ``malformed`` and one text column per listing column."""
-    text, fields = F.col("csv_text"), F.col("_fields")
+    """To raw records, add ``malformed`` and one text column per listing column."""
+    text = F.col("csv_text")
+    fields = {name: unquoted(f"get(_fields, {position})") for position, name in enumerate(LISTING_COLUMNS)}
     return (
-        records.where(~is_skipped())
-        .withColumn("_fields", raw_fields(text))
-        .withColumn("malformed", is_malformed(text, fields, len(LISTING_COLUMNS)))
-        .withColumn("_fields", F.transform(F.transform(fields, unquote), without_null_token))
-        .withColumns({name: F.get(fields, position) for position, name in enumerate(LISTING_COLUMNS)})
+        records.withColumn("_fields", raw_fields(text))
+        .withColumns({"malformed": is_malformed(text, F.col("_fields"), len(fields)), **fields})
+        .withColumns({name: without_null_token(name) for name in fields})
         .drop("_fields")
     )
 
@@ -36,71 +34,51 @@ def type_fields(fields: DataFrame) -> DataFrame:
     A record with a problem has null listing columns and keeps its ``csv_text``; the others drop the text.
     """
     present = _present(fields)
-    problem = (
-        F.when(F.col("malformed"), "malformed")
-        .when(F.col("_typed_uid").isNull(), "bad_uid")
-        .when(count_true(_is_unfit(field) for field in present) > 0, "bad_value")
+    problem = F.expr(
+        "CASE WHEN malformed THEN 'malformed' WHEN _typed_uid IS NULL THEN 'bad_uid' "
+        f"WHEN {' OR '.join(map(_unfit, present))} THEN 'bad_value' END"
     )
-    sound = F.col("problem").isNull()
+    values = {field.name: F.expr(f"IF(problem IS NULL, _typed_{field.name}, NULL)") for field in present}
     return (
         _with_typed(fields)
         .withColumn("problem", problem)
-        .select(
-            "record_id",
-            "file_name",
-            "problem",
-            *(F.when(sound, F.col(f"_typed_{field.name}")).alias(field.name) for field in present),
-            F.when(~sound, F.col("csv_text")).alias("csv_text"),
-        )
+        .withColumns({**values, "csv_text": F.expr("IF(problem IS NULL, NULL, csv_text)")})
+        .drop("malformed", *(f"_typed_{field.name}" for field in present))
     )
 
 
 def separate_problems(records: DataFrame) -> dict[str, DataFrame]:
     """Typed records as two tables: sound ``listings``, and a ``quarantine`` with raw text and problem."""
-    sound = F.col("problem").isNull()
     return {
-        "listings": records.where(sound).drop("problem", "csv_text"),
-        "quarantine": records.where(~sound).select("record_id", "file_name", "problem", "csv_text"),
+        "listings": records.where("problem IS NULL").drop("problem", "csv_text"),
+        "quarantine": records.where("problem IS NOT NULL").select(*QUARANTINE_COLUMNS),
     }
 
 
-def file_tallies(records: DataFrame, typed_records: DataFrame) -> DataFrame:
-    """Per file, how many raw ``records`` were skipped, loaded or set aside for each problem."""
-    skipped = records.where(is_skipped()).select("file_name", F.lit("skipped").alias("verdict"))
-    read = typed_records.select("file_name", F.coalesce("problem", F.lit("loaded")).alias("verdict"))
-    verdicts = [F.count_if(F.col("verdict") == name).alias(name) for name in TALLIES[1:]]
-    return skipped.unionByName(read).groupBy("file_name").agg(F.count("*").alias("records"), *verdicts)
-
-
 def field_quality(fields: DataFrame) -> DataFrame:
     """Per file and column, the null and the unfit fields of split records that are not malformed."""
-    columns = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("records"),
-            F.count_if(F.col(field.name).isNull()).alias("null_fields"),
-            F.count_if(_is_unfit(field)).alias("unfit_fields"),
-        )
+    columns = ", ".join(
+        f"struct('{field.name}' AS column_name, count(*) AS records, "
+        f"count_if({field.name} IS NULL) AS null_fields, count_if({_unfit(field)}) AS unfit_fields)"
         for field in _present(fields)
-    ]
+    )
     # A plain filter would be pushed below the projections and split every record a second time.
     return (
         _with_typed(fields)
         .groupBy("file_name", "malformed")
-        .agg(F.array(columns).alias("columns"))
-        .select("file_name", F.inline(F.when(~F.col("malformed"), F.col("columns"))))
+        .agg(F.expr(f"array({columns}) AS columns"))
+        .selectExpr("file_name", "inline(IF(malformed, NULL, columns))")
     )
 
 
 def _present(fields: DataFrame) -> list[Field]:
-    return [field for field in LISTING_FIELDS if field.name in fields.columns]
+    columns = fields.columns
+    return [field for field in LISTING_FIELDS if field.name in columns]
 
 
 def _with_typed(fields: DataFrame) -> DataFrame:
-    return fields.withColumns(
-        {f"_typed_{field.name}": typed(F.col(field.name), field.type) for field in _present(fields)}
-    )
+    return fields.withColumns({f"_typed_{field.name}": typed(field.name, field.type) for field in _present(fields)})
 
 
-def _is_unfit(field: Field) -> Column:
-    return F.col(field.name).isNotNull() & F.col(f"_typed_{field.name}").isNull()
+def _unfit(field: Field) -> str:
+    return f"({field.name} IS NOT NULL AND _typed_{field.name} IS NULL)"

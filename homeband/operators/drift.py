@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeband.operators.cleaning import long_values, model_value
+from homeband.operators.cleaning import model_value
 from homeband.operators.encoding import category_counts, learn_scales
+from homeband.operators.reshape import long_values
+from homeband.operators.revisions import distinct_revisions
 from homeband.schema import CATEGORIES, NUMERIC_INPUTS
 from homeband.session import small_table
 
@@ -12,15 +14,14 @@ from homeband.session import small_table
 def unseen_categories(feed: DataFrame, training_rows: DataFrame) -> DataFrame:
     """The feed's categories that no training row has, with how often and since when they come."""
     incoming = (
-        feed.select("feed_id", "uid", "sent_at", *CATEGORIES)
-        .dropDuplicates(["feed_id"])
+        distinct_revisions(feed, "uid", "sent_at", *CATEGORIES)
         .unpivot(["uid", "sent_at"], list(CATEGORIES), "column_name", "category")
-        .where(F.col("category").isNotNull())
+        .where("category IS NOT NULL")
         .groupBy("column_name", "category")
         .agg(
-            F.count("*").alias("feed_rows"),
-            F.count_distinct("uid").alias("listing_count"),
-            F.min("sent_at").alias("first_sent_at"),
+            F.expr("count(*) AS feed_rows"),
+            F.expr("count(DISTINCT uid) AS listing_count"),
+            F.expr("min(sent_at) AS first_sent_at"),
         )
     )
     return incoming.join(category_counts(training_rows), ["column_name", "category"], "anti")
@@ -33,15 +34,16 @@ def weekly_drift(feed: DataFrame, listings: DataFrame) -> DataFrame:
         [(name, scale.mean, scale.std) for name, scale in learn_scales(listings, NUMERIC_INPUTS).items()],
         "feature string, mean double, std double",
     )
-    rows = feed.dropDuplicates(["feed_id"]).withColumn("week_start", F.trunc(F.to_date("sent_at"), "week"))
+    weeks = feed.withColumn("week_start", F.trunc(F.to_date("sent_at"), "week"))
+    rows = distinct_revisions(weeks, "week_start", *NUMERIC_INPUTS)
     weekly = (
         long_values(rows, {name: model_value(name) for name in NUMERIC_INPUTS}, keep=["week_start"])
-        .groupBy("week_start", F.col("group").alias("feature"))
+        .groupBy("week_start", F.expr("name AS feature"))
         .agg(
-            F.count("*").alias("feed_rows"),
-            F.count_if(F.col("value").isNull()).alias("missing"),
-            F.avg("value").alias("feed_mean"),
+            F.expr("count(*) AS feed_rows"),
+            F.expr("count_if(value IS NULL) AS missing"),
+            F.expr("avg(value) AS feed_mean"),
         )
     )
-    shift = F.try_divide(F.col("feed_mean") - F.col("mean"), "std")
-    return weekly.join(F.broadcast(baseline), "feature").select(*weekly.columns, shift.alias("shift"))
+    compared = weekly.join(F.broadcast(baseline), "feature")
+    return compared.selectExpr(*weekly.columns, "try_divide(feed_mean - mean, std) AS shift")

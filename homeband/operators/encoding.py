@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeband.functions.numbers import finite, none_null
-from homeband.operators.cleaning import long_values
 from homeband.operators.joins import lookup
 from homeband.operators.ranking import with_position
+from homeband.operators.reshape import long_values
 from homeband.schema import CATEGORIES, NUMERIC_FEATURES
 
 
@@ -24,19 +24,24 @@ class Scale(NamedTuple):
     def divisor(self) -> float | None:
         return 1.0 if self.std == 0 else self.std
 
+    def apply_to(self, name: str, digits: int = 17) -> str:
+        """SQL for the column's distance from the mean in standard deviations; null if nothing was learned."""
+        if not self.rows:
+            return "double(NULL)"
+        return f"({name} - double('{self.mean:.{digits}g}')) / double('{self.divisor:.{digits}g}')"
+
 
 def learn_scales(rows: DataFrame, names: Sequence[str] = NUMERIC_FEATURES) -> dict[str, Scale]:
     """Each column's scale. A constant column gets exactly its value and 0, free of summation error."""
     if not names:
         return {}
-    constant = F.min("value") == F.max("value")
     moments = (
-        long_values(rows, {name: finite(F.col(name)) for name in names})
-        .groupBy("group")
+        long_values(rows, {name: finite(name) for name in names})
+        .groupBy("name")
         .agg(
             F.count("value"),
-            F.when(constant, F.min("value")).otherwise(F.avg("value")),
-            F.when(constant, 0.0).otherwise(F.stddev_pop("value")),
+            F.expr("IF(min(value) = max(value), min(value), avg(value))"),
+            F.expr("IF(min(value) = max(value), 0, stddev_pop(value))"),
         )
     )
     learned = {name: Scale(*figures) for name, *figures in moments.collect()}
@@ -45,9 +50,7 @@ def learn_scales(rows: DataFrame, names: Sequence[str] = NUMERIC_FEATURES) -> di
 
 def standardize(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Replace each scaled column by its distance from the mean in standard deviations."""
-    return rows.withColumns(
-        {name: (F.col(name) - F.lit(scale.mean)) / F.lit(scale.divisor) for name, scale in scales.items()}
-    )
+    return rows.withColumns({name: F.expr(scale.apply_to(name)) for name, scale in scales.items()})
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -55,9 +58,9 @@ def category_counts(rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> Dat
     return (
         rows.select(*columns)
         .unpivot([], list(columns), "column_name", "category")
-        .where(F.col("category").isNotNull())
+        .where("category IS NOT NULL")
         .groupBy("column_name", "category")
-        .agg(F.count("*").alias("listing_count"))
+        .agg(F.expr("count(*) AS listing_count"))
         .withColumn("feature_name", F.concat_ws("_", "column_name", "category"))
     )
 
@@ -68,32 +71,30 @@ def learn_vocabulary(rows: DataFrame) -> DataFrame:
     The vocabulary stays a table, so it may be as large as the data makes it.
     """
     numbered = with_position(category_counts(rows), ["column_name", "category"], "slot")
-    return numbered.select("column_name", "category", F.col("slot").cast("int"), "feature_name", "listing_count")
+    return numbered.selectExpr("column_name", "category", "int(slot) AS slot", "feature_name", "listing_count")
 
 
 def with_hot_slots(rows: DataFrame, vocabulary: DataFrame, row_id: str) -> DataFrame:
     """Add ``hot_slots``, the slots of the row's categories. A null or unseen category has none."""
     encoded = rows
     for name in CATEGORIES:
-        slots = vocabulary.where(F.col("column_name") == name)
-        encoded = lookup(encoded, slots.selectExpr(f"category AS {name}", f"slot AS _{name}"), name, row_id)
+        slots = vocabulary.where(f"column_name = '{name}'").selectExpr(f"category AS {name}", f"slot AS _{name}")
+        encoded = lookup(encoded, slots, name, row_id)
     hot_slots = F.array_compact(F.array(*(f"_{name}" for name in CATEGORIES)))
     return encoded.select(*rows.columns, hot_slots.alias("hot_slots"))
 
 
-def with_feature_vector(
-    rows: DataFrame, scales: Mapping[str, Scale], vocabulary: DataFrame, row_id: str
-) -> DataFrame:
+def with_feature_vector(rows: DataFrame, scales: Mapping[str, Scale], vocabulary: DataFrame, row_id: str) -> DataFrame:
     """Add ``features``: the standardized numbers, then one indicator per slot; null if a number is."""
     encoded = standardize(with_hot_slots(rows, vocabulary, row_id), scales)
-    vector = F.concat(F.array(*scales), _indicators(F.col("hot_slots"), vocabulary.count()))
+    vector = F.concat(F.array(*scales), _indicators(vocabulary.count()))
     return encoded.withColumn("features", F.when(none_null(scales), vector))
 
 
-def _indicators(hot_slots: Column, width: int) -> Column:
-    def padded(start: Column, length: Column) -> Column:
-        return F.concat(start, F.array_repeat(F.lit(0.0), length - F.size(start)))
-
-    nothing = F.array().cast("array<double>")
-    up_to_last = F.aggregate(hot_slots, nothing, lambda done, slot: F.array_append(padded(done, slot), 1.0))
-    return padded(up_to_last, F.lit(width))
+def _indicators(width: int) -> Column:
+    """Runs of zeros with a one at each of ``hot_slots``, which is far less work than testing every slot."""
+    return F.expr(
+        f"""aggregate(hot_slots, CAST(array() AS array<double>),
+                      (done, slot) -> concat(done, array_repeat(0D, slot - size(done)), array(1D)),
+                      done -> concat(done, array_repeat(0D, {width} - size(done))))"""
+    )

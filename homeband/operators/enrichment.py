@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeband.functions import json_values
+from homeband.functions.json_values import json_number, strict_object
 from homeband.operators.revisions import latest
 
 SCORE_KEYS = ("sentiment", "luxury_score", "appeal")
@@ -41,19 +41,17 @@ def rating_prompts(listings: DataFrame) -> DataFrame:
 
 def is_usable() -> Column:
     """Whether ``reply`` is exactly one strict JSON object."""
-    return json_values.strict_object(F.col("reply"), SCORE_KEYS).isNotNull()
+    return strict_object("reply", SCORE_KEYS).isNotNull()
 
 
 def with_reply_scores(replies: DataFrame) -> DataFrame:
     """Add ``usable`` and the three scores: a number as it is, 0 for an absent key, and else null."""
 
     def score(key: str) -> Column:
-        value = F.col("_body")[key]
-        is_number = json_values.is_number_type(json_values.json_type(value))
-        return F.when(is_number, value.try_cast("double")).when(F.col("usable") & value.isNull(), 0.0)
+        return F.when(F.expr(f"usable AND _body.{key} IS NULL"), 0.0).otherwise(json_number(f"_body.{key}"))
 
     return (
-        replies.withColumn("_body", json_values.strict_object(F.col("reply"), SCORE_KEYS))
+        replies.withColumn("_body", strict_object("reply", SCORE_KEYS))
         .withColumn("usable", F.col("_body").isNotNull())
         .withColumns({name: score(key) for name, key in zip(REPLY_SCORES, SCORE_KEYS)})
         .drop("_body")

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeband.session import small_table
+
 BROADCAST_BYTES = 32 << 20
-ROWS_PER_SALT = 20_000
-MAX_SALTS = 1 << 16
-MAX_SALTED_KEYS = 10_000
+ROWS_PER_SALT = 50_000
 
+_PROBES_PER_SALT = 25
+_MAX_SALTS = 1 << 16
+_MAX_SALTED_KEYS = 1000
 _FIELD_BYTES = 16
 
 
@@ -25,25 +28,43 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, row_id: str, how: s
     return salted_join(facts, dimension, key, row_id, how)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    row_id: str,
+    how: str = "inner",
+    probe: DataFrame | None = None,
+) -> DataFrame:
     """An inner or left join that spreads the facts of each hot ``key`` over many tasks by ``row_id``.
 
-    Only the dimension rows of the heaviest keys are copied, once per salt. All other keys join unsalted
-    in the same shuffle, so the result is that of a plain join.
+    Only the dimension rows of hot keys are copied, once per salt. All other keys join unsalted in the
+    same shuffle, so the result is that of a plain join whichever keys are taken for hot. They are looked
+    for in ``probe`` if that is a cheaper table than the facts with much the same keys.
     """
-    salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    hot = F.broadcast(
-        facts.groupBy(F.xxhash64(key).alias("_hot"))
-        .agg(salts.alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_hot")
-        .limit(MAX_SALTED_KEYS)
-    )
+    salts = hot_keys(facts if probe is None else probe, key)
+    if not salts:
+        return facts.join(dimension, key, how)
+    hot = F.broadcast(small_table(facts.sparkSession, salts.items(), "_hot bigint, _salts int"))
 
-    def with_salt(table: DataFrame, salt) -> DataFrame:
-        marked = table.join(hot, F.xxhash64(key) == F.col("_hot"), "left")
-        return marked.select(*table.columns, salt(F.coalesce("_salts", F.lit(1))).alias("_salt"))
+    def with_salt(table: DataFrame, salt: str) -> DataFrame:
+        marked = table.join(hot, F.expr(f"xxhash64({key}) = _hot"), "left").fillna({"_salts": 1})
+        return marked.select(*table.columns, F.expr(f"{salt} AS _salt"))
 
-    spread = with_salt(facts, lambda count: F.pmod(F.hash(row_id), count))
-    copied = with_salt(dimension, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+    spread = with_salt(facts, f"pmod(hash({row_id}), _salts)")
+    copied = with_salt(dimension, "explode(sequence(0, _salts - 1))")
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """The hashes of the heaviest keys, null included, and how many salts each needs; an estimate is enough."""
+    heaviest = (
+        rows.select(key)
+        .sample(min(1.0, _PROBES_PER_SALT / ROWS_PER_SALT), seed=0)
+        .groupBy(F.xxhash64(key))
+        .count()
+        .where(f"count >= {2 * _PROBES_PER_SALT}")
+        .orderBy(F.desc("count"))
+        .take(_MAX_SALTED_KEYS)
+    )
+    return {key_hash: min(probes // _PROBES_PER_SALT, _MAX_SALTS) for key_hash, probes in heaviest}

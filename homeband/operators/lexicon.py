@@ -1,8 +1,10 @@
 """Dictionaries that expressions can look words up in."""
 
 import json
+import zlib
 from collections.abc import Callable
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,71 +13,87 @@ from homeband.functions.numbers import finite
 from homeband.operators.joins import lookup
 
 INLINE_ENTRIES = 100_000
-INLINE_ENTRY_BYTES = 256
 
-Lookup = Callable[[Column], Column]
+_INLINE_ENTRY_BYTES = 256
+_IN_LIST_ENTRIES = 1000
+
+
+class Lookup(NamedTuple):
+    """Whether a dictionary ``has`` a word, and the word's ``value``, which is null if it does not."""
+
+    has: Callable[[Column], Column]
+    value: Callable[[Column], Column]
 
 
 class WordTable:
-    """A table of ``word`` and ``value``.
+    """A table of ``word`` and a non-null ``value``.
 
-    A dictionary within the inline limits becomes a constant of the plan, so texts are processed where
-    they are read, without a shuffle. A larger one is joined to the words of each text instead.
+    A dictionary of up to ``inline_entries`` short entries becomes a constant of the plan, so texts are
+    processed where they are read, without a shuffle. Any other is joined to the words of each text.
     """
 
-    def __init__(self, entries: DataFrame):
+    def __init__(self, entries: DataFrame, inline_entries: int):
         self._entries = entries
+        self._inline_entries = inline_entries
 
     def derive(self, texts: DataFrame, name: str, words: str, build: Callable[[Lookup], Column]) -> DataFrame:
-        """Add the column ``name`` to ``texts``, which are unique by uid.
+        """Add the column ``name``, which ``build`` makes by looking up members of the array column ``words``.
 
-        ``build`` makes the column from a function that gives the value of any word in the array column
-        ``words``, or null if the word is not listed.
+        ``texts`` must be unique by uid.
         """
-        if self._inline is not None:
-            return texts.withColumn(name, build(self._inline))
+        if self._constant is not None:
+            return texts.withColumn(name, build(self._constant))
         used = texts.select("uid", F.explode(F.array_distinct(words)).alias("word"))
-        listed = lookup(used, self._entries.dropDuplicates(["word"]), "word", "uid", "inner")
-        entries = F.map_from_entries(F.collect_list(F.struct("word", "value")))
-        return (
-            texts.join(listed.groupBy("uid").agg(entries.alias("_listed")), "uid", "left")
-            .select(*texts.columns, "_listed")
-            .withColumn(name, build(lambda word: F.col("_listed")[word]))
-            .drop("_listed")
-        )
+        listed = lookup(used, self._entries.distinct(), "word", "uid", "inner")
+        own = listed.groupBy("uid").agg(F.expr("map_from_entries(collect_list(struct(word, value))) AS _listed"))
+        in_own = Lookup(lambda word: F.col("_listed")[word].isNotNull(), lambda word: F.col("_listed")[word])
+        joined = texts.join(own, "uid", "left").select(*texts.columns, "_listed")
+        return joined.withColumn(name, build(in_own)).drop("_listed")
 
     @cached_property
-    def _inline(self) -> Lookup | None:
-        """Spark searches a map entry by entry, so the constant is an array of tiny maps, chosen by hash."""
-        fits = F.octet_length(F.concat_ws("", "word", F.col("value").cast("string"))) <= INLINE_ENTRY_BYTES
-        guarded = [F.when(fits, F.col(name)).alias(name) for name in ("word", "value")]
-        head = self._entries.select(F.hash("word").alias("hash"), *guarded).limit(INLINE_ENTRIES + 1).toArrow()
-        if head.num_rows > INLINE_ENTRIES or head["word"].null_count:
+    def _constant(self) -> Lookup | None:
+        """Spark searches a map entry by entry, so the constant is an array of tiny maps, chosen by checksum."""
+        short = f"octet_length(concat(word, string(value))) <= {_INLINE_ENTRY_BYTES}"
+        guarded = self._entries.selectExpr(*(f"IF({short}, {name}, NULL) AS {name}" for name in ("word", "value")))
+        head = guarded.limit(self._inline_entries + 1).toArrow()
+        if head.num_rows > self._inline_entries or head["word"].null_count:
             return None
-        buckets = [{} for _ in range(head.num_rows // 2 + 64)]
-        for entry in head.to_pylist():
-            buckets[entry["hash"] % len(buckets)][entry["word"]] = entry["value"]
-        value_type = dict(self._entries.dtypes)["value"]
-        constant = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
-        return lambda word: constant[F.pmod(F.hash(word), F.lit(len(buckets)))][word]
+
+        entries = dict(zip(head["word"].to_pylist(), head["value"].to_pylist()))
+        buckets: list[dict | None] = [None] * (1 << len(entries).bit_length())
+        mask = len(buckets) - 1
+        for word, value in entries.items():
+            place = zlib.crc32(word.encode()) & mask
+            buckets[place] = {**(buckets[place] or {}), word: value}
+        constant = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {dict(guarded.dtypes)['value']}>>")
+
+        def value_of(word: Column) -> Column:
+            return F.get(constant, F.crc32(word).bitwiseAND(mask).cast("int"))[word]
+
+        if len(entries) <= _IN_LIST_ENTRIES:
+            return Lookup(lambda word: word.isin(list(entries)), value_of)
+        return Lookup(lambda word: value_of(word).isNotNull(), value_of)
 
 
 class Lexicon:
     """The three dictionaries behind the text features. ``load`` gives a table by name when it is needed."""
 
-    def __init__(self, load: Callable[[str], DataFrame]):
+    def __init__(self, load: Callable[[str], DataFrame], inline_entries: int = INLINE_ENTRIES):
         self._load = load
+        self._inline_entries = inline_entries
 
     @cached_property
     def stop_words(self) -> WordTable:
-        return WordTable(self._load("stop_words").select("word", F.lit(True).alias("value")))
+        return self._table("stop_words", F.lit(True))
 
     @cached_property
     def lemmas(self) -> WordTable:
-        return WordTable(self._load("lemma_forms").select("word", F.col("lemma").alias("value")))
+        return self._table("lemma_forms", F.col("lemma"))
 
     @cached_property
     def tones(self) -> WordTable:
         """A word's finite ``polarity`` and ``intensity``; either may be null."""
-        tone = F.struct(*(finite(F.col(name)).alias(name) for name in ("polarity", "intensity")))
-        return WordTable(self._load("polarity_words").select("word", tone.alias("value")))
+        return self._table("polarity_words", F.struct([finite(name).alias(name) for name in ("polarity", "intensity")]))
+
+    def _table(self, name: str, value: Column) -> WordTable:
+        return WordTable(self._load(name).select("word", value.alias("value")), self._inline_entries)

@@ -1,8 +1,8 @@
 """Classification metrics.
 
-Everything is computed from a *tally*: rows that each stand for ``entries`` predictions with the same
-``actual`` and ``predicted`` band, of which ``with_confidence`` have confidences that add up to
-``confidence_sum``. Tallies add up, so they can be built in stages, before a join or batch by batch.
+Most are computed from a *tally*: rows that each stand for ``entries`` predictions with the same ``actual``
+and ``predicted`` band, of which ``with_confidence`` have confidences that add up to ``confidence_sum``.
+A tally has a few dozen rows per model however many predictions there were, and tallies add up.
 """
 
 from collections.abc import Sequence
@@ -17,18 +17,21 @@ from homeband.schema import BANDS
 CONFIDENCE_BINS = 10
 SCORES = ("precision", "recall", "f1")
 
+_CORRECT = "predicted = actual"
+
 
 def tally(predictions: DataFrame, keys: Sequence[str] = ("actual", "predicted")) -> DataFrame:
     """Count single predictions, which have a ``confidence``, by ``keys``."""
     return predictions.groupBy(*keys).agg(
-        F.count("*").alias("entries"),
-        F.count("confidence").alias("with_confidence"),
-        F.sum("confidence").alias("confidence_sum"),
+        F.expr("count(*) AS entries"),
+        F.expr("count(confidence) AS with_confidence"),
+        F.expr("sum(confidence) AS confidence_sum"),
     )
 
 
 def is_correct() -> Column:
-    return F.col("predicted") == F.col("actual")
+    """Whether the predicted band is the actual one; null if either is unknown."""
+    return F.expr(_CORRECT)
 
 
 def band_gap() -> Column:
@@ -36,25 +39,25 @@ def band_gap() -> Column:
     return band_code("predicted") - band_code("actual")
 
 
-def entries_where(condition: Column) -> Column:
-    """Aggregate: the tallied predictions that meet ``condition``."""
-    return F.coalesce(F.sum(F.when(condition, F.col("entries"))), F.lit(0))
+def entries_where(condition: str) -> Column:
+    """Aggregate: the tallied predictions that meet an SQL ``condition``."""
+    return F.expr(f"coalesce(sum(entries) FILTER (WHERE {condition}), 0)")
 
 
-def share_where(condition: Column) -> Column:
-    """Aggregate: the share of tallied predictions that meet ``condition``."""
-    return F.try_divide(entries_where(condition), F.sum("entries"))
+def correct_entries() -> Column:
+    """Aggregate: the tallied predictions that are right."""
+    return entries_where(_CORRECT)
 
 
 def mean_confidence() -> Column:
     """Aggregate: the mean of the tallied confidences; null if there is none."""
-    return F.try_divide(F.sum("confidence_sum"), F.sum("with_confidence"))
+    return F.expr("try_divide(sum(confidence_sum), sum(with_confidence))")
 
 
 def confusion_counts(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, ``confusion``: the 25 counts by actual band and then predicted band."""
     cells = tallied.withColumn("cell", band_index("actual") * len(BANDS) + band_index("predicted"))
-    counts = [entries_where(F.col("cell") == cell) for cell in range(len(BANDS) ** 2)]
+    counts = [entries_where(f"cell = {cell}") for cell in range(len(BANDS) ** 2)]
     return cells.groupBy(*by).agg(F.array(counts).alias("confusion"))
 
 
@@ -62,43 +65,41 @@ def confusion_matrix(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, one row for every pair of actual and predicted band, including those that never occur."""
     return (
         confusion_counts(tallied, by)
-        .select(*by, F.posexplode("confusion").alias("cell", "entries"))
-        .withColumn("actual_index", F.floor(F.col("cell") / len(BANDS)).cast("int"))
-        .withColumn("predicted_index", F.col("cell") % len(BANDS))
-        .withColumns({side: band_at(F.col(f"{side}_index")) for side in ("actual", "predicted")})
+        .selectExpr(*by, "posexplode(confusion) AS (cell, entries)")
+        .selectExpr("*", f"int(cell DIV {len(BANDS)}) AS actual_index", f"cell % {len(BANDS)} AS predicted_index")
+        .withColumns({side: band_at(f"{side}_index") for side in ("actual", "predicted")})
         .select(*by, "actual", "predicted", "actual_index", "predicted_index", "entries")
     )
 
 
 def band_report(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall and F1 of each band that occurs as actual or predicted; 0/0 is 0."""
-    band, hits = F.col("band"), F.col("hits")
     counts = (
         tallied.withColumn("band", F.explode(F.array_distinct(F.array("actual", "predicted"))))
         .groupBy(*by, "band")
         .agg(
-            entries_where(F.col("actual") == band).alias("support"),
-            entries_where(F.col("predicted") == band).alias("predicted_count"),
-            entries_where(is_correct()).alias("hits"),
+            entries_where("actual = band").alias("support"),
+            entries_where("predicted = band").alias("predicted_count"),
+            correct_entries().alias("hits"),
         )
     )
+    hits, support, predicted = F.col("hits"), F.col("support"), F.col("predicted_count")
     return counts.withColumns(
         {
-            "precision": ratio_or_zero(hits, F.col("predicted_count")),
-            "recall": ratio_or_zero(hits, F.col("support")),
-            "f1": ratio_or_zero(2 * hits, F.col("predicted_count") + F.col("support")),
+            "precision": ratio_or_zero(hits, predicted),
+            "recall": ratio_or_zero(hits, support),
+            "f1": ratio_or_zero(2 * hits, predicted + support),
         }
     )
 
 
 def averaged_scores(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The 'macro' (plain) and the 'weighted' (by support) mean of a ``band_report``."""
-    weight = F.when(F.col("average") == "weighted", F.col("support")).otherwise(1)
-    means = [(F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in SCORES]
+    means = [F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in SCORES]
     return (
-        report.withColumn("average", F.explode(F.lit(["macro", "weighted"])))
+        report.selectExpr("*", "stack(2, 'macro', 1L, 'weighted', support) AS (average, weight)")
         .groupBy(*by, "average")
-        .agg(*means, F.sum("support").alias("support"))
+        .agg(*means, F.expr("sum(support) AS support"))
     )
 
 
@@ -106,57 +107,53 @@ def accuracy_by_band(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How often each actual band is predicted rightly, to four decimals."""
     return (
         tallied.groupBy(*by, "actual")
-        .agg(F.sum("entries").alias("predictions"), entries_where(is_correct()).alias("correct"))
+        .agg(F.expr("sum(entries) AS predictions"), correct_entries().alias("correct"))
         .withColumn("accuracy", rounded_ratio(F.col("correct"), F.col("predictions"), 4))
     )
 
 
 def accuracy_with_failures(tallied: DataFrame) -> DataFrame:
     """Failures, accuracy and confidence per actual band and for 'all'. A failure has no ``predicted``."""
-    failed = F.col("predicted").isNull()
-    return (
-        tallied.rollup(F.col("actual").alias("band"))
-        .agg(
-            entries_where(failed).alias("failed"),
-            entries_where(~failed).alias("predictions"),
-            entries_where(is_correct()).alias("correct"),
-            rounded_ratio(entries_where(is_correct()), entries_where(~failed), 4).alias("accuracy"),
-            mean_confidence().alias("mean_confidence"),
-        )
-        .fillna({"band": "all"})
-        .withColumnRenamed("band", "actual")
-    )
+    predictions = entries_where("predicted IS NOT NULL")
+    figures = [
+        entries_where("predicted IS NULL").alias("failed"),
+        predictions.alias("predictions"),
+        correct_entries().alias("correct"),
+        rounded_ratio(correct_entries(), predictions, 4).alias("accuracy"),
+        mean_confidence().alias("mean_confidence"),
+    ]
+    overall = tallied.agg(*figures).withColumn("actual", F.lit("all"))
+    return tallied.groupBy("actual").agg(*figures).unionByName(overall)
 
 
 def confidence_by_band(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The mean confidence in each band that is predicted."""
     return tallied.groupBy(*by, "predicted").agg(
-        F.sum("entries").alias("entries"),
-        F.sum("with_confidence").alias("with_confidence"),
+        F.expr("sum(entries) AS entries"),
+        F.expr("sum(with_confidence) AS with_confidence"),
         mean_confidence().alias("mean_confidence"),
     )
 
 
-def confidence_bin() -> Column:
-    """The tenth of 0 to 1 that ``confidence`` falls in, 1 counting to the last; null outside."""
-    confidence = F.col("confidence")
-    number = F.least(F.floor(confidence * CONFIDENCE_BINS), F.lit(CONFIDENCE_BINS - 1))
-    return F.when(confidence.between(0, 1), number.cast("int"))
-
-
-def calibration(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Accuracy per ``bin_no``, and the coverage and accuracy left if lower bins were turned away."""
-    group = Window.partitionBy(*by)
-    above = group.orderBy(F.desc("bin_no"))
-    bins = tallied.groupBy(*by, "bin_no").agg(
-        F.sum("entries").alias("entries"),
-        mean_confidence().alias("mean_confidence"),
-        entries_where(is_correct()).alias("correct"),
+def calibration(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per tenth of confidence, the accuracy of single predictions, and what is left if lower ones are refused."""
+    bin_no = f"int(least(floor(confidence * {CONFIDENCE_BINS}), {CONFIDENCE_BINS - 1}))"
+    bins = (
+        predictions.where("confidence >= 0 AND confidence <= 1")
+        .groupBy(*by, F.expr(f"{bin_no} AS bin_no"))
+        .agg(
+            F.expr("count(*) AS entries"),
+            F.expr("avg(confidence) AS mean_confidence"),
+            F.expr(f"count_if({_CORRECT}) AS correct"),
+        )
     )
+    every_bin = Window.partitionBy(*by)
+    above = every_bin.orderBy(F.desc("bin_no"))
+    entries, correct = F.sum("entries"), F.sum("correct")
     return bins.withColumns(
         {
-            "accuracy": F.col("correct") / F.col("entries"),
-            "coverage_above": F.sum("entries").over(above) / F.sum("entries").over(group),
-            "accuracy_above": F.sum("correct").over(above) / F.sum("entries").over(above),
+            "accuracy": F.expr("correct / entries"),
+            "coverage_above": entries.over(above) / entries.over(every_bin),
+            "accuracy_above": correct.over(above) / entries.over(above),
         }
     ).drop("correct")

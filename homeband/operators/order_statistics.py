@@ -1,33 +1,39 @@
 """Exact k-th smallest values of tables of any size, without sorting them.
 
-Spark's exact ``percentile`` gathers a column's distinct values in one task. Here each pass instead
-builds a histogram of the span that holds a wanted rank and keeps only the bin that the rank falls in.
-A pass narrows a span 65,536-fold, so a few scans settle a trillion rows, and only bin counts are shuffled.
-
-The input has the columns ``group`` (text, from a short fixed list) and ``value`` (bigint or finite double).
+Spark's exact ``percentile`` gathers a column's distinct values in one task. Here each scan instead builds
+a histogram, and the next one looks only into the bin that holds a wanted rank. A scan narrows the search
+up to 16,384-fold, so about four of them settle a trillion rows. Only bin counts are shuffled or collected.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeband.session import small_table
+BINS = 1 << 14
 
-BINS = 1 << 16
+# The first scan knows nothing about the values. Measurements get logarithmic bins, so that outliers do
+# not crowd everything else into one; 64-bit hashes are evenly spread and go by their leading bits.
+_FIRST_BIN = {
+    "double": "floor(256 * signum(value) * least(log1p(abs(value)), 32))",
+    "bigint": "shiftright(value, 54)",
+}
 
 Rank = tuple[str, int]
 
 
-class Span(NamedTuple):
-    """The ``rows`` values from ``low`` to ``high`` in a group that has ``below`` smaller ones."""
+class _Span(NamedTuple):
+    """The ``rows`` values from ``low`` to ``high`` of a series that has ``below`` smaller ones."""
 
+    series: int
     low: float
     high: float
     rows: int
-    below: int = 0
+    below: int
 
     def value_at(self, rank: int) -> float | None:
         """The value with this rank if the span's ends already tell it."""
@@ -35,55 +41,74 @@ class Span(NamedTuple):
             return self.low
         return self.high if rank == self.below + self.rows else None
 
-    def bin_width(self, bins: int) -> float:
-        """The width of the next histogram's bins; 0 gives every value a bin of its own."""
-        return self.high / bins - self.low / bins if self.rows > bins else 0.0
-
-
-def group_spans(values: DataFrame) -> dict[str, Span]:
-    """The whole span of each group that has values."""
-    extents = values.groupBy("group").agg(F.min("value"), F.max("value"), F.count("value"))
-    return {group: Span(low, high, rows) for group, low, high, rows in extents.collect() if rows}
-
-
-def values_at(
-    values: DataFrame, spans: Mapping[str, Span], ranks: Iterable[Rank], bins: int = BINS
-) -> dict[Rank, float]:
-    """The value at each ``(group, rank)``, ranks counting from 1. ``spans`` come from ``group_spans``."""
-    located = {(group, rank): spans[group] for group, rank in ranks}
-    while unsettled := {key: span for key, span in located.items() if span.value_at(key[1]) is None}:
-        narrowed = _narrow(values, unsettled, bins)
-        if narrowed.keys() != unsettled.keys():
-            raise RuntimeError("The input changed between two passes over it.")
-        located.update(narrowed)
-    return {(group, rank): span.value_at(rank) for (group, rank), span in located.items()}
-
-
-def _narrow(values: DataFrame, located: Mapping[Rank, Span], bins: int) -> dict[Rank, Span]:
-    ranks_in = defaultdict(list)
-    for (group, rank), span in located.items():
-        ranks_in[group, span].append(rank)
-    value_type = dict(values.dtypes)["value"]
-    searches = small_table(
-        values.sparkSession,
-        [
-            (number, group, span.low, span.high, span.bin_width(bins), span.below, ranks)
-            for number, ((group, span), ranks) in enumerate(ranks_in.items())
-        ],
-        f"search int, group string, low {value_type}, high {value_type}, width double, "
-        "before bigint, ranks array<bigint>",
-    )
-    histogram = (
-        values.join(F.broadcast(searches), "group")
-        .where("value BETWEEN low AND high")
-        .groupBy("search", F.expr("IF(width > 0, floor(value / width - low / width), value)"))
-        .agg(F.min("value").alias("least"), F.max("value").alias("greatest"), F.count("*").alias("rows"))
-    )
-    running = F.sum("rows").over(Window.partitionBy("search").orderBy("least"))
-    hits = (
-        histogram.withColumn("earlier", running - F.col("rows"))
-        .join(F.broadcast(searches), "search")
-        .selectExpr("group", "explode(ranks) AS rank", "least", "greatest", "rows", "before + earlier AS below")
-        .where("rank > below AND rank <= below + rows")
+
+class OrderStatistics:
+    """A few named ``series`` over one table, all finite doubles or all hashes; nulls do not count.
+
+    ``sizes`` has the number of values in each.
+    """
+
+    def __init__(self, table: DataFrame, series: Mapping[str, Column], bins: int = BINS):
+        self._numbers = {name: number for number, name in enumerate(series)}
+        self._wide = table.select(*series.values()).toDF(*(f"s{number}" for number in range(len(series))))
+        self._type = self._wide.dtypes[0][1]
+        self._bins = bins
+        first = self._values(range(len(series))).selectExpr("place AS search", "value")
+        self._first = _histograms(first, _FIRST_BIN[self._type], len(series))
+        self.sizes = {name: _size(histogram) for name, histogram in zip(series, self._first)}
+
+    def at(self, ranks: Iterable[Rank]) -> dict[Rank, float]:
+        """The value at each ``(name, rank)``, ranks counting from 1. All ranks share the same scans."""
+        found = {
+            (name, rank): _locate(self._first[self._numbers[name]], self._numbers[name], 0, rank)
+            for name, rank in ranks
+        }
+        while unsettled := {key: span for key, span in found.items() if span.value_at(key[1]) is None}:
+            inside = self._look_into(sorted(set(unsettled.values())))
+            for (name, rank), span in unsettled.items():
+                found[name, rank] = _locate(inside[span], span.series, span.below, rank)
+        return {(name, rank): span.value_at(rank) for (name, rank), span in found.items()}
+
+    def _values(self, series: Iterable[int]) -> DataFrame:
+        columns = ", ".join(f"s{number}" for number in series)
+        return self._wide.selectExpr(f"posexplode(array({columns})) AS (place, value)")
+
+    def _look_into(self, spans: Sequence[_Span]) -> dict[_Span, pa.Table]:
+        """A finer histogram of each span. In one with few rows, every value gets a bin of its own."""
+        series = sorted({span.series for span in spans})
+        searches, bins = [], []
+        for search, span in enumerate(spans):
+            low, high = (f"{self._type}('{end!r}')" for end in (span.low, span.high))
+            width = span.high / self._bins - span.low / self._bins if span.rows > self._bins else 0
+            even = f"floor(value / double('{width!r}') - {low} / double('{width!r}'))"
+            within = f"place = {series.index(span.series)} AND value >= {low} AND value <= {high}"
+            searches.append(f"WHEN {within} THEN {search}")
+            bins.append(f"WHEN {search} THEN {even if width else 'value'}")
+        values = self._values(series).selectExpr(f"CASE {' '.join(searches)} END AS search", "value")
+        histograms = _histograms(values, f"CASE search {' '.join(bins)} END", len(spans))
+        if [_size(histogram) for histogram in histograms] != [span.rows for span in spans]:
+            raise RuntimeError("The input changed between two scans.")
+        return dict(zip(spans, histograms))
+
+
+def _histograms(values: DataFrame, bin_of_value: str, searches: int) -> list[pa.Table]:
+    """Per search, the ends and the size of each occupied bin, in rising order."""
+    counted = (
+        values.where("search IS NOT NULL AND value IS NOT NULL")
+        .groupBy("search", F.expr(f"{bin_of_value} AS bin"))
+        .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS rows"))
+        .toArrow()
+        .sort_by("low")
     )
-    return {(group, rank): Span(*span) for group, rank, *span in hits.collect()}
+    return [counted.filter(pc.equal(counted["search"], search)) for search in range(searches)]
+
+
+def _size(histogram: pa.Table) -> int:
+    return int(histogram["rows"].to_numpy().sum())
+
+
+def _locate(histogram: pa.Table, series: int, below: int, rank: int) -> _Span:
+    reached = below + np.cumsum(histogram["rows"].to_numpy())
+    place = int(np.searchsorted(reached, rank))
+    low, high, rows = (histogram[name][place].as_py() for name in ("low", "high", "rows"))
+    return _Span(series, low, high, rows, int(reached[place]) - rows)

@@ -1,8 +1,8 @@
 """Holding logged predictions against the listings' true bands.
 
-An entry is *answered* if it has no error and predicts a band, and *judged* if its listing carries a
-band too. One listing may own much of the log, so entries are reduced per listing before they meet the
-listings; where single entries are needed, the join is salted.
+An entry is *answered* if it has no error and predicts a band, and *judged* if its listing carries a band
+too. Rows with the same ``log_id`` are redelivered copies; each task drops its own before any shuffle. One
+listing may own much of the log, so entries are either reduced per listing first or joined with salt.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from homeband.functions.bands import confidence, is_band
 from homeband.operators import metrics
 from homeband.operators.joins import salted_join
-from homeband.operators.revisions import latest
+from homeband.operators.revisions import drop_copies, latest
 from homeband.operators.sampling import draw
 from homeband.schema import SEED
 
@@ -22,7 +22,7 @@ BY_VERSION = ("model_version",)
 
 
 def is_answered() -> Column:
-    return F.col("error_message").isNull() & is_band("predicted")
+    return F.isnull("error_message") & is_band("predicted")
 
 
 def answered(log: DataFrame) -> DataFrame:
@@ -30,89 +30,89 @@ def answered(log: DataFrame) -> DataFrame:
     return log.where(is_answered()).withColumn("confidence", confidence("probabilities"))
 
 
-def distinct_entries(entries: DataFrame) -> DataFrame:
-    """Drop redelivered copies."""
-    return entries.dropDuplicates(["log_id"])
+def distinct_entries(entries: DataFrame, *columns: str) -> DataFrame:
+    """Each entry once, with its id, its version and ``columns``."""
+    return drop_copies(entries.select("log_id", "model_version", *columns), "log_id")
 
 
 def true_bands(listings: DataFrame, *others: str) -> DataFrame:
     """The ``actual`` band of each listing that has one."""
-    return listings.where(is_band("price_range")).select("uid", F.col("price_range").alias("actual"), *others)
+    return listings.where(is_band("price_range")).selectExpr("uid", "price_range AS actual", *others)
 
 
-def tally_by_listing(entries: DataFrame, *others: str) -> DataFrame:
-    """Distinct entries tallied so that a listing keeps a few rows per version, however often it is scored."""
-    return metrics.tally(entries, ["uid", "model_version", "predicted", *others])
+def judged_entries(
+    log: DataFrame, listings: DataFrame, from_log: Sequence[str] = (), from_listings: Sequence[str] = ()
+) -> DataFrame:
+    """Every judged entry once, with its ``predicted`` and ``actual`` band and any further columns."""
+    entries = distinct_entries(answered(log), "uid", "predicted", *from_log)
+    return salted_join(entries, true_bands(listings, *from_listings), "uid", "log_id", probe=log)
 
 
-def judged_tally(log: DataFrame, listings: DataFrame, listing_columns: Sequence[str] = ()) -> DataFrame:
-    """The tally of judged entries, by version and listing."""
-    tallied = tally_by_listing(distinct_entries(answered(log)))
-    return tallied.join(true_bands(listings, *listing_columns), "uid")
+def judged_tally(log: DataFrame, listings: DataFrame) -> DataFrame:
+    """The number of judged ``entries`` per version, actual band and predicted band."""
+    cells = judged_entries(log, listings).groupBy("model_version", "actual", "predicted")
+    return cells.agg(F.expr("count(*) AS entries"))
 
 
-def judged_entries(log: DataFrame, listings: DataFrame) -> DataFrame:
-    """Every judged entry once, beside its true band."""
-    columns = ["log_id", "model_version", "uid", "predicted", "probabilities"]
-    entries = distinct_entries(log.where(is_answered() & F.col("uid").isNotNull()).select(columns))
-    return salted_join(entries, true_bands(listings), "uid", "log_id").select(
-        "log_id",
-        "model_version",
-        "uid",
-        "actual",
-        "predicted",
-        metrics.is_correct().alias("correct"),
-        confidence("probabilities").alias("confidence"),
-        "probabilities",
+def prediction_details(log: DataFrame, listings: DataFrame) -> DataFrame:
+    """Every judged entry as it was logged, beside its true band."""
+    return (
+        judged_entries(log, listings, ["probabilities"])
+        .withColumns({"correct": metrics.is_correct(), "confidence": confidence("probabilities")})
+        .select("log_id", "model_version", "uid", "actual", "predicted", "correct", "confidence", "probabilities")
     )
 
 
 def version_summary(log: DataFrame, listings: DataFrame) -> DataFrame:
     """Per version, its entries and failures, and its accuracy and confidence over the judged entries."""
-    entries = log.withColumns(
+    outcomes = log.withColumns(
         {
-            "failed": F.col("error_message").isNotNull(),
+            "failed": F.isnotnull("error_message"),
             "predicted": F.when(is_answered(), F.col("predicted")),
             "confidence": confidence("probabilities"),
         }
     )
-    judged = F.col("predicted").isNotNull() & F.col("actual").isNotNull()
-    correct = metrics.entries_where(metrics.is_correct())
+    entries = distinct_entries(outcomes, "uid", "failed", "predicted", "confidence")
     return (
-        tally_by_listing(distinct_entries(entries), "failed")
-        .join(true_bands(listings), "uid", "left")
-        .withColumns({name: F.when(judged, F.col(name)) for name in ("with_confidence", "confidence_sum")})
+        salted_join(entries, true_bands(listings), "uid", "log_id", "left", probe=log)
+        .withColumn("hit", metrics.is_correct())
         .groupBy("model_version")
         .agg(
-            F.sum("entries").alias("entries"),
-            metrics.entries_where(F.col("failed")).alias("failed"),
-            metrics.entries_where(judged).alias("judged"),
-            correct.alias("correct"),
-            F.try_divide(correct, metrics.entries_where(judged)).alias("accuracy"),
-            metrics.mean_confidence().alias("mean_confidence"),
+            F.expr("count(*) AS entries"),
+            F.expr("count_if(failed) AS failed"),
+            F.expr("count(hit) AS judged"),
+            F.expr("count_if(hit) AS correct"),
+            F.expr("avg(int(hit)) AS accuracy"),
+            F.expr("avg(confidence) FILTER (WHERE hit IS NOT NULL) AS mean_confidence"),
         )
     )
 
 
+def confidence_by_band(log: DataFrame) -> DataFrame:
+    """Per version, the mean confidence in each band that it predicts."""
+    entries = distinct_entries(answered(log), "predicted", "confidence")
+    return metrics.confidence_by_band(metrics.tally(entries, [*BY_VERSION, "predicted"]), BY_VERSION)
+
+
 def error_counts(log: DataFrame) -> DataFrame:
     """Failures by version and message, with their share of the version's entries."""
-    totals = distinct_entries(log).groupBy("model_version").agg(F.count("*").alias("entries"))
+    totals = distinct_entries(log).groupBy("model_version").agg(F.expr("count(*) AS entries"))
     failures = (
-        distinct_entries(log.where(F.col("error_message").isNotNull()))
+        distinct_entries(log.where("error_message IS NOT NULL"), "error_message", "uid", "scored_at")
         .groupBy("model_version", "error_message")
         .agg(
-            F.count("*").alias("failures"),
-            F.count_distinct("uid").alias("listing_count"),
-            F.min("scored_at").alias("first_scored_at"),
-            F.max("scored_at").alias("last_scored_at"),
+            F.expr("count(*) AS failures"),
+            F.expr("count(DISTINCT uid) AS listing_count"),
+            F.expr("min(scored_at) AS first_scored_at"),
+            F.expr("max(scored_at) AS last_scored_at"),
         )
     )
-    return failures.join(totals, "model_version").select(
+    return failures.join(totals, "model_version").selectExpr(
         "model_version",
         "error_message",
         "failures",
         "listing_count",
-        (F.col("failures") / F.col("entries")).alias("share"),
+        "failures / entries AS share",
         "first_scored_at",
         "last_scored_at",
     )
@@ -120,24 +120,21 @@ def error_counts(log: DataFrame) -> DataFrame:
 
 def calibration(log: DataFrame, listings: DataFrame) -> DataFrame:
     """Per version, how accuracy rises with confidence."""
-    binned = answered(log).withColumn("bin_no", metrics.confidence_bin())
-    tallied = tally_by_listing(distinct_entries(binned).where(F.col("bin_no").isNotNull()), "bin_no")
-    return metrics.calibration(tallied.join(true_bands(listings), "uid"), BY_VERSION)
+    return metrics.calibration(judged_entries(log, listings, ["confidence"]), BY_VERSION)
 
 
 def accuracy_by_city(log: DataFrame, listings: DataFrame) -> DataFrame:
     """Per version and city, how often predictions are right or one band off, and which way they lean."""
-    gap = F.col("gap")
     return (
-        judged_tally(log, listings, ["city"])
+        judged_entries(log, listings, from_listings=["city"])
         .withColumn("gap", metrics.band_gap())
         .groupBy("model_version", "city")
         .agg(
-            F.sum("entries").alias("judged"),
-            F.count_distinct("uid").alias("listing_count"),
-            metrics.share_where(gap == 0).alias("accuracy"),
-            metrics.share_where(F.abs(gap) <= 1).alias("within_one"),
-            (F.sum(gap * F.col("entries")) / F.sum("entries")).alias("mean_gap"),
+            F.expr("count(*) AS judged"),
+            F.expr("count(DISTINCT uid) AS listing_count"),
+            F.expr("avg(int(gap = 0)) AS accuracy"),
+            F.expr("avg(int(abs(gap) <= 1)) AS within_one"),
+            F.expr("avg(gap) AS mean_gap"),
         )
     )
 
@@ -145,78 +142,86 @@ def accuracy_by_city(log: DataFrame, listings: DataFrame) -> DataFrame:
 def compare_versions(log: DataFrame, listings: DataFrame) -> DataFrame:
     """Per pair of versions, who is right on the listings that both scored, by their latest answers.
 
-    Listings with the same band and the same answer from each version are counted together first, so
-    versions are paired up once per such pattern rather than once per listing.
+    A listing is reduced to one answer per version. Listings with the same band and the same answers are
+    then counted together, so versions are paired up once per such pattern rather than once per listing.
     """
     patterns = (
         log.where(is_answered())
         .groupBy("uid", "model_version")
         .agg(F.max_by("predicted", F.struct(*LOG_ORDER)).alias("predicted"))
+        .groupBy("uid")
+        .agg(F.expr("sort_array(collect_list(struct(model_version, predicted))) AS answers"))
         .join(true_bands(listings), "uid")
-        .groupBy("uid", "actual")
-        .agg(F.sort_array(F.collect_list(F.struct("model_version", "predicted"))).alias("answers"))
         .groupBy("actual", "answers")
-        .agg(F.count("*").alias("entries"))
+        .agg(F.expr("count(*) AS listings"))
+    )
+    pairs = (
+        patterns.selectExpr("*", "posexplode(answers) AS (place, a)")
+        .selectExpr("*", "explode(slice(answers, place + 2, size(answers))) AS b")
+        .selectExpr("*", "a.predicted = actual AS a_right", "b.predicted = actual AS b_right")
     )
-    later = F.slice("answers", F.col("place") + 2, F.size("answers"))
-    pairs = patterns.select("*", F.posexplode("answers").alias("place", "a")).withColumn("b", F.explode(later))
-    a_right, b_right = (F.col(f"{side}.predicted") == F.col("actual") for side in "ab")
+    cases = {
+        "shared": "true",
+        "agree": "a.predicted = b.predicted",
+        "both_right": "a_right AND b_right",
+        "only_a_right": "a_right AND NOT b_right",
+        "only_b_right": "b_right AND NOT a_right",
+        "both_wrong": "NOT (a_right OR b_right)",
+    }
     return (
-        pairs.groupBy(F.col("a.model_version").alias("version_a"), F.col("b.model_version").alias("version_b"))
-        .agg(
-            F.sum("entries").alias("shared"),
-            metrics.entries_where(F.col("a.predicted") == F.col("b.predicted")).alias("agree"),
-            metrics.entries_where(a_right & b_right).alias("both_right"),
-            metrics.entries_where(a_right & ~b_right).alias("only_a_right"),
-            metrics.entries_where(~a_right & b_right).alias("only_b_right"),
-            metrics.entries_where(~a_right & ~b_right).alias("both_wrong"),
-        )
+        pairs.groupBy(F.expr("a.model_version AS version_a"), F.expr("b.model_version AS version_b"))
+        .agg(*(F.expr(f"sum(IF({case}, listings, 0)) AS {name}") for name, case in cases.items()))
         .withColumn("accuracy_gain", F.expr("(only_b_right - only_a_right) / shared"))
     )
 
 
 def confident_mistakes(log: DataFrame, listings: DataFrame, places: int = 10) -> DataFrame:
     """The most confident wrong predictions per version and actual band, each listing at most once."""
-    boldness = F.struct((-F.col("confidence")).alias("doubt"), "log_id", "predicted", "confidence")
     mistakes = (
         answered(log)
-        .where(F.col("confidence").isNotNull())
+        .where("confidence IS NOT NULL")
         .groupBy("uid", "model_version", "predicted")
-        .agg(F.min(boldness).alias("entry"))
+        .agg(F.expr("min(struct(-confidence AS doubt, log_id, predicted, confidence)) AS entry"))
         .join(true_bands(listings), "uid")
         .where(~metrics.is_correct())
         .groupBy("uid", "model_version", "actual")
-        .agg(F.min("entry").alias("entry"))
+        .agg(F.expr("min(entry) AS entry"))
     )
-    # With a limit on the row number, each task keeps only its own best rows before the shuffle.
-    place = F.row_number().over(Window.partitionBy("model_version", "actual").orderBy("entry"))
-    return (
-        mistakes.withColumn("place", place)
-        .where(F.col("place") <= places)
-        .select("model_version", "actual", "place", "entry.log_id", "uid", "entry.predicted", "entry.confidence")
+    return _first_rows(mistakes, ["model_version", "actual"], "entry", places).select(
+        "model_version", "actual", "place", "entry.log_id", "uid", "entry.predicted", "entry.confidence"
     )
 
 
 def sampled_accuracy(log: DataFrame, listings: DataFrame, size: int = 200, seed: int = SEED) -> DataFrame:
     """Per version, the accuracy of ``size`` randomly drawn judged entries, with its standard error."""
-    totals = judged_tally(log, listings).groupBy("model_version").agg(F.sum("entries").alias("judged"))
-    place = F.row_number().over(Window.partitionBy("model_version").orderBy(draw("log_id", seed)))
+    judged = judged_entries(log, listings).withColumn("draw", F.expr(draw("log_id", seed)))
+    totals = judged.groupBy("model_version").agg(F.expr("count(*) AS judged"))
     drawn = (
-        judged_entries(log, listings)
-        .withColumn("place", place)
-        .where(F.col("place") <= size)
+        _first_rows(judged, BY_VERSION, "draw", size)
         .groupBy("model_version")
-        .agg(F.count("*").alias("sampled"), F.count_if("correct").alias("correct"))
+        .agg(F.expr("count(*) AS sampled"), F.count_if(metrics.is_correct()).alias("correct"))
     )
     return (
         totals.join(drawn, "model_version")
-        .withColumn("accuracy", F.col("correct") / F.col("sampled"))
+        .withColumn("accuracy", F.expr("correct / sampled"))
         .withColumn("standard_error", F.expr("sqrt(accuracy * (1 - accuracy) / sampled)"))
     )
 
 
 def latest_predictions(log: DataFrame) -> DataFrame:
     """The latest answer for each uid, across versions."""
-    entries = answered(log).where(F.col("uid").isNotNull())
     columns = ["uid", "log_id", "model_version", "scored_at", "predicted", "confidence"]
-    return latest(entries.select(columns), "uid", LOG_ORDER)
+    return latest(answered(log).where("uid IS NOT NULL").select(columns), "uid", LOG_ORDER)
+
+
+def _first_rows(rows: DataFrame, groups: Sequence[str], order: str, count: int) -> DataFrame:
+    """The first ``count`` rows of each group, numbered by ``place``.
+
+    Under a limit on the row number each task keeps only its own first rows before the shuffle, so a huge
+    group never reaches one task. Spark does that up to a threshold, and a greater ``count`` is refused.
+    """
+    threshold = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if count > int(rows.sparkSession.conf.get(threshold)):
+        raise ValueError(f"Raise {threshold} to take {count} rows per group.")
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -1,122 +1,116 @@
-"""Scoring requests: reading their JSON payloads, checking them and summing up what callers get wrong."""
+"""Scoring requests: reading their JSON payloads, checking them and summing up what callers get wrong.
+
+Rows with the same ``request_id`` are redelivered copies. They are dropped after parsing, so that payloads
+stay out of the shuffle.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeband.functions import json_values
+from homeband.functions.json_values import is_json_integer, json_number, json_text, strict_object
 from homeband.functions.rules import RULES, Rule, first_error
-from homeband.operators.cleaning import long_values
 from homeband.operators.ranking import with_position_in_group
-from homeband.schema import CATEGORIES, INPUTS, MISSING_FEATURES, SOURCE_NAMES
+from homeband.operators.reshape import long_values
+from homeband.operators.revisions import drop_copies
+from homeband.schema import CATEGORIES, INPUTS, MISSING_FEATURES, REQUIRED_FEATURES, SOURCE_NAMES
 from homeband.session import small_table
 
 _FAULTS = ("absent", "null_valued", "wrong_type")
 
 
 def parse_payloads(requests: DataFrame) -> DataFrame:
-    """Replace ``payload`` by ``parsed``, the 13 typed inputs and the JSON type that each was sent as.
+    """Replace ``payload`` by ``parsed`` and the 13 typed inputs.
 
     Categories take JSON strings; the other inputs take numbers, and booleans as 1 and 0. Anything else
     gives null in that column only.
     """
-    others = [name for name in requests.columns if name != "payload"]
-    body = json_values.strict_object(F.col("payload"), [SOURCE_NAMES[name] for name in INPUTS])
-    sent = {name: F.col("_body")[SOURCE_NAMES[name]] for name in INPUTS}
-    types = {f"{name}_sent_as": json_values.json_type(sent[name]) for name in INPUTS}
-
-    def typed(name: str) -> Column:
-        if name in CATEGORIES:
-            return F.when(_sent_as(name) == json_values.TEXT, sent[name].try_cast("string"))
-        numeric = json_values.is_number_type(_sent_as(name)) | (_sent_as(name) == json_values.FLAG)
-        return F.when(numeric, sent[name].try_cast("double"))
-
-    return (
-        requests.withColumn("_body", body)
-        .withColumns(types)
-        .select(*others, F.isnotnull("_body").alias("parsed"), *(typed(n).alias(n) for n in INPUTS), *types)
-    )
+    return _with_inputs(requests).select(*_envelope(requests), F.expr("_body IS NOT NULL AS parsed"), *INPUTS)
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Replace ``payload`` by the typed inputs and ``error``: absent keys, or else the first broken rule."""
-    absent = F.concat_ws(", ", *(F.when(_sent_as(name).isNull(), f"'{SOURCE_NAMES[name]}'") for name in INPUTS))
-    missing = F.when(absent != "", F.concat(F.lit(f"{MISSING_FEATURES}["), absent, F.lit("]")))
+    absent = F.concat_ws("', '", *(F.expr(f"IF(_body.{key} IS NULL, '{key}', NULL)") for key in REQUIRED_FEATURES))
+    missing = F.when(absent != "", F.concat(F.lit(f"{MISSING_FEATURES}['"), absent, F.lit("']")))
     error = F.coalesce(missing, first_error(_breaks))
-    others = [name for name in requests.columns if name != "payload"]
-    return parse_payloads(requests).select(*others, *INPUTS, error.alias("error"))
-
-
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Drop redelivered copies. Do so after parsing, so that payloads stay out of the shuffle."""
-    return requests.dropDuplicates(["request_id"])
+    return _with_inputs(requests).select(*_envelope(requests), *INPUTS, error.alias("error"))
 
 
-def with_property_index(requests: DataFrame) -> DataFrame:
-    """Add ``property_index``, the place from 0 of each distinct request in its batch."""
-    return with_position_in_group(requests, "batch_id", "request_id", "property_index")
+def with_property_index(answers: DataFrame, requests: DataFrame) -> DataFrame:
+    """To one row per distinct member of ``requests``, add ``property_index``: its place from 0 in its batch."""
+    members = drop_copies(requests.select("request_id", "batch_id"), "request_id")
+    return with_position_in_group(answers, "batch_id", "request_id", "property_index", members)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Each distinct request with its place in its batch and its first error."""
-    checked = distinct_requests(check_requests(requests).select("request_id", "batch_id", "error"))
-    valid = F.col("error").isNull().alias("valid")
-    return with_property_index(checked).select("request_id", "batch_id", "property_index", valid, "error")
+    verdicts = drop_copies(check_requests(requests).select("request_id", "batch_id", "error"), "request_id")
+    return with_property_index(verdicts, requests).selectExpr(
+        "request_id", "batch_id", "property_index", "error IS NULL AS valid", "error"
+    )
 
 
 def outcome() -> Column:
     """A request's ``error`` in a word: 'valid', 'missing_features' or the input that broke its rule."""
-    broken = [F.when(F.col("error") == rule.message, rule.source) for rule in RULES]
-    return F.coalesce(F.when(F.col("error").isNull(), "valid"), *broken, F.lit("missing_features"))
+    broken = " ".join(f"WHEN error = '{rule.message}' THEN '{rule.source}'" for rule in RULES)
+    return F.expr(f"CASE WHEN error IS NULL THEN 'valid' {broken} ELSE 'missing_features' END")
 
 
 def batch_outcomes(requests: DataFrame) -> DataFrame:
     """Per batch, how many requests passed, where the first rejection lies and the commonest error."""
-    rejected, count = F.col("error").isNotNull(), F.col("count")
     return (
         validate_requests(requests)
-        .groupBy("batch_id", "error")
-        .agg(F.count("*").alias("count"), F.min("property_index").alias("first_index"))
+        .groupBy("batch_id", "valid", "error")
+        .agg(F.expr("count(*) AS times"), F.expr("min(property_index) AS first_index"))
         .groupBy("batch_id")
         .agg(
-            F.sum(count).alias("requests"),
-            F.sum(F.when(rejected, 0).otherwise(count)).alias("accepted"),
-            F.sum(F.when(rejected, count).otherwise(0)).alias("rejected"),
-            F.min(F.when(rejected, F.col("first_index"))).alias("first_rejected_index"),
-            F.min(F.when(rejected, F.struct(-count, "error")))["error"].alias("top_error"),
+            F.expr("sum(times) AS requests"),
+            F.expr("sum(IF(valid, times, 0)) AS accepted"),
+            F.expr("sum(IF(valid, 0, times)) AS rejected"),
+            F.expr("min(first_index) FILTER (WHERE NOT valid) AS first_rejected_index"),
+            F.expr("min_by(error, struct(valid, -times, error)) AS top_error"),
         )
     )
 
 
 def feature_faults(requests: DataFrame) -> DataFrame:
     """Per input, the requests that leave it out, send null or send the wrong type, and their batches."""
-
-    def fault(name: str) -> Column:
-        return (
-            F.when(_sent_as(name).isNull(), "absent")
-            .when(_sent_as(name) == json_values.NULL, "null_valued")
-            .when(F.col(name).isNull(), "wrong_type")
+    faults = {
+        key: F.expr(
+            f"CASE WHEN {name} IS NOT NULL THEN NULL WHEN _body.{key} IS NULL THEN 'absent' "
+            f"WHEN is_variant_null(_body.{key}) THEN 'null_valued' ELSE 'wrong_type' END"
         )
-
-    faults = {SOURCE_NAMES[name]: fault(name) for name in INPUTS}
-    found = long_values(parse_payloads(requests), faults, keep=["request_id", "batch_id"])
-    every_feature = small_table(requests.sparkSession, [(source,) for source in faults], "group string")
+        for name, key in zip(INPUTS, REQUIRED_FEATURES)
+    }
+    every_feature = small_table(requests.sparkSession, [(key,) for key in faults], "name string")
     return (
-        found.where(F.col("value").isNotNull())
+        long_values(_with_inputs(requests), faults, keep=["request_id", "batch_id"])
+        .where("value IS NOT NULL")
         .distinct()
         .unionByName(every_feature, allowMissingColumns=True)
-        .groupBy(F.col("group").alias("feature"))
+        .groupBy(F.expr("name AS feature"))
         .agg(
-            *(F.count_if(F.col("value") == name).alias(name) for name in _FAULTS),
-            F.count_distinct("batch_id").alias("batches"),
+            *(F.expr(f"count_if(value = '{fault}') AS {fault}") for fault in _FAULTS),
+            F.expr("count(DISTINCT batch_id) AS batches"),
         )
     )
 
 
-def _sent_as(name: str) -> Column:
-    return F.col(f"{name}_sent_as")
+def _envelope(requests: DataFrame) -> list[str]:
+    return [name for name in requests.columns if name != "payload"]
+
+
+def _sent(name: str) -> str:
+    return f"_body.{SOURCE_NAMES[name]}"
+
+
+def _with_inputs(requests: DataFrame) -> DataFrame:
+    inputs = {
+        name: json_text(_sent(name)) if name in CATEGORIES else json_number(_sent(name), flags=True) for name in INPUTS
+    }
+    return requests.withColumn("_body", strict_object("payload", REQUIRED_FEATURES)).withColumns(inputs)
 
 
 def _breaks(rule: Rule) -> Column:
     """Unlike a stored listing, a request must give a number for every input that has a rule."""
-    broken = F.col(rule.column).isNull() | rule.is_broken()
-    return broken | (_sent_as(rule.column) != json_values.INTEGER) if rule.whole else broken
+    no_number = ~is_json_integer(_sent(rule.column)) if rule.whole else F.isnull(rule.column)
+    return no_number | rule.is_broken()

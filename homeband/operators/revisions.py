@@ -1,7 +1,7 @@
-"""Reducing revisions of a row to the current one.
+"""Dropping redelivered copies of a row, and reducing its revisions to the current one.
 
 These are aggregates rather than windows: each task reduces its own rows first, so a key with very many
-revisions sends one row per task into the shuffle.
+copies or revisions sends one row per task into the shuffle.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,14 @@ FEED_ORDER = ("sent_at", "feed_id")
 STORED_LISTING_SCHEMA = f"{LISTING_SCHEMA}, sent_at timestamp_ntz, feed_id bigint, original boolean"
 
 
+def drop_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """One row per ``row_id``, where rows that share it are equal throughout.
+
+    A stream remembers only the id. A table is grouped by all columns, which Spark does without sorting.
+    """
+    return rows.dropDuplicates([row_id]) if rows.isStreaming else rows.distinct()
+
+
 def latest(rows: DataFrame, key: str, order: Sequence[str], **aggregates: Column) -> DataFrame:
     """Per ``key``, the row that is greatest in ``order``, nulls counting as least.
 
@@ -28,6 +36,11 @@ def latest(rows: DataFrame, key: str, order: Sequence[str], **aggregates: Column
     return reduced.select(key, "_newest.*", *aggregates).select(rows.columns)
 
 
+def distinct_revisions(feed: DataFrame, *columns: str) -> DataFrame:
+    """Each feed row once, with its id and ``columns``."""
+    return drop_copies(feed.select("feed_id", *columns), "feed_id")
+
+
 def latest_revisions(feed: DataFrame) -> DataFrame:
     """Each listing's last edit in a feed, whatever the order of arrival."""
     return latest(feed, "uid", FEED_ORDER)

@@ -3,6 +3,7 @@
 A seeded hash of the id puts rows in a random order that is independent of how they are stored. Parts of
 an exact size are ranges of that order, so only the hashes at their borders have to be found; assigning
 a row is then a comparison with constants, and the table itself is neither sorted nor shuffled.
+Rows that share a uid always fall into the same part.
 """
 
 import math
@@ -13,44 +14,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeband.functions.bands import is_band
-from homeband.functions.numbers import count_true
-from homeband.operators.order_statistics import group_spans, values_at
-from homeband.schema import SEED
+from homeband.operators.order_statistics import OrderStatistics
+from homeband.schema import BANDS, SEED
 
 TEST_SHARE = Fraction(1, 5)
 
+_BY_BAND = {band: f"price_range = '{band}'" for band in BANDS}
 
-def draw(key: str, seed: int) -> Column:
-    """A row's place in the random order. xxHash64 maps bigints one to one, so distinct ids never tie."""
-    return F.xxhash64(F.lit(seed), key)
+
+def draw(key: str, seed: int) -> str:
+    """SQL for a row's place in the random order. xxHash64 maps bigints one to one, so ids never tie."""
+    return f"xxhash64({seed:d}, {key})"
 
 
 class _RandomOrder:
-    """The listings of each of a few strata, in random order."""
+    """The listings in random order within each of a few ``strata``, which are given as SQL conditions."""
 
-    def __init__(self, listings: DataFrame, stratum: Column, seed: int):
-        self._stratum, self._draw = stratum, draw("uid", seed)
-        self._draws = listings.select(stratum.alias("group"), self._draw.alias("value"))
-        self._spans = group_spans(self._draws)
-        self.sizes = {name: span.rows for name, span in sorted(self._spans.items())}
+    def __init__(self, listings: DataFrame, strata: Mapping[str, str], seed: int):
+        self._strata, self._draw = strata, draw("uid", seed)
+        series = {name: F.expr(f"IF({belongs}, {self._draw}, NULL)") for name, belongs in strata.items()}
+        self._draws = OrderStatistics(listings, series)
+        self.sizes = self._draws.sizes
 
     def cut(self, *plans: Mapping[str, Sequence[int]]) -> list[Column]:
         """Per plan, each row's part number from 0. A plan says after how many rows each stratum is cut."""
-        ranks = {(name, rank) for plan in plans for name, cuts in plan.items() for rank in cuts if rank}
-        borders = values_at(self._draws, self._spans, ranks)
+        borders = self._draws.at({(name, rank) for plan in plans for name in plan for rank in plan[name] if rank})
 
-        def part_in(name: str, cuts: Sequence[int]) -> Column:
-            passed = (self._draw > borders[name, rank] if rank else F.lit(True) for rank in cuts)
-            return F.when(self._stratum == name, count_true(passed))
+        def part_in(name: str, cuts: Sequence[int]) -> str:
+            passed = [f"int({self._draw} > {borders[name, rank]}L)" if rank else "1" for rank in cuts]
+            return f"WHEN {self._strata[name]} THEN {' + '.join(passed)}"
 
-        return [F.coalesce(*(part_in(name, cuts) for name, cuts in plan.items()), F.lit(0)) for plan in plans]
+        return [F.expr(f"CASE {' '.join(part_in(*stratum) for stratum in plan.items())} END") for plan in plans]
 
 
 def proportional_quotas(sizes: Mapping[str, int], places: int) -> dict[str, int]:
-    """Share out ``places`` by size; those left go to the largest remainders, ties to the first name."""
-    total = sum(sizes.values())
+    """Share out ``places`` by size; those left go to the largest remainders, ties to the earlier name."""
+    total = max(sum(sizes.values()), 1)
     quotas = {name: size * places // total for name, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda name: (-(sizes[name] * places % total), name))
+    by_remainder = sorted(sizes, key=lambda name: -(sizes[name] * places % total))
     for name in by_remainder[: places - sum(quotas.values())]:
         quotas[name] += 1
     return quotas
@@ -62,27 +63,27 @@ def exact_sample(listings: DataFrame, size: int | None, seed: int = SEED) -> Dat
         return listings
     if size < 0:
         raise ValueError(f"A sample size cannot be negative: {size}")
-    order = _RandomOrder(listings, F.lit("all"), seed)
-    (part,) = order.cut({name: [min(size, rows)] for name, rows in order.sizes.items()})
+    order = _RandomOrder(listings, {"all": "true"}, seed)
+    if order.sizes["all"] <= size:
+        return listings
+    (part,) = order.cut({"all": [size]})
     return listings.where(part == 0)
 
 
 def with_subset(listings: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """The listings that carry a band, with ``subset`` 'test' for a share of each band and else 'train'."""
-    labelled = listings.where(is_band("price_range"))
-    order = _RandomOrder(labelled, F.col("price_range"), seed)
+    if not 0 <= test_share <= 1:
+        raise ValueError(f"The test share must lie between 0 and 1, not {test_share}.")
+    order = _RandomOrder(listings, _BY_BAND, seed)
     quotas = proportional_quotas(order.sizes, math.ceil(test_share * sum(order.sizes.values())))
     (part,) = order.cut({band: [quota] for band, quota in quotas.items()})
-    return labelled.withColumn("subset", F.when(part == 0, "test").otherwise("train"))
+    return listings.where(is_band("price_range")).withColumn("subset", F.when(part == 0, "test").otherwise("train"))
 
 
-def hold_out(
-    listings: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED
-) -> tuple[DataFrame, DataFrame]:
+def hold_out(listings: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """The training rows and the held-out rows of a stratified split."""
     rows = with_subset(listings, test_share, seed)
-    train, test = (rows.where(F.col("subset") == name).drop("subset") for name in ("train", "test"))
-    return train, test
+    return rows.where("subset = 'train'").drop("subset"), rows.where("subset = 'test'").drop("subset")
 
 
 def with_folds(listings: DataFrame, folds: Mapping[str, int], seed: int = SEED) -> DataFrame:
@@ -90,10 +91,11 @@ def with_folds(listings: DataFrame, folds: Mapping[str, int], seed: int = SEED)
 
     Within each band the folds of a column differ in size by at most one.
     """
-    labelled = listings.where(is_band("price_range"))
-    order = _RandomOrder(labelled, F.col("price_range"), seed)
+    if min(folds.values()) < 2:
+        raise ValueError(f"There must be at least two folds: {dict(folds)}")
+    order = _RandomOrder(listings, _BY_BAND, seed)
     columns = order.cut(*(_fold_borders(order.sizes, count) for count in folds.values()))
-    return labelled.withColumns(dict(zip(folds, columns)))
+    return listings.where(is_band("price_range")).withColumns(dict(zip(folds, columns)))
 
 
 def _fold_borders(sizes: Mapping[str, int], folds: int) -> dict[str, list[int]]:

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeband.operators.cleaning import long_values, model_value
-from homeband.operators.profiling import is_present
+from homeband.operators.cleaning import model_value
+from homeband.operators.profiling import without_nan
+from homeband.operators.reshape import long_values
 from homeband.schema import NUMERIC_INPUTS
 from homeband.session import small_table
 
@@ -19,42 +20,30 @@ _MERGE_GROUPS = 256
 _DISTINCT_SKETCH_BITS = 14
 
 
-def _merge_group() -> Column:
-    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
-
-
-def _for_every_column(estimates: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give each column a row even if the table is empty."""
-    columns = small_table(estimates.sparkSession, [(name,) for name in names], "column_name string")
-    return columns.join(estimates, "column_name", "left").fillna({"present": 0})
-
-
 def approx_medians(listings: DataFrame, sketch_size: int = 8192) -> DataFrame:
     """The median of each numeric input from KLL sketches; the default size keeps ranks within 0.1%."""
     names = [name for name in NUMERIC_INPUTS if name in listings.columns]
-    median = F.expr("kll_sketch_get_quantile_double(sketch, 0.5)")
     estimates = (
         long_values(listings, {name: model_value(name) for name in names})
-        .where(F.col("value").isNotNull())
-        .groupBy(F.col("group").alias("column_name"), _merge_group())
-        .agg(F.count("*").alias("present"), F.expr(f"kll_sketch_agg_double(value, {sketch_size}) AS sketch"))
-        .groupBy("column_name")
-        .agg(F.sum("present").alias("present"), F.expr(f"kll_merge_agg_double(sketch, {sketch_size}) AS sketch"))
-        .select("column_name", "present", median.alias("approx_median"))
+        .where("value IS NOT NULL")
+        .groupBy("name", _merge_group())
+        .agg(F.expr("count(*) AS present"), F.expr(f"kll_sketch_agg_double(value, {sketch_size:d}) AS sketch"))
+        .groupBy("name")
+        .agg(F.expr("sum(present) AS present"), F.expr(f"kll_merge_agg_double(sketch, {sketch_size:d}) AS sketch"))
+        .selectExpr("name", "present", "kll_sketch_get_quantile_double(sketch, 0.5) AS approx_median")
     )
     return _for_every_column(estimates, names)
 
 
 def approx_cardinalities(table: DataFrame) -> DataFrame:
     """The number of distinct values in each column from HyperLogLog sketches, typically within 1%."""
-    hashes = {name: F.when(is_present(name, data_type), F.xxhash64(name)) for name, data_type in table.dtypes}
-    distinct = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    hashes = {name: F.expr(f"IF(`{name}` IS NULL, NULL, xxhash64(`{name}`))") for name in table.columns}
     estimates = (
-        long_values(table, hashes)
-        .groupBy(F.col("group").alias("column_name"), _merge_group())
-        .agg(F.count("value").alias("present"), F.hll_sketch_agg("value", _DISTINCT_SKETCH_BITS).alias("sketch"))
-        .groupBy("column_name")
-        .agg(F.sum("present").alias("present"), distinct.alias("approx_distinct"))
+        long_values(without_nan(table), hashes)
+        .groupBy("name", _merge_group())
+        .agg(F.expr("count(value) AS present"), F.hll_sketch_agg("value", _DISTINCT_SKETCH_BITS).alias("sketch"))
+        .groupBy("name")
+        .agg(F.expr("sum(present) AS present"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_distinct"))
     )
     return _for_every_column(estimates, table.columns).fillna({"approx_distinct": 0})
 
@@ -66,17 +55,30 @@ def approx_frequent_lemmas(texts: DataFrame, share: float = 0.005, tolerance: fl
     ``share`` is missed, and none that falls short of it by ``tolerance`` is listed. The long tail of
     rare words is never shuffled.
     """
+    if not 0 < tolerance < share:
+        raise ValueError(f"The tolerance must be positive and below the share, not {tolerance}.")
     tracked = math.ceil(10 / tolerance)
     most = math.ceil(1 / (share - tolerance))
-    merged = (
+    return (
         texts.select(F.explode_outer("lemmas").alias("lemma"))
         .groupBy(_merge_group())
         .agg(
-            F.count("lemma").alias("lemmas"),
+            F.expr("count(lemma) AS lemmas"),
             F.expr(f"approx_top_k_accumulate(lemma, {tracked}) FILTER (WHERE lemma IS NOT NULL) AS sketch"),
         )
-        .agg(F.sum("lemmas").alias("total_lemmas"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .where("lemmas > 0")
+        .groupBy(F.lit("all"))
+        .agg(F.expr("sum(lemmas) AS total_lemmas"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (lemma, approx_occurrences)", "total_lemmas")
+        .where(F.col("approx_occurrences") >= (share - tolerance / 2) * F.col("total_lemmas"))
     )
-    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("lemma", "approx_occurrences")
-    frequent = F.col("approx_occurrences") >= (share - tolerance / 2) * F.col("total_lemmas")
-    return merged.select(top, "total_lemmas").where(frequent)
+
+
+def _merge_group() -> Column:
+    return F.expr(f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+
+
+def _for_every_column(estimates: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give each column a row even if the table is empty."""
+    columns = small_table(estimates.sparkSession, [(name,) for name in names], "name string")
+    return columns.join(estimates, "name", "left").fillna({"present": 0}).withColumnRenamed("name", "column_name")

@@ -1,9 +1,10 @@
 """Features of whole descriptions. The input has a unique ``uid`` and a ``description``; null is empty."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeband.functions.numbers import ratio_or_zero
 from homeband.functions.words import KEYWORDS, NEGATIONS, among, exclamation_count, split_fused, words
 from homeband.operators.lexicon import Lexicon, Lookup
 from homeband.schema import TEXT_FEATURES
@@ -16,49 +17,46 @@ KEYWORD_COUNTS = tuple(f"{group}_keyword_count" for group in KEYWORDS)
 
 def with_words(texts: DataFrame) -> DataFrame:
     """Add ``words``, the lower-case words in text order, which the other steps start from."""
-    return texts.withColumn("words", words(F.col("description")))
+    return texts.withColumn("words", words("description"))
 
 
 def with_tokens(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """From ``words``, add ``tokens``: fused words taken apart, then short words and stop words dropped."""
 
-    def content_words(listed: Lookup) -> Column:
-        return F.filter("tokens", lambda word: (F.length(word) >= SHORTEST_TOKEN) & listed(word).isNull())
+    def content_words(stop_words: Lookup) -> Column:
+        return F.filter("tokens", lambda word: (F.length(word) >= SHORTEST_TOKEN) & ~stop_words.has(word))
 
-    separate = texts.withColumn("tokens", split_fused(F.col("words")))
+    separate = texts.withColumn("tokens", split_fused("words"))
     return lexicon.stop_words.derive(separate, "tokens", "tokens", content_words)
 
 
 def with_lemmas(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """From ``words``, add ``lemmas``: each token mapped once to its base form; unlisted tokens stay."""
 
-    def base_forms(lemma_of: Lookup) -> Column:
-        return F.transform("tokens", lambda word: F.coalesce(lemma_of(word), word))
+    def base_forms(lemmas: Lookup) -> Column:
+        return F.transform("tokens", lambda word: F.coalesce(lemmas.value(word), word))
 
     return lexicon.lemmas.derive(with_tokens(texts, lexicon), "lemmas", "tokens", base_forms)
 
 
 def with_vocabulary_counts(texts: DataFrame) -> DataFrame:
     """From ``lemmas``, add ``unique_word_count``, the distinct ``keywords`` and their count per list."""
-    every_keyword = tuple(word for listed in KEYWORDS.values() for word in listed)
-    counts = [F.size(among(F.col("keywords"), listed)) for listed in KEYWORDS.values()]
-    return (
-        texts.withColumn("_distinct", F.array_distinct("lemmas"))
-        .withColumn("unique_word_count", F.size("_distinct"))
-        .withColumn("keywords", among(F.col("_distinct"), every_keyword))
-        .withColumns(dict(zip(KEYWORD_COUNTS, counts)))
-        .drop("_distinct")
-    )
+    found = {
+        "unique_word_count": F.size(F.array_distinct("lemmas")),
+        "keywords": F.array_distinct(among("lemmas", chain(*KEYWORDS.values()))),
+    }
+    counts = {name: F.size(among("keywords", listed)) for name, listed in zip(KEYWORD_COUNTS, KEYWORDS.values())}
+    return texts.withColumns(found).withColumns(counts)
 
 
 def with_sentiment(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """From ``words``, add ``hits``, the words that have a polarity, and ``sentiment``, their mean or 0."""
 
-    def polarities(tone_of: Lookup) -> Column:
-        return F.array_compact(F.transform("words", lambda word: tone_of(word)["polarity"]))
+    def polarities(tones: Lookup) -> Column:
+        return F.array_compact(F.transform(F.filter("words", tones.has), lambda word: tones.value(word)["polarity"]))
 
     scored = lexicon.tones.derive(texts, "_scores", "words", polarities)
-    return scored.withColumns(_summary(F.col("_scores"))).drop("_scores")
+    return scored.withColumns(_summary("_scores")).drop("_scores")
 
 
 def with_modified_sentiment(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -68,37 +66,36 @@ def with_modified_sentiment(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     intensifier then turns the score and halves it.
     """
 
-    def scores(tone_of: Lookup) -> Column:
+    def scores(tones: Lookup) -> Column:
         def score(word: Column, place: Column) -> Column:
             before, second_before = F.get("words", place - 1), F.get("words", place - 2)
-            polarity, intensity = tone_of(word)["polarity"], tone_of(before)["intensity"]
+            polarity, intensity = tones.value(word)["polarity"], tones.value(before)["intensity"]
             intensified = intensity.isNotNull()
             scaled = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), polarity * intensity))
             negated = before.isin(*NEGATIONS) | (intensified & second_before.isin(*NEGATIONS))
-            factor = F.when(negated, NEGATION_FACTOR).otherwise(1.0)
-            value = F.when(intensified, scaled).otherwise(polarity) * factor
-            return F.when(polarity.isNotNull(), F.struct(value.alias("value"), negated.alias("negated")))
+            value = F.when(intensified, scaled).otherwise(polarity) * F.when(negated, NEGATION_FACTOR).otherwise(1.0)
+            hit = F.struct(value.alias("value"), negated.alias("negated"))
+            return F.when(tones.has(word) & polarity.isNotNull(), hit)
 
         return F.array_compact(F.transform("words", score))
 
     scored = lexicon.tones.derive(texts, "_scores", "words", scores)
-    negated_hits = F.size(F.filter("_scores", lambda hit: hit["negated"]))
-    return scored.withColumns({**_summary(F.col("_scores.value")), "negated": negated_hits}).drop("_scores")
+    negated_hits = F.expr("size(filter(_scores, hit -> hit.negated))")
+    return scored.withColumns({**_summary("_scores.value"), "negated": negated_hits}).drop("_scores")
 
 
 def with_text_features(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the seven text features, splitting each description into words only once."""
-    description = F.col("description")
     measured = texts.withColumns(
         {
-            "description_length": F.coalesce(F.length(description), F.lit(0)),
-            "exclamation_count": exclamation_count(description),
+            "description_length": F.expr("coalesce(length(description), 0)"),
+            "exclamation_count": exclamation_count("description"),
         }
     )
     lemmas = with_lemmas(with_sentiment(with_words(measured), lexicon), lexicon)
     return with_vocabulary_counts(lemmas).select(*texts.columns, *TEXT_FEATURES)
 
 
-def _summary(scores: Column) -> dict[str, Column]:
-    total = F.aggregate(scores, F.lit(0.0), lambda so_far, score: so_far + score)
-    return {"hits": F.size(scores), "sentiment": ratio_or_zero(total, F.size(scores))}
+def _summary(scores: str) -> dict[str, Column]:
+    total = f"aggregate({scores}, 0D, (so_far, score) -> so_far + score)"
+    return {"hits": F.size(scores), "sentiment": F.expr(f"{total} / greatest(size({scores}), 1)")}

@@ -16,19 +16,17 @@ def with_validation_error(listings: DataFrame) -> DataFrame:
 def separate_rejected(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid listings, and the rejected ones with their ``error``; each listing is in exactly one."""
     checked = with_validation_error(listings)
-    return checked.where(F.col("error").isNull()).drop("error"), checked.where(F.col("error").isNotNull())
+    return checked.where("error IS NULL").drop("error"), checked.where("error IS NOT NULL")
 
 
 def rule_violations(listings: DataFrame) -> DataFrame:
     """Per rule, the listings that break it, those that do for lack of a value, and those it rejects."""
-    rules = [
-        F.struct(
-            F.lit(number).alias("rule_no"),
-            F.lit(rule.column).alias("column_name"),
-            F.count_if(rule.is_broken()).alias("violations"),
-            F.count_if(rule.is_broken() & (F.isnull(rule.column) | F.isnan(rule.column))).alias("for_missing"),
-            F.count_if(F.col("error") == rule.message).alias("first_failures"),
-        )
+    counts = ", ".join(
+        f"""struct({number} AS rule_no, '{rule.column}' AS column_name,
+                   count_if(_bad_{rule.column}) AS violations,
+                   count_if(_bad_{rule.column} AND ({rule.column} IS NULL OR isnan({rule.column}))) AS for_missing,
+                   count_if(error = '{rule.message}') AS first_failures)"""
         for number, rule in enumerate(RULES, start=1)
-    ]
-    return with_validation_error(listings).select(F.inline(F.array(rules)))
+    )
+    broken = {f"_bad_{rule.column}": rule.is_broken() for rule in RULES}
+    return with_validation_error(listings).withColumns(broken).selectExpr(f"inline(array({counts}))")

@@ -1,4 +1,8 @@
-"""How single words go with price."""
+"""How single words go with price.
+
+Lists are exploded with the outer variants throughout. For a plain explode Spark adds a filter on the
+list's size and pushes it down to the scan, which would process every description twice.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,21 +17,18 @@ from homeband.operators.text import with_lemmas, with_vocabulary_counts, with_wo
 def keyword_prevalence(listings: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per keyword and band, the share of listings that mention it, and that share over the overall one."""
     texts = with_vocabulary_counts(with_lemmas(with_words(listings.where(is_band("price_range"))), lexicon))
-    mentions = [
-        F.struct(
-            F.lit(keyword).alias("keyword"),
-            F.lit(group).alias("keyword_group"),
-            F.count_if(F.array_contains("keywords", keyword)).alias("mentions"),
-        )
+    mentions = ", ".join(
+        f"struct('{keyword}' AS keyword, '{group}' AS keyword_group, "
+        f"count_if(array_contains(keywords, '{keyword}')) AS mentions)"
         for group, listed in KEYWORDS.items()
         for keyword in listed
-    ]
+    )
     every_band = Window.partitionBy("keyword")
-    share = F.col("mentions") / F.col("listings")
+    share = F.expr("mentions / listings")
     overall = F.sum("mentions").over(every_band) / F.sum("listings").over(every_band)
     return (
         texts.groupBy("price_range")
-        .agg(F.count("*").alias("listings"), F.array(mentions).alias("counts"))
+        .agg(F.expr("count(*) AS listings"), F.expr(f"array({mentions}) AS counts"))
         .select("price_range", "listings", F.inline_outer("counts"))
         .withColumns({"share": share, "lift": F.try_divide(share, overall)})
         .select("keyword", "price_range", "keyword_group", "mentions", "share", "lift")
@@ -42,20 +43,19 @@ def lemma_price_correlation(listings: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
     coded = listings.where(is_band("price_range")).withColumn("code", band_code("price_range"))
     market = learn_scales(coded, ["code"])["code"]
-    uses = (
-        with_lemmas(with_words(coded), lexicon)
-        .withColumn("distinct", F.array_distinct("lemmas"))
-        .select("code", F.size("distinct").alias("held"), F.concat("distinct", "lemmas").alias("both"))
-        .select("code", "held", F.posexplode_outer("both").alias("place", "lemma"))
-    )
     # Each listing's distinct lemmas come first and count the listing; all its lemmas follow and count uses.
-    is_holder = F.col("place") < F.col("held")
-    counts = uses.groupBy("lemma").agg(
-        F.count_if(is_holder).alias("listing_count"),
-        F.count_if(~is_holder).alias("occurrences"),
-        F.avg(F.when(is_holder, F.col("code"))).alias("mean_price_numeric"),
+    counts = (
+        with_lemmas(with_words(coded), lexicon)
+        .withColumn("held", F.array_distinct("lemmas"))
+        .selectExpr("code", "size(held) AS held", "concat(held, lemmas) AS both_lists")
+        .selectExpr("code", "held", "posexplode_outer(both_lists) AS (place, lemma)")
+        .groupBy("lemma")
+        .agg(
+            F.expr("count_if(place < held) AS listing_count"),
+            F.expr("count_if(place >= held) AS occurrences"),
+            F.expr("avg(code) FILTER (WHERE place < held) AS mean_price_numeric"),
+        )
     )
-    holders = F.col("listing_count")
-    lead = F.try_divide(F.col("mean_price_numeric") - F.lit(market.mean), F.lit(market.std))
-    correlation = lead * F.sqrt(F.try_divide(holders, market.rows - holders))
-    return counts.where(holders > 0).withColumn("correlation", correlation)
+    odds = f"try_divide(listing_count, {market.rows} - listing_count)"
+    correlation = F.expr(f"{market.apply_to('mean_price_numeric')} * sqrt({odds})" if market.std else "double(NULL)")
+    return counts.where("listing_count > 0").withColumn("correlation", correlation)

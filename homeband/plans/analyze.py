@@ -8,8 +8,9 @@ from homeband.operators.enrichment import REPLY_SCORES, with_ratings
 from homeband.operators.sampling import exact_sample
 from homeband.operators.text import with_text_features
 from homeband.schema import TEXT_FEATURES
+from homeband.session import concurrently
 from homeband.sources.listings import read_listings
-from homeband.sources.outputs import OutputFolder
+from homeband.sources.outputs import replacing
 from homeband.sources.tables import load_lexicon, read_table, spread
 
 
@@ -33,13 +34,14 @@ def analyze_descriptions(
         described = with_ratings(described, spread(read_table(spark, replies, "enrichment_replies")))
         features += REPLY_SCORES
 
-    folder = OutputFolder(spark, output)
-    stored = folder.write("described_listings", described.withColumn("price_numeric", band_code("price_range")))
-    folder.write_csv("described_listings_csv", stored)
-    folder.write_all(
-        {
-            "feature_correlations": ranked_price_correlations(stored, features),
-            "feature_means": means_by_label(stored, features),
-        }
-    )
-    return folder.tables
+    with replacing(spark, output) as run:
+        stored = run.write("described_listings", described.withColumn("price_numeric", band_code("price_range")))
+        concurrently(
+            spark,
+            [
+                lambda: run.write_csv("described_listings_csv", stored),
+                lambda: run.write("feature_correlations", ranked_price_correlations(stored, features)),
+                lambda: run.write("feature_means", means_by_label(stored, features)),
+            ],
+        )
+    return run.tables

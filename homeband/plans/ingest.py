@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeband.operators.csv_records import separate_problems, split_records, type_fields
+from homeband.operators.csv_records import is_skipped, separate_problems, split_records, type_fields
 from homeband.schema import LISTING_COLUMNS, require_columns
 from homeband.session import cached
 from homeband.sources.csv_files import holds_csv, read_csv_fields
-from homeband.sources.outputs import OutputFolder
+from homeband.sources.outputs import locate, replacing
 from homeband.sources.tables import read_table, spread
 
 
@@ -16,13 +16,13 @@ def ingest_csv(spark: SparkSession, source: str, output: str) -> dict[str, DataF
     ``source`` holds CSV files, or a Parquet table with one raw record per row. Writes ``listings`` and
     ``quarantine``; both name the file and record that each row came from.
     """
+    source = locate(spark, source)
     if holds_csv(spark, source):
         fields = read_csv_fields(spark, source)
     else:
-        fields = split_records(spread(read_table(spark, source, "listing_csv")))
+        fields = split_records(spread(read_table(spark, source, "listing_csv")).where(~is_skipped()))
     require_columns(fields, LISTING_COLUMNS)
-    folder = OutputFolder(spark, output)
-    with cached(type_fields(fields)) as records:
+    with replacing(spark, output) as run, cached(type_fields(fields)) as records:
         for name, table in separate_problems(records).items():
-            folder.write(name, table)
-    return folder.tables
+            run.write(name, table)
+    return run.tables

@@ -13,7 +13,7 @@ from homeband.operators.revisions import latest
 from homeband.session import materialize, scratch_path, small_table
 from homeband.sources import files
 from homeband.sources.listings import read_listings
-from homeband.sources.outputs import OutputFolder
+from homeband.sources.outputs import replacing
 from homeband.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -46,13 +46,14 @@ def rate_descriptions(
     )
 
     ledger = f"{output}/calls"
-    _call_in_portions(_unanswered(prompts, _outcomes(spark, ledger)), service, ledger, parallel_calls, calls_per_portion)
+    due = _unanswered(prompts, _outcomes(spark, ledger))
+    _call_in_portions(due, service, ledger, parallel_calls, calls_per_portion)
 
     answered = salted_join(prompts.drop("prompt"), _outcomes(spark, ledger), "prompt_key", "uid")
     recorded = answered.select(F.xxhash64("uid", "called_at").alias("call_id"), "uid", "called_at", "reply", "error")
-    folder = OutputFolder(spark, output)
-    folder.write("replies", recorded if earlier is None else recorded.unionByName(earlier, allowMissingColumns=True))
-    return folder.tables
+    with replacing(spark, output) as run:
+        run.write("replies", recorded if earlier is None else recorded.unionByName(earlier, allowMissingColumns=True))
+    return run.tables
 
 
 def _outcomes(spark: SparkSession, ledger: str) -> DataFrame:

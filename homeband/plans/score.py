@@ -1,7 +1,6 @@
 """Applying a saved model to requests, to incoming listings and to a labelled table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from homeband.functions.bands import is_band
 from homeband.models.price_model import PriceModel
@@ -12,7 +11,7 @@ from homeband.operators.revisions import FEED_ORDER, latest_revisions
 from homeband.operators.sampling import exact_sample
 from homeband.schema import INPUTS, LABELLED_INPUTS
 from homeband.sources.listings import read_listings
-from homeband.sources.outputs import OutputFolder
+from homeband.sources.outputs import replacing
 from homeband.sources.tables import read_table, spread
 
 
@@ -21,9 +20,10 @@ def score_requests(spark: SparkSession, model: str, requests: str, output: str)
 
     Writes ``answers``. Without a loadable model the job still runs, and every answer says so.
     """
-    folder = OutputFolder(spark, output)
-    folder.write("answers", Predictor(spark, model).score(spread(read_table(spark, requests, "score_requests"))))
-    return folder.tables
+    received = spread(read_table(spark, requests, "score_requests"))
+    with replacing(spark, output) as run:
+        run.write("answers", Predictor(spark, model).score(received))
+    return run.tables
 
 
 def score_feed(spark: SparkSession, model: str, feed: str, output: str) -> dict[str, DataFrame]:
@@ -34,9 +34,9 @@ def score_feed(spark: SparkSession, model: str, feed: str, output: str) -> dict[
     loaded = PriceModel.load(spark, model)
     current = latest_revisions(read_table(spark, feed, "listing_feed").select("uid", *FEED_ORDER, *INPUTS))
     scored = score_listings(current, loaded, fill=True)
-    folder = OutputFolder(spark, output)
-    folder.write("feed_predictions", scored.select("uid", "feed_id", "error", *PREDICTION_COLUMNS))
-    return folder.tables
+    with replacing(spark, output) as run:
+        run.write("feed_predictions", scored.select("uid", "feed_id", "error", *PREDICTION_COLUMNS))
+    return run.tables
 
 
 def evaluate_model(
@@ -50,16 +50,13 @@ def evaluate_model(
     loaded = PriceModel.load(spark, model)
     labelled = read_listings(spark, listings, LABELLED_INPUTS).where(is_band("price_range"))
     scored = against_actual(score_listings(spread(exact_sample(labelled, sample_size)), loaded))
-    correct = metrics.is_correct().alias("correct")
-    folder = OutputFolder(spark, output)
-    details = folder.write(
-        "evaluation_details",
-        scored.select("uid", "actual", "predicted", correct, "confidence", "probabilities", "error"),
-    )
-    folder.write_all(
-        {
-            "failed_listings": details.where(F.col("error").isNotNull()).select("uid", "actual", "error"),
-            "evaluation": metrics.accuracy_with_failures(metrics.tally(details)),
-        }
-    )
-    return folder.tables
+    columns = ["uid", "actual", "predicted", metrics.is_correct().alias("correct"), "confidence", "probabilities"]
+    with replacing(spark, output) as run:
+        details = run.write("evaluation_details", scored.select(*columns, "error"))
+        run.write_all(
+            {
+                "failed_listings": details.where("error IS NOT NULL").select("uid", "actual", "error"),
+                "evaluation": metrics.accuracy_with_failures(metrics.tally(details)),
+            }
+        )
+    return run.tables

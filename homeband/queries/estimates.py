@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeband.operators import sketches
 from homeband.queries.text import description_lemmas
-from homeband.sources.listings import load_listings
+from homeband.sources.tables import load
 
 
 def approx_fill_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Medians for gap filling that are within 0.1% of the middle in rank."""
-    return sketches.approx_medians(load_listings(spark, sf_dir))
+    return sketches.approx_medians(load(spark, sf_dir, "listings"))
 
 
 def approx_column_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct values per column, to gauge one-hot width and repeated content before training."""
-    return sketches.approx_cardinalities(load_listings(spark, sf_dir))
+    return sketches.approx_cardinalities(load(spark, sf_dir, "listings"))
 
 
 def approx_frequent_lemmas(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -89,8 +89,7 @@ FROM report GROUP BY 1"""
 
 def confidence_by_predicted_band(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How confident each version is in each band that it predicts; no label is needed."""
-    entries = prediction_log.distinct_entries(prediction_log.answered(load(spark, sf_dir, "prediction_log")))
-    return metrics.confidence_by_band(metrics.tally(entries, [*BY_VERSION, "predicted"]), BY_VERSION)
+    return prediction_log.confidence_by_band(load(spark, sf_dir, "prediction_log"))
 
 
 CONFIDENCE_BY_PREDICTED_BAND_SQL = f"""
@@ -115,7 +114,7 @@ SELECT *, {half_even("correct", "predictions", 4)} AS accuracy FROM (
 
 def prediction_detail(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every logged prediction beside its true band."""
-    return prediction_log.judged_entries(*_log_and_listings(spark, sf_dir))
+    return prediction_log.prediction_details(*_log_and_listings(spark, sf_dir))
 
 
 PREDICTION_DETAIL_SQL = f"""

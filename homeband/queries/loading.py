@@ -56,7 +56,8 @@ FROM records"""
 
 def csv_field_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per export file and column, the fields that are empty or do not fit the declared type."""
-    return csv_records.field_quality(csv_records.split_records(spread(load(spark, sf_dir, "listing_csv"))))
+    records = spread(load(spark, sf_dir, "listing_csv")).where(~csv_records.is_skipped())
+    return csv_records.field_quality(csv_records.split_records(records))
 
 
 _FIELD_QUALITY = """

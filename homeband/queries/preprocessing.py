@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from homeband.operators import cleaning, drift, encoding
 from homeband.operators.correlation import price_correlations
+from homeband.operators.revisions import distinct_revisions
 from homeband.plans import prepare
 from homeband.queries.sql_parts import BAND_CODE, correlations, each, union_each
 from homeband.schema import (
@@ -17,7 +18,7 @@ from homeband.schema import (
     NUMERIC_INPUTS,
 )
 from homeband.session import concurrently, scratch_path, small_table
-from homeband.sources.listings import load_listings
+from homeband.sources.listings import read_listings
 from homeband.sources.tables import load, table_path
 
 _MODEL_VALUES = f"""* REPLACE (
@@ -59,12 +60,12 @@ _STANDARDIZED = (
 _SLOTS = each("(SELECT slot FROM vocabulary WHERE column_name = '{name}' AND category = {name})", CATEGORIES)
 
 
-def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return load(spark, sf_dir, "listing_feed").select("feed_id", "uid", *INPUTS).dropDuplicates(["feed_id"])
+def _feed(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
+    return distinct_revisions(load(spark, sf_dir, "listing_feed"), *columns)
 
 
 def _trainable(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return cleaning.trainable_rows(load_listings(spark, sf_dir))
+    return cleaning.trainable_rows(load(spark, sf_dir, "listings"))
 
 
 def prepare_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,8 +80,7 @@ WITH {_TRAINING_CTE} SELECT uid, {", ".join(FEATURES)}, price_range, trainable F
 
 def fill_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact medians and modes that fill missing inputs."""
-    listings = load_listings(spark, sf_dir)
-    return cleaning.describe_fill_values(listings, cleaning.learn_fill_values(listings))
+    return cleaning.describe_fill_values(read_listings(spark, table_path(sf_dir, "listings")))
 
 
 FILL_VALUES_SQL = f"WITH {_TRAINING_CTE}" + " UNION ALL ".join(
@@ -96,7 +96,7 @@ FROM fills"""
 
 def missing_after_cleaning(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many values each column lacks before and after gaps are filled."""
-    listings = load_listings(spark, sf_dir)
+    listings = load(spark, sf_dir, "listings")
     return cleaning.gaps_before_and_after(listings, cleaning.learn_fill_values(listings))
 
 
@@ -112,8 +112,8 @@ SELECT * FROM gaps UNION ALL SELECT 'total', sum(missing_before)::BIGINT, sum(mi
 
 def impute_listing_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Incoming listings with their gaps filled from the training table, never from the feed itself."""
-    learned = cleaning.learn_fill_values(load_listings(spark, sf_dir))
-    return cleaning.fill_gaps(_feed(spark, sf_dir).withColumn("gap_count", cleaning.gap_count()), learned)
+    learned = cleaning.learn_fill_values(load(spark, sf_dir, "listings"))
+    return cleaning.fill_gaps(cleaning.with_gap_count(_feed(spark, sf_dir, "uid", *INPUTS)), learned)
 
 
 IMPUTE_LISTING_FEED_SQL = f"""
@@ -125,8 +125,8 @@ SELECT {_FILLED} FROM (
 
 def engineered_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Age, room and lot features of incoming listings from their raw values, as scoring derives them."""
-    features = cleaning.with_derived_features(cleaning.with_model_values(_feed(spark, sf_dir)))
-    return features.select("feed_id", "uid", "has_spa", *DERIVED_FEATURES)
+    features = cleaning.with_derived_features(cleaning.with_model_values(load(spark, sf_dir, "listing_feed")))
+    return distinct_revisions(features, "uid", "has_spa", *DERIVED_FEATURES)
 
 
 ENGINEERED_FEATURES_SQL = f"WITH {_FEED_CTE} SELECT feed_id, uid, has_spa, {_DERIVED} FROM feed"
@@ -177,7 +177,7 @@ CATEGORY_VOCABULARY_SQL = f"WITH {_TRAINING_CTE} SELECT * FROM vocabulary"
 def one_hot_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The slots that each incoming listing's city and home type set; unknown values set none."""
     vocabulary = category_vocabulary(spark, sf_dir)
-    encoded = encoding.with_hot_slots(_feed(spark, sf_dir), vocabulary, "feed_id")
+    encoded = encoding.with_hot_slots(_feed(spark, sf_dir, *CATEGORIES), vocabulary, "feed_id")
     return encoded.select("feed_id", F.lit(vocabulary.count()).alias("width"), "hot_slots")
 
 
@@ -190,13 +190,13 @@ FROM (SELECT feed_id, [{_SLOTS}] AS slots FROM feed)"""
 
 def feature_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Incoming listings after the whole preprocessing, every statistic coming from the training table."""
-    listings = load_listings(spark, sf_dir)
+    listings = load(spark, sf_dir, "listings")
     learned = cleaning.learn_fill_values(listings)
     rows = cleaning.trainable_rows(listings, learned)
     scales, vocabulary = concurrently(
         spark, [lambda: encoding.learn_scales(rows), lambda: encoding.learn_vocabulary(rows)]
     )
-    incoming = cleaning.with_derived_features(cleaning.fill_gaps(_feed(spark, sf_dir), learned))
+    incoming = cleaning.with_derived_features(cleaning.fill_gaps(_feed(spark, sf_dir, "uid", *INPUTS), learned))
     vectors = encoding.with_feature_vector(incoming, scales, vocabulary, "feed_id")
     return vectors.select("feed_id", "uid", "features")
 
@@ -230,7 +230,7 @@ FROM ({union_each(_INCOMING, CATEGORIES)}) ANTI JOIN vocabulary USING (column_na
 
 def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Week by week, how far incoming numbers have moved from the training table: the cue to retrain."""
-    return drift.weekly_drift(load(spark, sf_dir, "listing_feed"), load_listings(spark, sf_dir))
+    return drift.weekly_drift(load(spark, sf_dir, "listing_feed"), load(spark, sf_dir, "listings"))
 
 
 _DRIFT = """

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from homeband.operators import profiling
 from homeband.queries.sql_parts import BAND_CODE, BAND_LIST, each, half_even
 from homeband.schema import BANDS, LISTING_FIELDS
-from homeband.sources.listings import load_listings
+from homeband.sources.tables import load
 
 
 def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table's shape, column types and missing values."""
-    return profiling.column_profile(load_listings(spark, sf_dir))
+    return profiling.column_profile(load(spark, sf_dir, "listings"))
 
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -25,7 +25,7 @@ FROM listings"""
 
 def preview_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first five listings, the same on every run."""
-    return profiling.preview(load_listings(spark, sf_dir))
+    return profiling.preview(load(spark, sf_dir, "listings"))
 
 
 PREVIEW_LISTINGS_SQL = "SELECT * FROM listings ORDER BY uid LIMIT 5"
@@ -33,7 +33,7 @@ PREVIEW_LISTINGS_SQL = "SELECT * FROM listings ORDER BY uid LIMIT 5"
 
 def price_range_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Listings per label, with percentages and the sorted class list."""
-    return profiling.label_distribution(load_listings(spark, sf_dir))
+    return profiling.label_distribution(load(spark, sf_dir, "listings"))
 
 
 PRICE_RANGE_DISTRIBUTION_SQL = f"""
@@ -45,7 +45,7 @@ FROM (SELECT price_range, count(*) AS listing_count FROM listings WHERE price_ra
 
 def geo_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every listing's map position and class code, for a scatter chart."""
-    return profiling.geo_points(load_listings(spark, sf_dir))
+    return profiling.geo_points(load(spark, sf_dir, "listings"))
 
 
 _FILLED_COORDINATE = (
@@ -60,7 +60,7 @@ FROM listings"""
 
 def geo_price_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The prevailing band per map cell: the scatter chart at a size that can be drawn."""
-    return profiling.price_grid(load_listings(spark, sf_dir))
+    return profiling.price_grid(load(spark, sf_dir, "listings"))
 
 
 _BANDED = f"(SELECT *, {BAND_CODE} AS code FROM listings WHERE price_range IN {BAND_LIST})"
@@ -75,7 +75,7 @@ FROM {_BANDED} WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND
 
 def price_mix_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The band distribution by city and home type, with subtotals."""
-    return profiling.price_mix(load_listings(spark, sf_dir))
+    return profiling.price_mix(load(spark, sf_dir, "listings"))
 
 
 PRICE_MIX_BY_SEGMENT_SQL = f"""

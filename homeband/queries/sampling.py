@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from homeband.operators import sampling
-from homeband.sources.listings import load_listings
+from homeband.sources.tables import load
 
 
 def sample_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exactly 1,000 random listings, or all if there are no more."""
-    return sampling.exact_sample(load_listings(spark, sf_dir), 1000)
+    return sampling.exact_sample(load(spark, sf_dir, "listings"), 1000)
 
 
 def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An 80/20 split of the listings that carry a band, with exact quotas per band."""
-    return sampling.with_subset(load_listings(spark, sf_dir).select("uid", "price_range"))
+    return sampling.with_subset(load(spark, sf_dir, "listings").select("uid", "price_range"))
 
 
 def stratified_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three stratified folds for the search, and five for the final cross-validation."""
-    listings = load_listings(spark, sf_dir).select("uid", "price_range")
+    listings = load(spark, sf_dir, "listings").select("uid", "price_range")
     return sampling.with_folds(listings, {"search_fold": 3, "final_fold": 5})

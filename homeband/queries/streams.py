@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homeband.models.price_model import PriceModel
 from homeband.queries.evaluation import JUDGED_CTE, LOG_ENTRIES_CTE
 from homeband.queries.loading import CSV_RECORDS_CTE, LATEST_REVISIONS_CTE
 from homeband.queries.scoring import saved_model
@@ -9,14 +10,14 @@ from homeband.queries.text import TEXT_FEATURES_CTE
 from homeband.queries.validation import CHECKED_REQUESTS_CTE
 from homeband.schema import TEXT_FEATURES
 from homeband.session import scratch_path
-from homeband.sources.tables import load, load_lexicon, read_stream, table_path
+from homeband.sources.tables import load, load_lexicon, read_stream, spread, table_path
 from homeband.streaming.listings import CsvIngest, TextFeatureUpdates
 from homeband.streaming.predictions import AccuracyMonitor, LatestPredictions
 from homeband.streaming.requests import RequestScoring, ValidationCounts
 
 
 def _stream(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return read_stream(spark, table_path(sf_dir, name), name)
+    return spread(read_stream(spark, table_path(sf_dir, name), name), like=load(spark, sf_dir, name))
 
 
 def stream_ingest_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ FROM listing_csv l LEFT JOIN records r ON l.record_id = r.record_id GROUP BY 1""
 
 def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One answer per request, from a model that was fitted and saved before the stream started."""
-    job = RequestScoring(spark, scratch_path(spark, "stream"), saved_model(spark, sf_dir))
+    job = RequestScoring(spark, scratch_path(spark, "stream"), PriceModel.load(spark, saved_model(spark, sf_dir)))
     return job.catch_up(_stream(spark, sf_dir, "score_requests")).drop("probabilities", "scored_at")
 
 

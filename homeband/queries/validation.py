@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeband.operators import requests, validation
+from homeband.operators.revisions import drop_copies
 from homeband.plans import prepare
 from homeband.queries.sql_parts import each, union_each
 from homeband.schema import CATEGORIES, INPUTS, SOURCE_NAMES
 from homeband.session import scratch_path
-from homeband.sources.listings import load_listings
 from homeband.sources.tables import load, spread, table_path
 
 _SOURCES = [SOURCE_NAMES[name] for name in INPUTS]
@@ -54,7 +54,7 @@ def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def parse_request_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw request payloads as a typed table of the 13 inputs."""
     parsed = requests.parse_payloads(_requests(spark, sf_dir))
-    return requests.distinct_requests(parsed.select("request_id", "parsed", *INPUTS))
+    return drop_copies(parsed.select("request_id", "parsed", *INPUTS), "request_id")
 
 
 PARSE_REQUEST_INPUTS_SQL = f"""
@@ -128,7 +128,7 @@ FROM broken"""
 
 def rule_violation_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each rule is broken, including faults hidden behind an earlier error."""
-    return validation.rule_violations(load_listings(spark, sf_dir))
+    return validation.rule_violations(load(spark, sf_dir, "listings"))
 
 
 _RULED_COLUMNS = "latitude longitude year_built num_of_bedrooms num_of_bathrooms lot_size_sq_ft avg_school_rating"

@@ -41,6 +41,7 @@ LISTING_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in LISTING_FIE
 SOURCE_NAMES = {field.name: field.source for field in LISTING_FIELDS}
 
 INPUTS = tuple(name for name in LISTING_COLUMNS if name not in ("uid", "description", "price_range"))
+REQUIRED_FEATURES = tuple(SOURCE_NAMES[name] for name in INPUTS)
 LABELLED_INPUTS = ("uid", *INPUTS, "price_range")
 CATEGORIES = ("city", "home_type")
 NUMBER_OR_FLAG_INPUTS = tuple(name for name in INPUTS if name not in CATEGORIES)

@@ -7,11 +7,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from homeband.functions.csv_fields import is_malformed, raw_fields, without_null_token
 from homeband.schema import LISTING_FIELDS
 from homeband.sources import files
-
-# A header line, and quotes inside a field doubled; a backslash is an ordinary character.
-CSV_DIALECT = {"header": True, "escape": '"'}
+from homeband.sources.outputs import CSV_DIALECT
 
 _UNEVEN = "_uneven_record"
+_READING = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": _UNEVEN}
+_VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def holds_csv(spark: SparkSession, location: str) -> bool:
@@ -22,25 +22,21 @@ def holds_csv(spark: SparkSession, location: str) -> bool:
 def read_csv_fields(spark: SparkSession, location: str) -> DataFrame:
     """The records of CSV files as text fields, in the shape that ``csv_records.split_records`` gives.
 
-    Columns are found by header, under their own or their source name and in any order; those that the
-    header lacks are left out. Fields may span lines, so each file is read by one task.
+    Columns are found by header, under their own or their source name and in any order that the files
+    share; those that the header lacks are left out. Fields may span lines, so each file is read by one
+    task: large exports should come as many files.
     """
-    files.require_input(spark, location)
-    options = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": _UNEVEN}
-    header = spark.read.options(**options).csv(location).columns
+    header = spark.read.options(**_READING).csv(location).columns
     schema = StructType([StructField(name, StringType()) for name in (*header, _UNEVEN)])
-    records = spark.read.options(**options).schema(schema).csv(location)
+    records = spark.read.options(**_READING).schema(schema).csv(location)
 
     uneven = F.regexp_replace(_UNEVEN, r"\r?\n\z", "")
     malformed = F.coalesce(is_malformed(uneven, raw_fields(uneven), len(header)), F.lit(False))
-    verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    found = {
-        field.name: name for field in LISTING_FIELDS for name in (field.name, field.source) if name in header
-    }
+    found = {field.name: name for field in LISTING_FIELDS for name in (field.name, field.source) if name in header}
     return records.select(
         F.monotonically_increasing_id().alias("record_id"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.coalesce(uneven, F.to_csv(F.struct(*(f"`{name}`" for name in header)), verbatim)).alias("csv_text"),
+        F.coalesce(uneven, F.to_csv(F.struct(*(f"`{name}`" for name in header)), _VERBATIM)).alias("csv_text"),
         malformed.alias("malformed"),
-        *(without_null_token(F.col(heading)).alias(name) for name, heading in found.items()),
+        *(without_null_token(heading).alias(name) for name, heading in found.items()),
     )

@@ -11,21 +11,16 @@ class MissingInputError(FileNotFoundError):
     """A job's input location holds nothing."""
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything lies at a path or matches a glob."""
     file_system, path = _resolve(spark, pattern)
     return bool(file_system.globStatus(path))
 
 
-def require_input(spark: SparkSession, location: str) -> None:
-    """Stop with a clear message if there is nothing to read."""
-    if not exists(spark, location):
-        raise MissingInputError(f"Input not found: {location}")
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob."""
+    file_system, path = _resolve(spark, pattern)
+    return sorted(status.getPath().getName() for status in file_system.globStatus(path) or [])
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
@@ -58,3 +53,8 @@ def publish_json(spark: SparkSession, location: str, content: Any) -> None:
     context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
     qualified = file_system.makeQualified
     context.rename(qualified(draft), qualified(hadoop.Path(location)), options)
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from homeband.operators.csv_records import type_fields
 from homeband.operators.revisions import STORED_LISTING_SCHEMA, merge_listing_versions
@@ -12,7 +11,7 @@ from homeband.session import scratch_path
 from homeband.sources import files
 from homeband.sources.csv_files import holds_csv, read_csv_fields
 from homeband.sources.keyed_table import KeyedTable
-from homeband.sources.tables import table_path
+from homeband.sources.outputs import locate
 
 log = logging.getLogger(__name__)
 
@@ -32,23 +31,13 @@ def read_listings(spark: SparkSession, location: str, required: tuple[str, ...]
     """
     if location.startswith(CATALOG_PREFIX):
         table = _from_catalog(spark, location.removeprefix(CATALOG_PREFIX))
-    elif holds_csv(spark, location):
-        table = _from_csv(spark, location)
-    elif (store := listing_store(spark, location)).exists():
-        table = store.read()
     else:
-        files.require_input(spark, location)
-        table = spark.read.parquet(location)
+        table = _from_files(spark, locate(spark, location))
     listings = _conform(table)
     require_columns(listings, required)
     return listings
 
 
-def load_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """The listings of a folder of tables."""
-    return read_listings(spark, table_path(folder, "listings"))
-
-
 def _conform(table: DataFrame) -> DataFrame:
     present = set(table.columns)
     return table.selectExpr(
@@ -66,6 +55,13 @@ def _from_catalog(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def _from_files(spark: SparkSession, location: str) -> DataFrame:
+    if holds_csv(spark, location):
+        return _from_csv(spark, location)
+    store = listing_store(spark, location)
+    return store.read() if store.exists() else spark.read.parquet(location)
+
+
 def _from_csv(spark: SparkSession, location: str) -> DataFrame:
     """Parse the files once into Parquet, because jobs make several passes over a few columns each."""
     fields = read_csv_fields(spark, location)
@@ -73,7 +69,7 @@ def _from_csv(spark: SparkSession, location: str) -> DataFrame:
     staged = scratch_path(spark, "csv")
     type_fields(fields).write.parquet(staged)
     records = spark.read.parquet(staged)
-    unreadable = records.where(F.col("problem").isNotNull()).count()
+    unreadable = records.where("problem IS NOT NULL").count()
     if unreadable:
         log.warning("%d unreadable records of %s are left out; they lie in %s", unreadable, location, staged)
-    return records.where(F.col("problem").isNull())
+    return records.where("problem IS NULL")

@@ -1,31 +1,41 @@
-"""The folder in which a job stores its tables."""
+"""The folder in which a job stores its tables.
 
-from collections.abc import Mapping
+Each run writes into a sub-folder of its own and then switches ``_current.json`` over to it in one rename.
+A rerun thus replaces all of a job's tables together, and one that fails leaves the older tables whole.
+"""
+
+import posixpath
+import time
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homeband.session import concurrently
 from homeband.sources import files
-from homeband.sources.csv_files import CSV_DIALECT
 
+# A header line, and quotes inside a field doubled; a backslash is an ordinary character.
+CSV_DIALECT = {"header": True, "escape": '"'}
+
+_MANIFEST = "_current.json"
 
-class OutputFolder:
-    """Holds one sub-folder per table; writing a table again replaces the older one.
 
-    The folder itself and whatever else lies in it are left alone, and a sub-folder that no job of this
-    library wrote is never replaced. ``tables`` has the Parquet tables written so far, read from storage.
-    """
+class Run:
+    """The tables of one run of a job. ``tables`` has the Parquet ones written so far, read from storage."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._location = location.rstrip("/")
+        self._output = output
+        self._folder = f"run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        self.paths: dict[str, str] = {}
         self.tables: dict[str, DataFrame] = {}
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Store ``table`` as Parquet and return the stored copy."""
-        path = self._claim(name)
-        table.write.mode("overwrite").parquet(path)
+        path = self._place(name)
+        table.write.parquet(path)
         self.tables[name] = self._spark.read.schema(table.schema).parquet(path)
         return self.tables[name]
 
@@ -35,13 +45,44 @@ class OutputFolder:
 
     def write_csv(self, name: str, table: DataFrame) -> None:
         """Store ``table`` as CSV files with a header, keeping quotes, line breaks and padding in its text."""
-        writer = table.write.mode("overwrite").options(**CSV_DIALECT)
-        writer.csv(self._claim(name), ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-
-    def _claim(self, name: str) -> str:
-        path, mark = f"{self._location}/{name}", f"{self._location}/_tables/{name}.json"
-        if not files.exists(self._spark, mark):
-            if files.exists(self._spark, path):
-                raise FileExistsError(f"{path} was not written by a homeband job and will not be replaced.")
-            files.publish_json(self._spark, mark, {"table": name})
+        writer = table.write.options(**CSV_DIALECT)
+        writer.csv(self._place(name), ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+    def _place(self, name: str) -> str:
+        self.paths[name] = f"{self._folder}/{name}"
+        return posixpath.join(self._output, self.paths[name])
+
+
+@contextmanager
+def replacing(spark: SparkSession, output: str) -> Iterator[Run]:
+    """A new run, whose tables replace those of the same names in ``output`` if the block ends well."""
+    run = Run(spark, output)
+    yield run
+    files.publish_json(spark, posixpath.join(output, _MANIFEST), _manifest(spark, output) | run.paths)
+
+
+def current_tables(spark: SparkSession, output: str) -> dict[str, str]:
+    """Where the current version of each table in ``output`` lies."""
+    return {name: posixpath.join(output, path) for name, path in _manifest(spark, output).items()}
+
+
+def superseded_runs(spark: SparkSession, output: str) -> list[str]:
+    """The runs in ``output`` that hold no current table. Jobs delete nothing; that is for the folder's owner."""
+    in_use = {posixpath.dirname(path) for path in _manifest(spark, output).values()}
+    runs = files.names(spark, posixpath.join(output, "run-*"))
+    return [posixpath.join(output, name) for name in runs if name not in in_use]
+
+
+def locate(spark: SparkSession, location: str) -> str:
+    """The path to read for ``location``: itself, or for ``OUTPUT/NAME`` that table's current version."""
+    if files.exists(spark, location):
+        return location
+    output, name = posixpath.split(location.rstrip("/"))
+    if path := current_tables(spark, output).get(name):
         return path
+    raise files.MissingInputError(f"Input not found: {location}")
+
+
+def _manifest(spark: SparkSession, output: str) -> dict[str, str]:
+    path = posixpath.join(output, _MANIFEST)
+    return files.read_json(spark, path) if files.exists(spark, path) else {}

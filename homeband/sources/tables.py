@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeband.operators.lexicon import Lexicon
 from homeband.schema import TABLE_SCHEMAS
-from homeband.sources.files import require_input
+from homeband.sources.outputs import locate
 
-_SMALL_SCAN_BYTES_PER_CORE = 16 << 20
+_SMALL_INPUT_BYTES = 32 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
 
 
@@ -20,8 +20,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The Parquet data at ``location`` under the declared schema of the table ``name``."""
-    require_input(spark, location)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(locate(spark, location))
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,24 +33,24 @@ def load_lexicon(spark: SparkSession, folder: str) -> Lexicon:
     return Lexicon(partial(load, spark, folder))
 
 
-def read_stream(
-    spark: SparkSession, location: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, location: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at ``location``, and those that arrive later, as a stream of the table ``name``.
 
     A backlog is worked off in portions of ``files_per_batch`` files, by default four per core.
     """
-    require_input(spark, location)
-    parent, slash, leaf = location.rstrip("/").rpartition("/")
+    parent, slash, leaf = locate(spark, location).rstrip("/").rpartition("/")
     portion = files_per_batch or 4 * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", portion)
     # A file stream takes a folder or a glob; as a glob, the location may be a single file too.
     return reader.parquet(f"{parent}{slash}{{{leaf}}}")
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Give costly per-row work all cores when the input is too small to split. Large inputs stay put."""
+def spread(table: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Give costly per-row work all cores when the input is too small for Spark to split; a large one stays put.
+
+    Rows are dealt out by the first column, their id. A stream has no size and goes by the table it is ``like``.
+    """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = int((table if like is None else like)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(cores, math.ceil(size / _LEAST_BYTES_PER_TASK))
-    return table.repartition(tasks) if tasks > 1 and size < cores * _SMALL_SCAN_BYTES_PER_CORE else table
+    return table.repartition(tasks, table.columns[0]) if tasks > 1 and size < _SMALL_INPUT_BYTES else table

@@ -7,17 +7,24 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Copies may come however late, so seen ids are kept for good and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
-    """A stream that keeps its results and its progress together in the folder ``output``.
+    """A stream of the table ``source`` that keeps its results and its progress together in ``output``.
 
     Starting a job on the same folder again resumes it, and nothing is lost or repeated. No job drops a
     row for being late.
     """
 
+    source: str
+
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output.rstrip("/")
@@ -34,7 +41,7 @@ class StreamJob(ABC):
         """Look for new rows at an interval such as '1 minute'; without one, stop when all are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(rows).trigger(**trigger).option("checkpointLocation", f"{self.output}/_progress")
-        with _state_on_disk(self.spark):
+        with _defaults(self.spark, _STATE_ON_DISK):
             return writer.start()
 
     def catch_up(self, rows: DataFrame) -> DataFrame:
@@ -44,16 +51,13 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Copies may come however late, so seen ids are kept for good and must not live on the heap.
-
-    A query takes the setting when it starts. A state store that the session names itself is left as it is.
-    """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Supply the ``settings`` that the session lacks, for a query to take with it when it starts."""
+    lacking = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in lacking:
+            spark.conf.unset(name)

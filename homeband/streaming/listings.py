@@ -1,43 +1,58 @@
 """Streams of CSV exports and of listing revisions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from homeband.operators import csv_records
 from homeband.operators.lexicon import Lexicon
 from homeband.operators.revisions import latest_revisions
 from homeband.operators.text import with_text_features
-from homeband.schema import TEXT_FEATURES
-from homeband.session import cached
-from homeband.sources.keyed_table import KeyedTable, summed_table
+from homeband.schema import LISTING_COLUMNS, LISTING_SCHEMA, TEXT_FEATURES
+from homeband.sources.keyed_table import KeyedTable
 from homeband.streaming.job import StreamJob
 
+_RECORD_SCHEMA = f"record_id bigint, file_name string, problem string, csv_text string, {LISTING_SCHEMA}, part string"
+
 
 class CsvIngest(StreamJob):
-    """Appends raw CSV records to ``listings`` or ``quarantine``; the result is a tally per file."""
+    """Appends raw CSV records to the typed listings or to the quarantine; the result is a tally per file.
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        schema = ", ".join(["file_name string", *(f"{name} bigint" for name in csv_records.TALLIES)])
-        self._tallies = summed_table(spark, f"{self.output}/file_tallies", schema, ["file_name"])
+    Both are partitions of the one sink ``records``, so a batch is parsed once and reaches both or neither.
+    Jobs that read listings accept that folder as their location.
+    """
+
+    source = "listing_csv"
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self._load)
+        fields = csv_records.split_records(rows.withColumn("skipped", csv_records.is_skipped()))
+        part = F.expr("CASE WHEN skipped THEN 'skipped' WHEN problem IS NULL THEN 'listings' ELSE 'quarantine' END")
+        records = csv_records.type_fields(fields).withColumn("part", part).drop("skipped")
+        return records.writeStream.format("parquet").partitionBy("part").option("path", f"{self.output}/records")
+
+    def listings(self) -> DataFrame:
+        """The listings loaded so far, each with the file and record that it came from."""
+        return self._records().where("part = 'listings'").select(*csv_records.ORIGIN, *LISTING_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """The records set aside so far, with their raw text and problem."""
+        return self._records().where("part = 'quarantine'").select(*csv_records.QUARANTINE_COLUMNS)
 
     def result(self) -> DataFrame:
-        return self._tallies.read()
+        counted = {"records": "true", "skipped": "part = 'skipped'", "loaded": "part = 'listings'"}
+        counted |= {problem: f"part = 'quarantine' AND problem = '{problem}'" for problem in csv_records.PROBLEMS}
+        counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items())
+        return self._records().groupBy("file_name").agg(*counts)
 
-    def _load(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(csv_records.type_fields(csv_records.split_records(batch))) as records:
-            # Each batch has a partition of its own, so a replayed batch takes the place of its first try.
-            for name, table in csv_records.separate_problems(records).items():
-                table.write.mode("overwrite").parquet(f"{self.output}/{name}/batch_no={batch_no}")
-            self._tallies.upsert(csv_records.file_tallies(batch, records), batch_no)
+    def _records(self) -> DataFrame:
+        return self.spark.read.schema(_RECORD_SCHEMA).parquet(f"{self.output}/records")
 
 
 class TextFeatureUpdates(StreamJob):
     """Keeps the text features of each listing's latest revision; only arriving texts are processed."""
 
+    source = "listing_feed"
+
     def __init__(self, spark: SparkSession, output: str, lexicon: Lexicon):
         super().__init__(spark, output)
         self._lexicon = lexicon

@@ -17,6 +17,8 @@ from homeband.streaming.job import StreamJob
 class AccuracyMonitor(StreamJob):
     """Tracks each version's accuracy and confidence in windows of ``days`` days, one from every midnight."""
 
+    source = "prediction_log"
+
     def __init__(self, spark: SparkSession, output: str, listings: DataFrame, days: int = 7):
         super().__init__(spark, output)
         self._true_bands = prediction_log.true_bands(listings)
@@ -29,23 +31,22 @@ class AccuracyMonitor(StreamJob):
         self._figures = summed_table(spark, f"{self.output}/accuracy_windows", schema, self._keys)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        entries = prediction_log.answered(rows).select(
-            "log_id", "model_version", "uid", "predicted", "confidence", F.to_date("scored_at").alias("day")
-        )
-        return prediction_log.distinct_entries(entries).writeStream.foreachBatch(self._add)
+        answers = prediction_log.answered(rows).withColumn("day", F.to_date("scored_at"))
+        entries = prediction_log.distinct_entries(answers, "uid", "predicted", "confidence", "day")
+        return entries.writeStream.foreachBatch(self._add)
 
     def result(self) -> DataFrame:
-        return self._figures.read().select(
+        return self._figures.read().selectExpr(
             *self._keys,
             "judged",
             "correct",
-            (F.col("correct") / F.col("judged")).alias("accuracy"),
-            F.try_divide("confidence_sum", "with_confidence").alias("mean_confidence"),
+            "correct / judged AS accuracy",
+            "try_divide(confidence_sum, with_confidence) AS mean_confidence",
         )
 
     def _add(self, batch: DataFrame, batch_no: int) -> None:
         """Join in the batch, where entries can be tallied first and, if they are few, sent to the listings."""
-        with cached(prediction_log.tally_by_listing(batch, "day")) as tally:
+        with cached(metrics.tally(batch, ["uid", "model_version", "predicted", "day"])) as tally:
             judged = (F.broadcast(tally) if fits_broadcast(tally) else tally).join(self._true_bands, "uid")
             starts = F.sequence(F.date_sub("day", self._days - 1), "day")
             figures = (
@@ -53,7 +54,7 @@ class AccuracyMonitor(StreamJob):
                 .groupBy(self._keys)
                 .agg(
                     F.sum("entries").alias("judged"),
-                    metrics.entries_where(metrics.is_correct()).alias("correct"),
+                    metrics.correct_entries().alias("correct"),
                     F.sum("with_confidence").alias("with_confidence"),
                     F.sum("confidence_sum").alias("confidence_sum"),
                 )
@@ -64,6 +65,8 @@ class AccuracyMonitor(StreamJob):
 class LatestPredictions(StreamJob):
     """Keeps the most recent successful prediction for every uid."""
 
+    source = "prediction_log"
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = (

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from homeband.models.price_model import PriceModel
-from homeband.models.scoring import answer_requests
-from homeband.operators.requests import check_requests, distinct_requests, outcome
-from homeband.schema import TABLE_SCHEMAS
-from homeband.session import small_table
+from homeband.models.scoring import ANSWER_SCHEMA, answer_requests
+from homeband.operators.requests import check_requests, outcome
+from homeband.operators.revisions import drop_copies
 from homeband.sources.keyed_table import summed_table
 from homeband.streaming.job import StreamJob
 
@@ -16,22 +15,25 @@ from homeband.streaming.job import StreamJob
 class RequestScoring(StreamJob):
     """Appends exactly one answer per request to ``answers``, from the model that was saved at the start."""
 
-    def __init__(self, spark: SparkSession, output: str, model: str):
+    source = "score_requests"
+
+    def __init__(self, spark: SparkSession, output: str, model: PriceModel):
         super().__init__(spark, output)
-        self._model = PriceModel.load(spark, model)
+        self._model = model
         self._answers = f"{self.output}/answers"
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return answer_requests(rows, self._model).writeStream.format("parquet").option("path", self._answers)
 
     def result(self) -> DataFrame:
-        no_answers = answer_requests(small_table(self.spark, [], TABLE_SCHEMAS["score_requests"]), None)
-        return self.spark.read.schema(no_answers.schema).parquet(self._answers)
+        return self.spark.read.schema(ANSWER_SCHEMA).parquet(self._answers)
 
 
 class ValidationCounts(StreamJob):
     """Counts distinct requests by the hour in which they were sent and by what validation made of them."""
 
+    source = "score_requests"
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self._keys = ["hour_start", "outcome"]
@@ -42,10 +44,10 @@ class ValidationCounts(StreamJob):
         # Built from its parts, because date_trunc would pass the wall-clock time through the session's zone.
         hour_start = F.to_date("sent_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("sent_at"))
         outcomes = check_requests(rows).select("request_id", hour_start.alias("hour_start"), outcome().alias("outcome"))
-        return distinct_requests(outcomes).writeStream.foreachBatch(self._count)
+        return drop_copies(outcomes, "request_id").writeStream.foreachBatch(self._count)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
     def _count(self, batch: DataFrame, batch_no: int) -> None:
-        self._counts.upsert(batch.groupBy(self._keys).agg(F.count("*").alias("requests")), batch_no)
+        self._counts.upsert(batch.groupBy(self._keys).agg(F.expr("count(*) AS requests")), batch_no)
