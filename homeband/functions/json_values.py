@@ -19,14 +19,13 @@ def strict_object(text: str, keys: Sequence[str]) -> Column:
     """The top-level ``keys`` as a struct of variants; null unless ``text`` is exactly one JSON object.
 
     An absent key is a null field, while a JSON null is a variant. Spark's parser stops after the first
-    value and ignores what follows, so the text is placed in an envelope that ends with the text's own
-    hash: the parser only reaches that seal when nothing trails the object.
+    value and ignores what follows, so the text is parsed inside an envelope, once as a list element and
+    once as an object member. Whatever trails a value or is missing from it breaks one of the two.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit('{"list":['), text, F.lit('],"body":'), text, F.lit("}"))
     members = ", ".join(f"`{key}`: variant" for key in keys)
-    parsed = F.from_json(envelope, f"body struct<{members}>, seal bigint, corrupt string", _STRICT)
-    intact = F.filter(F.array(parsed), lambda it: it["corrupt"].isNull() & (it["seal"] == seal))
+    parsed = F.from_json(envelope, f"body struct<{members}>, corrupt string", _STRICT)
+    intact = F.filter(F.array(parsed), lambda it: it["corrupt"].isNull())
     return F.get(intact, 0)["body"]
 
 

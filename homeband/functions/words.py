@@ -18,13 +18,8 @@ FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 # Words that turn the tone of what follows.
 NEGATIONS = ("no", "not", "never")
 
-# Naming a-z first spares most characters the slower test of their Unicode category.
-_WORD = r"[a-z\p{L}\p{N}_]++"
-
-
-def words(text: str) -> Column:
-    """The runs of Unicode letters, numbers and underscores in the lower-cased column; none for null."""
-    return F.expr(f"regexp_extract_all(lower(coalesce({text}, '')), r'{_WORD}', 0)")
+# A run of Unicode letters, numbers and underscores. Naming a-z first spares most characters the slower tests.
+WORD = r"[a-z\p{L}\p{N}_]++"
 
 
 def split_fused(word_list: str) -> Column:

@@ -1,4 +1,4 @@
-"""Random forests, grown by ``pyspark.ml`` in blocks of trees.
+"""Random forests, grown by ``pyspark.ml`` on all training rows in blocks of trees.
 
 Trees are independent of each other, so blocks can grow side by side and be joined afterwards. Joining
 is also where ``min_split`` takes effect, for which ``RandomForestClassifier`` has no parameter: making a
@@ -6,11 +6,11 @@ leaf of every node with too few rows gives the tree that would have stopped ther
 """
 
 import json
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -21,6 +21,8 @@ from homeband.models.encoder import LABEL, VECTOR, TrainingSet
 from homeband.schema import SEED
 from homeband.session import concurrently, scratch_path, small_table
 
+log = logging.getLogger(__name__)
+
 DEEPEST_TREE = 30
 TREES_PER_BLOCK = 100
 MAX_CONCURRENT_FITS = 8
@@ -65,20 +67,36 @@ class TreeBlock(NamedTuple):
     min_leaf: int
     bootstrap: bool
 
+    def most_leaves(self, rows: int) -> float:
+        """How many leaves the block can have, which is what the time to grow it goes by."""
+        return self.trees * min(2**self.depth, rows / self.min_leaf)
+
+
+class _Forest(RandomForestClassificationModel):
+    """The stock model, except that it wraps its trees for Python only on demand: that takes 60 calls each."""
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _Classifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Forest:
+        return _Forest(java_model)
+
 
-def tree_blocks(settings: Sequence[ForestSetting]) -> list[TreeBlock]:
+def tree_blocks(settings: Sequence[ForestSetting], size: int = TREES_PER_BLOCK) -> list[TreeBlock]:
     """The blocks that hold the trees of all ``settings``, which are in effect and alike in leaf and bootstrap."""
-    sizes = {setting.trees for setting in settings}
-    edges = sorted(sizes | set(range(0, max(sizes), TREES_PER_BLOCK)))
+    most = max(setting.trees for setting in settings)
     return [
         TreeBlock(
             first,
-            end - first,
+            min(size, most - first),
             max(setting.max_depth for setting in settings if setting.trees > first),
             settings[0].min_leaf,
             settings[0].bootstrap,
         )
-        for first, end in pairwise(edges)
+        for first in range(0, most, size)
     ]
 
 
@@ -90,7 +108,7 @@ def concurrent_fits(training: TrainingSet) -> int:
 
 def grow(training: TrainingSet, block: TreeBlock, seed: int) -> RandomForestClassificationModel:
     """Grow one block on all training rows."""
-    classifier = RandomForestClassifier(
+    classifier = _Classifier(
         featuresCol=VECTOR,
         labelCol=LABEL,
         rawPredictionCol="_votes",
@@ -120,27 +138,26 @@ def stored_nodes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
 
 
-def fit_forest(training: TrainingSet, setting: ForestSetting, seed: int = SEED) -> RandomForestClassificationModel:
+def fit_forest(training: TrainingSet, wanted: ForestSetting, seed: int = SEED) -> RandomForestClassificationModel:
     """The forest of one setting."""
     spark = training.vectors.sparkSession
-    setting = setting.in_effect(training.rows)
+    setting = wanted.in_effect(training.rows)
+    if setting.min_leaf != wanted.min_leaf:
+        log.warning("Leaves hold at least %d rows to keep trees within max_leaves.", setting.min_leaf)
     blocks = tree_blocks([setting])
     if len(blocks) == 1 and setting.min_split == 2 * setting.min_leaf:
         return grow(training, blocks[0], seed)
     actions = [partial(grow_and_store, training, block, seed) for block in blocks]
     paths = concurrently(spark, actions, concurrent_fits(training))
-    return join_blocks(spark, dict(zip(paths, blocks)), setting.min_split)
+    return _join_blocks(spark, dict(zip(paths, blocks)), setting.min_split)
 
 
-def join_blocks(
-    spark: SparkSession, stored: dict[str, TreeBlock], min_split: int
-) -> RandomForestClassificationModel:
+def _join_blocks(spark: SparkSession, stored: dict[str, TreeBlock], min_split: int) -> RandomForestClassificationModel:
     """One stock forest model from the blocks stored at the given paths, cut back to ``min_split``."""
 
     def renumbered(tables: list[DataFrame]) -> DataFrame:
-        number = tables[0].columns[0]
-        blocks = zip(tables, stored.values())
-        shifted = (table.withColumn(number, F.col(number) + block.first) for table, block in blocks)
+        tree = tables[0].columns[0]
+        shifted = (table.withColumn(tree, F.col(tree) + block.first) for table, block in zip(tables, stored.values()))
         return reduce(DataFrame.unionByName, shifted)
 
     header = json.loads(spark.read.text(f"{next(iter(stored))}/metadata").first().value)
@@ -159,7 +176,7 @@ def _cut_back(nodes: DataFrame, min_split: int) -> DataFrame:
     """Keep the roots and the children of nodes large enough to split, and close the gaps in the ids."""
     splits = (F.col("leftChild") >= 0) & (F.col("rawCount") >= min_split)
     children = nodes.where(splits).select("treeID", F.explode(F.array("leftChild", "rightChild")).alias("id"))
-    kept = nodes.where(F.col("id") == 0).unionByName(nodes.join(children, ["treeID", "id"], "semi"))
+    kept = nodes.where("id = 0").unionByName(nodes.join(children, ["treeID", "id"], "semi"))
     kept = kept.withColumn("new_id", F.row_number().over(Window.partitionBy("treeID").orderBy("id")) - 1)
     right_ids = kept.selectExpr("treeID", "id AS rightChild", "new_id AS new_right")
     links = {

@@ -112,11 +112,13 @@ class Predictor:
         return self.predict_many([inputs])[0]
 
 
-def _payload(inputs: Mapping[str, Any]) -> str:
-    """A dict as strict JSON: numpy scalars become plain ones, NaN and infinity null."""
+def _payload(inputs: Any) -> str | None:
+    """A dict's inputs as strict JSON: numpy scalars become plain ones, NaN and infinity null."""
+    if not isinstance(inputs, Mapping):
+        return None
 
     def plain(value: Any) -> Any:
         value = value.item() if isinstance(value, np.generic) else value
         return None if isinstance(value, float) and not math.isfinite(value) else value
 
-    return json.dumps({key: plain(value) for key, value in inputs.items()}, default=str)
+    return json.dumps({key: plain(inputs[key]) for key in REQUIRED_FEATURES if key in inputs}, default=str)

@@ -49,9 +49,10 @@ def correct_entries() -> Column:
     return entries_where(_CORRECT)
 
 
-def mean_confidence() -> Column:
-    """Aggregate: the mean of the tallied confidences; null if there is none."""
-    return F.expr("try_divide(sum(confidence_sum), sum(with_confidence))")
+def mean_confidence(condition: str = "true") -> Column:
+    """Aggregate: the mean confidence of the tallied predictions that meet ``condition``; null without any."""
+    total, count = (f"sum({name}) FILTER (WHERE {condition})" for name in ("confidence_sum", "with_confidence"))
+    return F.expr(f"try_divide({total}, {count})")
 
 
 def confusion_counts(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -73,16 +74,19 @@ def confusion_matrix(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def band_report(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Precision, recall and F1 of each band that occurs as actual or predicted; 0/0 is 0."""
-    counts = (
-        tallied.withColumn("band", F.explode(F.array_distinct(F.array("actual", "predicted"))))
-        .groupBy(*by, "band")
-        .agg(
-            entries_where("actual = band").alias("support"),
-            entries_where("predicted = band").alias("predicted_count"),
-            correct_entries().alias("hits"),
-        )
-    )
+    """Precision, recall and F1 of each band that occurs as actual or predicted; 0/0 is 0.
+
+    If the tally has confidences, ``mean_confidence`` is that of the band's predictions.
+    """
+    figures = [
+        entries_where("actual = band").alias("support"),
+        entries_where("predicted = band").alias("predicted_count"),
+        correct_entries().alias("hits"),
+    ]
+    if "confidence_sum" in tallied.columns:
+        figures.append(mean_confidence("predicted = band").alias("mean_confidence"))
+    bands = tallied.withColumn("band", F.explode(F.array_distinct(F.array("actual", "predicted"))))
+    counts = bands.groupBy(*by, "band").agg(*figures)
     hits, support, predicted = F.col("hits"), F.col("support"), F.col("predicted_count")
     return counts.withColumns(
         {

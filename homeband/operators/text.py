@@ -2,10 +2,11 @@
 
 from itertools import chain
 
+from pyspark.ml.feature import RegexTokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeband.functions.words import KEYWORDS, NEGATIONS, among, exclamation_count, split_fused, words
+from homeband.functions.words import KEYWORDS, NEGATIONS, WORD, among, exclamation_count, split_fused
 from homeband.operators.lexicon import Lexicon, Lookup
 from homeband.schema import TEXT_FEATURES
 
@@ -17,7 +18,8 @@ KEYWORD_COUNTS = tuple(f"{group}_keyword_count" for group in KEYWORDS)
 
 def with_words(texts: DataFrame) -> DataFrame:
     """Add ``words``, the lower-case words in text order, which the other steps start from."""
-    return texts.withColumn("words", words("description"))
+    tokenizer = RegexTokenizer(inputCol="_text", outputCol="words", pattern=WORD, gaps=False)
+    return tokenizer.transform(texts.withColumn("_text", F.expr("coalesce(description, '')"))).drop("_text")
 
 
 def with_tokens(texts: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Loading CSV exports."""
+"""Loading and writing CSV exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homeband.operators.csv_records import is_skipped, separate_problems, split_records, type_fields
-from homeband.schema import LISTING_COLUMNS, require_columns
+from homeband.schema import LISTING_COLUMNS, SOURCE_NAMES, require_columns
 from homeband.session import cached
 from homeband.sources.csv_files import holds_csv, read_csv_fields
+from homeband.sources.listings import read_listings
 from homeband.sources.outputs import locate, replacing
 from homeband.sources.tables import read_table, spread
 
@@ -26,3 +27,12 @@ def ingest_csv(spark: SparkSession, source: str, output: str) -> dict[str, DataF
         for name, table in separate_problems(records).items():
             run.write(name, table)
     return run.tables
+
+
+def export_csv(spark: SparkSession, listings: str, output: str) -> None:
+    """Write listings as CSV files under their source names, for tools that read nothing else.
+
+    Writes ``listings_csv``. CSV cannot tell null from NaN, from empty text or from text such as 'N/A'.
+    """
+    with replacing(spark, output) as run:
+        run.write_csv("listings_csv", spread(read_listings(spark, listings)).withColumnsRenamed(SOURCE_NAMES))

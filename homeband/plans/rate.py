@@ -18,6 +18,8 @@ from homeband.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+PARALLEL_CALLS = 8
+
 
 def rate_descriptions(
     spark: SparkSession,
@@ -25,7 +27,7 @@ def rate_descriptions(
     service: RatingService,
     output: str,
     replies: str | None = None,
-    parallel_calls: int = 8,
+    parallel_calls: int = PARALLEL_CALLS,
     calls_per_portion: int = 20_000,
 ) -> dict[str, DataFrame]:
     """Send the prompt of every unrated listing to a language service and record each reply or failure.

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeband.operators import csv_records
+from homeband.operators import csv_records, profiling
 from homeband.plans import ingest, upsert
 from homeband.queries.sql_parts import each, union_each
 from homeband.schema import LISTING_COLUMNS, LISTING_FIELDS
 from homeband.session import scratch_path
+from homeband.sources.listings import read_listings
 from homeband.sources.tables import load, spread, table_path
 
 
@@ -17,6 +18,7 @@ def ingest_listing_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     return both.select("record_id", "file_name", "problem", *LISTING_COLUMNS)
 
 
+_NULL_TOKENS = "['', 'NA', 'N/A', 'n/a', '#N/A', 'NaN', 'nan', 'NULL', 'null', 'None']"
 _IS_NUMBER = r"regexp_full_match({0}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
 _CASTS = {
     "string": "{0}",
@@ -36,7 +38,7 @@ raw AS (
 ), texts AS (
     SELECT record_id, file_name, len(raw) > 16 OR coalesce(array_to_string(raw, ','), '') <> csv_text AS malformed,
            {each("if(fields[{no}] IN nulls, NULL, fields[{no}]) AS {name}_text", LISTING_COLUMNS)}
-    FROM (SELECT *, ['', 'NA', 'N/A', 'n/a', '#N/A', 'NaN', 'nan', 'NULL', 'null', 'None'] AS nulls FROM unquoted)
+    FROM (SELECT *, {_NULL_TOKENS} AS nulls FROM unquoted)
     WHERE fields[1] IS DISTINCT FROM 'uid'
 ), typed AS (
     SELECT *, {_TYPED_FIELDS} FROM texts
@@ -68,6 +70,22 @@ FROM records WHERE NOT malformed GROUP BY file_name"""
 CSV_FIELD_QUALITY_SQL = f"WITH {CSV_RECORDS_CTE} {union_each(_FIELD_QUALITY, LISTING_COLUMNS)}"
 
 
+def csv_export_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export the listings as CSV files, load them again and count per column the values that did not survive."""
+    output = scratch_path(spark, "export")
+    ingest.export_csv(spark, table_path(sf_dir, "listings"), output)
+    return profiling.changed_values(load(spark, sf_dir, "listings"), read_listings(spark, f"{output}/listings_csv"))
+
+
+_HAS_INFINITY = each("isinf({name})", [name for name, _, kind in LISTING_FIELDS if kind == "double"], " OR ")
+_LOSSES = f"""
+SELECT '{{name}}' AS column_name, count({{name}}) AS present,
+       count({{name}}) FILTER ({{name}}::VARCHAR IN {_NULL_TOKENS} OR {_HAS_INFINITY}) AS lost, 0::BIGINT AS altered
+FROM listings"""
+
+CSV_EXPORT_LOSSES_SQL = union_each(_LOSSES, LISTING_COLUMNS)
+
+
 def upsert_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored copy of the listings after the feed is merged into it."""
     feed, listings = table_path(sf_dir, "listing_feed"), table_path(sf_dir, "listings")

@@ -108,10 +108,11 @@ def validate_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 _BROKEN_RULES_CTE = """
 broken AS (
-    SELECT *, [(latitude BETWEEN -90 AND 90) IS NOT TRUE, (longitude BETWEEN -180 AND 180) IS NOT TRUE,
+    SELECT *, [(isfinite(latitude) AND latitude BETWEEN -90 AND 90) IS NOT TRUE,
+               (isfinite(longitude) AND longitude BETWEEN -180 AND 180) IS NOT TRUE,
                (year_built BETWEEN 1800 AND 2024) IS NOT TRUE, (num_of_bedrooms < 0) IS TRUE,
                (num_of_bathrooms < 0) IS TRUE, (lot_size_sq_ft < 0) IS TRUE,
-               (avg_school_rating BETWEEN 0 AND 10) IS NOT TRUE] AS rules,
+               (isfinite(avg_school_rating) AND avg_school_rating BETWEEN 0 AND 10) IS NOT TRUE] AS rules,
            list_position(rules, true) AS first_rule
     FROM listings
 )"""

@@ -62,12 +62,14 @@ class KeyedTable:
         if len(parts) <= 1:
             return self._scan(parts)
         oldest, changes = self._scan(parts[:1]), self._scan(parts[1:])
-        changed = changes.select(self._keys)
+        key_hash = F.xxhash64(*self._keys)
+        changed = changes.select(key_hash.alias("_changed"))
         if not fits_broadcast(changed):
             return self._combine(self._scan(parts))
-        revised = oldest.join(F.broadcast(changed), self._keys, "semi").unionByName(changes)
-        untouched = oldest.join(F.broadcast(changed), self._keys, "anti")
-        return untouched.unionByName(self._combine(revised)).select(oldest.columns)
+        # Hashes also match null keys, and a chance match only sends an unchanged row through ``combine``.
+        revised = oldest.join(F.broadcast(changed), key_hash == F.col("_changed"), "semi")
+        untouched = oldest.join(F.broadcast(changed), key_hash == F.col("_changed"), "anti")
+        return untouched.unionByName(self._combine(revised.unionByName(changes)))
 
     def _state(self) -> dict:
         return files.read_json(self._spark, self._index) if self.exists() else {"last_batch": -1, "parts": []}

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeband.operators.csv_records import type_fields
+from homeband.operators.csv_records import QUARANTINE_COLUMNS, type_fields
 from homeband.operators.revisions import STORED_LISTING_SCHEMA, merge_listing_versions
 from homeband.schema import LISTING_FIELDS, require_columns
 from homeband.session import scratch_path
@@ -59,7 +59,10 @@ def _from_files(spark: SparkSession, location: str) -> DataFrame:
     if holds_csv(spark, location):
         return _from_csv(spark, location)
     store = listing_store(spark, location)
-    return store.read() if store.exists() else spark.read.parquet(location)
+    if store.exists():
+        return store.read()
+    table = spark.read.parquet(location)
+    return table.where("problem IS NULL") if set(QUARANTINE_COLUMNS) <= set(table.columns) else table
 
 
 def _from_csv(spark: SparkSession, location: str) -> DataFrame:

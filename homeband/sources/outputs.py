@@ -13,13 +13,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeband.session import concurrently
+from homeband.session import concurrently, estimated_bytes
 from homeband.sources import files
 
 # A header line, and quotes inside a field doubled; a backslash is an ordinary character.
 CSV_DIALECT = {"header": True, "escape": '"'}
 
 _MANIFEST = "_current.json"
+_REPORT_BYTES = 64 << 10
 
 
 class Run:
@@ -33,9 +34,9 @@ class Run:
         self.tables: dict[str, DataFrame] = {}
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
-        """Store ``table`` as Parquet and return the stored copy."""
+        """Store ``table`` as Parquet and return the stored copy. A short report is one file, in its order."""
         path = self._place(name)
-        table.write.parquet(path)
+        (table.coalesce(1) if estimated_bytes(table) < _REPORT_BYTES else table).write.parquet(path)
         self.tables[name] = self._spark.read.schema(table.schema).parquet(path)
         return self.tables[name]
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeband.operators.lexicon import Lexicon
 from homeband.schema import TABLE_SCHEMAS
+from homeband.session import estimated_bytes
 from homeband.sources.outputs import locate
 
 _SMALL_INPUT_BYTES = 32 << 20
@@ -51,6 +52,6 @@ def spread(table: DataFrame, like: DataFrame | None = None) -> DataFrame:
     Rows are dealt out by the first column, their id. A stream has no size and goes by the table it is ``like``.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    size = int((table if like is None else like)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(table if like is None else like)
     tasks = min(cores, math.ceil(size / _LEAST_BYTES_PER_TASK))
     return table.repartition(tasks, table.columns[0]) if tasks > 1 and size < _SMALL_INPUT_BYTES else table
