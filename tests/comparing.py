@@ -1,14 +1,22 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import inspect
 import math
 from pathlib import Path
 
 import duckdb
 
+from homeband.queries.catalog import QUERIES
 from homeband.schema import TABLE_SCHEMAS
 
 DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
 
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
+
 
 def run_sql(folder, statement):
     connection = duckdb.connect()
@@ -19,6 +27,18 @@ def run_sql(folder, statement):
     return connection.sql(statement)
 
 
+def keyed(table, key, column=None):
+    """The rows of a DataFrame, or one column of them, by a ``key`` that must be unique."""
+    rows = table.collect()
+    found = {row[key]: row if column is None else row[column] for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def plan_of(table):
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def close(left, right):
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(map(close, left, right))
