@@ -1,7 +1,8 @@
 """Splitting CSV records and giving their fields the declared types.
 
 ``from_csv`` cannot report an unclosed quote, and Spark's casts accept text such as ``yes`` or ``' 4'``
-while refusing ``4.0`` as an integer, so both steps are spelled out here.
+while refusing ``4.0`` as an integer, so both steps are spelled out here. They work on arrays of fields:
+written out once per column, they make a generated method too long for the JVM to compile.
 """
 
 from pyspark.sql import Column
@@ -28,32 +29,37 @@ def is_malformed(record: Column, fields: Column, width: int) -> Column:
     return (F.size(fields) > width) | (F.octet_length(F.array_join(fields, ",")) != F.octet_length(record))
 
 
-def unquoted(field: str) -> Column:
-    """A raw field's text without its enclosing quotes, and with doubled quotes made single."""
-    inner = rf"""regexp_replace({field}, r'\A"({_QUOTED_TEXT})"', '$1')"""
-    return F.expr(f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})""")
+def unquoted(fields: str) -> Column:
+    """An array of raw fields without their enclosing quotes, and with doubled quotes made single."""
+    inner = rf"""regexp_replace(field, r'\A"({_QUOTED_TEXT})"', '$1')"""
+    return _each(fields, f"""IF(startswith(field, '"'), replace({inner}, '""', '"'), field)""")
 
 
-def without_null_token(text: str) -> Column:
-    """The column ``text``, or null where it spells a missing value."""
-    return F.expr(f"IF({text} IN {NULL_TOKENS}, NULL, {text})")
+def without_null_tokens(fields: str) -> Column:
+    """An array of fields with null for those that spell a missing value."""
+    return _each(fields, f"IF(field IN {NULL_TOKENS}, NULL, field)")
 
 
-def typed(text: str, data_type: str) -> Column:
-    """The column ``text`` as a value of ``data_type``; null where it does not fit."""
-    cast, size = f"try_cast({text} AS {data_type})", f"abs(try_cast({text} AS double))"
+def typed(fields: str, data_type: str) -> Column:
+    """An array of fields as values of ``data_type``, with null for those that do not fit."""
+    cast, size = f"try_cast(field AS {data_type})", "abs(try_cast(field AS double))"
     if data_type == "string":
-        return F.col(text)
+        return F.expr(fields)
     if data_type == "boolean":
-        return F.expr(f"IF({text} RLIKE r'{_FLAG}', {cast}, NULL)")
+        return _each(fields, f"IF(field RLIKE r'{_FLAG}', {cast}, NULL)")
     if data_type == "double":
-        return F.expr(f"IF({text} RLIKE r'{_DECIMAL}' AND {size} < double('inf'), {cast}, NULL)")
+        return _each(fields, f"IF(field RLIKE r'{_DECIMAL}' AND {size} < double('inf'), {cast}, NULL)")
     # Whole numbers such as 4.0 go through a decimal, because a double cannot hold every 64-bit id.
-    exact = f"try_cast({text} AS decimal(38, 18))"
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_DIGITS}' THEN {cast}
-                 WHEN {text} NOT RLIKE r'{_DECIMAL}' THEN NULL
-                 WHEN {text} RLIKE r'{_ZERO_MANTISSA}' THEN 0
+    exact = "try_cast(field AS decimal(38, 18))"
+    return _each(
+        fields,
+        f"""CASE WHEN field RLIKE r'{_DIGITS}' THEN {cast}
+                 WHEN field NOT RLIKE r'{_DECIMAL}' THEN NULL
+                 WHEN field RLIKE r'{_ZERO_MANTISSA}' THEN 0
                  WHEN {size} >= 1 AND {size} < 1e19 AND {exact} % 1 = 0 THEN try_cast({exact} AS {data_type})
-            END"""
+            END""",
     )
+
+
+def _each(fields: str, value_of_field: str) -> Column:
+    return F.expr(f"transform({fields}, field -> {value_of_field})")

@@ -26,6 +26,9 @@ VECTOR, LABEL = "_vector", "_label"
 # Few enough to leave out the noise that the order of a distributed sum puts into a mean or a spread.
 _SCALE_DIGITS = 9
 
+_ROWS_PER_PARTITION = 65_536
+_FEW_CORES = 8
+
 
 class NoTrainingRowsError(ValueError):
     """There is no listing that a model could learn from."""
@@ -55,8 +58,7 @@ def encode_training_rows(rows: DataFrame, features: Sequence[str] = FEATURES, fi
 
     Bootstrap draws depend on where each row lies, so the layout is derived from the rows alone and
     checkpointed: the same listings give the same forest, whatever the files, the cluster or its failures.
-    Each partition sends its own histograms for every tree node. Their number therefore grows only with the
-    square root of the rows, and is smaller where ``fits_at_once`` forests will share the cluster.
+    Fewer partitions are needed where ``fits_at_once`` forests will share the cluster.
     """
     band_sizes, scales, indicators = concurrently(
         rows.sparkSession,
@@ -71,7 +73,7 @@ def encode_training_rows(rows: DataFrame, features: Sequence[str] = FEATURES, fi
         raise NoTrainingRowsError("No listing has both a price band and all features, so no model can be fitted.")
     encoder = PipelineModel(_stages(scales, indicators))
     slots = (*(Slot(name, name) for name in scales), *indicators)
-    partitions = math.ceil(math.sqrt(count / fits_at_once) / 30)
+    partitions = _partition_count(count, fits_at_once)
     vectors = encoder.transform(rows.repartition(partitions, "uid").sortWithinPartitions("uid")).select(
         band_index("price_range").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": len(BANDS)}}),
         VECTOR,
@@ -80,6 +82,16 @@ def encode_training_rows(rows: DataFrame, features: Sequence[str] = FEATURES, fi
     return TrainingSet(encoder, slots, classes, materialize(vectors), count, partitions)
 
 
+def _partition_count(rows: int, fits_at_once: int) -> int:
+    """Each partition sends its own histograms for every tree node, which costs as much as 25,000 rows.
+
+    Small tables get just enough partitions to use a few cores, and their number never grows faster than
+    the square root of the rows: a billion rows get about a thousand.
+    """
+    worthwhile = max(rows / _ROWS_PER_PARTITION, _FEW_CORES / fits_at_once)
+    return math.ceil(min(worthwhile, math.sqrt(rows) / 30))
+
+
 def _learn_indicators(rows: DataFrame, columns: Sequence[str]) -> list[Slot]:
     if not columns:
         return []

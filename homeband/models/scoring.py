@@ -101,11 +101,11 @@ class Predictor:
         """Answer properties given as dicts by source name, in order, with probabilities by band."""
         rows = [(position, 0, _payload(inputs)) for position, inputs in enumerate(properties)]
         requests = small_table(self._spark, rows, "request_id bigint, batch_id bigint, payload string")
-        answers = answer_requests(requests, self.model).select(
-            F.col("request_id").alias("property_index"), *ANSWER_COLUMNS
-        )
-        by_band = answers.withColumn("probabilities", F.map_from_arrays(F.lit(list(BANDS)), "probabilities"))
-        return [row.asDict() for row in sorted(by_band.collect(), key=lambda row: row.property_index)]
+        answers = answer_requests(requests, self.model).selectExpr("request_id AS property_index", *ANSWER_COLUMNS)
+        return [
+            row.asDict() | {"probabilities": dict(zip(BANDS, row.probabilities)) if row.success else None}
+            for row in sorted(answers.collect(), key=lambda row: row.property_index)
+        ]
 
     def predict_one(self, inputs: Mapping[str, Any]) -> dict[str, Any]:
         """Answer a single property."""

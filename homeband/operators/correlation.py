@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from homeband.functions.bands import band_code, is_band
 from homeband.operators.ranking import with_position
-from homeband.operators.reshape import long_values
+from homeband.operators.reshape import aggregate_each
 
 
 def price_correlations(listings: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -17,14 +17,12 @@ def price_correlations(listings: DataFrame, features: Sequence[str], by: Sequenc
     summation error can leave a constant column with a tiny variance.
     """
     coded = listings.where(is_band("price_range")).withColumn("code", band_code("price_range"))
-    values = long_values(coded, {name: F.expr(f"double({name})") for name in features}, keep=[*by, "code"])
-    varies = "min(value) < max(value) AND min(code) < max(code)"
-    pearson = "try_divide(covar_pop(value, code), stddev_pop(value) * stddev_pop(code))"
-    return (
-        values.where("value IS NOT NULL")
-        .groupBy(*by, F.expr("name AS feature"))
-        .agg(F.expr("count(*) AS pairs"), F.expr(f"IF({varies}, nanvl({pearson}, NULL), NULL) AS correlation"))
-    )
+    paired_code = "IF(value IS NULL, NULL, code)"
+    varies = f"min(value) < max(value) AND min({paired_code}) < max({paired_code})"
+    pearson = f"try_divide(covar_pop(value, code), stddev_pop(value) * stddev_pop({paired_code}))"
+    aggregates = ["count(value) AS pairs", f"IF({varies}, nanvl({pearson}, NULL), NULL) AS correlation"]
+    values = {name: F.expr(f"double({name})") for name in features}
+    return aggregate_each(coded, values, aggregates, by).withColumnRenamed("name", "feature")
 
 
 def ranked_price_correlations(listings: DataFrame, features: Sequence[str]) -> DataFrame:

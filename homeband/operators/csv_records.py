@@ -1,14 +1,17 @@
 """Raw CSV records to typed listings, with a verdict on every record and field."""
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeband.functions.csv_fields import is_malformed, raw_fields, typed, unquoted, without_null_token
+from homeband.functions.csv_fields import is_malformed, raw_fields, typed, unquoted, without_null_tokens
 from homeband.schema import LISTING_COLUMNS, LISTING_FIELDS, Field
 
 PROBLEMS = ("malformed", "bad_uid", "bad_value")
-ORIGIN = ("record_id", "file_name")
-QUARANTINE_COLUMNS = (*ORIGIN, "problem", "csv_text")
+LOADED_COLUMNS = ("record_id", "file_name", *LISTING_COLUMNS)
+QUARANTINE_COLUMNS = ("record_id", "file_name", "problem", "csv_text")
 
 
 def is_skipped() -> Column:
@@ -19,13 +22,15 @@ def is_skipped() -> Column:
 def split_records(records: DataFrame) -> DataFrame:
     """To raw records, add ``malformed`` and one text column per listing column."""
     text = F.col("csv_text")
-    fields = {name: unquoted(f"get(_fields, {position})") for position, name in enumerate(LISTING_COLUMNS)}
-    return (
-        records.withColumn("_fields", raw_fields(text))
-        .withColumns({"malformed": is_malformed(text, F.col("_fields"), len(fields)), **fields})
-        .withColumns({name: without_null_token(name) for name in fields})
-        .drop("_fields")
-    )
+    split = records.withColumn("fields", raw_fields(text))
+    malformed = is_malformed(text, F.col("fields"), len(LISTING_COLUMNS))
+    return name_fields(split.withColumns({"malformed": malformed, "fields": unquoted("fields")}), LISTING_COLUMNS)
+
+
+def name_fields(records: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Replace the array ``fields`` by one column per name, which is null for an absent field or a null token."""
+    columns = {name: F.expr(f"get(fields, {place})") for place, name in enumerate(names)}
+    return records.withColumn("fields", without_null_tokens("fields")).withColumns(columns).drop("fields")
 
 
 def type_fields(fields: DataFrame) -> DataFrame:
@@ -47,12 +52,9 @@ def type_fields(fields: DataFrame) -> DataFrame:
     )
 
 
-def separate_problems(records: DataFrame) -> dict[str, DataFrame]:
-    """Typed records as two tables: sound ``listings``, and a ``quarantine`` with raw text and problem."""
-    return {
-        "listings": records.where("problem IS NULL").drop("problem", "csv_text"),
-        "quarantine": records.where("problem IS NOT NULL").select(*QUARANTINE_COLUMNS),
-    }
+def destination() -> Column:
+    """Where a typed record belongs: with the sound 'listings', or in 'quarantine'."""
+    return F.expr("IF(problem IS NULL, 'listings', 'quarantine')")
 
 
 def field_quality(fields: DataFrame) -> DataFrame:
@@ -77,7 +79,12 @@ def _present(fields: DataFrame) -> list[Field]:
 
 
 def _with_typed(fields: DataFrame) -> DataFrame:
-    return fields.withColumns({f"_typed_{field.name}": typed(field.name, field.type) for field in _present(fields)})
+    names_by_type, values = defaultdict(list), {}
+    for field in _present(fields):
+        values[f"_typed_{field.name}"] = F.expr(f"get(_{field.type}, {len(names_by_type[field.type])})")
+        names_by_type[field.type].append(field.name)
+    arrays = {f"_{kind}": typed(f"array({', '.join(names)})", kind) for kind, names in names_by_type.items()}
+    return fields.withColumns(arrays).withColumns(values).drop(*arrays)
 
 
 def _unfit(field: Field) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from homeband.operators.cleaning import model_value
 from homeband.operators.encoding import category_counts, learn_scales
-from homeband.operators.reshape import long_values
+from homeband.operators.reshape import aggregate_each
 from homeband.operators.revisions import distinct_revisions
 from homeband.schema import CATEGORIES, NUMERIC_INPUTS
 from homeband.session import small_table
@@ -32,18 +32,17 @@ def weekly_drift(feed: DataFrame, listings: DataFrame) -> DataFrame:
     baseline = small_table(
         feed.sparkSession,
         [(name, scale.mean, scale.std) for name, scale in learn_scales(listings, NUMERIC_INPUTS).items()],
-        "feature string, mean double, std double",
+        "name string, mean double, std double",
     )
     weeks = feed.withColumn("week_start", F.trunc(F.to_date("sent_at"), "week"))
     rows = distinct_revisions(weeks, "week_start", *NUMERIC_INPUTS)
-    weekly = (
-        long_values(rows, {name: model_value(name) for name in NUMERIC_INPUTS}, keep=["week_start"])
-        .groupBy("week_start", F.expr("name AS feature"))
-        .agg(
-            F.expr("count(*) AS feed_rows"),
-            F.expr("count_if(value IS NULL) AS missing"),
-            F.expr("avg(value) AS feed_mean"),
-        )
+    aggregates = ["count(*) AS feed_rows", "count_if(value IS NULL) AS missing", "avg(value) AS feed_mean"]
+    weekly = aggregate_each(rows, {name: model_value(name) for name in NUMERIC_INPUTS}, aggregates, ["week_start"])
+    return weekly.join(F.broadcast(baseline), "name").selectExpr(
+        "week_start",
+        "name AS feature",
+        "feed_rows",
+        "missing",
+        "feed_mean",
+        "try_divide(feed_mean - mean, std) AS shift",
     )
-    compared = weekly.join(F.broadcast(baseline), "feature")
-    return compared.selectExpr(*weekly.columns, "try_divide(feed_mean - mean, std) AS shift")

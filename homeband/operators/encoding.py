@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from homeband.functions.numbers import finite, none_null
 from homeband.operators.joins import lookup
 from homeband.operators.ranking import with_position
-from homeband.operators.reshape import long_values
+from homeband.operators.reshape import aggregate_each
 from homeband.schema import CATEGORIES, NUMERIC_FEATURES
 
 
@@ -35,15 +35,9 @@ def learn_scales(rows: DataFrame, names: Sequence[str] = NUMERIC_FEATURES) -> di
     """Each column's scale. A constant column gets exactly its value and 0, free of summation error."""
     if not names:
         return {}
-    moments = (
-        long_values(rows, {name: finite(name) for name in names})
-        .groupBy("name")
-        .agg(
-            F.count("value"),
-            F.expr("IF(min(value) = max(value), min(value), avg(value))"),
-            F.expr("IF(min(value) = max(value), 0, stddev_pop(value))"),
-        )
-    )
+    constant = "min(value) = max(value)"
+    aggregates = ["count(value)", f"IF({constant}, min(value), avg(value))", f"IF({constant}, 0, stddev_pop(value))"]
+    moments = aggregate_each(rows, {name: finite(name) for name in names}, aggregates)
     learned = {name: Scale(*figures) for name, *figures in moments.collect()}
     return {name: learned.get(name, Scale()) for name in names}
 

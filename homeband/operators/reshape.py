@@ -1,11 +1,25 @@
-"""Treating many columns alike, with one compact aggregate instead of one per column."""
+"""Treating many columns alike."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def long_values(table: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and entry of ``values``: the ``keep`` columns, the entry's ``name`` and its ``value``."""
     wide = table.select(*keep, *values.values()).toDF(*keep, *values)
     return wide.unpivot(list(keep), list(values), "name", "value")
+
+
+def aggregate_each(
+    table: DataFrame, values: Mapping[str, Column], aggregates: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and entry of ``values``, the entry's ``name`` and the SQL ``aggregates`` of its ``value``.
+
+    One set of aggregates per entry would be too wide for Spark to generate code for. The entries are
+    therefore stacked and grouped by their number, which is cheaper to hash than their name.
+    """
+    stacked = table.select("*", F.posexplode(F.array(*values.values())).alias("_entry", "value"))
+    grouped = stacked.groupBy(*by, "_entry").agg(*map(F.expr, aggregates))
+    return grouped.withColumn("_entry", F.get(F.lit(list(values)), "_entry")).withColumnRenamed("_entry", "name")

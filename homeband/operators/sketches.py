@@ -5,16 +5,13 @@ in two steps: first within groups of tasks, then across the groups.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeband.operators.cleaning import model_value
+from homeband.operators.cleaning import with_model_values
 from homeband.operators.profiling import without_nan
-from homeband.operators.reshape import long_values
 from homeband.schema import NUMERIC_INPUTS
-from homeband.session import small_table
 
 _MERGE_GROUPS = 256
 _DISTINCT_SKETCH_BITS = 14
@@ -22,30 +19,18 @@ _DISTINCT_SKETCH_BITS = 14
 
 def approx_medians(listings: DataFrame, sketch_size: int = 8192) -> DataFrame:
     """The median of each numeric input from KLL sketches; the default size keeps ranks within 0.1%."""
-    names = [name for name in NUMERIC_INPUTS if name in listings.columns]
-    estimates = (
-        long_values(listings, {name: model_value(name) for name in names})
-        .where("value IS NOT NULL")
-        .groupBy("name", _merge_group())
-        .agg(F.expr("count(*) AS present"), F.expr(f"kll_sketch_agg_double(value, {sketch_size:d}) AS sketch"))
-        .groupBy("name")
-        .agg(F.expr("sum(present) AS present"), F.expr(f"kll_merge_agg_double(sketch, {sketch_size:d}) AS sketch"))
-        .selectExpr("name", "present", "kll_sketch_get_quantile_double(sketch, 0.5) AS approx_median")
-    )
-    return _for_every_column(estimates, names)
+    inputs = with_model_values(listings.select([name for name in NUMERIC_INPUTS if name in listings.columns]))
+    sketches = _sketch_columns(inputs, f"kll_sketch_agg_double({{}}, {sketch_size:d})", "kll_merge_agg_double")
+    median = "IF(present > 0, kll_sketch_get_quantile_double(sketch, 0.5), NULL)"
+    return sketches.selectExpr("column_name", "present", f"{median} AS approx_median")
 
 
 def approx_cardinalities(table: DataFrame) -> DataFrame:
     """The number of distinct values in each column from HyperLogLog sketches, typically within 1%."""
-    hashes = {name: F.expr(f"IF(`{name}` IS NULL, NULL, xxhash64(`{name}`))") for name in table.columns}
-    estimates = (
-        long_values(without_nan(table), hashes)
-        .groupBy("name", _merge_group())
-        .agg(F.expr("count(value) AS present"), F.hll_sketch_agg("value", _DISTINCT_SKETCH_BITS).alias("sketch"))
-        .groupBy("name")
-        .agg(F.expr("sum(present) AS present"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_distinct"))
-    )
-    return _for_every_column(estimates, table.columns).fillna({"approx_distinct": 0})
+    hashes = [f"IF(`{name}` IS NULL, NULL, xxhash64(`{name}`)) AS `{name}`" for name in table.columns]
+    build = f"hll_sketch_agg({{}}, {_DISTINCT_SKETCH_BITS})"
+    sketches = _sketch_columns(without_nan(table).selectExpr(hashes), build, "hll_union_agg")
+    return sketches.selectExpr("column_name", "present", "hll_sketch_estimate(sketch) AS approx_distinct")
 
 
 def approx_frequent_lemmas(texts: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
@@ -78,7 +63,11 @@ def _merge_group() -> Column:
     return F.expr(f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
 
 
-def _for_every_column(estimates: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give each column a row even if the table is empty."""
-    columns = small_table(estimates.sparkSession, [(name,) for name in names], "name string")
-    return columns.join(estimates, "name", "left").fillna({"present": 0}).withColumnRenamed("name", "column_name")
+def _sketch_columns(table: DataFrame, build: str, merge: str) -> DataFrame:
+    """Per column, the values ``present`` and their ``sketch``, from an aggregate to ``build`` and one to ``merge``."""
+    parts = [F.expr(f"struct(count(`{name}`), {build.format(f'`{name}`')}) AS `{name}`") for name in table.columns]
+    wholes = ", ".join(
+        f"struct('{name}' AS column_name, coalesce(sum(`{name}`.col1), 0) AS present, {merge}(`{name}`.col2) AS sketch)"
+        for name in table.columns
+    )
+    return table.groupBy(_merge_group()).agg(*parts).selectExpr(f"inline(array({wholes}))")

@@ -13,12 +13,6 @@ def with_validation_error(listings: DataFrame) -> DataFrame:
     return listings.withColumn("error", first_error())
 
 
-def separate_rejected(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid listings, and the rejected ones with their ``error``; each listing is in exactly one."""
-    checked = with_validation_error(listings)
-    return checked.where("error IS NULL").drop("error"), checked.where("error IS NOT NULL")
-
-
 def rule_violations(listings: DataFrame) -> DataFrame:
     """Per rule, the listings that break it, those that do for lack of a value, and those it rejects."""
     counts = ", ".join(

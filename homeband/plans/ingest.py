@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeband.operators.csv_records import is_skipped, separate_problems, split_records, type_fields
+from homeband.operators import csv_records
 from homeband.schema import LISTING_COLUMNS, SOURCE_NAMES, require_columns
-from homeband.session import cached
-from homeband.sources.csv_files import holds_csv, read_csv_fields
+from homeband.sources.csv_files import holds_csv, read_csv_records
 from homeband.sources.listings import read_listings
 from homeband.sources.outputs import locate, replacing
 from homeband.sources.tables import read_table, spread
@@ -19,13 +18,14 @@ def ingest_csv(spark: SparkSession, source: str, output: str) -> dict[str, DataF
     """
     source = locate(spark, source)
     if holds_csv(spark, source):
-        fields = read_csv_fields(spark, source)
+        records = read_csv_records(spark, source)
     else:
-        fields = split_records(spread(read_table(spark, source, "listing_csv")).where(~is_skipped()))
-    require_columns(fields, LISTING_COLUMNS)
-    with replacing(spark, output) as run, cached(type_fields(fields)) as records:
-        for name, table in separate_problems(records).items():
-            run.write(name, table)
+        raw = spread(read_table(spark, source, "listing_csv")).where(~csv_records.is_skipped())
+        records = csv_records.type_fields(csv_records.split_records(raw))
+    require_columns(records, LISTING_COLUMNS)
+    columns = {"listings": csv_records.LOADED_COLUMNS, "quarantine": csv_records.QUARANTINE_COLUMNS}
+    with replacing(spark, output) as run:
+        run.write_apart(records, csv_records.destination(), columns)
     return run.tables
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from homeband.functions.csv_fields import is_malformed, raw_fields, without_null_token
-from homeband.schema import LISTING_FIELDS
+from homeband.functions.csv_fields import is_malformed, raw_fields
+from homeband.operators.csv_records import name_fields, type_fields
+from homeband.schema import LISTING_FIELDS, require_columns
 from homeband.sources import files
 from homeband.sources.outputs import CSV_DIALECT
 
@@ -19,8 +20,8 @@ def holds_csv(spark: SparkSession, location: str) -> bool:
     return location.endswith((".csv", ".csv.gz")) or files.exists(spark, f"{location}/*.{{csv,csv.gz}}")
 
 
-def read_csv_fields(spark: SparkSession, location: str) -> DataFrame:
-    """The records of CSV files as text fields, in the shape that ``csv_records.split_records`` gives.
+def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
+    """The records of CSV files as typed listings or with their problem, as ``csv_records.type_fields`` gives them.
 
     Columns are found by header, under their own or their source name and in any order that the files
     share; those that the header lacks are left out. Fields may span lines, so each file is read by one
@@ -30,13 +31,18 @@ def read_csv_fields(spark: SparkSession, location: str) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in (*header, _UNEVEN)])
     records = spark.read.options(**_READING).schema(schema).csv(location)
 
+    # The reader keeps the raw text only of records with too few or too many fields.
     uneven = F.regexp_replace(_UNEVEN, r"\r?\n\z", "")
-    malformed = F.coalesce(is_malformed(uneven, raw_fields(uneven), len(header)), F.lit(False))
     found = {field.name: name for field in LISTING_FIELDS for name in (field.name, field.source) if name in header}
-    return records.select(
+    split = records.select(
         F.monotonically_increasing_id().alias("record_id"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.coalesce(uneven, F.to_csv(F.struct(*(f"`{name}`" for name in header)), _VERBATIM)).alias("csv_text"),
-        malformed.alias("malformed"),
-        *(without_null_token(heading).alias(name) for name, heading in found.items()),
+        uneven.alias("csv_text"),
+        is_malformed(uneven, raw_fields(uneven), len(header)).alias("malformed"),
+        F.struct(*(f"`{name}`" for name in header)).alias("_cells"),
+        F.array(*found.values()).cast("array<string>").alias("fields"),
     )
+    fields = name_fields(split, found)
+    require_columns(fields, ("uid",))
+    text = F.when(F.isnotnull("problem"), F.coalesce("csv_text", F.to_csv("_cells", _VERBATIM)))
+    return type_fields(fields).withColumn("csv_text", text).drop("_cells")

@@ -4,12 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeband.operators.csv_records import QUARANTINE_COLUMNS, type_fields
+from homeband.operators.csv_records import QUARANTINE_COLUMNS
 from homeband.operators.revisions import STORED_LISTING_SCHEMA, merge_listing_versions
 from homeband.schema import LISTING_FIELDS, require_columns
 from homeband.session import scratch_path
 from homeband.sources import files
-from homeband.sources.csv_files import holds_csv, read_csv_fields
+from homeband.sources.csv_files import holds_csv, read_csv_records
 from homeband.sources.keyed_table import KeyedTable
 from homeband.sources.outputs import locate
 
@@ -67,10 +67,8 @@ def _from_files(spark: SparkSession, location: str) -> DataFrame:
 
 def _from_csv(spark: SparkSession, location: str) -> DataFrame:
     """Parse the files once into Parquet, because jobs make several passes over a few columns each."""
-    fields = read_csv_fields(spark, location)
-    require_columns(fields, ("uid",))
     staged = scratch_path(spark, "csv")
-    type_fields(fields).write.parquet(staged)
+    read_csv_records(spark, location).write.parquet(staged)
     records = spark.read.parquet(staged)
     unreadable = records.where("problem IS NOT NULL").count()
     if unreadable:

@@ -7,11 +7,11 @@ A rerun thus replaces all of a job's tables together, and one that fails leaves
 import posixpath
 import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from homeband.session import concurrently, estimated_bytes
 from homeband.sources import files
@@ -35,7 +35,7 @@ class Run:
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Store ``table`` as Parquet and return the stored copy. A short report is one file, in its order."""
-        path = self._place(name)
+        path = self._place(name, name)
         (table.coalesce(1) if estimated_bytes(table) < _REPORT_BYTES else table).write.parquet(path)
         self.tables[name] = self._spark.read.schema(table.schema).parquet(path)
         return self.tables[name]
@@ -44,13 +44,24 @@ class Run:
         """Store independent tables side by side."""
         concurrently(self._spark, [partial(self.write, name, table) for name, table in tables.items()])
 
+    def write_apart(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """In one pass, store each row in the table that ``destination`` names; each table has its ``columns``."""
+        folder = f"apart-{len(self.paths)}"
+        writer = rows.withColumn("table", destination).write.partitionBy("table")
+        writer.parquet(posixpath.join(self._output, self._folder, folder))
+        for name, own_columns in columns.items():
+            path, shape = self._place(name, f"{folder}/table={name}"), rows.select(*own_columns).limit(0)
+            if not files.exists(self._spark, path):
+                shape.write.parquet(path)
+            self.tables[name] = self._spark.read.schema(shape.schema).parquet(path)
+
     def write_csv(self, name: str, table: DataFrame) -> None:
         """Store ``table`` as CSV files with a header, keeping quotes, line breaks and padding in its text."""
         writer = table.write.options(**CSV_DIALECT)
-        writer.csv(self._place(name), ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        writer.csv(self._place(name, name), ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
-    def _place(self, name: str) -> str:
-        self.paths[name] = f"{self._folder}/{name}"
+    def _place(self, name: str, folder: str) -> str:
+        self.paths[name] = f"{self._folder}/{folder}"
         return posixpath.join(self._output, self.paths[name])
 
 
@@ -69,7 +80,7 @@ def current_tables(spark: SparkSession, output: str) -> dict[str, str]:
 
 def superseded_runs(spark: SparkSession, output: str) -> list[str]:
     """The runs in ``output`` that hold no current table. Jobs delete nothing; that is for the folder's owner."""
-    in_use = {posixpath.dirname(path) for path in _manifest(spark, output).values()}
+    in_use = {path.split("/")[0] for path in _manifest(spark, output).values()}
     runs = files.names(spark, posixpath.join(output, "run-*"))
     return [posixpath.join(output, name) for name in runs if name not in in_use]
 

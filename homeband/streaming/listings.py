@@ -8,7 +8,7 @@ from homeband.operators import csv_records
 from homeband.operators.lexicon import Lexicon
 from homeband.operators.revisions import latest_revisions
 from homeband.operators.text import with_text_features
-from homeband.schema import LISTING_COLUMNS, LISTING_SCHEMA, TEXT_FEATURES
+from homeband.schema import LISTING_SCHEMA, TEXT_FEATURES
 from homeband.sources.keyed_table import KeyedTable
 from homeband.streaming.job import StreamJob
 
@@ -26,13 +26,13 @@ class CsvIngest(StreamJob):
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         fields = csv_records.split_records(rows.withColumn("skipped", csv_records.is_skipped()))
-        part = F.expr("CASE WHEN skipped THEN 'skipped' WHEN problem IS NULL THEN 'listings' ELSE 'quarantine' END")
+        part = F.when(F.col("skipped"), "skipped").otherwise(csv_records.destination())
         records = csv_records.type_fields(fields).withColumn("part", part).drop("skipped")
         return records.writeStream.format("parquet").partitionBy("part").option("path", f"{self.output}/records")
 
     def listings(self) -> DataFrame:
         """The listings loaded so far, each with the file and record that it came from."""
-        return self._records().where("part = 'listings'").select(*csv_records.ORIGIN, *LISTING_COLUMNS)
+        return self._records().where("part = 'listings'").select(*csv_records.LOADED_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The records set aside so far, with their raw text and problem."""

@@ -28,9 +28,11 @@ TYPED = {
 
 @pytest.mark.parametrize("data_type", TYPED)
 def test_a_field_takes_only_text_that_fits_its_type(spark, data_type):
-    texts = small_table(spark, [(text,) for text in TYPED[data_type]], "text string")
+    expected = TYPED[data_type]
 
-    assert keyed(texts.withColumn("value", typed("text", data_type)), "text", "value") == TYPED[data_type]
+    (values,) = small_table(spark, [[list(expected)]], "texts array<string>").select(typed("texts", data_type)).first()
+
+    assert dict(zip(expected, values)) == expected
 
 
 def test_splitting_undoes_what_pythons_csv_writer_does(spark):
