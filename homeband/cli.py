@@ -84,13 +84,14 @@ def _rate(
     key_variable: str | None = None,
     replies: str | None = None,
     parallel_calls: int = rate.PARALLEL_CALLS,
+    calls_per_portion: int = rate.CALLS_PER_PORTION,
 ) -> Tables:
     """Have an outside language service rate the descriptions that lack a usable reply.
 
     --key-variable names the environment variable that holds the access key on the executors.
     """
     service = ChatService(endpoint, service_model, key_variable)
-    return rate.rate_descriptions(spark, listings, service, output, replies, parallel_calls)
+    return rate.rate_descriptions(spark, listings, service, output, replies, parallel_calls, calls_per_portion)
 
 
 def _stream_csv(spark: SparkSession, source: str, output: str, every: str | None = None) -> Tables:

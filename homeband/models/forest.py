@@ -85,6 +85,13 @@ class _Classifier(RandomForestClassifier):
         return _Forest(java_model)
 
 
+def warn_of_larger_leaves(settings: Sequence[ForestSetting], rows: int) -> None:
+    """Say so if ``max_leaves`` overrules the ``min_leaf`` of any of the settings."""
+    raised = {leaf for setting in settings if (leaf := setting.in_effect(rows).min_leaf) > setting.min_leaf}
+    if raised:
+        log.warning("On %d rows, max_leaves makes the leaves of deep trees hold at least %d.", rows, max(raised))
+
+
 def tree_blocks(settings: Sequence[ForestSetting], size: int = TREES_PER_BLOCK) -> list[TreeBlock]:
     """The blocks that hold the trees of all ``settings``, which are in effect and alike in leaf and bootstrap."""
     most = max(setting.trees for setting in settings)
@@ -142,8 +149,7 @@ def fit_forest(training: TrainingSet, wanted: ForestSetting, seed: int = SEED) -
     """The forest of one setting."""
     spark = training.vectors.sparkSession
     setting = wanted.in_effect(training.rows)
-    if setting.min_leaf != wanted.min_leaf:
-        log.warning("Leaves hold at least %d rows to keep trees within max_leaves.", setting.min_leaf)
+    warn_of_larger_leaves([wanted], training.rows)
     blocks = tree_blocks([setting])
     if len(blocks) == 1 and setting.min_split == 2 * setting.min_leaf:
         return grow(training, blocks[0], seed)

@@ -1,4 +1,4 @@
-"""Having an outside language service rate descriptions, paying for each at most once."""
+"""Having an outside language service rate descriptions without asking twice about any of them."""
 
 import logging
 import math
@@ -10,15 +10,17 @@ from homeband.operators import enrichment
 from homeband.operators.enrichment import CALL_SCHEMA, RatingService
 from homeband.operators.joins import salted_join
 from homeband.operators.revisions import latest
-from homeband.session import materialize, scratch_path, small_table
+from homeband.schema import TABLE_SCHEMAS
+from homeband.session import small_table, staged
 from homeband.sources import files
 from homeband.sources.listings import read_listings
 from homeband.sources.outputs import replacing
-from homeband.sources.tables import read_table
+from homeband.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
 PARALLEL_CALLS = 8
+CALLS_PER_PORTION = 20_000
 
 
 def rate_descriptions(
@@ -28,7 +30,7 @@ def rate_descriptions(
     output: str,
     replies: str | None = None,
     parallel_calls: int = PARALLEL_CALLS,
-    calls_per_portion: int = 20_000,
+    calls_per_portion: int = CALLS_PER_PORTION,
 ) -> dict[str, DataFrame]:
     """Send the prompt of every unrated listing to a language service and record each reply or failure.
 
@@ -39,22 +41,21 @@ def rate_descriptions(
 
     Writes ``replies``: the earlier ones, and one for each listing that was unrated.
     """
-    wanted = read_listings(spark, listings, ("uid", "description"))
-    earlier = None if replies is None else read_table(spark, replies, "enrichment_replies")
-    if earlier is not None:
-        wanted = enrichment.unrated(wanted, earlier)
-    prompts = materialize(
-        enrichment.rating_prompts(wanted).select("uid", "prompt", F.sha2("prompt", 256).alias("prompt_key"))
-    )
+    if replies is None:
+        earlier = small_table(spark, [], TABLE_SCHEMAS["enrichment_replies"])
+    else:
+        earlier = read_table(spark, replies, "enrichment_replies")
+    wanted = enrichment.unrated(spread(read_listings(spark, listings, ("uid", "description"))), spread(earlier))
+    prompts = staged(enrichment.rating_prompts(wanted).selectExpr("uid", "prompt", "sha2(prompt, 256) AS prompt_key"))
 
     ledger = f"{output}/calls"
     due = _unanswered(prompts, _outcomes(spark, ledger))
     _call_in_portions(due, service, ledger, parallel_calls, calls_per_portion)
 
     answered = salted_join(prompts.drop("prompt"), _outcomes(spark, ledger), "prompt_key", "uid")
-    recorded = answered.select(F.xxhash64("uid", "called_at").alias("call_id"), "uid", "called_at", "reply", "error")
+    recorded = answered.selectExpr("xxhash64(uid, called_at) AS call_id", "uid", "called_at", "reply", "error")
     with replacing(spark, output) as run:
-        run.write("replies", recorded if earlier is None else recorded.unionByName(earlier, allowMissingColumns=True))
+        run.write("replies", recorded.unionByName(earlier, allowMissingColumns=True))
     return run.tables
 
 
@@ -69,27 +70,23 @@ def _outcomes(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def _unanswered(prompts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    attempt = F.zeroifnull("attempts") + 1
+    """Each prompt that lacks a usable reply once, with the key of its next attempt."""
     return (
-        prompts.select("prompt_key", "prompt")
-        .distinct()
+        prompts.dropDuplicates(["prompt_key"])
         .join(outcomes, "prompt_key", "left")
-        .where(~F.coalesce("usable", F.lit(False)))
-        .select("prompt_key", F.concat_ws("-", "prompt_key", attempt.cast("string")).alias("call_key"), "prompt")
+        .where("usable IS NOT TRUE")
+        .selectExpr("prompt_key", "prompt_key || '-' || (coalesce(attempts, 0) + 1) AS call_key", "prompt")
     )
 
 
 def _call_in_portions(
     prompts: DataFrame, service: RatingService, ledger: str, parallel_calls: int, calls_per_portion: int
 ) -> None:
-    spark = prompts.sparkSession
     portions = math.ceil(prompts.count() / calls_per_portion)
     if not portions:
         return
-    queue_path = scratch_path(spark, "prompts")
     dealt = prompts.withColumn("portion", F.pmod(F.xxhash64("prompt_key"), F.lit(portions)))
-    dealt.repartition("portion").write.partitionBy("portion").parquet(queue_path)
-    queue = spark.read.parquet(queue_path)
+    queue = staged(dealt.repartition("portion"), partition_by=["portion"])
     for portion in range(portions):
         due = queue.where(F.col("portion") == portion).repartition(parallel_calls, "prompt_key")
         enrichment.call_service(due, service).write.mode("append").parquet(ledger)

@@ -54,6 +54,13 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def staged(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``table`` written to the shared folder as Parquet and read back, for several passes over a few columns each."""
+    path = scratch_path(table.sparkSession, "staged")
+    table.write.partitionBy(list(partition_by)).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep ``table`` cached for the length of a ``with`` block."""

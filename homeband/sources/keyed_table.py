@@ -46,8 +46,8 @@ class KeyedTable:
         """
         state = self._state()
         last_batch = state["last_batch"]
-        if batch_no is not None and batch_no < last_batch:
-            raise ValueError(f"{self._location} is ahead of the stream; the two belong to different runs.")
+        if batch_no not in (None, last_batch, last_batch + 1):
+            raise ValueError(f"{self._location} is out of step with the stream: batch {batch_no} follows {last_batch}.")
         if batch_no == last_batch:
             # Stateful steps upstream only save their state if the batch is consumed.
             changes.write.format("noop").mode("append").save()

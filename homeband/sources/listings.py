@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homeband.operators.csv_records import QUARANTINE_COLUMNS
 from homeband.operators.revisions import STORED_LISTING_SCHEMA, merge_listing_versions
 from homeband.schema import LISTING_FIELDS, require_columns
-from homeband.session import scratch_path
+from homeband.session import staged
 from homeband.sources import files
 from homeband.sources.csv_files import holds_csv, read_csv_records
 from homeband.sources.keyed_table import KeyedTable
@@ -67,10 +67,8 @@ def _from_files(spark: SparkSession, location: str) -> DataFrame:
 
 def _from_csv(spark: SparkSession, location: str) -> DataFrame:
     """Parse the files once into Parquet, because jobs make several passes over a few columns each."""
-    staged = scratch_path(spark, "csv")
-    read_csv_records(spark, location).write.parquet(staged)
-    records = spark.read.parquet(staged)
+    records = staged(read_csv_records(spark, location))
     unreadable = records.where("problem IS NOT NULL").count()
     if unreadable:
-        log.warning("%d unreadable records of %s are left out; they lie in %s", unreadable, location, staged)
+        log.warning("%d unreadable records of %s are left out; the ingest job lists them.", unreadable, location)
     return records.where("problem IS NULL")

@@ -1,5 +1,6 @@
 """What all streaming jobs share."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -41,7 +43,7 @@ class StreamJob(ABC):
         """Look for new rows at an interval such as '1 minute'; without one, stop when all are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(rows).trigger(**trigger).option("checkpointLocation", f"{self.output}/_progress")
-        with _defaults(self.spark, _STATE_ON_DISK):
+        with _STARTING, _defaults(self.spark, _STATE_ON_DISK):
             return writer.start()
 
     def catch_up(self, rows: DataFrame) -> DataFrame:

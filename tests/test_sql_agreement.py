@@ -1,16 +1,23 @@
 """Every query that SQL can state gives the columns, types and rows that DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from homeband.queries.catalog import QUERIES
 from tests.comparing import STATEMENTS, assert_matches_sql, plan_of
 
 
-@pytest.mark.parametrize("data", ["tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, request, name, data):
-    folder = request.getfixturevalue(data)
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, folder, STATEMENTS[name])
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+def test_query_agrees_with_its_sql(spark, subtests, tables, awkward_tables, empty_tables, name):
+    def check(folder):
+        result = QUERIES[name](spark, folder)
+        assert_matches_sql(result, folder, STATEMENTS[name])
+        plan = plan_of(result)
+        assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+
+    with ThreadPoolExecutor() as pool:
+        checks = {folder: pool.submit(check, folder) for folder in (tables, awkward_tables, empty_tables)}
+    for folder, outcome in checks.items():
+        with subtests.test(folder):
+            outcome.result()

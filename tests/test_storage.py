@@ -62,8 +62,9 @@ def test_a_keyed_table_stays_in_few_parts_and_counts_a_replayed_batch_once(spark
 
     assert keyed(totals.read(), "key", "total") == {None: 12, 0: 60, 1: 60}
     assert 1 < len(json.loads((tmp_path / "_parts.json").read_text())["parts"]) <= 5
-    with pytest.raises(ValueError, match="ahead of the stream"):
-        totals.upsert(small_table(spark, [], TOTALS), 0)
+    for batch_no in (0, 13):
+        with pytest.raises(ValueError, match="out of step"):
+            totals.upsert(small_table(spark, [], TOTALS), batch_no)
 
 
 def test_a_feed_merged_in_shuffled_portions_and_again_equals_one_merge(spark, tiny_tables, tmp_path):
