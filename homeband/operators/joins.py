@@ -42,13 +42,15 @@ def salted_join(
     same shuffle, so the result is that of a plain join whichever keys are taken for hot. They are looked
     for in ``probe`` if that is a cheaper table than the facts with much the same keys.
     """
-    salts = hot_keys(facts if probe is None else probe, key)
+    probe = facts if probe is None else probe
+    salts = hot_keys(probe, key)
     if not salts:
         return facts.join(dimension, key, how)
     hot = F.broadcast(small_table(facts.sparkSession, salts.items(), "_hot bigint, _salts int"))
+    is_hot = F.expr(f"xxhash64(try_cast({key} AS {dict(probe.dtypes)[key]})) = _hot")
 
     def with_salt(table: DataFrame, salt: str) -> DataFrame:
-        marked = table.join(hot, F.expr(f"xxhash64({key}) = _hot"), "left").fillna({"_salts": 1})
+        marked = table.join(hot, is_hot, "left").fillna({"_salts": 1})
         return marked.select(*table.columns, F.expr(f"{salt} AS _salt"))
 
     spread = with_salt(facts, f"pmod(hash({row_id}), _salts)")

@@ -47,13 +47,18 @@ def latest_revisions(feed: DataFrame) -> DataFrame:
 
 
 def original_versions(listings: DataFrame) -> DataFrame:
-    """Listings as stored rows that any feed row supersedes."""
-    return listings.select(
+    """Listings as stored rows that any feed row supersedes.
+
+    Loaded exports may repeat a uid. Whole rows are shuffled to merge those only if the uids show any.
+    """
+    versions = listings.select(
         *LISTING_COLUMNS,
         F.lit(None).cast("timestamp_ntz").alias("sent_at"),
         F.lit(None).cast("bigint").alias("feed_id"),
         F.lit(True).alias("original"),
     )
+    unique = listings.groupBy("uid").count().where("count > 1").isEmpty()
+    return versions if unique else merge_listing_versions(versions)
 
 
 def feed_versions(feed: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def analyze_descriptions(
             spark,
             [
                 lambda: run.write_csv("described_listings_csv", stored),
-                lambda: run.write("feature_correlations", ranked_price_correlations(stored, features)),
+                lambda: run.write_reports({"feature_correlations": ranked_price_correlations(stored, features)}),
                 lambda: run.write("feature_means", means_by_label(stored, features)),
             ],
         )

@@ -70,11 +70,6 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """What Spark expects ``table`` to take up, without reading it. Good for sizing tasks, but no proof."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few Python rows. Going through Arrow makes it a local relation of known size."""
     struct = StructType.fromDDL(schema)

@@ -13,14 +13,13 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from homeband.session import concurrently, estimated_bytes
+from homeband.session import concurrently
 from homeband.sources import files
 
 # A header line, and quotes inside a field doubled; a backslash is an ordinary character.
 CSV_DIALECT = {"header": True, "escape": '"'}
 
 _MANIFEST = "_current.json"
-_REPORT_BYTES = 64 << 10
 
 
 class Run:
@@ -34,9 +33,9 @@ class Run:
         self.tables: dict[str, DataFrame] = {}
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
-        """Store ``table`` as Parquet and return the stored copy. A short report is one file, in its order."""
+        """Store ``table`` as Parquet and return the stored copy."""
         path = self._place(name, name)
-        (table.coalesce(1) if estimated_bytes(table) < _REPORT_BYTES else table).write.parquet(path)
+        table.write.parquet(path)
         self.tables[name] = self._spark.read.schema(table.schema).parquet(path)
         return self.tables[name]
 
@@ -44,6 +43,10 @@ class Run:
         """Store independent tables side by side."""
         concurrently(self._spark, [partial(self.write, name, table) for name, table in tables.items()])
 
+    def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
+        """Store tables that never have more than a few rows, each as one file that keeps its order."""
+        self.write_all({name: report.coalesce(1) for name, report in reports.items()})
+
     def write_apart(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """In one pass, store each row in the table that ``destination`` names; each table has its ``columns``."""
         folder = f"apart-{len(self.paths)}"

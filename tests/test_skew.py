@@ -23,7 +23,8 @@ def facts(spark):
 
 @pytest.fixture
 def dimension(spark):
-    return spark.range(50_000).selectExpr("id AS key", "-id AS detail")
+    """Its key has another type than that of the facts, and so other hashes."""
+    return spark.range(50_000).selectExpr("int(id) AS key", "-id AS detail")
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -14,7 +14,7 @@ from homeband.sources.keyed_table import summed_table
 from homeband.sources.listings import read_listings
 from homeband.sources.tables import load, table_path
 from tests.comparing import assert_matches_sql, keyed
-from tests.samples import listing, table, write_table
+from tests.samples import listing, revision, table, write_table
 
 TOTALS = "key int, total bigint"
 
@@ -80,6 +80,15 @@ def test_a_feed_merged_in_shuffled_portions_and_again_equals_one_merge(spark, ti
     assert keyed(read_listings(spark, store), "uid", "description") == keyed(merged, "uid", "description")
 
 
+def test_a_store_that_starts_from_repeated_records_has_each_uid_once(spark, tmp_path):
+    listings = write_table(tmp_path / "listings.parquet", "listings", [listing(1), listing(1), listing(2)])
+    feed = write_table(tmp_path / "feed.parquet", "listing_feed", [revision(1, 0, 2), revision(2, 0, 3)])
+
+    merged = upsert_listings(spark, feed, str(tmp_path / "store"), listings)["listings"]
+
+    assert keyed(merged, "uid", "merge_action") == {1: "kept", 2: "updated", 3: "inserted"}
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir", None) or session.shared_folder(spark)
 
