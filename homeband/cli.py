@@ -9,6 +9,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ def _train(
     listings: str,
     model: str,
     output: str | None = None,
-    space: str = "{}",
+    space: dict | None = None,
     settings: int = SearchPlan.settings,
     folds: int = SearchPlan.folds,
     seed: int = SearchPlan.seed,
@@ -51,16 +52,16 @@ def _train(
 
     --space changes parts of the search space, as JSON such as '{"trees": [50, 100], "max_depth": [10]}'.
     """
-    plan = SearchPlan(SEARCH_SPACE | json.loads(space), settings, folds, seed)
+    plan = SearchPlan(SEARCH_SPACE | (space or {}), settings, folds, seed)
     return train.train_price_model(spark, listings, model, output, plan)
 
 
-def _refit(spark: SparkSession, listings: str, model: str, setting: str = "{}") -> Tables:
+def _refit(spark: SparkSession, listings: str, model: str, setting: dict | None = None) -> Tables:
     """Fit a known setting on all trainable listings and save it, without a search.
 
     --setting is JSON like the best_setting of a training summary; the default is 100 trees of depth 10.
     """
-    return train.refit_price_model(spark, listings, model, ForestSetting(**json.loads(setting)))
+    return train.refit_price_model(spark, listings, model, ForestSetting(**(setting or {})))
 
 
 def _model_info(spark: SparkSession, model: str) -> None:
@@ -173,6 +174,16 @@ COMMANDS: dict[str, Callable[..., Tables | None]] = {
 }
 
 
+def _setting_parts(text: str) -> dict:
+    parts, known = json.loads(text), list(asdict(ForestSetting()))
+    if not isinstance(parts, dict) or not parts.keys() <= set(known):
+        raise argparse.ArgumentTypeError(f"expected a JSON object with keys among {known}")
+    return parts
+
+
+_READERS = {str: str, int: int, dict: _setting_parts}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="homeband", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -182,7 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=int if int in (option.annotation, *get_args(option.annotation)) else str,
+                type=_READERS[(*get_args(option.annotation), option.annotation)[0]],
                 required=option.default is option.empty,
                 default=option.default,
                 choices=sorted(QUERIES) if (job, option.name) == (_query, "name") else None,

@@ -79,7 +79,7 @@ MISSING_FEATURES = "Missing required features: "
 
 
 class MissingColumnsError(ValueError):
-    """A listing table lacks columns that the work needs."""
+    """A table lacks columns that the work needs."""
 
 
 def require_columns(listings: DataFrame, names: tuple[str, ...]) -> None:

@@ -3,10 +3,11 @@
 import math
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from homeband.operators.lexicon import Lexicon
-from homeband.schema import TABLE_SCHEMAS
+from homeband.schema import TABLE_SCHEMAS, MissingColumnsError
 from homeband.sources.outputs import locate
 
 _SMALL_INPUT_BYTES = 32 << 20
@@ -19,13 +20,26 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The Parquet data at ``location`` under the declared schema of the table ``name``."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(locate(spark, location))
+    """The Parquet data at ``location`` under the declared schema of the table ``name``.
+
+    Spark would read absent columns as nulls, so data that lacks any is refused: it is likely another table.
+    """
+    path = locate(spark, location)
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    try:
+        stored = spark.read.parquet(path).columns
+    except AnalysisException as problem:
+        if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return table
+    if missing := [column for column in table.columns if column not in stored]:
+        raise MissingColumnsError(f"{location} is no {name} table: it lacks {missing}")
+    return table
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` from a folder of tables."""
-    return read_table(spark, table_path(folder, name), name)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(locate(spark, table_path(folder, name)))
 
 
 def load_lexicon(spark: SparkSession, folder: str) -> Lexicon:
@@ -40,7 +54,7 @@ def read_stream(spark: SparkSession, location: str, name: str, files_per_batch:
     """
     parent, slash, leaf = locate(spark, location).rstrip("/").rpartition("/")
     portion = files_per_batch or 4 * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", portion)
+    reader = spark.readStream.schema(read_table(spark, location, name).schema).option("maxFilesPerTrigger", portion)
     # A file stream takes a folder or a glob; as a glob, the location may be a single file too.
     return reader.parquet(f"{parent}{slash}{{{leaf}}}")
 
