@@ -185,6 +185,7 @@ _READERS = {str: str, int: int, dict: _setting_parts}
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One sub-command per entry of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="homeband", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():

@@ -24,10 +24,9 @@ WORD = r"[a-z\p{L}\p{N}_]++"
 
 def split_fused(word_list: str) -> Column:
     """The array column ``word_list`` with each fused word replaced by its two halves."""
-    fused = _quoted(FUSED_WORDS)
-    parts = f"IF(word IN ({fused}), array(left(word, 3), substr(word, 4)), array(word))"
-    apart = f"flatten(transform({word_list}, word -> {parts}))"
-    return F.expr(f"IF(arrays_overlap({word_list}, array({fused})), {apart}, {word_list})")
+    has_fused = " OR ".join(f"array_contains({word_list}, '{word}')" for word in FUSED_WORDS)
+    parts = f"IF(word IN ({_quoted(FUSED_WORDS)}), array(left(word, 3), substr(word, 4)), array(word))"
+    return F.expr(f"IF({has_fused}, flatten(transform({word_list}, word -> {parts})), {word_list})")
 
 
 def among(word_list: str, keywords: Iterable[str]) -> Column:

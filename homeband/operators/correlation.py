@@ -28,7 +28,8 @@ def price_correlations(listings: DataFrame, features: Sequence[str], by: Sequenc
 def ranked_price_correlations(listings: DataFrame, features: Sequence[str]) -> DataFrame:
     """The defined correlations, highest first; those that differ only by rounding error go by name."""
     defined = price_correlations(listings, features).where("correlation IS NOT NULL")
-    ranked = with_position(defined.selectExpr("*", "-round(correlation, 12) AS lag"), ["lag", "feature"], "place")
+    keyed = defined.withColumn("falling", -F.round("correlation", 12))
+    ranked = with_position(keyed, ["falling", "feature"], "place")
     return ranked.selectExpr(*defined.columns, "int(place + 1) AS correlation_rank")
 
 

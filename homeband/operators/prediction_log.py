@@ -22,6 +22,7 @@ BY_VERSION = ("model_version",)
 
 
 def is_answered() -> Column:
+    """Whether an entry has no error and predicts a band."""
     return F.isnull("error_message") & is_band("predicted")
 
 

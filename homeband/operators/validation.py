@@ -1,7 +1,6 @@
 """The scoring rules applied to typed listings."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from homeband.functions.rules import RULES, first_error
 from homeband.schema import INPUTS, require_columns

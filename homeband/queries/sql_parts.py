@@ -12,6 +12,7 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def union_each(template: str, names: Iterable[str]) -> str:
+    """The rows of the statement ``template`` for all names together."""
     return each(template, names, " UNION ALL ")
 
 
@@ -34,6 +35,7 @@ FROM ({pairs}) WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL"""
 
 
 def ranked_correlations(table: str, features: Iterable[str]) -> str:
+    """The defined ``correlations``, numbered from the highest."""
     return f"""
 SELECT *, row_number() OVER (ORDER BY correlation DESC, feature)::INT AS correlation_rank
 FROM ({correlations(table, features)}) WHERE correlation IS NOT NULL"""
