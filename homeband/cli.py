@@ -24,6 +24,7 @@ from homeband.queries.catalog import QUERIES
 from homeband.schema import MissingColumnsError
 from homeband.session import build_session
 from homeband.sources import outputs
+from homeband.sources.csv_files import read_csv_stream
 from homeband.sources.files import MissingInputError
 from homeband.sources.listings import read_listings
 from homeband.sources.rating_service import ChatService
@@ -36,6 +37,13 @@ from homeband.streaming.requests import RequestScoring, ValidationCounts
 Tables = dict[str, DataFrame]
 
 _SHOWN_ROWS = 25
+_EXPECTED_ERRORS = (
+    MissingInputError,
+    MissingColumnsError,
+    ModelNotLoadedError,
+    NoTrainingRowsError,
+    rate.ServiceDownError,
+)
 
 
 def _train(
@@ -96,7 +104,14 @@ def _rate(
 
 
 def _stream_csv(spark: SparkSession, source: str, output: str, every: str | None = None) -> Tables:
-    """Keep loading raw CSV records into the typed listings and the quarantine."""
+    """Keep loading the CSV files that arrive in a folder into the typed listings and the quarantine."""
+    job = CsvIngest(spark, output)
+    job.start(read_csv_stream(spark, source), every).awaitTermination()
+    return {"result": job.result()}
+
+
+def _stream_records(spark: SparkSession, source: str, output: str, every: str | None = None) -> Tables:
+    """Keep loading a Parquet table of raw CSV records into the typed listings and the quarantine."""
     return _follow(CsvIngest(spark, output), source, every)
 
 
@@ -164,6 +179,7 @@ COMMANDS: dict[str, Callable[..., Tables | None]] = {
     "analyze": analyze.analyze_descriptions,
     "rate": _rate,
     "stream-csv": _stream_csv,
+    "stream-records": _stream_records,
     "stream-requests": _stream_requests,
     "stream-validation": _stream_validation,
     "stream-accuracy": _stream_accuracy,
@@ -209,7 +225,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("homeband").setLevel(logging.INFO)
     try:
         tables = COMMANDS[options.pop("command")](build_session(), **options)
-    except (MissingInputError, MissingColumnsError, ModelNotLoadedError, NoTrainingRowsError) as problem:
+    except _EXPECTED_ERRORS as problem:
         print(f"homeband: {problem}", file=sys.stderr)
         return 1
     for name, table in (tables or {}).items():

@@ -3,7 +3,7 @@
 import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from homeband.operators import enrichment
@@ -22,6 +22,12 @@ log = logging.getLogger(__name__)
 PARALLEL_CALLS = 8
 CALLS_PER_PORTION = 20_000
 
+_FAILURES_OF_AN_OUTAGE = 50
+
+
+class ServiceDownError(RuntimeError):
+    """The service answered none of many new prompts, as with an outage or a wrong access key."""
+
 
 def rate_descriptions(
     spark: SparkSession,
@@ -37,7 +43,8 @@ def rate_descriptions(
     Listings with a usable reply among the earlier ``replies`` are left out, and equal prompts share one
     call. Calls are made by ``parallel_calls`` tasks and added to ``calls`` portion by portion, so a rerun
     asks only for what is missing or was unusable. Calls of a portion that a stop or a lost executor cut
-    short are sent again under the same key, which lets the service recognise them.
+    short are sent again under the same key, which lets the service recognise them. The run stops early
+    if the service seems to be down.
 
     Writes ``replies``: the earlier ones, and one for each listing that was unrated.
     """
@@ -75,7 +82,7 @@ def _unanswered(prompts: DataFrame, outcomes: DataFrame) -> DataFrame:
         prompts.dropDuplicates(["prompt_key"])
         .join(outcomes, "prompt_key", "left")
         .where("usable IS NOT TRUE")
-        .selectExpr("prompt_key", "prompt_key || '-' || (coalesce(attempts, 0) + 1) AS call_key", "prompt")
+        .selectExpr("prompt_key", "prompt", "attempts", "prompt_key || '-' || coalesce(attempts + 1, 1) AS call_key")
     )
 
 
@@ -89,5 +96,9 @@ def _call_in_portions(
     queue = staged(dealt.repartition("portion"), partition_by=["portion"])
     for portion in range(portions):
         due = queue.where(F.col("portion") == portion).repartition(parallel_calls, "prompt_key")
-        enrichment.call_service(due, service).write.mode("append").parquet(ledger)
-        log.info("Recorded portion %d of %d", portion + 1, portions)
+        seen = Observation()
+        calls = enrichment.call_service(due, service).observe(seen, F.expr("count(reply) AS replies"))
+        calls.write.mode("append").parquet(ledger)
+        log.info("Recorded portion %d of %d with %d replies", portion + 1, portions, seen.get["replies"])
+        if not seen.get["replies"] and due.where("attempts IS NULL").count() >= _FAILURES_OF_AN_OUTAGE:
+            raise ServiceDownError(f"The service answered no call of a whole portion; the errors are in {ledger}.")

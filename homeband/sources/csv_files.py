@@ -1,14 +1,17 @@
 """Listings in CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from homeband.functions.csv_fields import is_malformed, raw_fields
 from homeband.operators.csv_records import name_fields, type_fields
-from homeband.schema import LISTING_FIELDS, require_columns
+from homeband.schema import LISTING_COLUMNS, LISTING_FIELDS, require_columns
 from homeband.sources import files
-from homeband.sources.outputs import CSV_DIALECT
+from homeband.sources.outputs import CSV_DIALECT, locate
+from homeband.sources.tables import stream_reader
 
 _UNEVEN = "_uneven_record"
 _READING = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": _UNEVEN}
@@ -28,11 +31,8 @@ def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
     task: large exports should come as many files.
     """
     header = spark.read.options(**_READING).csv(location).columns
-    schema = StructType([StructField(name, StringType()) for name in (*header, _UNEVEN)])
-    records = spark.read.options(**_READING).schema(schema).csv(location)
-
-    # The reader keeps the raw text only of records with too few or too many fields.
-    uneven = F.regexp_replace(_UNEVEN, r"\r?\n\z", "")
+    records = spark.read.options(**_READING).schema(_text_schema(header)).csv(location)
+    uneven = _uneven_text()
     found = {field.name: name for field in LISTING_FIELDS for name in (field.name, field.source) if name in header}
     split = records.select(
         F.monotonically_increasing_id().alias("record_id"),
@@ -46,3 +46,23 @@ def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
     require_columns(fields, ("uid",))
     text = F.when(F.isnotnull("problem"), F.coalesce("csv_text", F.to_csv("_cells", _VERBATIM)))
     return type_fields(fields).withColumn("csv_text", text).drop("_cells")
+
+
+def read_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files in the declared column order as a stream of raw records. Spark gives these no ``record_id``."""
+    reader = stream_reader(spark).options(**_READING | {"header": False, "enforceSchema": True})
+    records = reader.schema(_text_schema(LISTING_COLUMNS)).csv(locate(spark, folder))
+    return records.select(
+        F.lit(None).cast("bigint").alias("record_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.coalesce(_uneven_text(), F.to_csv(F.struct(*LISTING_COLUMNS), _VERBATIM)).alias("csv_text"),
+    )
+
+
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*names, _UNEVEN)])
+
+
+def _uneven_text() -> Column:
+    """The raw text of a record with too few or too many fields; the reader keeps that of no other."""
+    return F.regexp_replace(_UNEVEN, r"\A[\r\n]+|\r?\n\z", "")

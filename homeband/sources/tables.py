@@ -5,11 +5,13 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from homeband.operators.lexicon import Lexicon
 from homeband.schema import TABLE_SCHEMAS, MissingColumnsError
 from homeband.sources.outputs import locate
 
+_FILES_PER_CORE = 4
 _SMALL_INPUT_BYTES = 32 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
 
@@ -47,14 +49,15 @@ def load_lexicon(spark: SparkSession, folder: str) -> Lexicon:
     return Lexicon(partial(load, spark, folder))
 
 
-def read_stream(spark: SparkSession, location: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at ``location``, and those that arrive later, as a stream of the table ``name``.
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in portions of a few files per core."""
+    return spark.readStream.option("maxFilesPerTrigger", _FILES_PER_CORE * spark.sparkContext.defaultParallelism)
 
-    A backlog is worked off in portions of ``files_per_batch`` files, by default four per core.
-    """
+
+def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The Parquet files at ``location``, and those that arrive later, as a stream of the table ``name``."""
     parent, slash, leaf = locate(spark, location).rstrip("/").rpartition("/")
-    portion = files_per_batch or 4 * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(read_table(spark, location, name).schema).option("maxFilesPerTrigger", portion)
+    reader = stream_reader(spark).schema(read_table(spark, location, name).schema)
     # A file stream takes a folder or a glob; as a glob, the location may be a single file too.
     return reader.parquet(f"{parent}{slash}{{{leaf}}}")
 

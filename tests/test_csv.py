@@ -9,8 +9,10 @@ from homeband.operators.csv_records import split_records
 from homeband.plans.ingest import export_csv, ingest_csv
 from homeband.schema import LISTING_COLUMNS, MissingColumnsError
 from homeband.session import small_table
+from homeband.sources.csv_files import read_csv_stream
 from homeband.sources.files import MissingInputError
 from homeband.sources.listings import read_listings
+from homeband.streaming.listings import CsvIngest
 from tests.comparing import keyed
 from tests.samples import HEADER, listing, record, table, write_table
 
@@ -60,7 +62,7 @@ BAD_RECORDS = {
     record(5, num_of_bedrooms="2.5"): "bad_value",
     record(6, description='"never closed'): "malformed",
 }
-RECORDS = [HEADER, record(1, description='"Two\nlines, ""quoted"" \\"'), "2,shortville", *BAD_RECORDS]
+RECORDS = [HEADER, record(1, description='"Two\nlines, ""quoted"" \\"'), "", "2,shortville", *BAD_RECORDS]
 
 
 @pytest.mark.parametrize("form", ["files", "records"])
@@ -83,6 +85,19 @@ def test_ingest_loads_sound_records_and_quarantines_the_others(spark, tmp_path,
     assert {row.file_name for row in stored["quarantine"].collect()} == {"export.csv"}
 
 
+def test_files_are_loaded_as_they_arrive(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = CsvIngest(spark, str(tmp_path / "out"))
+
+    for name, records in (("first.csv", RECORDS), ("second.csv", [HEADER, record(9)])):
+        (tmp_path / "inbox" / name).write_text("\n".join(records) + "\n")
+        tallies = job.catch_up(read_csv_stream(spark, str(tmp_path / "inbox")))
+
+    assert sorted(tallies.collect()) == [("first.csv", 7, 1, 2, 2, 1, 1), ("second.csv", 2, 1, 1, 0, 0, 0)]
+    assert keyed(job.listings(), "uid", "description") == {1: 'Two\nlines, "quoted" \\', 2: None, 9: "A bright home."}
+    assert keyed(job.quarantine(), "csv_text", "problem") == BAD_RECORDS
+
+
 def test_a_rerun_replaces_listings_and_quarantine(spark, tmp_path):
     source, output = tmp_path / "export.csv", str(tmp_path / "out")
     source.write_text("\n".join(RECORDS))
