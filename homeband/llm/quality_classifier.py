@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,15 +124,11 @@ class QualityClassifier:
             return cls(np.zeros(features), 0.0, accuracies)
 
         voted = text_statistics(bounded_sample(texts, max_training_rows, ["text"], seed)).select("text", votes)
-        vector = map_texts(F.col("text"), partial(_feature_vectors, features), StructType().add("vector", VectorUDT()))
-        rows = staged(voted.select(vector.vector.alias("features"), label_model.posterior(F.col("votes")).alias("good")))
-        soft = rows.select("features", F.posexplode(F.array(1 - F.col("good"), "good")).alias("label", "weight"))
-        learner = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
-        scorer = learner.setFamily("binomial").fit(soft.where("weight > 1e-4"))
+        scorer = _fit_scorer(voted.withColumn("good", label_model.posterior(F.col("votes"))), features)
         return cls(scorer.coefficients.toArray(), scorer.intercept, accuracies)
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Every row with the ``score`` of its whole text, from 0 to 1, and ``kept``: whether that reaches ``threshold``.
+        """Every row with the ``score`` of its whole text, from 0 to 1, and ``kept`` if that reaches ``threshold``.
 
         A text without words, null included, scores 0. Rows are handled one by one, so repeated rows get equal scores
         and an empty table stays empty. Other columns, null or not, pass through unless they have the name of a result.
@@ -161,11 +157,21 @@ def hashed_features(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray,
     before = np.zeros_like(shape)
     before[1:] = (shape[:-1] + (words.ids[1:] == words.ids[:-1])) * (owners[1:] == owners[:-1])
     hashed = np.concatenate([hashes(pc.utf8_lower(words.vocabulary))[words.ids], scramble(shape + scramble(before))])
-    cells, counts = np.unique(np.tile(owners, 2) * size + (hashed % np.uint64(size)).astype(np.int64), return_counts=True)
+    slots = (hashed % np.uint64(size)).astype(np.int64)
+    cells, counts = np.unique(np.tile(owners, 2) * size + slots, return_counts=True)
     owners, slots = np.divmod(cells, size)
     return owners, slots, np.sqrt(counts / (2 * words.counts[owners]))
 
 
+def _fit_scorer(examples: DataFrame, features: int) -> LogisticRegressionModel:
+    """A text counts as good by its chance ``good``, and as bad by the rest. The lasso keeps rare words out."""
+    hashed = map_texts(F.col("text"), partial(_feature_vectors, features), StructType().add("features", VectorUDT()))
+    rows = staged(with_fields(examples, hashed).select("features", "good"))
+    soft = rows.select("features", F.posexplode(F.array(1 - F.col("good"), "good")).alias("label", "weight"))
+    learner = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-3, elasticNetParam=1, maxIter=30)
+    return learner.fit(soft.where("weight > 1e-4"))
+
+
 def _feature_vectors(size: int, texts: pa.Array) -> dict[str, pa.Array]:
     """The features as sparse ``pyspark.ml`` vectors."""
     owners, slots, values = hashed_features(texts, size)
