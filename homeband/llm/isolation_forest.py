@@ -1,4 +1,8 @@
-"""An isolation forest (Liu, Ting and Zhou, 2008): rows that random splits set apart early are anomalous."""
+"""An isolation forest (Liu, Ting and Zhou, 2008): rows that random splits set apart early are anomalous.
+
+A split picks its feature in proportion to that feature's range (Guha et al., 2016), so features must be on one scale.
+Otherwise the slightest departure from a value that most rows share would count as much as the largest.
+"""
 
 import math
 from collections.abc import Sequence
@@ -36,8 +40,8 @@ class IsolationForest:
         depth = max(1, math.ceil(math.log2(rows_per_tree)))
         pool = bounded_sample(points, trees * rows_per_tree, key, seed)
         turns = min(trees, round(trees * rows_per_tree / max(pool.count(), 1)))
-        draw = F.xxhash64(*key)
-        shuffled = F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda n: F.struct(F.xxhash64(draw, n), n.alias("n")))
+        numbers = F.sequence(F.lit(1), F.lit(trees))
+        shuffled = F.transform(numbers, lambda n: F.struct(F.xxhash64(*key, n), n.alias("n")))
         dealt = pool.select("point", F.explode(F.slice(F.sort_array(shuffled)["n"], 1, turns)).alias("tree"))
 
         def grow(tree: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -83,9 +87,8 @@ def _grow_tree(points: np.ndarray, depth: int, random: np.random.Generator) -> t
     nodes = [(points, 0)]
     for node in range(inner):
         held, splits = nodes[node]
-        varying = np.flatnonzero((held != held[:1]).any(axis=0))
-        if len(varying):
-            feature[node] = random.choice(varying)
+        if len(held) and (ranges := np.ptp(held, axis=0)).any():
+            feature[node] = random.choice(len(ranges), p=ranges / ranges.sum())
             cut[node] = random.uniform(held[:, feature[node]].min(), held[:, feature[node]].max())
             splits += 1
         right = held[:, feature[node]] > cut[node]

@@ -19,6 +19,15 @@ MOST_REPEATED_PERCENT = 20
 UNCALIBRATED_THRESHOLD = 0.62
 
 _SCORE_STEPS = 1000
+_FOREST_STATISTICS = (
+    "n_symbols",
+    "n_dup_lines",
+    "n_lines",
+    "n_capital_words",
+    "n_letterless_words",
+    "n_cluttered_words",
+    "n_echoes",
+)
 
 
 @dataclass(frozen=True)
@@ -32,8 +41,10 @@ class QualityRules:
     threshold: float
 
     @classmethod
-    def fit(cls, measured: DataFrame, labels: DataFrame | None = None, trees: int = 100, seed: int = 42) -> "QualityRules":
-        """Fit on the rows that pass the fixed rules, and calibrate on all of them that ``labels`` gives a ``quality``.
+    def fit(
+        cls, measured: DataFrame, labels: DataFrame | None = None, trees: int = 100, seed: int = 42
+    ) -> "QualityRules":
+        """Fit on the rows that pass the fixed rules, and calibrate on all those with a ``quality`` in ``labels``.
 
         ``measured`` is read several times. Repeated rows count once in the forest. Null ids and null or contradictory
         labels calibrate nothing. Unless both labels occur, as with an empty table, the threshold is
@@ -76,4 +87,4 @@ def _fails_fixed_rules() -> Column:
 
 def _point() -> Column:
     """Shares of what clean text has little of. Length is left out: a very long text is rare, but no worse."""
-    return F.array(*map(per_word, ("n_symbols", "n_capital_words", "n_letterless_words", "n_cluttered_words", "n_echoes")))
+    return F.array(*(F.least(per_word(name), F.lit(1.0)) for name in _FOREST_STATISTICS))

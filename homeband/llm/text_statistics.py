@@ -39,7 +39,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     those equal to an earlier one. ``n_repeat_words`` counts the words in five-word windows that the text has twice or
     more, and ``n_echoes`` those that repeat the word before. All are 0 for a null or empty text.
     """
-    return with_fields(docs, map_texts(F.col("text"), measure_texts, ", ".join(f"{name} bigint" for name in STATISTICS)))
+    schema = ", ".join(f"{name} bigint" for name in STATISTICS)
+    return with_fields(docs, map_texts(F.col("text"), measure_texts, schema))
 
 
 def per_word(statistic: str) -> Column:
