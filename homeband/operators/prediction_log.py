@@ -16,6 +16,7 @@ from homeband.operators.joins import salted_join
 from homeband.operators.revisions import drop_copies, latest
 from homeband.operators.sampling import draw
 from homeband.schema import SEED
+from homeband.session import staged
 
 LOG_ORDER = ("scored_at", "log_id")
 BY_VERSION = ("model_version",)
@@ -195,7 +196,8 @@ def confident_mistakes(log: DataFrame, listings: DataFrame, places: int = 10) ->
 
 def sampled_accuracy(log: DataFrame, listings: DataFrame, size: int = 200, seed: int = SEED) -> DataFrame:
     """Per version, the accuracy of ``size`` randomly drawn judged entries, with its standard error."""
-    judged = judged_entries(log, listings).withColumn("draw", F.expr(draw("log_id", seed)))
+    entries = staged(judged_entries(log, listings).drop("uid"))
+    judged = entries.withColumn("draw", F.expr(draw("log_id", seed, "log sample")))
     totals = judged.groupBy("model_version").agg(F.expr("count(*) AS judged"))
     drawn = (
         _first_rows(judged, BY_VERSION, "draw", size)

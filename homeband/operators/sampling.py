@@ -3,7 +3,7 @@
 A seeded hash of the id puts rows in a random order that is independent of how they are stored. Parts of
 an exact size are ranges of that order, so only the hashes at their borders have to be found; assigning
 a row is then a comparison with constants, and the table itself is neither sorted nor shuffled.
-Rows that share a uid always fall into the same part.
+Rows that share a uid always fall into the same part. Samples, splits and folds each have an order of their own.
 """
 
 import math
@@ -22,16 +22,16 @@ TEST_SHARE = Fraction(1, 5)
 _BY_BAND = {band: f"price_range = '{band}'" for band in BANDS}
 
 
-def draw(key: str, seed: int) -> str:
-    """SQL for a row's place in the random order. xxHash64 maps bigints one to one, so ids never tie."""
-    return f"xxhash64({seed:d}, {key})"
+def draw(key: str, seed: int, purpose: str) -> str:
+    """SQL for a row's place in a random order. xxHash64 maps bigints one to one, so ids never tie."""
+    return f"xxhash64('{purpose}', {seed:d}, {key})"
 
 
 class _RandomOrder:
     """The listings in random order within each of a few ``strata``, which are given as SQL conditions."""
 
-    def __init__(self, listings: DataFrame, strata: Mapping[str, str], seed: int):
-        self._strata, self._draw = strata, draw("uid", seed)
+    def __init__(self, listings: DataFrame, strata: Mapping[str, str], seed: int, purpose: str):
+        self._strata, self._draw = strata, draw("uid", seed, purpose)
         series = {name: F.expr(f"IF({belongs}, {self._draw}, NULL)") for name, belongs in strata.items()}
         self._draws = OrderStatistics(listings, series)
         self.sizes = self._draws.sizes
@@ -63,18 +63,26 @@ def exact_sample(listings: DataFrame, size: int | None, seed: int = SEED) -> Dat
         return listings
     if size < 0:
         raise ValueError(f"A sample size cannot be negative: {size}")
-    order = _RandomOrder(listings, {"all": "true"}, seed)
+    order = _RandomOrder(listings, {"all": "true"}, seed, "sample")
     if order.sizes["all"] <= size:
         return listings
     (part,) = order.cut({"all": [size]})
     return listings.where(part == 0)
 
 
+def stratified_sample(listings: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+    """``size`` of the listings that carry a band, each band in proportion; all of them if there are no more."""
+    order = _RandomOrder(listings, _BY_BAND, seed, "stratified sample")
+    quotas = proportional_quotas(order.sizes, min(size, sum(order.sizes.values())))
+    (part,) = order.cut({band: [quota] for band, quota in quotas.items()})
+    return listings.where(part == 0)
+
+
 def with_subset(listings: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """The listings that carry a band, with ``subset`` 'test' for a share of each band and else 'train'."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}.")
-    order = _RandomOrder(listings, _BY_BAND, seed)
+    order = _RandomOrder(listings, _BY_BAND, seed, "split")
     quotas = proportional_quotas(order.sizes, math.ceil(test_share * sum(order.sizes.values())))
     (part,) = order.cut({band: [quota] for band, quota in quotas.items()})
     return listings.where(is_band("price_range")).withColumn("subset", F.when(part == 0, "test").otherwise("train"))
@@ -93,7 +101,7 @@ def with_folds(listings: DataFrame, folds: Mapping[str, int], seed: int = SEED)
     """
     if min(folds.values()) < 2:
         raise ValueError(f"There must be at least two folds: {dict(folds)}")
-    order = _RandomOrder(listings, _BY_BAND, seed)
+    order = _RandomOrder(listings, _BY_BAND, seed, "folds")
     columns = order.cut(*(_fold_borders(order.sizes, count) for count in folds.values()))
     return listings.where(is_band("price_range")).withColumns(dict(zip(folds, columns)))
 

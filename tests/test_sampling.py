@@ -21,6 +21,15 @@ def tenths(uids):
     return {uid: 10 * place // len(uids) for place, uid in enumerate(sorted(uids))}
 
 
+def test_sample_split_and_folds_are_drawn_independently(spark, tables):
+    held_out = stratified_split(spark, tables).where("subset = 'test'").select("uid")
+
+    folded = sampling.with_folds(load(spark, tables, "listings"), {"fold": 5})
+
+    assert 150 < sample_listings(spark, tables).join(held_out, "uid").count() < 250
+    assert 0.15 < folded.where("fold = 0").join(held_out, "uid").count() / held_out.count() < 0.25
+
+
 def test_sample_has_the_exact_size_and_mirrors_the_table(spark, tables, listings):
     drawn = keyed(sample_listings(spark, tables), "uid")
 
