@@ -1,13 +1,12 @@
 """The preprocessing that is fitted with a forest and saved with it, as stock ``pyspark.ml`` stages."""
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +15,13 @@ from homeband.operators.encoding import Scale, category_counts, learn_scales
 from homeband.schema import BANDS, CATEGORIES, FEATURES
 from homeband.session import concurrently, materialize
 
-log = logging.getLogger(__name__)
-
-# The model goes to every executor, and tree growing keeps a number per row and indicator.
-MAX_INDICATORS = 4096
-
 VECTOR, LABEL = "_vector", "_label"
 
 # Few enough to leave out the noise that the order of a distributed sum puts into a mean or a spread.
 _SCALE_DIGITS = 9
 
-_ROWS_PER_PARTITION = 65_536
+# Tree growing keeps a number per row and slot.
+_CELLS_PER_PARTITION = 1 << 24
 _FEW_CORES = 8
 
 
@@ -71,9 +66,9 @@ def encode_training_rows(rows: DataFrame, features: Sequence[str] = FEATURES, fi
     count = sum(band_sizes.values())
     if not count:
         raise NoTrainingRowsError("No listing has both a price band and all features, so no model can be fitted.")
-    encoder = PipelineModel(_stages(scales, indicators))
+    encoder = PipelineModel(_stages(rows, scales, indicators))
     slots = (*(Slot(name, name) for name in scales), *indicators)
-    partitions = _partition_count(count, fits_at_once)
+    partitions = _partition_count(count, len(slots), fits_at_once)
     vectors = encoder.transform(rows.repartition(partitions, "uid").sortWithinPartitions("uid")).select(
         band_index("price_range").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": len(BANDS)}}),
         VECTOR,
@@ -82,37 +77,33 @@ def encode_training_rows(rows: DataFrame, features: Sequence[str] = FEATURES, fi
     return TrainingSet(encoder, slots, classes, materialize(vectors), count, partitions)
 
 
-def _partition_count(rows: int, fits_at_once: int) -> int:
-    """Each partition sends its own histograms for every tree node, which costs as much as 25,000 rows.
-
-    Small tables get just enough partitions to use a few cores, and their number never grows faster than
-    the square root of the rows: a billion rows get about a thousand.
-    """
-    worthwhile = max(rows / _ROWS_PER_PARTITION, _FEW_CORES / fits_at_once)
-    return math.ceil(min(worthwhile, math.sqrt(rows) / 30))
+def _partition_count(rows: int, slots: int, fits_at_once: int) -> int:
+    """Partitions of a fixed size. Each sends its own histograms for every tree node, so small tables get few."""
+    return math.ceil(max(rows * slots / _CELLS_PER_PARTITION, min(_FEW_CORES / fits_at_once, math.sqrt(rows) / 30)))
 
 
 def _learn_indicators(rows: DataFrame, columns: Sequence[str]) -> list[Slot]:
+    """A slot for every category of the training rows. They become part of the model."""
     if not columns:
         return []
-    commonest = category_counts(rows, columns).orderBy(F.desc("listing_count"), "feature_name").take(MAX_INDICATORS + 1)
-    if len(commonest) > MAX_INDICATORS:
-        log.warning("The model knows the %d commonest categories and treats the rest as unseen.", MAX_INDICATORS)
-    return sorted(Slot(row.feature_name, row.column_name) for row in commonest[:MAX_INDICATORS])
+    return sorted(Slot(*row) for row in category_counts(rows, columns).select("feature_name", "column_name").collect())
+
 
+def _stages(rows: DataFrame, scales: Mapping[str, Scale], indicators: Sequence[Slot]) -> list[Transformer]:
+    """A missing number becomes the mean, so that rows whose prediction is not wanted pass without an error.
 
-def _stages(scales: Mapping[str, Scale], indicators: Sequence[Slot]) -> list[Transformer]:
-    """A missing number becomes the mean, so that rows whose prediction is not wanted pass without an error."""
-    parts = [f"_{name}" for name in scales]
+    Null and unseen categories get the last index, whose indicator is dropped. The encoder marks the others as binary,
+    which lets a tree split on the rarest of them; thresholds for plain numbers come from a sample of the rows.
+    """
+    categories = sorted({slot.feature for slot in indicators})
     columns = [
         f"coalesce(nanvl({scale.apply_to(name, _SCALE_DIGITS)}, NULL), 0) AS _{name}" for name, scale in scales.items()
     ]
-    one_hot = []
-    if indicators:
-        # Counting a row's category names against the known ones leaves null and unseen categories all zeros.
-        names = (f"coalesce('{name}_' || {name}, '')" for name in sorted({slot.feature for slot in indicators}))
-        columns.append(f"array({', '.join(names)}) AS _categories")
-        one_hot.append(CountVectorizerModel.from_vocabulary([slot.name for slot in indicators], "_categories", "_hot"))
-        parts.append("_hot")
-    derive = SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
-    return [derive, *one_hot, VectorAssembler(inputCols=parts, outputCol=VECTOR)]
+    columns += [f"'{name}_' || {name} AS _{name}" for name in categories]
+    stages = [SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")]
+    named, numbered, hot = ([f"_{name}{step}" for name in categories] for step in ("", "_index", "_hot"))
+    if categories:
+        labels = [[slot.name for slot in indicators if slot.feature == name] for name in categories]
+        stages += [StringIndexerModel.from_labels(*each, "keep") for each in zip(labels, named, numbered)]
+        stages.append(OneHotEncoder(inputCols=numbered, outputCols=hot).fit(PipelineModel(stages).transform(rows)))
+    return [*stages, VectorAssembler(inputCols=[*(f"_{name}" for name in scales), *hot], outputCol=VECTOR)]

@@ -1,193 +1,82 @@
-"""Random forests, grown by ``pyspark.ml`` on all training rows in blocks of trees.
+"""Random forests, grown by ``pyspark.ml``."""
 
-Trees are independent of each other, so blocks can grow side by side and be joined afterwards. Joining
-is also where ``min_split`` takes effect, for which ``RandomForestClassifier`` has no parameter: making a
-leaf of every node with too few rows gives the tree that would have stopped there.
-"""
-
-import json
-import logging
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
-from typing import NamedTuple
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
 
 from homeband.models.encoder import LABEL, VECTOR, TrainingSet
 from homeband.schema import SEED
-from homeband.session import concurrently, scratch_path, small_table
-
-log = logging.getLogger(__name__)
 
 DEEPEST_TREE = 30
-TREES_PER_BLOCK = 100
 MAX_CONCURRENT_FITS = 8
 PROBABILITY = "_probability"
 
 SETTING_SCHEMA = "trees int, max_depth int, min_leaf int, min_split int, bootstrap boolean"
 
+# The heap that a fit needs for each leaf that it might grow, with room to spare.
+_BYTES_PER_LEAF = 1000
+
 
 @dataclass(frozen=True)
 class ForestSetting:
-    """How a forest is grown. A ``max_depth`` of None is as deep as Spark goes, which is 30 levels.
-
-    A forest is sent to every executor, and deep trees would grow with the table. ``max_leaves`` bounds
-    them: where a tree could have more leaves, each leaf must hold that fraction of the training rows.
-    """
+    """How a forest is grown. A ``max_depth`` of None is as deep as Spark goes, which is 30 levels."""
 
     trees: int = 100
     max_depth: int | None = 10
     min_leaf: int = 1
     min_split: int = 2
     bootstrap: bool = True
-    max_leaves: int = 8192
 
-    def choices(self) -> dict:
-        """The five values that a search chooses, in the order of ``SETTING_SCHEMA``."""
-        return {name: value for name, value in vars(self).items() if name != "max_leaves"}
-
-    def in_effect(self, rows: int) -> "ForestSetting":
-        """The setting as it applies to this many rows. Settings that give the same forest become equal."""
-        depth = DEEPEST_TREE if self.max_depth is None else min(self.max_depth, DEEPEST_TREE)
-        bounded_leaf = math.ceil(rows / self.max_leaves) if 2**depth > self.max_leaves else 1
-        leaf = max(self.min_leaf, bounded_leaf)
-        return replace(self, max_depth=depth, min_leaf=leaf, min_split=max(self.min_split, 2 * leaf))
+    def __post_init__(self):
+        if (self.max_depth or 0) > DEEPEST_TREE:
+            raise ValueError(f"Spark grows trees of at most {DEEPEST_TREE} levels, not {self.max_depth}.")
 
+    def choices(self) -> dict:
+        """The five values, in the order of ``SETTING_SCHEMA``."""
+        return asdict(self)
 
-class TreeBlock(NamedTuple):
-    """The ``trees`` trees of a forest from number ``first`` on."""
+    def in_effect(self) -> "ForestSetting":
+        """The setting as Spark applies it, on any number of rows. Settings that give the same forest become equal.
 
-    first: int
-    trees: int
-    depth: int
-    min_leaf: int
-    bootstrap: bool
+        Spark has no ``min_split``. Leaves of at least half that size keep smaller nodes from splitting as well.
+        """
+        leaf = max(self.min_leaf, math.ceil(self.min_split / 2))
+        depth = DEEPEST_TREE if self.max_depth is None else self.max_depth
+        return replace(self, max_depth=depth, min_leaf=leaf, min_split=2 * leaf)
 
     def most_leaves(self, rows: int) -> float:
-        """How many leaves the block can have, which is what the time to grow it goes by."""
-        return self.trees * min(2**self.depth, rows / self.min_leaf)
-
-
-class _Forest(RandomForestClassificationModel):
-    """The stock model, except that it wraps its trees for Python only on demand: that takes 60 calls each."""
-
-    @property
-    def trees(self):
-        return super().trees
-
-
-class _Classifier(RandomForestClassifier):
-    def _create_model(self, java_model) -> _Forest:
-        return _Forest(java_model)
-
-
-def warn_of_larger_leaves(settings: Sequence[ForestSetting], rows: int) -> None:
-    """Say so if ``max_leaves`` overrules the ``min_leaf`` of any of the settings."""
-    raised = {leaf for setting in settings if (leaf := setting.in_effect(rows).min_leaf) > setting.min_leaf}
-    if raised:
-        log.warning("On %d rows, max_leaves makes the leaves of deep trees hold at least %d.", rows, max(raised))
+        """How many leaves the forest can have, which is what its time and its memory go by."""
+        setting = self.in_effect()
+        return setting.trees * min(2**setting.max_depth, rows / setting.min_leaf)
 
 
-def tree_blocks(settings: Sequence[ForestSetting], size: int = TREES_PER_BLOCK) -> list[TreeBlock]:
-    """The blocks that hold the trees of all ``settings``, which are in effect and alike in leaf and bootstrap."""
-    most = max(setting.trees for setting in settings)
-    return [
-        TreeBlock(
-            first,
-            min(size, most - first),
-            max(setting.max_depth for setting in settings if setting.trees > first),
-            settings[0].min_leaf,
-            settings[0].bootstrap,
-        )
-        for first in range(0, most, size)
-    ]
-
-
-def concurrent_fits(training: TrainingSet) -> int:
-    """How many fits it takes to keep the cluster busy. Large tables do so alone, and cache a copy per fit."""
-    cores = training.vectors.sparkSession.sparkContext.defaultParallelism
-    return min(MAX_CONCURRENT_FITS, math.ceil(4 * cores / training.partitions))
+def concurrent_fits(training: TrainingSet, settings: Iterable[ForestSetting]) -> int:
+    """As many fits as it takes to keep the cluster busy, if the heap has room for that many growing forests."""
+    spark = training.vectors.sparkSession
+    largest = max(setting.most_leaves(training.rows) for setting in settings) * _BYTES_PER_LEAF
+    room = int(spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // largest)
+    busy = math.ceil(4 * spark.sparkContext.defaultParallelism / training.partitions)
+    return max(1, min(MAX_CONCURRENT_FITS, busy, room))
 
 
-def grow(training: TrainingSet, block: TreeBlock, seed: int) -> RandomForestClassificationModel:
-    """Grow one block on all training rows."""
-    classifier = _Classifier(
+def fit_forest(training: TrainingSet, wanted: ForestSetting, seed: int = SEED) -> RandomForestClassificationModel:
+    """The forest of one setting."""
+    setting = wanted.in_effect()
+    classifier = RandomForestClassifier(
         featuresCol=VECTOR,
         labelCol=LABEL,
         rawPredictionCol="_votes",
         probabilityCol=PROBABILITY,
         predictionCol="_class",
-        numTrees=block.trees,
-        maxDepth=block.depth,
-        minInstancesPerNode=block.min_leaf,
-        bootstrap=block.bootstrap,
+        numTrees=setting.trees,
+        maxDepth=setting.max_depth,
+        minInstancesPerNode=setting.min_leaf,
+        bootstrap=setting.bootstrap,
         featureSubsetStrategy="sqrt",
-        seed=seed + (block.first << 32),
+        seed=seed,
         cacheNodeIds=True,
         checkpointInterval=16,
     )
     return classifier.fit(training.vectors)
-
-
-def grow_and_store(training: TrainingSet, block: TreeBlock, seed: int) -> str:
-    """Grow one block and move it out of memory into the shared folder; returns its path."""
-    path = scratch_path(training.vectors.sparkSession, "trees")
-    grow(training, block, seed).save(path)
-    return path
-
-
-def stored_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """The nodes of a stored forest. Within a tree, ids count from 0 in preorder; a leaf has children -1."""
-    return spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-
-
-def fit_forest(training: TrainingSet, wanted: ForestSetting, seed: int = SEED) -> RandomForestClassificationModel:
-    """The forest of one setting."""
-    spark = training.vectors.sparkSession
-    setting = wanted.in_effect(training.rows)
-    warn_of_larger_leaves([wanted], training.rows)
-    blocks = tree_blocks([setting])
-    if len(blocks) == 1 and setting.min_split == 2 * setting.min_leaf:
-        return grow(training, blocks[0], seed)
-    actions = [partial(grow_and_store, training, block, seed) for block in blocks]
-    paths = concurrently(spark, actions, concurrent_fits(training))
-    return _join_blocks(spark, dict(zip(paths, blocks)), setting.min_split)
-
-
-def _join_blocks(spark: SparkSession, stored: dict[str, TreeBlock], min_split: int) -> RandomForestClassificationModel:
-    """One stock forest model from the blocks stored at the given paths, cut back to ``min_split``."""
-
-    def renumbered(tables: list[DataFrame]) -> DataFrame:
-        tree = tables[0].columns[0]
-        shifted = (table.withColumn(tree, F.col(tree) + block.first) for table, block in zip(tables, stored.values()))
-        return reduce(DataFrame.unionByName, shifted)
-
-    header = json.loads(spark.read.text(f"{next(iter(stored))}/metadata").first().value)
-    header["numTrees"] = header["paramMap"]["numTrees"] = sum(block.trees for block in stored.values())
-    tree_headers = renumbered([spark.read.parquet(f"{path}/treesMetadata") for path in stored])
-    nodes = _cut_back(renumbered([stored_nodes(spark, path) for path in stored]), min_split)
-
-    joined = scratch_path(spark, "forest")
-    small_table(spark, [(json.dumps(header),)], "value string").write.text(f"{joined}/metadata")
-    tree_headers.write.parquet(f"{joined}/treesMetadata")
-    nodes.select("treeID", F.struct(nodes.columns[1:]).alias("nodeData")).write.parquet(f"{joined}/data")
-    return RandomForestClassificationModel.load(joined)
-
-
-def _cut_back(nodes: DataFrame, min_split: int) -> DataFrame:
-    """Keep the roots and the children of nodes large enough to split, and close the gaps in the ids."""
-    splits = (F.col("leftChild") >= 0) & (F.col("rawCount") >= min_split)
-    children = nodes.where(splits).select("treeID", F.explode(F.array("leftChild", "rightChild")).alias("id"))
-    kept = nodes.where("id = 0").unionByName(nodes.join(children, ["treeID", "id"], "semi"))
-    kept = kept.withColumn("new_id", F.row_number().over(Window.partitionBy("treeID").orderBy("id")) - 1)
-    right_ids = kept.selectExpr("treeID", "id AS rightChild", "new_id AS new_right")
-    links = {
-        "id": F.col("new_id"),
-        "leftChild": F.when(splits, F.col("new_id") + 1).otherwise(-1),
-        "rightChild": F.when(splits, F.col("new_right")).otherwise(-1),
-    }
-    return kept.join(right_ids, ["treeID", "rightChild"], "left").withColumns(links).select(nodes.columns)

@@ -87,7 +87,7 @@ class Predictor:
             "model_type": type(self.model.pipeline.stages[-1]).__name__,
             "model_path": self.location,
             "setting": self.model.setting.choices(),
-            "setting_in_effect": self.model.setting.in_effect(self.model.training_rows).choices(),
+            "setting_in_effect": self.model.setting.in_effect().choices(),
             "training_rows": self.model.training_rows,
             "price_classes": list(self.model.classes),
             "required_features": list(REQUIRED_FEATURES),

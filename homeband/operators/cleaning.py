@@ -10,7 +10,7 @@ from homeband.functions.numbers import finite, none_null, null_count
 from homeband.operators.order_statistics import OrderStatistics
 from homeband.operators.reshape import long_values
 from homeband.schema import CATEGORIES, DERIVED_FEATURES, FEATURES, INPUTS, NUMERIC_INPUTS
-from homeband.session import concurrently, small_table
+from homeband.session import concurrently, small_table, staged
 
 # Ages are counted up to this fixed year, so that a saved model sees the same feature whenever it runs.
 VALUATION_YEAR = 2024
@@ -104,6 +104,11 @@ def trainable_rows(listings: DataFrame, fill_values: FillValues | None = None) -
     return with_derived_features(filled).where(is_trainable())
 
 
+def staged_training_rows(listings: DataFrame, fill_values: FillValues | None = None) -> DataFrame:
+    """The ids, features and labels of ``trainable_rows``, stored once for the many passes that fitting makes."""
+    return staged(trainable_rows(listings, fill_values).select("uid", *FEATURES, "price_range"))
+
+
 def count_gaps(listings: DataFrame) -> dict[str, int]:
     """Per column, how many values are null; in the numeric inputs, NaN and infinity count too."""
     counts = (f"count_if(`{name}` IS NULL) AS `{name}`" for name in listings.columns)

@@ -4,14 +4,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 
-from homeband.models import encoder, forest
-from homeband.models.encoder import VECTOR, NoTrainingRowsError, encode_training_rows
+from homeband.models.encoder import LABEL, VECTOR, NoTrainingRowsError, encode_training_rows
 from homeband.models.forest import ForestSetting
 from homeband.models.price_model import ModelNotLoadedError, PriceModel
-from homeband.models.studies import measure
-from homeband.models.trials import Trial, score_settings
+from homeband.models.trials import Trial, measure, score_settings
 from homeband.operators import encoding
 from homeband.operators.cleaning import trainable_rows
 from homeband.operators.sampling import hold_out
@@ -44,15 +43,24 @@ def test_the_saved_encoder_gives_the_vectors_of_the_table_operators(split, train
     assert [slot.name for slot in training.slots] == [*scales, *names]
 
 
-def test_beyond_its_limit_the_encoder_keeps_the_commonest_categories_and_says_so(spark, monkeypatch, caplog):
-    monkeypatch.setattr(encoder, "MAX_INDICATORS", 2)
-    rows = trainable_rows(table(spark, "listings", [listing(1), listing(2), listing(3, city="aside")]))
+def test_every_category_gets_an_indicator(spark):
+    rows = spark.range(5000).selectExpr("id AS uid", "IF(id = 0, '', 'town' || id) AS city", f"'{LOW}' AS price_range")
 
-    encoded = encode_training_rows(rows, ["city", "home_type"])
+    encoded = encode_training_rows(rows, ["city"])
 
-    assert [slot.name for slot in encoded.slots] == ["city_eastwick", "home_type_Single Family"]
-    assert encoded.vectors.count() == 3
-    assert "treats the rest as unseen" in caplog.text
+    assert len(encoded.slots) == 5000
+    assert sorted(vector.indices.tolist() for _, vector in encoded.vectors.collect()) == [[slot] for slot in range(5000)]
+
+
+def test_a_tree_can_split_on_rare_categories_of_a_large_table(spark):
+    rows = spark.range(300_000).selectExpr(
+        "id AS uid", "IF(id < 10, 'rare' || id, NULL) AS city", f"IF(id < 10, '{MIDDLE}', '{LOW}') AS price_range"
+    )
+
+    vectors = encode_training_rows(rows, ["city"]).vectors
+
+    tree = DecisionTreeClassifier(featuresCol=VECTOR, labelCol=LABEL, maxDepth=12).fit(vectors)
+    assert tree.featureImportances.numNonzeros() == 10
 
 
 def test_the_same_listings_give_the_same_forest_however_they_are_stored(split):
@@ -64,41 +72,41 @@ def test_the_same_listings_give_the_same_forest_however_they_are_stored(split):
     assert probabilities(train, 42) == probabilities(train.repartition(7, "city"), 42) != probabilities(train, 43)
 
 
-def test_joined_blocks_respect_the_setting_and_score_as_the_search_says(spark, split, training, tmp_path):
-    setting = ForestSetting(trees=130, max_depth=6, min_leaf=3, min_split=25, bootstrap=False)
+def test_a_forest_respects_its_setting(spark, training, tmp_path):
+    setting = ForestSetting(trees=30, max_depth=6, min_leaf=3, min_split=25, bootstrap=False)
+
+    forest = PriceModel.fit_encoded(training, setting).pipeline.stages[-1]
+
+    forest.save(str(tmp_path / "forest"))
+    nodes = spark.read.parquet(str(tmp_path / "forest/data")).select("treeID", "nodeData.*").collect()
+    assert {node.treeID for node in nodes} == set(range(30))
+    assert max(tree.depth for tree in forest.trees) == 6
+    assert min(node.rawCount for node in nodes) == 13
+    assert min(node.rawCount for node in nodes if node.leftChild >= 0) >= 25
+    assert sum(node.rawCount for node in nodes if node.leftChild < 0) == 30 * training.rows
+
 
-    model = PriceModel.fit_encoded(training, setting)
+def test_a_setting_scores_in_a_search_exactly_as_its_own_model_does(split, training):
+    deep = ForestSetting(trees=20, max_depth=8)
+    settings = [replace(deep, trees=40), deep, replace(deep, min_split=40), replace(deep, max_depth=2)]
 
-    trees = model.pipeline.stages[-1]
-    trees.save(str(tmp_path / "forest"))
-    nodes = forest.stored_nodes(spark, str(tmp_path / "forest")).collect()
-    assert {node.treeID for node in nodes} == set(range(130))
-    assert max(tree.depth for tree in trees.trees) == 6
-    assert min(node.rawCount for node in nodes) == 3
-    assert min(node.rawCount for node in nodes if node.leftChild >= 0) == 25
-    assert sum(node.rawCount for node in nodes if node.leftChild < 0) == 130 * training.rows
-    assert score_settings([Trial(training, split[1])], [setting]) == [[measure(model, split[1])]]
+    searched = score_settings([Trial(training, split[1])], settings)
 
+    assert searched == [[measure(PriceModel.fit_encoded(training, setting), split[1])] for setting in settings]
 
-def test_settings_read_off_one_large_forest_score_like_forests_of_their_own(split, training):
-    deep = ForestSetting(trees=100, max_depth=8)
-    settings = [replace(deep, trees=200), deep, replace(deep, min_split=40), replace(deep, max_depth=2)]
 
-    _, same_trees, cut_back, shallow = (score for (score,) in score_settings([Trial(training, split[1])], settings))
+@pytest.mark.parametrize("size", [100, 40_000])
+def test_the_smallest_leaf_does_not_depend_on_the_number_of_rows(spark, size):
+    rows = spark.range(size).selectExpr("id AS uid", "id % 2 / 1 AS latitude", f"'{LOW}' AS price_range")
 
-    own = [measure(PriceModel.fit_encoded(training, setting), split[1]) for setting in settings[1:]]
-    assert [same_trees, cut_back] == own[:2]
-    # Spark merges sibling leaves that predict the same band, which blurs a shallow forest's probabilities.
-    assert shallow.accuracy == pytest.approx(own[2].accuracy, abs=0.05)
-    assert shallow.accuracy < same_trees.accuracy
+    forest = PriceModel.fit(rows, ForestSetting(2, max_depth=None, min_leaf=2), ["latitude"]).pipeline.stages[-1]
 
+    assert (forest.getMinInstancesPerNode(), forest.getMaxDepth()) == (2, 30)
 
-def test_only_deep_trees_on_large_tables_get_larger_leaves():
-    unlimited = ForestSetting(max_depth=None, min_leaf=2, min_split=5)
 
-    assert unlimited.in_effect(8000) == replace(unlimited, max_depth=30)
-    assert 10**11 / unlimited.in_effect(10**11).min_leaf <= unlimited.max_leaves
-    assert ForestSetting().in_effect(10**11) == ForestSetting()
+def test_a_depth_that_spark_cannot_grow_is_refused():
+    with pytest.raises(ValueError, match="at most 30 levels"):
+        ForestSetting(max_depth=31)
 
 
 def test_bands_missing_from_training_keep_their_place_with_probability_zero(spark):
