@@ -1,6 +1,7 @@
 """Strict reading of untrusted JSON objects. The text is only ever parsed, never executed.
 
-Members are read as variants, which remember how they were written: ``"3"``, ``3`` and ``3.0`` all differ.
+Members are read as text that remembers how they were written: ``"3"``, ``3`` and ``3.0`` all differ. Lists and objects
+stay text, so nothing inside them can spoil their neighbours.
 """
 
 from collections.abc import Sequence
@@ -14,32 +15,45 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# Before parsing, every string gets a leading colon and every null becomes the string "null:".
+_STRING_OR_NULL = r'"((?:[^"\\]++|\\.)*+)"?|(null)'
+_MARKED = '"$2:$1"'
+
 
 def strict_object(text: str, keys: Sequence[str]) -> Column:
-    """The top-level ``keys`` as a struct of variants; null unless ``text`` is exactly one JSON object.
+    """The top-level ``keys`` as a struct of members; null unless ``text`` is exactly one JSON object.
 
-    An absent key is a null field, while a JSON null is a variant. Spark's parser stops after the first
-    value and ignores what follows, so the text is parsed inside an envelope, once as a list element and
-    once as an object member. Whatever trails a value or is missing from it breaks one of the two.
+    An absent key is a null field, and of a repeated key the last counts. Spark's parser stops after the first value
+    and ignores what follows, so the text is parsed inside an envelope, once as a list element and once as an object
+    member: whatever trails a value or is missing from it breaks one of the two. The envelope ends with the text's own
+    digest, which the text cannot contain, so a text that closes the envelope early is found out.
     """
-    envelope = F.concat(F.lit('{"list":['), text, F.lit('],"body":'), text, F.lit("}"))
-    members = ", ".join(f"`{key}`: variant" for key in keys)
-    parsed = F.from_json(envelope, f"body struct<{members}>, corrupt string", _STRICT)
-    intact = F.filter(F.array(parsed), lambda it: it["corrupt"].isNull())
-    return F.get(intact, 0)["body"]
+    seal, marked = F.sha2(text, 256), F.regexp_replace(text, _STRING_OR_NULL, _MARKED)
+    envelope = F.concat(F.lit('{"list":['), text, F.lit('],"body":'), marked, F.lit(',"seal":"'), seal, F.lit('"}'))
+    written, named = (", ".join(f"`{mark}{key}`: string" for key in keys) for mark in (":", ""))
+    parsed = F.from_json(envelope, f"body struct<{written}>, seal string, corrupt string", _STRICT)
+    intact = F.filter(F.array(parsed), lambda it: it["corrupt"].isNull() & (it["seal"] == seal))
+    return F.get(intact, 0)["body"].cast(f"struct<{named}>")
 
 
 def json_text(member: str) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.expr(f"IF(schema_of_variant({member}) = 'STRING', try_cast({member} AS string), NULL)")
+    """A member's text if it is a JSON string, else null."""
+    return F.expr(f"IF(startswith({member}, ':'), substr({member}, 2), NULL)")
 
 
 def json_number(member: str, flags: bool = False) -> Column:
-    """A variant's value if it is a JSON number, else null. With ``flags``, booleans count as 1 and 0."""
-    refused = "'STRING'" if flags else "'STRING', 'BOOLEAN'"
-    return F.expr(f"IF(schema_of_variant({member}) IN ({refused}), NULL, try_cast({member} AS double))")
+    """A member's value if it is a JSON number, else null. With ``flags``, booleans count as 1 and 0."""
+    # The parser gives a number beyond the range of doubles as "Infinity", quotes included.
+    number = f"""WHEN instr('-0123456789"', left({member}, 1)) > 0 THEN double(btrim({member}, '"'))"""
+    booleans = f"WHEN {member} = 'true' THEN 1D WHEN {member} = 'false' THEN 0D" if flags else ""
+    return F.expr(f"CASE {number} {booleans} END")
 
 
 def is_json_integer(member: str) -> Column:
-    """Whether a variant is a number written without fraction or exponent."""
-    return F.expr(f"schema_of_variant({member}) <=> 'BIGINT'")
+    """Whether a member is a number written without fraction or exponent."""
+    return F.expr(f"({member} RLIKE '^-?[0-9]+$') <=> true")
+
+
+def is_json_null(member: str) -> Column:
+    """Whether a member is there and is null."""
+    return F.expr(f"{member} <=> 'null:'")

@@ -7,13 +7,13 @@ stay out of the shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeband.functions.json_values import is_json_integer, json_number, json_text, strict_object
+from homeband.functions.json_values import is_json_integer, is_json_null, json_number, json_text, strict_object
 from homeband.functions.rules import RULES, Rule, first_error
 from homeband.operators.ranking import with_position_in_group
 from homeband.operators.reshape import long_values
 from homeband.operators.revisions import drop_copies
 from homeband.schema import CATEGORIES, INPUTS, MISSING_FEATURES, REQUIRED_FEATURES, SOURCE_NAMES
-from homeband.session import small_table
+from homeband.session import small_table, staged
 
 _FAULTS = ("absent", "null_valued", "wrong_type")
 
@@ -43,8 +43,8 @@ def with_property_index(answers: DataFrame, requests: DataFrame) -> DataFrame:
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Each distinct request with its place in its batch and its first error."""
-    verdicts = drop_copies(check_requests(requests).select("request_id", "batch_id", "error"), "request_id")
-    return with_property_index(verdicts, requests).selectExpr(
+    verdicts = staged(drop_copies(check_requests(requests).select("request_id", "batch_id", "error"), "request_id"))
+    return with_position_in_group(verdicts, "batch_id", "request_id", "property_index").selectExpr(
         "request_id", "batch_id", "property_index", "error IS NULL AS valid", "error"
     )
 
@@ -75,10 +75,9 @@ def batch_outcomes(requests: DataFrame) -> DataFrame:
 def feature_faults(requests: DataFrame) -> DataFrame:
     """Per input, the requests that leave it out, send null or send the wrong type, and their batches."""
     faults = {
-        key: F.expr(
-            f"CASE WHEN {name} IS NOT NULL THEN NULL WHEN _body.{key} IS NULL THEN 'absent' "
-            f"WHEN is_variant_null(_body.{key}) THEN 'null_valued' ELSE 'wrong_type' END"
-        )
+        key: F.when(F.isnull(_sent(name)), "absent")
+        .when(is_json_null(_sent(name)), "null_valued")
+        .when(F.isnull(name), "wrong_type")
         for name, key in zip(INPUTS, REQUIRED_FEATURES)
     }
     every_feature = small_table(requests.sparkSession, [(key,) for key in faults], "name string")

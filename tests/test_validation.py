@@ -1,17 +1,18 @@
 import json
 import random
-from math import nan
+from math import inf, nan
 
 import pytest
 
 from homeband.functions.json_values import strict_object
-from homeband.operators.requests import parse_payloads, validate_requests
+from homeband.operators.enrichment import REPLY_SCORES, with_reply_scores
+from homeband.operators.requests import check_requests, parse_payloads, validate_requests
 from homeband.operators.validation import with_validation_error
 from homeband.plans.prepare import validate_listings
 from homeband.schema import REQUIRED_FEATURES, MissingColumnsError
 from homeband.session import small_table
 from tests.comparing import keyed, plan_of
-from tests.samples import NOT_ONE_OBJECT, listing, payload, request, table, write_table
+from tests.samples import NOT_ONE_OBJECT, listing, payload, reply, request, table, write_table
 
 BAD_LATITUDE = "Invalid latitude: must be between -90 and 90"
 BAD_YEAR = "Invalid yearBuilt: must be between 1800 and 2024"
@@ -32,6 +33,7 @@ def test_strictness_is_that_of_pythons_parser_on_damaged_objects(spark):
     chance = random.Random(5)
     sound = '{"a": -1.5e2, "b": [true, {"c": "x\\n"}], "d": null}'
     pieces = [*'{}[]",:\\ \n\t\f\'.e0', "NaN", "Infinity", "/**/", '"body"', "﻿", "{}", ""]
+    pieces += ['],"body":', ',"seal":"', '{"list":[', "}}", '"null"', "null", sound]
     texts = [*NOT_ONE_OBJECT, '{"a": NaN}', '{"b": Infinity}', '{"a": 1,}', '{"a": "\n"}', '{"a": 1, "a": 2}']
     texts += [sound[:cut] for cut in range(len(sound) + 1)]
     texts += [sound + "".join(chance.choices(pieces, k=chance.randrange(1, 5))) for _ in range(1000)]
@@ -76,10 +78,24 @@ def test_an_unfit_value_spoils_only_its_own_input(spark):
     assert (row.home_type, row.garage_spaces, row.num_of_bedrooms) == (None, None, None)
 
 
+def test_text_cannot_break_out_of_the_envelope_and_a_repeated_inner_key_spoils_one_value(spark):
+    # Replies and payloads that are made up to trick the parser.
+    replies = ['{"appeal":1}],"body":{"appeal":9}} and prose', '{"sentiment":0.5,"appeal":{"k":1,"k":2}}', "{null:1}"]
+    payloads = [f'],"body":{payload()}}}', payload(garageSpaces='[{"k":1,"k":2}]', lotSizeSqFt="1e999")]
+
+    rated = with_reply_scores(table(spark, "enrichment_replies", [reply(1, 1, text) for text in replies]))
+    parsed = parse_payloads(table(spark, "score_requests", [request(1, 1, text) for text in payloads]))
+
+    unusable = (False, None, None, None)
+    assert rated.select("usable", *REPLY_SCORES).collect() == [unusable, (True, 0.5, 0, None), unusable]
+    inputs = parsed.select("parsed", "garage_spaces", "year_built", "lot_size_sq_ft")
+    assert inputs.collect() == [unusable, (True, None, 1994, inf)]
+
+
 def test_payloads_are_parsed_once(spark, tmp_path):
     stored = write_table(tmp_path / "requests.parquet", "score_requests", [request(1, 1, payload())])
 
-    assert plan_of(validate_requests(spark.read.parquet(stored))).count('{"list":[') == 1
+    assert plan_of(check_requests(spark.read.parquet(stored))).count('{"list":[') == 1
 
 
 def test_stored_listings_are_delivered_apart_and_gaps_break_only_the_range_rules(spark, tmp_path):
