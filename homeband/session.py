@@ -61,6 +61,20 @@ def staged(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def bucketed(table: DataFrame, key: str) -> DataFrame:
+    """``table`` stored in the shared folder in sorted buckets, so that no join on ``key`` shuffles it again.
+
+    Spark keeps buckets only for catalog tables. The entry is dropped at once, which leaves the files.
+    """
+    spark, name = table.sparkSession, f"homeband_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = table.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "bucketed"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep ``table`` cached for the length of a ``with`` block."""

@@ -1,23 +1,25 @@
-"""A stored Parquet table that takes upserts without being rewritten for each one."""
+"""A stored Parquet table that takes upserts and is read by a plain scan."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeband.operators.joins import fits_broadcast
+from homeband.session import scratch_path
 from homeband.sources import files
 
-_PARTS_PER_FOLD = 4
+BUCKET_BYTES = 64 << 20
+
+_FIRST_BUCKETS = 8
 
 
 class KeyedTable:
-    """One row per key, stored as Parquet parts that ``combine`` reduces to one row per key when read.
+    """One row per key, in hash buckets of bounded size. An upsert rewrites only the buckets that it touches.
 
-    ``combine`` must not depend on row order or on how rows are grouped into parts (latest wins, sums).
-    A part counts once ``_parts.json`` names it, and that file changes in one rename, so a stop at any
-    point leaves either the old table or the new one. There must be one writer at a time. Parts that the
+    ``combine`` reduces rows to one per key and must not depend on their order or grouping (latest wins, sums).
+    A bucket's folder counts once ``_parts.json`` names it, and that file changes in one rename, so a stop at any
+    point leaves either the old table or the new one. There must be one writer at a time. Folders that the
     file no longer names are left for readers that still use them and for the owner's retention rules.
     """
 
@@ -40,7 +42,7 @@ class KeyedTable:
         return files.exists(self._spark, self._index)
 
     def upsert(self, changes: DataFrame, batch_no: int | None = None) -> None:
-        """Merge in ``changes``, which hold one row per key.
+        """Merge in ``changes``, which hold a few rows per key at most.
 
         A stream passes its ``batch_no``: a batch that is replayed after a stop then counts only once.
         """
@@ -52,46 +54,45 @@ class KeyedTable:
             # Stateful steps upstream only save their state if the batch is consumed.
             changes.write.format("noop").mode("append").save()
             return
-        parts = self._fold([*state["parts"], self._store(changes)])
-        state = {"last_batch": last_batch if batch_no is None else batch_no, "parts": parts}
+        arrived = scratch_path(self._spark, "changes")
+        changes.write.parquet(arrived)
+        state |= self._merge(arrived, state["buckets"], state["parts"])
+        state["last_batch"] = last_batch if batch_no is None else batch_no
         files.publish_json(self._spark, self._index, state)
 
     def read(self) -> DataFrame:
-        """The current rows. While few keys have changed, the oldest and largest part is not shuffled."""
-        parts = self._state()["parts"]
-        if len(parts) <= 1:
-            return self._scan(parts)
-        oldest, changes = self._scan(parts[:1]), self._scan(parts[1:])
-        key_hash = F.xxhash64(*self._keys)
-        changed = changes.select(key_hash.alias("_changed"))
-        if not fits_broadcast(changed):
-            return self._combine(self._scan(parts))
-        # Hashes also match null keys, and a chance match only sends an unchanged row through ``combine``.
-        revised = oldest.join(F.broadcast(changed), key_hash == F.col("_changed"), "semi")
-        untouched = oldest.join(F.broadcast(changed), key_hash == F.col("_changed"), "anti")
-        return untouched.unionByName(self._combine(revised.unionByName(changes)))
+        """The current rows."""
+        return self._scan(self._state()["parts"])
 
     def _state(self) -> dict:
-        return files.read_json(self._spark, self._index) if self.exists() else {"last_batch": -1, "parts": []}
+        if self.exists():
+            return files.read_json(self._spark, self._index)
+        return {"last_batch": -1, "buckets": _FIRST_BUCKETS, "parts": []}
 
-    def _scan(self, parts: list[dict]) -> DataFrame:
+    def _scan(self, parts: Iterable[dict], *others: str) -> DataFrame:
         paths = [f"{self._location}/{part['name']}" for part in parts]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*paths, *others)
 
-    def _store(self, rows: DataFrame) -> dict:
-        name = f"part-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._location}/{name}")
-        return {"name": name, "bytes": files.size_in_bytes(self._spark, f"{self._location}/{name}")}
+    def _bucket(self, buckets: int) -> Column:
+        """The hash by which Spark itself deals out keys, so that the task that combines a bucket also writes it."""
+        return F.pmod(F.hash(*self._keys), F.lit(buckets))
 
-    def _fold(self, parts: list[dict]) -> list[dict]:
-        """Rewrite a part together with all newer ones once they outweigh it.
+    def _merge(self, arrived: str, buckets: int, parts: list[dict]) -> dict:
+        """Rewrite the buckets that the rows at ``arrived`` fall into, or all of them if their number must double."""
+        touched = {bucket for (bucket,) in self._scan([], arrived).select(self._bucket(buckets)).distinct().collect()}
+        size = files.size_in_bytes(self._spark, arrived) + sum(part["bytes"] for part in parts)
+        while size > buckets * BUCKET_BYTES:
+            touched, buckets = range(buckets), 2 * buckets
 
-        That keeps both the number of parts and the rewrites of any row logarithmic in the table's size.
-        """
-        for first in range(len(parts) - _PARTS_PER_FOLD + 1):
-            if parts[first]["bytes"] <= sum(part["bytes"] for part in parts[first + 1 :]):
-                return [*parts[:first], self._store(self._combine(self._scan(parts[first:])))]
-        return parts
+        name = f"part-{uuid.uuid4().hex}"
+        rows = self._scan((part for part in parts if part["bucket"] in touched), arrived)
+        combined = self._combine(rows.repartition(buckets, *self._keys)).withColumn("bucket", self._bucket(buckets))
+        combined.write.partitionBy("bucket").parquet(f"{self._location}/{name}")
+
+        folders = files.names(self._spark, f"{self._location}/{name}/bucket=*")
+        each = files.size_in_bytes(self._spark, f"{self._location}/{name}") // max(len(folders), 1)
+        written = [{"name": f"{name}/{own}", "bucket": int(own.split("=")[1]), "bytes": each} for own in folders]
+        return {"buckets": buckets, "parts": [part for part in parts if part["bucket"] not in touched] + written}
 
 
 def summed_table(spark: SparkSession, location: str, schema: str, keys: Sequence[str]) -> KeyedTable:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from homeband.operators import metrics, prediction_log
 from homeband.operators.joins import fits_broadcast
 from homeband.operators.revisions import latest
-from homeband.session import cached
+from homeband.session import bucketed, cached
 from homeband.sources.keyed_table import KeyedTable, summed_table
 from homeband.streaming.job import StreamJob
 
@@ -21,7 +21,7 @@ class AccuracyMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, listings: DataFrame, days: int = 7):
         super().__init__(spark, output)
-        self._true_bands = prediction_log.true_bands(listings)
+        self._listings = listings
         self._days = days
         self._keys = ["model_version", "window_start"]
         schema = (
@@ -33,7 +33,8 @@ class AccuracyMonitor(StreamJob):
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         answers = prediction_log.answered(rows).withColumn("day", F.to_date("scored_at"))
         entries = prediction_log.distinct_entries(answers, "uid", "predicted", "confidence", "day")
-        return entries.writeStream.foreachBatch(self._add)
+        true_bands = bucketed(prediction_log.true_bands(self._listings), "uid")
+        return entries.writeStream.foreachBatch(partial(self._add, true_bands))
 
     def result(self) -> DataFrame:
         return self._figures.read().selectExpr(
@@ -44,10 +45,10 @@ class AccuracyMonitor(StreamJob):
             "try_divide(confidence_sum, with_confidence) AS mean_confidence",
         )
 
-    def _add(self, batch: DataFrame, batch_no: int) -> None:
-        """Join in the batch, where entries can be tallied first and, if they are few, sent to the listings."""
+    def _add(self, true_bands: DataFrame, batch: DataFrame, batch_no: int) -> None:
+        """Join in the batch, where entries can be tallied first. They go to the listings, which stay where they are."""
         with cached(metrics.tally(batch, ["uid", "model_version", "predicted", "day"])) as tally:
-            judged = (F.broadcast(tally) if fits_broadcast(tally) else tally).join(self._true_bands, "uid")
+            judged = (F.broadcast(tally) if fits_broadcast(tally) else tally).join(true_bands, "uid")
             starts = F.sequence(F.date_sub("day", self._days - 1), "day")
             figures = (
                 judged.withColumn("window_start", F.explode(starts))

@@ -4,16 +4,17 @@ import random
 import pytest
 
 from homeband import session
+from homeband.operators import joins
 from homeband.plans.upsert import upsert_listings
 from homeband.queries.loading import UPSERT_LISTINGS_SQL
 from homeband.schema import SOURCE_NAMES
 from homeband.session import small_table
-from homeband.sources import outputs
+from homeband.sources import keyed_table, outputs
 from homeband.sources.files import MissingInputError
 from homeband.sources.keyed_table import summed_table
 from homeband.sources.listings import read_listings
 from homeband.sources.tables import load, table_path
-from tests.comparing import assert_matches_sql, keyed
+from tests.comparing import assert_matches_sql, keyed, plan_of
 from tests.samples import listing, revision, table, write_table
 
 TOTALS = "key int, total bigint"
@@ -67,6 +68,42 @@ def test_a_keyed_table_stays_in_few_parts_and_counts_a_replayed_batch_once(spark
             totals.upsert(small_table(spark, [], TOTALS), batch_no)
 
 
+def test_an_upsert_rewrites_only_its_buckets_and_their_number_follows_the_size(spark, tmp_path, monkeypatch):
+    totals = summed_table(spark, str(tmp_path), TOTALS, ["key"])
+
+    def add(keys):
+        totals.upsert(small_table(spark, [(key, 1) for key in keys], TOTALS))
+        return {part["name"] for part in json.loads((tmp_path / "_parts.json").read_text())["parts"]}
+
+    first, second = add(range(500)), add([7])
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 700)
+    third = add([7, 500])
+
+    assert (len(first), len(first & second), len(third), len(second & third)) == (8, 7, 16, 0)
+    assert keyed(totals.read(), "key", "total") == dict.fromkeys(range(501), 1) | {7: 3}
+
+
+def test_reading_an_updated_store_is_a_pruned_scan(spark, tiny_tables, tmp_path, monkeypatch, setting):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    setting("spark.sql.maxMetadataStringLength", "10000")
+    for _ in range(2):
+        upsert_listings(spark, table_path(tiny_tables, "listing_feed"), str(tmp_path), table_path(tiny_tables, "listings"))
+
+    plan = plan_of(read_listings(spark, str(tmp_path)).select("uid", "price_range"))
+
+    assert "Exchange" not in plan and "description" not in plan
+
+
+def test_a_join_shuffles_only_the_side_that_is_not_bucketed(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = session.bucketed(spark.range(1000).selectExpr("id AS uid", "-id AS detail"), "uid")
+
+    joined = spark.range(50).selectExpr("id * 30 AS uid").join(stored, "uid")
+
+    assert plan_of(joined).count("Exchange") == 1
+    assert keyed(joined, "uid", "detail") == {uid: -uid for uid in range(0, 1000, 30)}
+
+
 def test_a_feed_merged_in_shuffled_portions_and_again_equals_one_merge(spark, tiny_tables, tmp_path):
     feed = load(spark, tiny_tables, "listing_feed").toArrow().to_pylist()
     random.Random(2).shuffle(feed)
