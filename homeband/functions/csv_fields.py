@@ -13,18 +13,25 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "No
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _NEXT_FIELD = rf'\G("{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+),'
+_SOUND_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,\r\n]*+)'
+_NEXT_RECORD = rf"(?=[^\r\n])(?:{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+(?![^\r\n])|[^\r\n]++)"
 _DIGITS = r"\A\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _ZERO_MANTISSA = r"\A[^1-9eE]*+(?:[eE]|\z)"
 _FLAG = r"\A(?i:true|false|1|0)\z"
 
 
+def raw_records(text: Column) -> Column:
+    """The records in a stretch of a file. One whose quotes do not close where its fields end takes just its line."""
+    return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 0)
+
+
 def raw_fields(record: Column) -> Column:
     """The record's fields, still quoted, as far as they can be read."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
 
 
-def is_malformed(record: Column, fields: Column, width: int) -> Column:
+def is_malformed(record: Column, fields: Column, width: Column) -> Column:
     """Whether the record has over ``width`` fields, or an unclosed quote cut its ``raw_fields`` short."""
     return (F.size(fields) > width) | (F.octet_length(F.array_join(fields, ",")) != F.octet_length(record))
 

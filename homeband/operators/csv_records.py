@@ -19,18 +19,20 @@ def is_skipped() -> Column:
     return F.expr("""coalesce(csv_text, '') = '' OR substring_index(csv_text, ',', 1) IN ('uid', '"uid"')""")
 
 
-def split_records(records: DataFrame) -> DataFrame:
-    """To raw records, add ``malformed`` and one text column per listing column."""
-    text = F.col("csv_text")
-    split = records.withColumn("fields", raw_fields(text))
-    malformed = is_malformed(text, F.col("fields"), len(LISTING_COLUMNS))
-    return name_fields(split.withColumns({"malformed": malformed, "fields": unquoted("fields")}), LISTING_COLUMNS)
-
+def split_records(records: DataFrame, names: Iterable[str] = LISTING_COLUMNS) -> DataFrame:
+    """To raw records, add ``malformed`` and a text column per name: null for an absent field or a null token.
 
-def name_fields(records: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Replace the array ``fields`` by one column per name, which is null for an absent field or a null token."""
-    columns = {name: F.expr(f"get(fields, {place})") for place, name in enumerate(names)}
-    return records.withColumn("fields", without_null_tokens("fields")).withColumns(columns).drop("fields")
+    Fields come in the declared order, unless the records have a ``header`` that lists their names.
+    """
+    text = F.col("csv_text")
+    header = F.col("header") if "header" in records.columns else F.lit(list(LISTING_COLUMNS))
+    return (
+        records.withColumn("fields", raw_fields(text))
+        .withColumns({"malformed": is_malformed(text, F.col("fields"), F.size(header)), "fields": unquoted("fields")})
+        .withColumn("fields", without_null_tokens("fields"))
+        .withColumns({name: F.get("fields", F.array_position(header, name).cast("int") - 1) for name in names})
+        .drop("fields", "header")
+    )
 
 
 def type_fields(fields: DataFrame) -> DataFrame:

@@ -28,13 +28,14 @@ def analyze_descriptions(
     ``described_listings``, the same as CSV in ``described_listings_csv``, ``feature_correlations``
     (highest first) and ``feature_means`` per label.
     """
-    chosen = exact_sample(read_listings(spark, listings, ("uid", "description", "price_range")), sample_size)
-    described, features = with_text_features(spread(chosen), load_lexicon(spark, dictionaries)), TEXT_FEATURES
-    if replies is not None:
-        described = with_ratings(described, spread(read_table(spark, replies, "enrichment_replies")))
-        features += REPLY_SCORES
-
     with replacing(spark, output) as run:
+        raw = read_listings(spark, listings, ("uid", "description", "price_range"), run.write)
+        chosen = spread(exact_sample(raw, sample_size))
+        described, features = with_text_features(chosen, load_lexicon(spark, dictionaries)), TEXT_FEATURES
+        if replies is not None:
+            described = with_ratings(described, spread(read_table(spark, replies, "enrichment_replies")))
+            features += REPLY_SCORES
+
         stored = run.write("described_listings", described.withColumn("price_numeric", band_code("price_range")))
         concurrently(
             spark,

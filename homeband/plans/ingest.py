@@ -35,4 +35,5 @@ def export_csv(spark: SparkSession, listings: str, output: str) -> None:
     Writes ``listings_csv``. CSV cannot tell null from NaN, from empty text or from text such as 'N/A'.
     """
     with replacing(spark, output) as run:
-        run.write_csv("listings_csv", spread(read_listings(spark, listings)).withColumnsRenamed(SOURCE_NAMES))
+        rows = spread(read_listings(spark, listings, report=run.write))
+        run.write_csv("listings_csv", rows.withColumnsRenamed(SOURCE_NAMES))

@@ -48,10 +48,10 @@ def evaluate_model(
     per band and for all. On the model's own training table this is no held-out figure.
     """
     loaded = PriceModel.load(spark, model)
-    labelled = read_listings(spark, listings, LABELLED_INPUTS).where(is_band("price_range"))
-    scored = against_actual(score_listings(spread(exact_sample(labelled, sample_size)), loaded))
     columns = ["uid", "actual", "predicted", metrics.is_correct().alias("correct"), "confidence", "probabilities"]
     with replacing(spark, output) as run:
+        labelled = read_listings(spark, listings, LABELLED_INPUTS, run.write).where(is_band("price_range"))
+        scored = against_actual(score_listings(spread(exact_sample(labelled, sample_size)), loaded))
         details = run.write("evaluation_details", scored.select(*columns, "error"))
         run.write_all(
             {

@@ -13,13 +13,13 @@ def upsert_listings(
 ) -> dict[str, DataFrame]:
     """Merge new and revised listings into a stored listing table.
 
-    A new ``store`` starts as a copy of ``listings``; after that a merge writes only the feed's rows. The
-    latest edit of a uid wins, so feeds may come in portions, late or twice. Every job that reads listings
-    accepts ``store`` as their location.
+    A new ``store`` starts as a copy of ``listings``; after that a merge rewrites only the buckets that the feed
+    touches. The latest edit of a uid wins, so feeds may come in portions, late or twice. Every job that reads
+    listings accepts ``store`` as their location.
     """
-    revisions = read_table(spark, feed, "listing_feed")
-    table = listing_store(spark, store)
+    changes, table, reports = feed_versions(read_table(spark, feed, "listing_feed")), listing_store(spark, store), {}
     if listings is not None and not table.exists():
-        table.upsert(original_versions(read_listings(spark, listings, LISTING_COLUMNS)))
-    table.upsert(feed_versions(revisions))
-    return {"listings": with_merge_action(table.read())}
+        first = read_listings(spark, listings, LISTING_COLUMNS, reports.setdefault)
+        changes = changes.unionByName(original_versions(first))
+    table.upsert(changes)
+    return reports | {"listings": with_merge_action(table.read())}

@@ -1,21 +1,34 @@
-"""Listings in CSV files."""
+"""Listings in CSV files.
 
-from collections.abc import Sequence
+Fields may span lines, so each file is read by one task, as a stream: large exports should come as many files.
+A record with a stray or unclosed quote ends with its line, and so cannot swallow the records after it.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import csv
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
 
-from homeband.functions.csv_fields import is_malformed, raw_fields
-from homeband.operators.csv_records import name_fields, type_fields
-from homeband.schema import LISTING_COLUMNS, LISTING_FIELDS, require_columns
+from homeband.functions.csv_fields import raw_records
+from homeband.operators.csv_records import split_records, type_fields
+from homeband.schema import LISTING_COLUMNS, SOURCE_NAMES, MissingColumnsError, require_columns
 from homeband.sources import files
 from homeband.sources.outputs import CSV_DIALECT, locate
 from homeband.sources.tables import stream_reader
 
-_UNEVEN = "_uneven_record"
-_READING = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": _UNEVEN}
-_VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Spark's reader only cuts a file into stretches of whole records here. Told to expect a lone flag, it sets anything
+# else aside verbatim, and after a stray quote it reads on to the end of the next sound quoted field.
+_CUTTING = {
+    "escape": '"',
+    "multiLine": True,
+    "unescapedQuoteHandling": "STOP_AT_CLOSING_QUOTE",
+    "columnNameOfCorruptRecord": "stretch",
+}
+_OWN_NAMES = {source: name for name, source in SOURCE_NAMES.items()}
+_RECORD_SCHEMA = "record_id bigint, file_name string, csv_text string, header array<string>"
 
 
 def holds_csv(spark: SparkSession, location: str) -> bool:
@@ -26,43 +39,42 @@ def holds_csv(spark: SparkSession, location: str) -> bool:
 def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
     """The records of CSV files as typed listings or with their problem, as ``csv_records.type_fields`` gives them.
 
-    Columns are found by header, under their own or their source name and in any order that the files
-    share; those that the header lacks are left out. Fields may span lines, so each file is read by one
-    task: large exports should come as many files.
+    Columns are found by each file's header, under their own or their source name and in any order. Those that
+    the headers lack are left out. ``record_id`` is a record's place in its file, counted from 1 after the header.
     """
-    header = spark.read.options(**_READING).csv(location).columns
-    records = spark.read.options(**_READING).schema(_text_schema(header)).csv(location)
-    uneven = _uneven_text()
-    found = {field.name: name for field in LISTING_FIELDS for name in (field.name, field.source) if name in header}
-    split = records.select(
-        F.monotonically_increasing_id().alias("record_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        uneven.alias("csv_text"),
-        is_malformed(uneven, raw_fields(uneven), len(header)).alias("malformed"),
-        F.struct(*(f"`{name}`" for name in header)).alias("_cells"),
-        F.array(*found.values()).cast("array<string>").alias("fields"),
-    )
-    fields = name_fields(split, found)
+    header = spark.read.options(**CSV_DIALECT, multiLine=True).csv(location).columns
+    names = tuple(name for name in LISTING_COLUMNS if {name, SOURCE_NAMES[name]} & set(header))
+    fields = split_records(_records(spark.read, location, names).where("record_id > 0"), names)
     require_columns(fields, ("uid",))
-    text = F.when(F.isnotnull("problem"), F.coalesce("csv_text", F.to_csv("_cells", _VERBATIM)))
-    return type_fields(fields).withColumn("csv_text", text).drop("_cells")
+    return type_fields(fields)
 
 
 def read_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV files in the declared column order as a stream of raw records. Spark gives these no ``record_id``."""
-    reader = stream_reader(spark).options(**_READING | {"header": False, "enforceSchema": True})
-    records = reader.schema(_text_schema(LISTING_COLUMNS)).csv(locate(spark, folder))
-    return records.select(
-        F.lit(None).cast("bigint").alias("record_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.coalesce(_uneven_text(), F.to_csv(F.struct(*LISTING_COLUMNS), _VERBATIM)).alias("csv_text"),
-    )
+    """CSV files as a stream of raw records with their file's ``header``, which is itself record 0."""
+    return _records(stream_reader(spark), locate(spark, folder), LISTING_COLUMNS)
+
 
+def _records(reader: DataFrameReader | DataStreamReader, location: str, names: tuple[str, ...]) -> DataFrame:
+    """The numbered records of the files. One whose header lacks any of ``names`` stops the job and is named."""
 
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*names, _UNEVEN)])
+    def header_of(text: str, path: str) -> list[str]:
+        header = [_OWN_NAMES.get(name, name) for name in next(csv.reader([text.lstrip("\N{BYTE ORDER MARK}")]))]
+        if missing := [SOURCE_NAMES[name] for name in names if name not in header]:
+            raise MissingColumnsError(f"The header of {path} lacks {missing}")
+        return header
 
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, header, place = None, None, 0
+        for batch in batches:
+            places, headers = [], []
+            for path, text in zip(batch["file_path"].to_pylist(), batch["csv_text"]):
+                place += 1
+                if path != current:
+                    current, header, place = path, header_of(text.as_py(), path), 0
+                places.append(place)
+                headers.append(header)
+            yield batch.set_column(0, "record_id", pa.array(places)).append_column("header", pa.array(headers))
 
-def _uneven_text() -> Column:
-    """The raw text of a record with too few or too many fields; the reader keeps that of no other."""
-    return F.regexp_replace(_UNEVEN, r"\A[\r\n]+|\r?\n\z", "")
+    stretches = reader.options(**_CUTTING).schema("lone boolean, stretch string").csv(location)
+    text = F.explode(raw_records(F.coalesce("stretch", F.col("lone").cast("string"), F.lit('""')))).alias("csv_text")
+    return stretches.select("_metadata.file_path", "_metadata.file_name", text).mapInArrow(number, _RECORD_SCHEMA)

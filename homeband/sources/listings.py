@@ -1,6 +1,7 @@
 """Listings from wherever they are kept, under the declared schema."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,10 @@ from homeband.sources.outputs import locate
 log = logging.getLogger(__name__)
 
 CATALOG_PREFIX = "table:"
+LEFT_OUT = "left_out_records"
+
+# Takes the name and the rows of a table that belongs in a job's output.
+Report = Callable[[str, DataFrame], object]
 
 
 def listing_store(spark: SparkSession, location: str) -> KeyedTable:
@@ -23,16 +28,19 @@ def listing_store(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, STORED_LISTING_SCHEMA, ["uid"], merge_listing_versions)
 
 
-def read_listings(spark: SparkSession, location: str, required: tuple[str, ...] = ("uid",)) -> DataFrame:
+def read_listings(
+    spark: SparkSession, location: str, required: tuple[str, ...] = ("uid",), report: Report | None = None
+) -> DataFrame:
     """Listings from CSV files, Parquet files, a listing store or a catalog table (``table:NAME``).
 
     Columns may go by their own or their source names and come back with the declared names and types.
-    Those that the data lacks stay absent, unless they are ``required``.
+    Those that the data lacks stay absent, unless they are ``required``. CSV records that cannot be read are
+    left out, and handed to ``report`` as the table ``left_out_records``.
     """
     if location.startswith(CATALOG_PREFIX):
         table = _from_catalog(spark, location.removeprefix(CATALOG_PREFIX))
     else:
-        table = _from_files(spark, locate(spark, location))
+        table = _from_files(spark, locate(spark, location), report)
     listings = _conform(table)
     require_columns(listings, required)
     return listings
@@ -55,9 +63,9 @@ def _from_catalog(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _from_files(spark: SparkSession, location: str) -> DataFrame:
+def _from_files(spark: SparkSession, location: str, report: Report | None) -> DataFrame:
     if holds_csv(spark, location):
-        return _from_csv(spark, location)
+        return _from_csv(spark, location, report)
     store = listing_store(spark, location)
     if store.exists():
         return store.read()
@@ -65,10 +73,12 @@ def _from_files(spark: SparkSession, location: str) -> DataFrame:
     return table.where("problem IS NULL") if set(QUARANTINE_COLUMNS) <= set(table.columns) else table
 
 
-def _from_csv(spark: SparkSession, location: str) -> DataFrame:
+def _from_csv(spark: SparkSession, location: str, report: Report | None) -> DataFrame:
     """Parse the files once into Parquet, because jobs make several passes over a few columns each."""
     records = staged(read_csv_records(spark, location))
-    unreadable = records.where("problem IS NOT NULL").count()
-    if unreadable:
-        log.warning("%d unreadable records of %s are left out; the ingest job lists them.", unreadable, location)
+    unreadable = records.where("problem IS NOT NULL").select(*QUARANTINE_COLUMNS)
+    if count := unreadable.count():
+        log.warning("%d unreadable records of %s are left out.", count, location)
+    if report:
+        report(LEFT_OUT, unreadable)
     return records.where("problem IS NULL")

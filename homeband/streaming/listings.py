@@ -25,7 +25,8 @@ class CsvIngest(StreamJob):
     source = "listing_csv"
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        fields = csv_records.split_records(rows.withColumn("skipped", csv_records.is_skipped()))
+        is_header = F.col("record_id") == 0 if "header" in rows.columns else F.lit(False)
+        fields = csv_records.split_records(rows.withColumn("skipped", is_header | csv_records.is_skipped()))
         part = F.when(F.col("skipped"), "skipped").otherwise(csv_records.destination())
         records = csv_records.type_fields(fields).withColumn("part", part).drop("skipped")
         return records.writeStream.format("parquet").partitionBy("part").option("path", f"{self.output}/records")

@@ -3,10 +3,12 @@ import io
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from homeband.functions.csv_fields import NULL_TOKENS, typed
 from homeband.operators.csv_records import split_records
 from homeband.plans.ingest import export_csv, ingest_csv
+from homeband.plans.prepare import validate_listings
 from homeband.schema import LISTING_COLUMNS, MissingColumnsError
 from homeband.session import small_table
 from homeband.sources.csv_files import read_csv_stream
@@ -98,6 +100,50 @@ def test_files_are_loaded_as_they_arrive(spark, tmp_path):
     assert keyed(job.quarantine(), "csv_text", "problem") == BAD_RECORDS
 
 
+def load_both_ways(spark, tmp_path, lines):
+    """The listings and the quarantine of one file, by the batch job and by the stream."""
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/export.csv").write_text("\n".join(lines) + "\n")
+    stored = ingest_csv(spark, str(tmp_path / "inbox"), str(tmp_path / "batch"))
+    job = CsvIngest(spark, str(tmp_path / "stream"))
+    job.catch_up(read_csv_stream(spark, str(tmp_path / "inbox")))
+    return [(stored["listings"], stored["quarantine"]), (job.listings(), job.quarantine())]
+
+
+@pytest.mark.parametrize("later", ["plain", '"Big, bright"', '"Two\n\nlines, ""quoted"""'])
+def test_an_open_quote_costs_only_its_own_record(spark, tmp_path, later):
+    broken = record(0, description='"never closed')
+    sound = [record(uid, description=later if uid % 7 == 0 else "plain") for uid in range(1, 12_000)]
+
+    for loaded, quarantine in load_both_ways(spark, tmp_path, [HEADER, sound[0], broken, *sound[1:]]):
+        assert keyed(loaded, "uid", "record_id") == {uid: uid + (uid > 1) for uid in range(1, 12_000)}
+        assert quarantine.collect() == [(2, "export.csv", "malformed", broken)]
+
+
+def test_batch_and_stream_both_follow_a_reordered_header(spark, tmp_path):
+    lines = [",".join(line.split(",")[::-1]) for line in (HEADER, record(1))]
+
+    for loaded, quarantine in load_both_ways(spark, tmp_path, lines):
+        assert [row.asDict() for row in loaded.select(*LISTING_COLUMNS).collect()] == [listing(1)]
+        assert quarantine.isEmpty()
+
+
+def test_a_streamed_file_without_all_columns_is_refused_by_name(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/narrow.csv").write_text("uid,city\n1,eastwick\n")
+
+    with pytest.raises(StreamingQueryException, match="narrow.csv lacks .'description'"):
+        CsvIngest(spark, str(tmp_path / "out")).catch_up(read_csv_stream(spark, str(tmp_path / "inbox")))
+
+
+def test_a_job_that_reads_files_reports_the_records_that_it_left_out(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("\n".join(RECORDS))
+
+    stored = validate_listings(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"))
+
+    assert keyed(stored["left_out_records"], "csv_text", "problem") == BAD_RECORDS
+
+
 def test_a_rerun_replaces_listings_and_quarantine(spark, tmp_path):
     source, output = tmp_path / "export.csv", str(tmp_path / "out")
     source.write_text("\n".join(RECORDS))
