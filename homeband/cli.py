@@ -55,12 +55,14 @@ def _train(
     settings: int = SearchPlan.settings,
     folds: int = SearchPlan.folds,
     seed: int = SearchPlan.seed,
+    max_rows: int = SearchPlan.max_rows,
 ) -> Tables:
     """Explore, clean, split, tune, cross-validate, evaluate on held-out listings and save the classifier.
 
     --space changes parts of the search space, as JSON such as '{"trees": [50, 100], "max_depth": [10]}'.
+    --max-rows bounds the labelled rows that forests are fitted on; 0 takes them all.
     """
-    plan = SearchPlan(SEARCH_SPACE | (space or {}), settings, folds, seed)
+    plan = SearchPlan(SEARCH_SPACE | (space or {}), settings, folds, seed, max_rows or None)
     return train.train_price_model(spark, listings, model, output, plan)
 
 
@@ -92,15 +94,15 @@ def _rate(
     service_model: str,
     key_variable: str | None = None,
     replies: str | None = None,
-    parallel_calls: int = rate.PARALLEL_CALLS,
-    calls_per_portion: int = rate.CALLS_PER_PORTION,
+    tasks: int = rate.TASKS,
+    calls_per_task: int = rate.CALLS_PER_TASK,
 ) -> Tables:
     """Have an outside language service rate the descriptions that lack a usable reply.
 
     --key-variable names the environment variable that holds the access key on the executors.
     """
     service = ChatService(endpoint, service_model, key_variable)
-    return rate.rate_descriptions(spark, listings, service, output, replies, parallel_calls, calls_per_portion)
+    return rate.rate_descriptions(spark, listings, service, output, replies, tasks, calls_per_task)
 
 
 def _stream_csv(spark: SparkSession, source: str, output: str, every: str | None = None) -> Tables:
@@ -127,8 +129,9 @@ def _stream_validation(spark: SparkSession, source: str, output: str, every: str
 
 def _stream_accuracy(spark: SparkSession, source: str, output: str, listings: str, every: str | None = None) -> Tables:
     """Keep track of each logged model version's accuracy over a sliding week."""
-    labelled = read_listings(spark, listings, ("uid", "price_range"))
-    return _follow(AccuracyMonitor(spark, output, labelled), source, every)
+    reports = {}
+    labelled = read_listings(spark, listings, ("uid", "price_range"), reports.setdefault)
+    return reports | _follow(AccuracyMonitor(spark, output, labelled), source, every)
 
 
 def _stream_text(spark: SparkSession, source: str, output: str, dictionaries: str, every: str | None = None) -> Tables:

@@ -1,6 +1,7 @@
 """Ratings of descriptions by an outside language service: prompts, calls and replies."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from homeband.functions.json_values import json_number, strict_object
 from homeband.operators.revisions import latest
+from homeband.sources.call_journal import CALL_SCHEMA, CallJournal
 
 SCORE_KEYS = ("sentiment", "luxury_score", "appeal")
 REPLY_SCORES = tuple(f"reply_{key}" for key in SCORE_KEYS)
@@ -21,7 +23,7 @@ PROMPT_OPENING = (
 )
 PROMPT_CLOSING = "\n\nJSON:"
 
-CALL_SCHEMA = "prompt_key string, called_at timestamp_ntz, reply string, error string"
+FAILURES_OF_AN_OUTAGE = 50
 
 # Takes a prompt and a key that is the same whenever the same call is repeated, and returns the reply.
 RatingService = Callable[[str, str], str]
@@ -76,24 +78,34 @@ def unrated(listings: DataFrame, replies: DataFrame) -> DataFrame:
     return with_calls.where(~F.col("_rated")).drop("_rated")
 
 
-def call_service(prompts: DataFrame, service: RatingService) -> DataFrame:
-    """Call ``service`` once per row of ``prompt_key``, ``call_key`` and ``prompt``, recording any failure.
+def call_service(prompts: DataFrame, service: RatingService, journal: CallJournal, at_once: int) -> DataFrame:
+    """Call ``service`` for the rows of ``lot``, ``prompt_key``, ``call_key``, ``prompt`` and earlier ``attempts``.
 
-    Every evaluation of the result makes the calls again, so it is meant to be written exactly once.
+    A task makes ``at_once`` calls side by side and puts their replies or failures in the ``journal`` before it goes on.
+    It skips what is there already, so evaluating the result again costs no call. If many prompts that were never sent
+    before fail in a row, the journal is halted and every task stops.
     """
-    schema = pa.schema(
-        {"prompt_key": pa.string(), "called_at": pa.timestamp("us"), "reply": pa.string(), "error": pa.string()}
-    )
 
-    def call(prompt_key: str, call_key: str, prompt: str) -> dict:
-        record = {"prompt_key": prompt_key, "called_at": datetime.now(timezone.utc).replace(tzinfo=None)}
+    def call(row: dict) -> dict:
+        record = {"prompt_key": row["prompt_key"], "called_at": datetime.now(timezone.utc).replace(tzinfo=None)}
         try:
-            return {**record, "reply": service(prompt, call_key)}
+            return {**record, "reply": service(row["prompt"], row["call_key"])}
         except Exception as failure:
             return {**record, "error": f"{type(failure).__name__}: {failure}"}
 
-    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([call(**row) for row in batch.to_pylist()], schema)
-
-    return prompts.select("prompt_key", "call_key", "prompt").mapInArrow(call_all, CALL_SCHEMA)
+    def call_lot(rows: pa.Table) -> pa.Table:
+        lot, failures = rows["lot"][0].as_py(), 0
+        made = [journal.read(lot)]
+        due = rows.join(made[0].select(["prompt_key"]), "prompt_key", join_type="left anti").to_pylist()
+        with ThreadPoolExecutor(at_once) as pool:
+            while due and not journal.is_halted():
+                sent, due = due[:at_once], due[at_once:]
+                calls = list(pool.map(call, sent))
+                made.append(journal.add(lot, calls))
+                for row, outcome in zip(sent, calls):
+                    failures = failures + (row["attempts"] is None) if "error" in outcome else 0
+                if failures >= FAILURES_OF_AN_OUTAGE:
+                    journal.halt()
+        return pa.concat_tables(made).combine_chunks()
+
+    return prompts.groupBy("lot").applyInArrow(call_lot, CALL_SCHEMA)

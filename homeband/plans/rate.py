@@ -1,28 +1,28 @@
 """Having an outside language service rate descriptions without asking twice about any of them."""
 
-import logging
 import math
+import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeband.operators import enrichment
-from homeband.operators.enrichment import CALL_SCHEMA, RatingService
+from homeband.operators.enrichment import RatingService
 from homeband.operators.joins import salted_join
 from homeband.operators.revisions import latest
 from homeband.schema import TABLE_SCHEMAS
 from homeband.session import small_table, staged
 from homeband.sources import files
+from homeband.sources.call_journal import CALL_SCHEMA, CallJournal
 from homeband.sources.listings import read_listings
 from homeband.sources.outputs import replacing
 from homeband.sources.tables import read_table, spread
 
-log = logging.getLogger(__name__)
+TASKS = 4
+CALLS_PER_TASK = 16
 
-PARALLEL_CALLS = 8
-CALLS_PER_PORTION = 20_000
-
-_FAILURES_OF_AN_OUTAGE = 50
+_CALLS_PER_LOT = 2000
+_BOOKED = "_booked.json"
 
 
 class ServiceDownError(RuntimeError):
@@ -35,15 +35,15 @@ def rate_descriptions(
     service: RatingService,
     output: str,
     replies: str | None = None,
-    parallel_calls: int = PARALLEL_CALLS,
-    calls_per_portion: int = CALLS_PER_PORTION,
+    tasks: int = TASKS,
+    calls_per_task: int = CALLS_PER_TASK,
 ) -> dict[str, DataFrame]:
     """Send the prompt of every unrated listing to a language service and record each reply or failure.
 
     Listings with a usable reply among the earlier ``replies`` are left out, and equal prompts share one
-    call. Calls are made by ``parallel_calls`` tasks and added to ``calls`` portion by portion, so a rerun
-    asks only for what is missing or was unusable. Calls of a portion that a stop or a lost executor cut
-    short are sent again under the same key, which lets the service recognise them. The run stops early
+    call. In one pass, ``tasks`` tasks each make ``calls_per_task`` calls at a time and note them in ``journal``.
+    After a stop or a lost executor only the calls that were under way are sent again, under the same key, which
+    lets the service recognise them. A rerun asks only for what is missing or was unusable. The run stops early
     if the service seems to be down.
 
     Writes ``replies``: the earlier ones, and one for each listing that was unrated.
@@ -52,16 +52,18 @@ def rate_descriptions(
         earlier = small_table(spark, [], TABLE_SCHEMAS["enrichment_replies"])
     else:
         earlier = read_table(spark, replies, "enrichment_replies")
-    wanted = enrichment.unrated(spread(read_listings(spark, listings, ("uid", "description"))), spread(earlier))
-    prompts = staged(enrichment.rating_prompts(wanted).selectExpr("uid", "prompt", "sha2(prompt, 256) AS prompt_key"))
+    with replacing(spark, output) as run:
+        described = spread(read_listings(spark, listings, ("uid", "description"), run.write))
+        wanted = enrichment.rating_prompts(enrichment.unrated(described, spread(earlier)))
+        prompts = staged(wanted.selectExpr("uid", "prompt", "sha2(prompt, 256) AS prompt_key"))
 
-    ledger = f"{output}/calls"
-    due = _unanswered(prompts, _outcomes(spark, ledger))
-    _call_in_portions(due, service, ledger, parallel_calls, calls_per_portion)
+        ledger, journals = f"{output}/calls", f"{output}/journal"
+        _book_interrupted_runs(spark, journals, ledger)
+        due = staged(_unanswered(prompts, _outcomes(spark, ledger)))
+        _call(due, service, f"{journals}/{uuid.uuid4().hex}", ledger, tasks, calls_per_task)
 
-    answered = salted_join(prompts.drop("prompt"), _outcomes(spark, ledger), "prompt_key", "uid")
-    recorded = answered.selectExpr("xxhash64(uid, called_at) AS call_id", "uid", "called_at", "reply", "error")
-    with replacing(spark, output) as run:
+        answered = salted_join(prompts.drop("prompt"), _outcomes(spark, ledger), "prompt_key", "uid")
+        recorded = answered.selectExpr("xxhash64(uid, called_at) AS call_id", "uid", "called_at", "reply", "error")
         run.write("replies", recorded.unionByName(earlier, allowMissingColumns=True))
     return run.tables
 
@@ -86,19 +88,26 @@ def _unanswered(prompts: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _call_in_portions(
-    prompts: DataFrame, service: RatingService, ledger: str, parallel_calls: int, calls_per_portion: int
-) -> None:
-    portions = math.ceil(prompts.count() / calls_per_portion)
-    if not portions:
+def _call(due: DataFrame, service: RatingService, folder: str, ledger: str, tasks: int, calls_per_task: int) -> None:
+    lots = math.ceil(due.count() / _CALLS_PER_LOT)
+    if not lots:
         return
-    dealt = prompts.withColumn("portion", F.pmod(F.xxhash64("prompt_key"), F.lit(portions)))
-    queue = staged(dealt.repartition("portion"), partition_by=["portion"])
-    for portion in range(portions):
-        due = queue.where(F.col("portion") == portion).repartition(parallel_calls, "prompt_key")
-        seen = Observation()
-        calls = enrichment.call_service(due, service).observe(seen, F.expr("count(reply) AS replies"))
-        calls.write.mode("append").parquet(ledger)
-        log.info("Recorded portion %d of %d with %d replies", portion + 1, portions, seen.get["replies"])
-        if not seen.get["replies"] and due.where("attempts IS NULL").count() >= _FAILURES_OF_AN_OUTAGE:
-            raise ServiceDownError(f"The service answered no call of a whole portion; the errors are in {ledger}.")
+    journal = CallJournal(files.uri(due.sparkSession, folder))
+    dealt = due.withColumn("lot", F.pmod(F.xxhash64("prompt_key"), F.lit(lots))).repartition(tasks, "lot")
+    _book(enrichment.call_service(dealt, service, journal, calls_per_task), folder, ledger)
+    if journal.is_halted():
+        raise ServiceDownError(f"The service answered none of many calls in a row; the errors are in {ledger}.")
+
+
+def _book_interrupted_runs(spark: SparkSession, journals: str, ledger: str) -> None:
+    for name in files.names(spark, f"{journals}/*"):
+        folder = f"{journals}/{name}"
+        if not files.exists(spark, f"{folder}/{_BOOKED}"):
+            reader = spark.read.schema(CALL_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+            _book(reader.parquet(folder), folder, ledger)
+
+
+def _book(calls: DataFrame, folder: str, ledger: str) -> None:
+    """Add the calls of a journal to the ledger, whose large files are all that later runs need to read."""
+    calls.write.mode("append").parquet(ledger)
+    files.publish_json(calls.sparkSession, f"{folder}/{_BOOKED}", {"ledger": ledger})

@@ -23,6 +23,12 @@ def names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(path) or [])
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """``location`` in full, with its file system's scheme, for readers other than Spark's."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The total size of the files under ``location``."""
     file_system, path = _resolve(spark, location)
