@@ -7,10 +7,9 @@ from homeband.session import small_table
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 50_000
+LEAST_HOT_SHARE = 1e-5
 
 _PROBES_PER_SALT = 25
-_MAX_SALTS = 1 << 16
-_MAX_SALTED_KEYS = 1000
 _FIELD_BYTES = 16
 
 
@@ -51,7 +50,7 @@ def salted_join(
 
     def with_salt(table: DataFrame, salt: str) -> DataFrame:
         marked = table.join(hot, is_hot, "left").fillna({"_salts": 1})
-        return marked.select(*table.columns, F.expr(f"{salt} AS _salt"))
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot", "_salts")
 
     spread = with_salt(facts, f"pmod(hash({row_id}), _salts)")
     copied = with_salt(dimension, "explode(sequence(0, _salts - 1))")
@@ -59,14 +58,13 @@ def salted_join(
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """The hashes of the heaviest keys, null included, and how many salts each needs; an estimate is enough."""
-    heaviest = (
-        rows.select(key)
-        .sample(min(1.0, _PROBES_PER_SALT / ROWS_PER_SALT), seed=0)
-        .groupBy(F.xxhash64(key))
-        .count()
-        .where(f"count >= {2 * _PROBES_PER_SALT}")
-        .orderBy(F.desc("count"))
-        .take(_MAX_SALTED_KEYS)
-    )
-    return {key_hash: min(probes // _PROBES_PER_SALT, _MAX_SALTS) for key_hash, probes in heaviest}
+    """The hashes of the hot keys, null included, and how many salts each needs; an estimate is enough.
+
+    A hot key has rows for two salts and ``LEAST_HOT_SHARE`` of the table, so there cannot be many.
+    """
+    probes = rows.select(key).sample(min(1.0, _PROBES_PER_SALT / ROWS_PER_SALT), seed=0)
+    heavy = probes.groupBy(F.xxhash64(key)).count().where(F.col("count") >= 2 * _PROBES_PER_SALT)
+    if heavy.isEmpty():
+        return {}
+    hot = heavy.where(F.col("count") >= LEAST_HOT_SHARE * probes.count())
+    return {key_hash: seen // _PROBES_PER_SALT for key_hash, seen in hot.collect()}

@@ -35,6 +35,14 @@ def test_salted_join_equals_a_plain_join(facts, dimension, monkeypatch, how):
     assert_equal_tables(joins.salted_join(facts, dimension, "key", "id", how), facts.join(dimension, "key", how))
 
 
+def test_no_hot_key_is_left_out_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 25)
+
+    salts = joins.hot_keys(spark.range(150_000).selectExpr("id % 1500 AS key"), "key")
+
+    assert list(salts.values()) == [4] * 1500
+
+
 def test_salted_join_gives_no_task_much_more_than_its_share(spark, facts, dimension, monkeypatch, setting):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
