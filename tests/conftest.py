@@ -25,15 +25,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tables():
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tables(data_folder):
     """A folder of tables with 4,800 listings."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def tiny_tables():
+def tiny_tables(data_folder):
     """A folder of tables with 480 listings."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(data_folder / "sf0.001")
 
 
 @pytest.fixture(scope="session")
