@@ -7,9 +7,20 @@ from pyspark.sql import functions as F
 
 # Words that signal luxury, good condition and amenities. "high-end" never matches: hyphens separate words.
 KEYWORDS = {
-    "luxury": "luxury premium elegant stunning beautiful custom designer gourmet exclusive high-end".split(),
-    "condition": "new renovated updated modern fresh recent remodeled immaculate".split(),
-    "amenity": "pool spa garage fireplace patio deck garden view waterfront gated".split(),
+    "luxury": (
+        "luxury",
+        "premium",
+        "elegant",
+        "stunning",
+        "beautiful",
+        "custom",
+        "designer",
+        "gourmet",
+        "exclusive",
+        "high-end",
+    ),
+    "condition": ("new", "renovated", "updated", "modern", "fresh", "recent", "remodeled", "immaculate"),
+    "amenity": ("pool", "spa", "garage", "fireplace", "patio", "deck", "garden", "view", "waterfront", "gated"),
 }
 
 # Two English words written as one; each comes apart after its third letter.
