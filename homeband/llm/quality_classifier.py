@@ -180,7 +180,7 @@ def _feature_vectors(size: int, texts: pa.Array) -> dict[str, pa.Array]:
     lists = [pa.ListArray.from_arrays(bounds, part) for part in (slots.astype(np.int32), values)]
     fields = list(to_arrow_type(VectorUDT()))
     parts = [pa.array(part).cast(field.type) for part, field in zip(heads + lists, fields)]
-    return {"vector": pa.StructArray.from_arrays(parts, fields=fields)}
+    return {"features": pa.StructArray.from_arrays(parts, fields=fields)}
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
