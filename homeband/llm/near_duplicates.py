@@ -5,14 +5,14 @@
    their rarest pairs, so only that prefix is kept and the long lists of common lines and passages are skipped.
 3. Each list is merged against one pivot: collisions are counted, and pairs above the match threshold are confirmed on
    their full sets. That joins a group of near copies in linear work, however large it is.
-4. The exact rest. Lists whose members are all connected by now are skipped, and so are nodes that share too few
-   shingles with other groups to be linked with any. What is left is merged in tiles of bounded size.
+4. The exact rest. Lists whose members are all connected by now are skipped. The members of the others meet only where
+   they also share a shingle so rare that enough overlap is still possible, which keeps the near misses around a large
+   group away from its members. They are merged against pivots once more, and what is left in tiles of bounded size.
 
 Only the texts of nodes that reach step 3 are read a second time.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from homeband.session import staged
 
 TILE_NODES = 1024
 
+_PAIR = ("left_node", "right_node", "left_component", "right_component")
+
 
 @dataclass(frozen=True)
 class DuplicateGroups:
@@ -32,7 +34,7 @@ class DuplicateGroups:
     rows: DataFrame
 
     def membership(self) -> DataFrame:
-        """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its group) and ``kept`` (that is its own)."""
+        """``doc_id``, ``n_shingles``, ``component_id`` (its group's smallest id) and ``kept`` (that is its own)."""
         kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
         return self.rows.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
@@ -61,15 +63,17 @@ def find_duplicates(
     signed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), similarity.signature(F.col("text")).alias("s"))
     rows = staged(signed.select("doc_id", "text_key", "s.*"))
     nodes = staged(_distinct_sets(rows))
-    postings = _with_pivots(_prefixes(nodes, similarity.least_collisions))
-    posted = staged(nodes.drop("minima", "fingerprint").join(postings.select("node").distinct(), "node", "left_semi"))
-    sets = staged(_full_sets(docs, posted, similarity))
+    postings = _with_pivots(_signature_prefixes(nodes, similarity.least_collisions))
+    posted = nodes.drop("minima", "fingerprint").join(postings.select("node").distinct(), "node", "left_semi")
+    members = staged(posted.withColumn("component", F.col("node")))
+    sets = staged(_full_sets(docs, members, similarity))
 
-    components = connected_components(_confirmed(_pivot_pairs(postings, posted, similarity), sets, similarity))
-    members = staged(relabel(posted.withColumn("component", F.col("node")), "component", components))
-    remaining = _remaining_pairs(postings, members, sets, similarity, tile_nodes)
-    members = relabel(members, "component", connected_components(_confirmed(remaining, sets, similarity)))
-    return DuplicateGroups(_name_groups(rows, nodes, staged(members.drop("sketch"))))
+    members = _merged(members, _pivot_pairs(postings, members, similarity), sets, similarity)
+    rest = _with_pivots(_shingle_prefixes(_unsettled(postings, members), sets, similarity))
+    members = _merged(members, _pivot_pairs(rest, members, similarity), sets, similarity)
+    entries = _within_reach(rest, members, similarity)
+    members = _merged(members, _tile_pairs(entries, similarity, tile_nodes), sets, similarity)
+    return DuplicateGroups(_name_groups(rows, nodes, members))
 
 
 def _precedence() -> Column:
@@ -84,24 +88,54 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return named.withColumn("node", F.monotonically_increasing_id())
 
 
-def _prefixes(nodes: DataFrame, least_collisions: int) -> DataFrame:
+def _signature_prefixes(nodes: DataFrame, least_collisions: int) -> DataFrame:
     """``node`` and ``list`` for the rarest of the (coordinate, value) pairs that a node shares with any other."""
     pairs = nodes.select("node", F.posexplode("minima"))
     postings = pairs.select("node", F.expr("shiftleft(cast(pos AS bigint), 32) + col").alias("list"))
     shared = staged(postings.groupBy("list").count().where("count > 1"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "list")))["list"]
-    lists = postings.join(shared.hint("shuffle_hash"), "list").groupBy("node").agg(rarest_first.alias("lists"))
-    prefix = F.slice("lists", 1, F.greatest(F.size("lists") - least_collisions + 1, F.lit(0)))
-    return staged(lists.select("node", F.explode(prefix).alias("list")))
+    ranked = _ranked(postings.join(shared.hint("shuffle_hash"), "list"))
+    return staged(ranked.select("node", "centrality", F.explode(_prefix(F.lit(least_collisions))).alias("list")))
+
+
+def _shingle_prefixes(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Postings of the members under the rarest of the shingles that they share with other components.
+
+    Two nodes that have no rarer shingle in common overlap by the ``reach`` of their postings at most.
+    """
+    own = staged(sets.join(members, "node"))
+    uses = own.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("list"))
+    numerator, denominator = similarity.ratio
+    needed = F.expr(f"(size * {numerator}L + {denominator - 1}) DIV {denominator}")
+    listed = _ranked(uses.join(_across_components(uses), "list"), "size").select(
+        "node",
+        F.expr("centrality / size AS centrality"),
+        F.size("rarest_first").alias("shared"),
+        F.posexplode(_prefix(needed)),
+    )
+    return staged(listed.selectExpr("node", "centrality", "col AS list", "shared - pos AS reach"))
+
+
+def _ranked(counted: DataFrame, *carried: str) -> DataFrame:
+    """Each node's lists, ``rarest_first``, and a ``centrality`` that grows with the logarithms of their lengths."""
+    return counted.groupBy("node", *carried).agg(
+        F.sort_array(F.collect_list(F.struct("count", "list")))["list"].alias("rarest_first"),
+        F.sum(F.floor(F.log("count") * 1000)).alias("centrality"),
+    )
+
+
+def _prefix(needed: Column) -> Column:
+    """The lists among which lies the first of any ``needed`` lists that a node has in common with another."""
+    return F.slice("rarest_first", 1, F.greatest(F.size("rarest_first") - needed + 1, F.lit(0)).cast("int"))
 
 
 def _with_pivots(prefixes: DataFrame) -> DataFrame:
-    """The postings of lists of two or more, each with its list's ``pivot``.
+    """The postings of lists of two or more, each with its list's most central node as the ``pivot``.
 
-    A random order picks the pivots, so that the lists of one group mostly agree on them.
+    The lists of one group mostly agree on that node, and it is the likeliest to be alike with the others.
     """
-    lists = prefixes.groupBy("list").agg(F.min_by("node", F.xxhash64("node")).alias("pivot"), F.count("*").alias("n"))
-    return staged(prefixes.join(staged(lists.where("n > 1").drop("n")), "list"))
+    pivot = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
+    lists = prefixes.groupBy("list").agg(pivot, F.count("*").alias("n")).where("n > 1").drop("n")
+    return staged(prefixes.drop("centrality").join(staged(lists), "list"))
 
 
 def _full_sets(docs: DataFrame, posted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -119,8 +153,8 @@ def _collide_enough(similarity: Similarity) -> Column:
     """Whether two sketches agree in enough coordinates. Chance agreement of so few bits can only add candidates."""
     differing = F.lit(0)
     for first in range(0, similarity.coordinates // 64 * SKETCH_BITS, SKETCH_BITS):
-        planes = (F.expr(f"left_sketch[{plane}] ^ right_sketch[{plane}]") for plane in range(first, first + SKETCH_BITS))
-        differing += F.bit_count(reduce(lambda some, more: some.bitwiseOR(more), planes))
+        planes = (f"(left_sketch[{plane}] ^ right_sketch[{plane}])" for plane in range(first, first + SKETCH_BITS))
+        differing += F.bit_count(F.expr(" | ".join(planes)))
     return differing <= similarity.coordinates - similarity.least_collisions
 
 
@@ -130,58 +164,53 @@ def _reaches(overlap: Column, sizes: Column, similarity: Similarity) -> Column:
     return overlap.cast("long") * (numerator + denominator) >= sizes.cast("long") * numerator
 
 
-def _pivot_pairs(postings: DataFrame, posted: DataFrame, similarity: Similarity) -> DataFrame:
-    sketches = posted.select("node", "sketch")
-    pairs = postings.where("node <> pivot").selectExpr("node AS left_node", "pivot AS right_node").distinct()
-    sketched = pairs.join(_side(sketches, "left"), "left_node").join(_side(sketches, "right"), "right_node")
-    close = sketched.where(_collide_enough(similarity))
-    return close.selectExpr("left_node", "right_node", "left_node AS a", "right_node AS b")
+def _pivot_pairs(postings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node with those pivots of its lists that are in another component and collide with it often enough."""
+    pairs = postings.selectExpr("node AS left_node", "pivot AS right_node").where("left_node <> right_node").distinct()
+    described = pairs.join(_side(members, "left"), "left_node").join(_side(members, "right"), "right_node")
+    return described.where("left_component <> right_component").where(_collide_enough(similarity)).select(*_PAIR)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links ``(a, b)`` of the pairs of nodes that are alike by their full sets."""
+def _merged(members: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members, after joining the components of the pairs that are alike by their full sets."""
     whole = pairs.join(_side(sets, "left"), "left_node").join(_side(sets, "right"), "right_node")
     overlap = F.size(F.array_intersect("left_shingles", "right_shingles"))
-    alike = _reaches(overlap, F.size("left_shingles") + F.size("right_shingles"), similarity)
-    return whole.where(alike).select("a", "b")
-
+    alike = whole.where(_reaches(overlap, F.size("left_shingles") + F.size("right_shingles"), similarity))
+    joined = connected_components(alike.selectExpr("left_component AS a", "right_component AS b"))
+    return members if joined.isEmpty() else staged(relabel(members, "component", joined))
 
-def _remaining_pairs(
-    postings: DataFrame, members: DataFrame, sets: DataFrame, similarity: Similarity, tile_nodes: int
-) -> DataFrame:
-    """Every pair of nodes in different components that shares a list and may yet be alike."""
-    placed = staged(postings.drop("pivot").join(members.select("node", "component"), "node"))
-    unsettled = staged(placed.join(staged(_in_several_components(placed, "list")), "list", "left_semi"))
-    open_sets = staged(sets.join(unsettled.select("node", "component").distinct(), "node"))
 
-    # A node's overlap with any node of another component is at most its number of shingles that are found in one.
-    uses = open_sets.select("node", "component", F.explode("shingles").alias("shingle"))
-    foreign = uses.join(staged(_in_several_components(uses, "shingle")), "shingle", "left_semi")
-    bounded = members.join(foreign.groupBy("node").agg(F.count("*").alias("reach")), "node")
-    hopeful = bounded.where(_reaches(F.col("reach"), F.col("reach") + F.col("n_shingles"), similarity))
-    entries = hopeful.drop("doc_id", "text_key").join(unsettled.select("node", "list"), "node")
-    return _merge_in_tiles(_within_reach(staged(entries), similarity), similarity, tile_nodes)
+def _unsettled(postings: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes that share a list with a node of another component."""
+    placed = staged(postings.select("node", "list").join(members.select("node", "component"), "node"))
+    return placed.join(_across_components(placed), "list", "left_semi").select("node", "component").distinct()
 
 
-def _in_several_components(table: DataFrame, key: str) -> DataFrame:
-    spans = table.groupBy(key).agg((F.min("component") < F.max("component")).alias("several"))
-    return spans.where("several").select(key)
+def _across_components(postings: DataFrame) -> DataFrame:
+    """Each ``list`` that has members in several components, with their ``count``."""
+    several = (F.min("component") < F.max("component")).alias("several")
+    return staged(postings.groupBy("list").agg(F.count("*").alias("count"), several).where("several").drop("several"))
 
 
-def _within_reach(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries that could match the smallest set in their list. ``main`` marks its commonest component."""
+def _within_reach(postings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings that could match the smallest set in a mixed list. ``main`` marks its commonest component."""
+    entries = postings.drop("pivot").join(members.drop("doc_id", "text_key"), "node")
     groups = entries.groupBy("list", "component").agg(F.count("*").alias("n"), F.min("n_shingles").alias("smallest"))
-    commonest = F.max(F.struct("n", "component"))["component"].alias("commonest")
-    lists = staged(groups.groupBy("list").agg(F.min("smallest").alias("smallest"), commonest))
-    reaching = _reaches(F.col("reach"), F.col("n_shingles") + F.col("smallest"), similarity)
-    marked = entries.join(lists, "list").where(reaching).withColumn("main", F.col("component") == F.col("commonest"))
-    return staged(marked.drop("smallest", "commonest"))
+    lists = groups.groupBy("list").agg(
+        F.count("*").alias("components"),
+        F.min("smallest").alias("smallest"),
+        F.max(F.struct("n", "component"))["component"].alias("commonest"),
+    )
+    mixed = entries.join(staged(lists.where("components > 1")), "list")
+    reaching = mixed.where(_reaches(F.col("reach"), F.col("n_shingles") + F.col("smallest"), similarity))
+    return staged(reaching.selectExpr(*entries.columns, "component = commonest AS main"))
 
 
-def _merge_in_tiles(entries: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
+def _tile_pairs(entries: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
     """Hold each list against its entries outside the main component, a block of either at a time."""
     blocks = entries.groupBy("list").agg(
-        F.ceil(F.count("*") / tile_nodes).alias("rows"), F.ceil(F.count_if(~F.col("main")) / tile_nodes).alias("columns")
+        F.ceil(F.count("*") / tile_nodes).alias("rows"),
+        F.ceil(F.count_if(~F.col("main")) / tile_nodes).alias("columns"),
     )
     tiled = entries.join(staged(blocks.where("columns > 0")), "list")
     tile = ("list", "row", "column")
@@ -195,8 +224,7 @@ def _merge_in_tiles(entries: DataFrame, similarity: Similarity, tile_nodes: int)
     once = F.col("left_main") | (F.col("left_component") < F.col("right_component"))
     sizes = F.col("left_n_shingles") + F.col("right_n_shingles")
     possible = once & _reaches(F.least("left_reach", "right_reach"), sizes, similarity) & _collide_enough(similarity)
-    pairs = left.join(right, list(tile)).where(possible)
-    return pairs.selectExpr("left_node", "right_node", "left_component AS a", "right_component AS b").distinct()
+    return left.join(right, list(tile)).where(possible).select(*_PAIR).distinct()
 
 
 def _name_groups(rows: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -213,4 +241,5 @@ def _name_groups(rows: DataFrame, nodes: DataFrame, members: DataFrame) -> DataF
 def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     own = unused_name(docs, "listed_")
     listed = broadcast_if_small(rows.select("doc_id", "text_key").toDF(f"{own}id", f"{own}key"))
-    return docs.join(listed, F.col("doc_id").eqNullSafe(F.col(f"{own}id")) & (F.xxhash64("text") == F.col(f"{own}key")), how)
+    same_row = F.col("doc_id").eqNullSafe(F.col(f"{own}id")) & (F.xxhash64("text") == F.col(f"{own}key"))
+    return docs.join(listed, same_row, how)
