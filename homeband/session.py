@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from homeband.sources import files
+
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +24,9 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The scratch paths that were handed out in the innermost ``releasing_scratch`` block.
+_TO_RELEASE: ContextVar[list[str]] = ContextVar("to_release")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. The library also works on any session of the caller's."""
@@ -45,7 +52,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/homeband/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/homeband/{purpose}-{uuid.uuid4().hex}"
+    _TO_RELEASE.get([]).append(path)
+    return path
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """At the end of a ``with`` block, delete the scratch tables that it made, and nothing else.
+
+    Gives a function like ``staged`` for the results, which outlive the block.
+    """
+    keep, made = partial(copy_context().run, staged), []
+    entered = _TO_RELEASE.set(made)
+    try:
+        yield keep
+    finally:
+        _TO_RELEASE.reset(entered)
+        for path in made:
+            files.remove(spark, path)
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -54,10 +79,10 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def staged(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def staged(table: DataFrame) -> DataFrame:
     """``table`` written to the shared folder as Parquet and read back, for several passes over a few columns each."""
     path = scratch_path(table.sparkSession, "staged")
-    table.write.partitionBy(list(partition_by)).parquet(path)
+    table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -61,6 +61,12 @@ def publish_json(spark: SparkSession, location: str, content: Any) -> None:
     context.rename(qualified(draft), qualified(hadoop.Path(location)), options)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all that is in it."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

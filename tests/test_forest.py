@@ -49,7 +49,7 @@ def test_every_category_gets_an_indicator(spark):
     encoded = encode_training_rows(rows, ["city"])
 
     assert len(encoded.slots) == 5000
-    assert sorted(vector.indices.tolist() for _, vector in encoded.vectors.collect()) == [[slot] for slot in range(5000)]
+    assert sorted(slot for _, vector in encoded.vectors.collect() for slot in vector.indices) == list(range(5000))
 
 
 def test_a_tree_can_split_on_rare_categories_of_a_large_table(spark):

@@ -9,7 +9,7 @@ from homeband.plans.upsert import upsert_listings
 from homeband.queries.loading import UPSERT_LISTINGS_SQL
 from homeband.schema import SOURCE_NAMES
 from homeband.session import small_table
-from homeband.sources import keyed_table, outputs
+from homeband.sources import files, keyed_table, outputs
 from homeband.sources.files import MissingInputError
 from homeband.sources.keyed_table import summed_table
 from homeband.sources.listings import read_listings
@@ -86,8 +86,9 @@ def test_an_upsert_rewrites_only_its_buckets_and_their_number_follows_the_size(s
 def test_reading_an_updated_store_is_a_pruned_scan(spark, tiny_tables, tmp_path, monkeypatch, setting):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     setting("spark.sql.maxMetadataStringLength", "10000")
+    feed, listings = table_path(tiny_tables, "listing_feed"), table_path(tiny_tables, "listings")
     for _ in range(2):
-        upsert_listings(spark, table_path(tiny_tables, "listing_feed"), str(tmp_path), table_path(tiny_tables, "listings"))
+        upsert_listings(spark, feed, str(tmp_path), listings)
 
     plan = plan_of(read_listings(spark, str(tmp_path)).select("uid", "price_range"))
 
@@ -133,6 +134,22 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert named in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_block_releases_its_own_scratch_tables_only(spark):
+    def is_there(stored):
+        return files.exists(spark, stored.inputFiles()[0])
+
+    earlier = session.staged(spark.range(3))
+    with session.releasing_scratch(spark) as keep:
+        with session.releasing_scratch(spark) as keep_for_now:
+            step = session.staged(earlier)
+            interim = keep_for_now(step)
+        assert not is_there(step)
+        result = keep(interim)
+
+    assert [is_there(stored) for stored in (earlier, interim, result)] == [True, False, True]
+    assert result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

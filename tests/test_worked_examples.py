@@ -130,7 +130,8 @@ def test_csv_field_quality(run):
 
 
 def test_csv_export_losses(run):
-    rows = [listing(1, city="", latitude=nan), listing(2, city="N/A", description='"Two"\nlines'), listing(3, city=None)]
+    rows = [listing(1, city="", latitude=nan), listing(2, city="N/A", description='"Two"\nlines')]
+    rows += [listing(3, city=None)]
 
     losses = keyed(run("csv_export_losses", listings=rows), "column_name")
 
@@ -149,7 +150,8 @@ def test_unseen_categories(run):
 
 def test_feature_drift(run):
     rows = [listing(1, latitude=10.0), listing(2, latitude=14.0), listing(3, latitude=nan)]
-    feed = [revision(1, 0, 7, latitude=13.0)] * 2 + [revision(2, 167, 7, latitude=17.0), revision(3, 168, 8, latitude=inf)]
+    feed = [revision(1, 0, 7, latitude=13.0)] * 2 + [revision(2, 167, 7, latitude=17.0)]
+    feed += [revision(3, 168, 8, latitude=inf)]
 
     result = run("feature_drift", listings=rows, listing_feed=feed)
 
@@ -244,7 +246,8 @@ def test_compare_model_versions(run):
 def test_confident_mistakes(run):
     rows = [listing(uid, price_range=LOW) for uid in range(14)]
     log = [entry(uid, "a", uid, TOP, sure(0.5)) for uid in range(12)]
-    log += [entry(20, "a", 11, SECOND, sure(0.75))] * 2 + [entry(21, "a", 12, LOW, sure(1.0)), entry(22, "a", 13, TOP, None)]
+    log += [entry(20, "a", 11, SECOND, sure(0.75))] * 2
+    log += [entry(21, "a", 12, LOW, sure(1.0)), entry(22, "a", 13, TOP, None)]
 
     expected = [("a", LOW, 1, 20, 11, SECOND, 0.75)] + [("a", LOW, uid + 2, uid, uid, TOP, 0.5) for uid in range(9)]
     assert sorted(run("confident_mistakes", listings=rows, prediction_log=log).collect()) == expected
