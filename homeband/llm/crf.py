@@ -36,14 +36,14 @@ class ChainModel:
         potentials = np.zeros((*truth.shape, 3))
         potentials[:, :, OUTSIDE] = 1
 
-        model = cls(np.zeros((2, size)), np.zeros((3, 3)))
-        squares = [np.full_like(part, 1e-8) for part in (model.weights, model.transitions)]
+        parts = np.zeros((2, size)), np.zeros((3, 3))
+        model, squares = cls(*parts), [np.full_like(part, 1e-8) for part in parts]
         for _ in range(steps):
             potentials[cell] = np.exp(model.emissions(features)).T
             marginals, expected_pairs = _forward_backward(potentials, np.exp(model.transitions))
             errors = (np.eye(3)[tags] - marginals[cell]).T[BEGIN:].copy()
             pull = np.array([sum(np.bincount(template, error, size) for template in features) for error in errors])
-            for part, gradient, square in zip((model.weights, model.transitions), (pull, seen_pairs - expected_pairs), squares):
+            for part, gradient, square in zip(parts, (pull, seen_pairs - expected_pairs), squares):
                 gradient = gradient - l2 * part
                 square[:] = 0.8 * square + gradient**2
                 part += 0.4 * gradient / np.sqrt(square)

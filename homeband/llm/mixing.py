@@ -93,9 +93,9 @@ def plan_mix(
     ranges = _range_count(docs, rows * max_epochs)
     queued = lookup(entries.where("size > 0"), targets.where("target > 0"), "queue", "draw", "inner")
     schedule = _truncate(_visits(queued, max_epochs, ranges), budget, ranges)
-    last = schedule.groupBy("queue").agg(F.max(F.struct("epoch", "draw")).alias("last"))
-    marks = targets.join(last.selectExpr("queue", "last.epoch AS last_epoch", "last.draw AS last_draw"), "queue", "left")
-    return Mix(staged(marks), schedule, seed)
+    ends = schedule.groupBy("queue").agg(F.max(F.struct("epoch", "draw")).alias("last"))
+    marks = ends.selectExpr("queue", "last.epoch AS last_epoch", "last.draw AS last_draw")
+    return Mix(staged(targets.join(marks, "queue", "left")), schedule, seed)
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

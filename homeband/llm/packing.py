@@ -66,9 +66,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, evolution: Evolution =
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per sequence of packed pieces: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """A row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(parts, F.sum("length").alias("length"))
+    placed = packed.where("sequence_id IS NOT NULL")
+    sequences = placed.groupBy("sequence_id").agg(parts, F.sum("length").alias("length"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more)).alias("ids")
     return sequences.select(
         "sequence_id", "length", ids, F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")

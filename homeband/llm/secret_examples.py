@@ -9,8 +9,11 @@ from random import Random
 # Publicly documented beginnings of access tokens.
 TOKEN_PREFIXES = ("AIza", "ghp_", "github_pat_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-")
 
-SECRET_NAMES = ("api_key", "apiKey", "auth", "client_secret", "credentials", "DB_PASSWORD", "passphrase", "password",
-                "private_key", "pwd", "SECRET_KEY", "token")
+# Names under which files keep secrets, harmless identifiers and plain settings, and what stands in for a secret.
+SECRET_NAMES = (
+    "api_key", "apiKey", "auth", "client_secret", "credentials", "DB_PASSWORD",
+    "passphrase", "password", "private_key", "pwd", "SECRET_KEY", "token",
+)
 HARMLESS_NAMES = ("checksum", "commit", "etag", "id", "request_id", "revision", "sha256", "uuid")
 SETTING_NAMES = ("colour", "host", "name", "path", "port", "timeout", "title", "user", "version")
 PLACEHOLDERS = ("", "None", "null", "false", "...", "xxxx", "<redacted>", "${VALUE}", "os.environ")
@@ -72,13 +75,14 @@ def _look_alike(words: list[str], random: Random) -> tuple[str, str]:
     word, name = _word(words, random), random.choice(SECRET_NAMES)
     identifier = "-".join(_noise(random, _HEX, size, size) for size in (8, 4, 4, 4, 12))
     digest = random.choice((identifier, _noise(random, _HEX, 7, 40), _noise(random, _ALPHANUMERIC, 8, 24)))
+    phone = f"+{digits(1, 2)} ({digits(3, 3)}) {digits(3, 3)}-{digits(4, 4)}"
     choices = [
         random.choice(_ASSIGNMENTS).format(random.choice(HARMLESS_NAMES), digest),
         random.choice(_ASSIGNMENTS).format(name, random.choice(PLACEHOLDERS)),
         f"{random.choice((name, 'key', 'Basic', 'bearer'))} {random.choice(('', 'is '))}{word}",
         random.choice((identifier, digits(4, 19), f"{word.title()}{_word(words, random).title()}{digits(0, 2)}")),
         f"{word}.{digits(1, 3)}@{_word(words, random)}{digits(0, 1)}.example.org",
-        random.choice((".".join(digits(1, 3) for _ in range(4)), f"+{digits(1, 2)} ({digits(3, 3)}) {digits(3, 3)}-{digits(4, 4)}")),
+        random.choice((".".join(digits(1, 3) for _ in range(4)), phone)),
         f"https://www.example.org{random.choice(('', ':8080'))}/{word}/{digits(1, 6)}-{_word(words, random)}.html",
     ]
     return random.choice(choices), ""

@@ -94,7 +94,8 @@ def smallest_reachable(nodes, links):
 def targets(sizes, weights, budget, epochs=3):
     full = set()
     while True:
-        rest, weight = budget - sum(epochs * sizes[name] for name in full), sum(weights[name] for name in sizes.keys() - full)
+        rest = budget - sum(epochs * sizes[name] for name in full)
+        weight = sum(weights[name] for name in sizes.keys() - full)
         shares = {name: epochs * sizes[name] if name in full else rest * weights[name] / weight for name in sizes}
         if not (over := {name for name in sizes if shares[name] > epochs * sizes[name]}):
             return shares

@@ -11,8 +11,8 @@ _SYLLABLES = ("ba", "de", "fi", "go", "hu", "ka", "lé", "mi", "no", "pu", "ra",
 
 # Names that operators use for their results or along the way, and one that needs quoting.
 CLASHING = (
-    *("size", "Score", "kept", "spans", "target", "copies", "n_words", "n_tokens", "anomaly", "length", "offset"),
-    *("record", "draw", "queue", "mix_queue", "range", "whole", "node", "row", "text_key", "listed_id", "label", "a.b"),
+    "size", "Score", "kept", "spans", "target", "copies", "n_words", "n_tokens", "anomaly", "length", "offset",
+    "record", "draw", "queue", "mix_queue", "range", "whole", "node", "row", "text_key", "listed_id", "label", "a.b",
 )
 
 

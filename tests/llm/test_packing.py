@@ -66,7 +66,7 @@ def test_evolution_beats_best_fit_decreasing_where_that_is_weak(spark):
     pieces = small_table(spark, [[n] for a, b in pairs for n in (a, b, 1000 - a - b)], "length bigint")
 
     plain, evolved = (
-        count_sequences(pack_pieces(pieces, 1000, Evolution(children=children)).collect(), 1000) for children in (0, 300)
+        count_sequences(pack_pieces(pieces, 1000, Evolution(children=n)).collect(), 1000) for n in (0, 300)
     )
 
     assert 120 <= evolved <= plain - 3

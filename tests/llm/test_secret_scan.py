@@ -60,8 +60,9 @@ def test_the_tagger_adds_what_the_patterns_miss_and_goes_by_the_neighbours(spark
     frames += [f"commit = {NOISE[:20]}", "the password is long", "password = None"]
     texts = [f"{prose(5000, 1)} {frame} {prose(20, 2)}" for frame in frames]
 
-    found = [[text[span.start : span.end] for span in spans] for text, spans in zip(texts, spans_of(spark, tagger, texts))]
+    scanned = zip(texts, spans_of(spark, tagger, texts))
 
+    found = [[text[span.start : span.end] for span in spans] for text, spans in scanned]
     assert found == [[f"ghp_{NOISE}"], [NOISE], [NOISE[:14]], [], [], []]
 
 
