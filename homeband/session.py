@@ -1,13 +1,12 @@
 """Session set-up, the shared scratch folder and helpers for running Spark work."""
 
+import posixpath
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
-from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -24,8 +23,8 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The scratch paths that were handed out in the innermost ``releasing_scratch`` block.
-_TO_RELEASE: ContextVar[list[str]] = ContextVar("to_release")
+# A property of the current thread: the sub-folder for its scratch tables.
+_SCRATCH_SCOPE = "homeband.scratch"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -52,25 +51,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
-    path = f"{shared_folder(spark)}/homeband/{purpose}-{uuid.uuid4().hex}"
-    _TO_RELEASE.get([]).append(path)
-    return path
+    return _new_path(spark, spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE), purpose)
+
+
+def _new_path(spark: SparkSession, scope: str | None, purpose: str) -> str:
+    return posixpath.join(shared_folder(spark), "homeband", scope or "", f"{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def releasing_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """At the end of a ``with`` block, delete the scratch tables that it made, and nothing else.
+    """Put the scratch tables of a ``with`` block in a new folder, and delete that folder when the block ends.
 
     Gives a function like ``staged`` for the results, which outlive the block.
     """
-    keep, made = partial(copy_context().run, staged), []
-    entered = _TO_RELEASE.set(made)
+    context, folder = spark.sparkContext, _new_path(spark, None, "block")
+    outer = context.getLocalProperty(_SCRATCH_SCOPE)
+    context.setLocalProperty(_SCRATCH_SCOPE, posixpath.basename(folder))
     try:
-        yield keep
+        yield lambda table: _stored(table, _new_path(spark, outer, "staged"))
     finally:
-        _TO_RELEASE.reset(entered)
-        for path in made:
-            files.remove(spark, path)
+        context.setLocalProperty(_SCRATCH_SCOPE, outer)
+        files.remove(spark, folder)
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -81,7 +82,10 @@ def materialize(table: DataFrame) -> DataFrame:
 
 def staged(table: DataFrame) -> DataFrame:
     """``table`` written to the shared folder as Parquet and read back, for several passes over a few columns each."""
-    path = scratch_path(table.sparkSession, "staged")
+    return _stored(table, scratch_path(table.sparkSession, "staged"))
+
+
+def _stored(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
