@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeband.operators.joins import fits_broadcast
+from homeband.session import releasing_scratch, staged
 
 
 def unused_name(table: DataFrame, stem: str) -> str:
@@ -30,10 +31,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def bounded_sample(table: DataFrame, rows: int, key: Sequence[str], seed: int) -> DataFrame:
     """One row for each of at most ``rows`` random values of ``key``: the same ones, however the table is stored.
 
-    Only hashes are ranked, so wide rows are not moved unless they are drawn.
+    Only the lowest hashes are ranked, so nothing is shuffled but about twice as many of them, and the rows drawn.
     """
     draw, name = F.xxhash64(F.lit(seed), *key), unused_name(table, "draw")
-    last = table.select(draw.alias(name)).distinct().orderBy(name).limit(rows).agg(F.max(name)).first()[0]
+    with releasing_scratch(table.sparkSession):
+        draws = staged(table.select(draw.alias(name)))
+        share = (2 * rows + 100) / max(draws.agg(F.approx_count_distinct(name)).first()[0], 1)
+        lowest = draws.where(F.col(name) / 2.0**64 + 0.5 <= share).distinct().orderBy(name).limit(rows)
+        last = lowest.agg(F.max(name)).first()[0]
     return table.withColumn(name, draw).where(F.col(name) <= F.lit(last)).dropDuplicates([name]).drop(name)
 
 
