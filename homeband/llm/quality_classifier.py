@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from homeband.llm.batches import Tokens, hashes, map_texts, scramble
 from homeband.llm.frames import bounded_sample, with_fields
 from homeband.llm.text_statistics import per_word, text_statistics
-from homeband.session import staged
+from homeband.session import releasing_scratch, staged
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
 
@@ -166,10 +166,11 @@ def hashed_features(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray,
 def _fit_scorer(examples: DataFrame, features: int) -> LogisticRegressionModel:
     """A text counts as good by its chance ``good``, and as bad by the rest. The lasso keeps rare words out."""
     hashed = map_texts(F.col("text"), partial(_feature_vectors, features), StructType().add("features", VectorUDT()))
-    rows = staged(with_fields(examples, hashed).select("features", "good"))
-    soft = rows.select("features", F.posexplode(F.array(1 - F.col("good"), "good")).alias("label", "weight"))
     learner = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-3, elasticNetParam=1, maxIter=30)
-    return learner.fit(soft.where("weight > 1e-4"))
+    with releasing_scratch(examples.sparkSession):
+        rows = staged(with_fields(examples, hashed).select("features", "good"))
+        soft = rows.select("features", F.posexplode(F.array(1 - F.col("good"), "good")).alias("label", "weight"))
+        return learner.fit(soft.where("weight > 1e-4"))
 
 
 def _feature_vectors(size: int, texts: pa.Array) -> dict[str, pa.Array]:

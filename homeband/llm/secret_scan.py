@@ -20,6 +20,7 @@ from homeband.llm.batches import Tokens, bounds_of, map_texts, matches, run_sums
 from homeband.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel
 from homeband.llm.frames import bounded_sample, unused_name, with_fields
 from homeband.llm.spans import masked
+from homeband.session import releasing_scratch, staged
 
 # A match counts if its last group, or without groups the whole of it, has so many characters.
 BASE_PATTERNS = {
@@ -44,6 +45,7 @@ _CHURN_STEPS = (1, 2, 3, 5, 9)
 _TEMPLATE_SIZE = 1024
 _TEMPLATES = 12
 _PASSAGE_WORDS = 12
+_EXAMPLE_SCHEMA = "made array<struct<text: string, secrets: array<struct<start: int, end: int>>>>"
 _SPAN_SCHEMA = "spans array<struct<kind: string, start: int, end: int, base: boolean>>"
 
 
@@ -74,11 +76,13 @@ class SecretTagger:
 
         A small corpus is used several times over, and an empty one is made up for by random words.
         """
-        sample = bounded_sample(docs.select("text").where("text IS NOT NULL"), examples, ["text"], seed)
-        sample = sample.union(docs.sparkSession.range(1, numPartitions=1).select(F.lit("")))
-        planted = partial(_plant_examples, max(1, examples // sample.count()), seed)
-        schema = "made array<struct<text: string, secrets: array<struct<start: int, end: int>>>>"
-        return cls.fit(with_fields(sample, map_texts(F.col("text"), planted, schema)).select(F.inline("made")), examples, seed)
+        spark = docs.sparkSession
+        with releasing_scratch(spark):
+            drawn = bounded_sample(docs.select("text").where("text IS NOT NULL"), examples, ["text"], seed)
+            sample = staged(drawn.union(spark.range(1, numPartitions=1).select(F.lit(""))))
+            plant = partial(_plant_examples, max(1, examples // sample.count()), seed)
+            planted = map_texts(F.col("text"), plant, _EXAMPLE_SCHEMA)
+            return cls.fit(staged(with_fields(sample, planted).select(F.inline("made"))), examples, seed)
 
     def tag(self, texts: pa.Array) -> list[tuple[int, int, int]]:
         """The text number, start and end of each run of secret tokens on the Viterbi path."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from homeband.llm.batches import Tokens, map_texts, slices
 from homeband.llm.folding import Folding
 from homeband.llm.frames import bounded_sample, broadcast_if_small, known_labels, with_fields
-from homeband.session import staged
+from homeband.session import releasing_scratch, staged
 
 # Everyday phrases in which a word that can be an insult is harmless.
 EXCEPTIONS = (
@@ -76,16 +76,17 @@ class ToxicityModel:
         Null ids and null or contradictory labels teach nothing, and copies of a text count once. Unless both labels
         occur, as with empty tables, the lexicon is empty and no text is toxic.
         """
-        chosen = staged(bounded_sample(known_labels(labels, "toxic"), max_labelled, ["doc_id"], seed))
-        texts = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id").select("label", "text").distinct()
         fold = Folding.standard()
         folded = map_texts(F.col("text"), partial(_fold_texts, fold), "folded string, n_words bigint")
-        examples = staged(with_fields(texts, folded).drop("text"))
-        words = dict(examples.groupBy("label").sum("n_words").collect())
-        if not (words.get(0) and words.get(1)):
-            return cls({}, exceptions)
-        candidates = _telling_terms(examples, words[1] / (words[0] + words[1]), max_entries)
-        return cls(_needed_terms(examples.where("label = 1"), candidates, fold), exceptions)._calibrated(examples)
+        with releasing_scratch(docs.sparkSession):
+            chosen = staged(bounded_sample(known_labels(labels, "toxic"), max_labelled, ["doc_id"], seed))
+            texts = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id").drop("doc_id")
+            examples = staged(with_fields(texts.distinct(), folded).drop("text"))
+            words = dict(examples.groupBy("label").sum("n_words").collect())
+            if not (words.get(0) and words.get(1)):
+                return cls({}, exceptions)
+            candidates = _telling_terms(examples, words[1] / (words[0] + words[1]), max_entries)
+            return cls(_needed_terms(examples.where("label = 1"), candidates, fold), exceptions)._calibrated(examples)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with its ``score`` from 0 to 1, ``predicted``, its ``density`` and the ``terms`` that matched.
@@ -218,7 +219,7 @@ def _needed_terms(toxic: DataFrame, candidates: Sequence[Row], fold: Folding) ->
     # Among terms of equal merit, the longest pattern claims the least.
     ranked = {_pattern(fold, row.term): (row.merit, len(_pattern(fold, row.term)), row.term) for row in candidates}
     best = map_texts(F.col("folded"), partial(_best_terms, _automaton(ranked)), "terms array<string>")
-    needed = {row.term for row in with_fields(toxic, best).select(F.explode("terms").alias("term")).distinct().collect()}
+    needed = {term for (term,) in with_fields(toxic, best).select(F.explode("terms")).distinct().collect()}
     return {row.term: row.weight for row in candidates if row.term in needed}
 
 
