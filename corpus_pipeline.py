@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 give the columns of the documents, extra ones included, and an empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from homeband.llm.quality_rules import QualityRules
 from homeband.llm.queries import SEQUENCE_TOKENIZER, SOURCE_WEIGHTS
 from homeband.llm.tables import load, tokenizer_path
 from homeband.llm.text_statistics import text_statistics
-from homeband.session import staged
+from homeband.session import build_session, releasing_scratch, staged
+from homeband.sources.outputs import replacing
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +26,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     measured = staged(text_statistics(docs.select("doc_id", "text")).drop("text"))
     rules = QualityRules.fit(measured, load(spark, sf_dir, "labels"))
-    return rules.judge(text_statistics(docs.select("text", F.struct("*").alias("whole")))).where("kept").select("whole.*")
+    rows = docs.select("text", F.struct("*").alias("whole"))
+    return rules.judge(text_statistics(rows)).where("kept").select("whole.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +72,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written to the shared folder and read back. A stage's own scratch tables go when it ends, and the
+    results in between when the last stage has.
+    """
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last_stage) = STAGES
+    with releasing_scratch(spark) as keep:
+        for _, stage in cleaning:
+            with releasing_scratch(spark) as hand_on:
+                docs = hand_on(stage(spark, docs, sf_dir))
+        return keep(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Store the packed ``sequences`` of a folder's documents."""
+    parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus.")
+    parser.add_argument("--tables", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True)
+    options, spark = parser.parse_args(), build_session()
+    with releasing_scratch(spark), replacing(spark, options.output) as output:
+        output.write("sequences", packing.assemble_sequences(run(spark, options.tables)))
+
+
+if __name__ == "__main__":
+    main()
