@@ -3,13 +3,16 @@
 1. Documents with the same shingle set become one node, so exact copies cost nothing further.
 2. Nodes are posted under their (coordinate, value) pairs. Two signatures that collide often enough must share one of
    their rarest pairs, so only that prefix is kept and the long lists of common lines and passages are skipped.
-3. Each list is merged against one pivot: collisions are counted, and pairs above the match threshold are confirmed on
-   their full sets. That joins a group of near copies in linear work, however large it is.
-4. The exact rest. Lists whose members are all connected by now are skipped. The members of the others meet only where
-   they also share a shingle so rare that enough overlap is still possible, which keeps the near misses around a large
-   group away from its members. They are merged against pivots once more, and what is left in tiles of bounded size.
-
-Only the texts of nodes that reach step 3 are read a second time.
+3. Collisions are counted within the lists. Only the nodes that reach the match threshold with some other, or whose
+   lists are too long to tell, have their texts read a second time.
+4. Each list is merged against one pivot, and pairs above the match threshold are confirmed on their full sets. That
+   joins a group of near copies in linear work, however large it is.
+5. The exact rest. Lists and pairs that are connected by now are skipped. Nodes that still collide across components
+   meet only where they also share a shingle so rare that enough overlap is possible, which keeps the near misses around
+   a large group away from its members. They are merged against pivots once more, and then in tiles of bounded size.
+
+Aggregates on lists are partial within each task, and they are stored before they are joined back, which lets adaptive
+execution split the join of a hot list or pivot.
 """
 
 from dataclasses import dataclass
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from homeband.llm.components import connected_components, relabel
 from homeband.llm.frames import broadcast_if_small, unused_name
 from homeband.llm.shingles import SKETCH_BITS, Similarity
-from homeband.session import staged
+from homeband.session import releasing_scratch, staged
 
 TILE_NODES = 1024
 
@@ -61,19 +64,21 @@ def find_duplicates(
     are ignored. An empty table has no groups.
     """
     signed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), similarity.signature(F.col("text")).alias("s"))
-    rows = staged(signed.select("doc_id", "text_key", "s.*"))
-    nodes = staged(_distinct_sets(rows))
-    postings = _with_pivots(_signature_prefixes(nodes, similarity.least_collisions))
-    posted = nodes.drop("minima", "fingerprint").join(postings.select("node").distinct(), "node", "left_semi")
-    members = staged(posted.withColumn("component", F.col("node")))
-    sets = staged(_full_sets(docs, members, similarity))
-
-    members = _merged(members, _pivot_pairs(postings, members, similarity), sets, similarity)
-    rest = _with_pivots(_shingle_prefixes(_unsettled(postings, members), sets, similarity))
-    members = _merged(members, _pivot_pairs(rest, members, similarity), sets, similarity)
-    entries = _within_reach(rest, members, similarity)
-    members = _merged(members, _tile_pairs(entries, similarity, tile_nodes), sets, similarity)
-    return DuplicateGroups(_name_groups(rows, nodes, members))
+    with releasing_scratch(docs.sparkSession) as keep:
+        rows = staged(signed.select("doc_id", "text_key", "s.*"))
+        nodes = staged(_distinct_sets(rows))
+        prefixes = _signature_prefixes(nodes, similarity.least_collisions)
+        apart = nodes.drop("minima", "fingerprint").withColumn("component", F.col("node"))
+        members = _colliding(prefixes, apart, similarity, tile_nodes)
+        postings = staged(prefixes.join(members, "node", "left_semi"))
+        sets = staged(_full_sets(docs, members, similarity))
+        members = _merged(members, _pivot_pairs(postings, members, similarity), sets, similarity)
+
+        rest = _shingle_prefixes(_colliding(postings, members, similarity, tile_nodes), sets, similarity)
+        members = _merged(members, _pivot_pairs(rest, members, similarity), sets, similarity)
+        entries = _within_reach(rest, members, similarity)
+        members = _merged(members, _tile_pairs(entries, similarity, tile_nodes), sets, similarity)
+        return DuplicateGroups(keep(_name_groups(rows, nodes, members)))
 
 
 def _precedence() -> Column:
@@ -93,7 +98,7 @@ def _signature_prefixes(nodes: DataFrame, least_collisions: int) -> DataFrame:
     pairs = nodes.select("node", F.posexplode("minima"))
     postings = pairs.select("node", F.expr("shiftleft(cast(pos AS bigint), 32) + col").alias("list"))
     shared = staged(postings.groupBy("list").count().where("count > 1"))
-    ranked = _ranked(postings.join(shared.hint("shuffle_hash"), "list"))
+    ranked = _ranked(postings.join(shared, "list"))
     return staged(ranked.select("node", "centrality", F.explode(_prefix(F.lit(least_collisions))).alias("list")))
 
 
@@ -102,7 +107,7 @@ def _shingle_prefixes(members: DataFrame, sets: DataFrame, similarity: Similarit
 
     Two nodes that have no rarer shingle in common overlap by the ``reach`` of their postings at most.
     """
-    own = staged(sets.join(members, "node"))
+    own = staged(sets.join(members.select("node", "component"), "node"))
     uses = own.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("list"))
     numerator, denominator = similarity.ratio
     needed = F.expr(f"(size * {numerator}L + {denominator - 1}) DIV {denominator}")
@@ -128,16 +133,6 @@ def _prefix(needed: Column) -> Column:
     return F.slice("rarest_first", 1, F.greatest(F.size("rarest_first") - needed + 1, F.lit(0)).cast("int"))
 
 
-def _with_pivots(prefixes: DataFrame) -> DataFrame:
-    """The postings of lists of two or more, each with its list's most central node as the ``pivot``.
-
-    The lists of one group mostly agree on that node, and it is the likeliest to be alike with the others.
-    """
-    pivot = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
-    lists = prefixes.groupBy("list").agg(pivot, F.count("*").alias("n")).where("n > 1").drop("n")
-    return staged(prefixes.drop("centrality").join(staged(lists), "list"))
-
-
 def _full_sets(docs: DataFrame, posted: DataFrame, similarity: Similarity) -> DataFrame:
     wanted = broadcast_if_small(posted.selectExpr("node", "doc_id AS wanted_id", "text_key"))
     same_row = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("text_key"))
@@ -165,8 +160,15 @@ def _reaches(overlap: Column, sizes: Column, similarity: Similarity) -> Column:
 
 
 def _pivot_pairs(postings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node with those pivots of its lists that are in another component and collide with it often enough."""
-    pairs = postings.selectExpr("node AS left_node", "pivot AS right_node").where("left_node <> right_node").distinct()
+    """Each node with those pivots of its lists that are in another component and collide with it often enough.
+
+    A list's pivot is its most central node: the likeliest to be alike with the others, and mostly one for all the
+    lists of a group.
+    """
+    pivot = F.max(F.struct("centrality", "node"))["node"].alias("right_node")
+    pivots = staged(postings.groupBy("list").agg(pivot, F.count("*").alias("n")).where("n > 1").drop("n"))
+    paired = postings.join(pivots, "list").selectExpr("node AS left_node", "right_node")
+    pairs = paired.where("left_node <> right_node").distinct()
     described = pairs.join(_side(members, "left"), "left_node").join(_side(members, "right"), "right_node")
     return described.where("left_component <> right_component").where(_collide_enough(similarity)).select(*_PAIR)
 
@@ -180,10 +182,19 @@ def _merged(members: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: S
     return members if joined.isEmpty() else staged(relabel(members, "component", joined))
 
 
-def _unsettled(postings: DataFrame, members: DataFrame) -> DataFrame:
-    """The nodes that share a list with a node of another component."""
-    placed = staged(postings.select("node", "list").join(members.select("node", "component"), "node"))
-    return placed.join(_across_components(placed), "list", "left_semi").select("node", "component").distinct()
+def _colliding(postings: DataFrame, members: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
+    """The members that collide often enough with a node of another component in one of their lists.
+
+    The search for such a node ends at the first, and no pairs are formed. A list that is longer than a tile is not
+    searched: all its members count, and the later steps sort them out.
+    """
+    placed = postings.select("node", "list").join(members.select("node", "component", "sketch"), "node")
+    mixed = staged(placed.join(_across_components(placed), "list"))
+    left, right = (_side(mixed.where(F.col("count") <= tile_nodes), side) for side in ("left", "right"))
+    meeting = F.expr("left_list = right_list AND left_component <> right_component") & _collide_enough(similarity)
+    unsearched = mixed.where(F.col("count") > tile_nodes).select("node")
+    found = unsearched.union(left.join(right, meeting, "left_semi").select("left_node"))
+    return staged(members.join(found.distinct(), "node", "left_semi"))
 
 
 def _across_components(postings: DataFrame) -> DataFrame:
@@ -194,7 +205,7 @@ def _across_components(postings: DataFrame) -> DataFrame:
 
 def _within_reach(postings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The postings that could match the smallest set in a mixed list. ``main`` marks its commonest component."""
-    entries = postings.drop("pivot").join(members.drop("doc_id", "text_key"), "node")
+    entries = postings.join(members.drop("doc_id", "text_key"), "node")
     groups = entries.groupBy("list", "component").agg(F.count("*").alias("n"), F.min("n_shingles").alias("smallest"))
     lists = groups.groupBy("list").agg(
         F.count("*").alias("components"),
