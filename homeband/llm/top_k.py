@@ -1,6 +1,6 @@
 """Exact largest inner products by norm-bucketed retrieval (Teflioudi, Gemulla and Mykytiuk, 2015).
 
-Candidates are range-partitioned by length into bands, and queries are cut into blocks; both have a bounded size.
+Candidates are cut into bands at quantiles of their length, and queries into blocks; both have a bounded size.
 Every block first searches the longest band, which gives each query a score to beat. A query then travels only to the
 bands whose vectors are long enough to reach that score. Within a band, each bucket turns the score into a local
 cosine threshold and prunes by coordinates where that is high and by length where it is not. Whatever survives is
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,18 +52,14 @@ def largest_products(queries: DataFrame, candidates: DataFrame, k: int, block_ce
     blocks = _pieces_of(asked, block_cells)
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
 
-    usable = _usable(candidates)
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    band_count = max(_pieces_of(usable, block_cells), math.ceil(cores / blocks))
-    # The row number lets a range boundary fall between copies of one vector.
-    numbered = staged(usable.withColumns({"length": _length(), "row": F.monotonically_increasing_id()}))
-    banded = staged(numbered.repartitionByRange(band_count, F.desc("length"), "row").withColumn("band", F.spark_partition_id()))
+    banded = _in_bands(_usable(candidates), block_cells, math.ceil(cores / blocks))
     longest = sorted(banded.groupBy("band").agg(F.max("length")).collect())
     bands, tops = [band for band, _ in longest], [top for _, top in longest]
 
     def search(routed: DataFrame, searched: DataFrame) -> DataFrame:
         copies = searched.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))))
-        tiles = routed.groupBy("block", "band").cogroup(copies.drop("row", "length").groupBy("block", "band"))
+        tiles = routed.groupBy("block", "band").cogroup(copies.drop("length").groupBy("block", "band"))
         return tiles.applyInArrow(lambda block, band: _search_tile(block, band, k), _HIT_SCHEMA)
 
     first_band = F.lit(bands[0] if bands else 0)
@@ -94,6 +91,21 @@ def _pieces_of(vectors: DataFrame, cells: int) -> int:
     return max(1, math.ceil(rows * max(width or 0, 1) / cells))
 
 
+def _in_bands(vectors: DataFrame, cells: int, fewest: int) -> DataFrame:
+    """The vectors with their ``length`` and ``band``, from 0 for the longest.
+
+    A trace of noise lets a border fall between vectors of one length, however many there are.
+    """
+    noise = F.xxhash64(F.monotonically_increasing_id()) / 2.0**63 * _ROUNDING
+    ordered = staged(vectors.withColumn("length", _length()).withColumn("place", -(F.col("length") + 1) * (1 + noise)))
+    count = max(_pieces_of(ordered, cells), fewest)
+    borders = ordered.approxQuantile("place", [band / count for band in range(count)], 0.1 / count)[1:]
+    if not borders:
+        return ordered.drop("place").withColumn("band", F.lit(0))
+    cutter = Bucketizer(splits=[-math.inf, *sorted(set(borders)), math.inf], inputCol="place", outputCol="band")
+    return cutter.transform(ordered).drop("place").withColumn("band", F.col("band").cast("int"))
+
+
 def _matrices(*columns: pa.ChunkedArray) -> Iterator[np.ndarray]:
     """The vectors of each column as rows of one common width."""
     lists = [column.combine_chunks() for column in columns]
@@ -124,13 +136,15 @@ def _chunks(rows: np.ndarray, size: int) -> list[np.ndarray]:
 
 def _best_of(buckets: list["Bucket"], ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
     """Go through the buckets from long to short, raising each query's floor to its ``k``-th score so far."""
-    best = np.zeros((3, 0), np.int64)
+    best, last_ids = np.zeros((3, 0), np.int64), np.full(len(ids), np.iinfo(np.int64).max)
     for bucket in buckets:
-        hits = bucket.reaching(queries, floors)
-        best = np.hstack([best, hits[:, ids[hits[0]] != hits[1]]])
+        query, found, score = hits = bucket.reaching(queries, floors)
+        better = (score > floors[query]) | (found <= last_ids[query])
+        best = np.hstack([best, hits[:, better & (found != ids[query])]])
         best = best[:, np.lexsort((best[1], -best[2], best[0]))]
         place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
-        floors[best[0, place == k - 1]] = best[2, place == k - 1]
+        full = best[0, place == k - 1]
+        last_ids[full], floors[full] = best[1:, place == k - 1]
         best = best[:, place < k]
     return np.stack([ids[best[0]], best[1], best[2]])
 
@@ -160,7 +174,8 @@ class Bucket:
                 columns = prune(queries[rows] / np.maximum(lengths[rows, None], 1), cosines[rows])
                 products = self._products(queries[rows], columns, ceilings.max())
                 query, column = np.nonzero(products >= floors[rows, None])
-                found.append(np.stack([rows[query], self.ids[columns[column]], products[query, column].astype(np.int64)]))
+                scores = products[query, column].astype(np.int64)
+                found.append(np.stack([rows[query], self.ids[columns[column]], scores]))
         return np.hstack(found)
 
     def _by_length(self, _: np.ndarray, cosines: np.ndarray) -> np.ndarray:
