@@ -40,8 +40,8 @@ STEM_LENGTHS = range(3, 9)
 SMOOTHING_WORDS = 100
 
 _LEAST_EVIDENCE = 15.0
-_LEAST_WEIGHT = 0.5
-_LEAST_MERIT_SHARE = 0.25
+_LEAST_WEIGHT = 0.3
+_LEAST_MERIT_SHARE = 0.1
 _TERMS_PER_TEXT = 5
 _MASS_UNITS = 1_000_000
 _DENSITY_STEPS = 2000
