@@ -26,7 +26,7 @@ from homeband.session import releasing_scratch, staged
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
 
-_EM_ROUNDS = 200
+_EM_STEPS = 200
 _EM_TOLERANCE = 1e-9
 _PSEUDO_COUNT = 1.0
 _SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{Lm}\pM]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\pN+", "9"))
@@ -61,7 +61,7 @@ class LabelModel:
         """Run expectation-maximisation on distinct rows of votes and their counts, starting from the majority vote."""
         cast = np.eye(3)[patterns]
         good = _sigmoid(2.0 * (cast[:, :, GOOD] - cast[:, :, BAD]).sum(axis=1))
-        for _ in range(_EM_ROUNDS):
+        for _ in range(_EM_STEPS):
             mass = np.stack([1 - good, good]) * counts
             prior, votes = mass.sum(axis=1) + _PSEUDO_COUNT, np.einsum("tp,plv->ltv", mass, cast) + _PSEUDO_COUNT
             model = cls(prior / prior.sum(), votes / votes.sum(axis=2, keepdims=True))

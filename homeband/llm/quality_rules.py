@@ -46,12 +46,12 @@ class QualityRules:
     ) -> "QualityRules":
         """Fit on the rows that pass the fixed rules, and calibrate on all those with a ``quality`` in ``labels``.
 
-        ``measured`` is read several times. Repeated rows count once in the forest. Null ids and null or contradictory
-        labels calibrate nothing. Unless both labels occur, as with an empty table, the threshold is
-        ``UNCALIBRATED_THRESHOLD``, or higher if that would reject a document labelled good.
+        ``measured`` is read several times. Copies of a text count once in the forest, so junk does not become ordinary
+        by being copied. Null ids and null or contradictory labels calibrate nothing. Unless both labels occur, as with
+        an empty table, the threshold is ``UNCALIBRATED_THRESHOLD``, or higher if that would reject a good document.
         """
-        points = measured.where(~_fails_fixed_rules()).select("doc_id", _point().alias("point"))
-        forest = IsolationForest.fit(points, ["doc_id", "point"], trees, seed=seed)
+        points = measured.where(~_fails_fixed_rules()).select("doc_id", "text_hash", _point().alias("point"))
+        forest = IsolationForest.fit(points, ["text_hash"], trees, seed=seed)
         counts = np.zeros((2, _SCORE_STEPS + 1), np.int64)
         if labels is not None:
             labelled = points.join(staged(known_labels(labels, "quality")), "doc_id")

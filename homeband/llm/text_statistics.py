@@ -33,14 +33,14 @@ _CLUTTER = r"[!?#*$%&|<>~^=_]{2}"
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Every row with the ``STATISTICS`` of its whole text, which replace columns of the same names.
+    """Every row with the ``STATISTICS`` and the ``text_hash`` of its whole text, in place of columns so named.
 
     ``word_chars`` counts the code points in words. ``n_lines`` counts the lines that have a word, and ``n_dup_lines``
     those equal to an earlier one. ``n_repeat_words`` counts the words in five-word windows that the text has twice or
     more, and ``n_echoes`` those that repeat the word before. All are 0 for a null or empty text.
     """
     schema = ", ".join(f"{name} bigint" for name in STATISTICS)
-    return with_fields(docs, map_texts(F.col("text"), measure_texts, schema))
+    return with_fields(docs.withColumn("text_hash", F.xxhash64("text")), map_texts(F.col("text"), measure_texts, schema))
 
 
 def per_word(statistic: str) -> Column:
