@@ -1,4 +1,4 @@
-"""Running NumPy over the texts of a task, a few megabytes at a time."""
+"""Running NumPy over the texts of a task, a slice at a time."""
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -8,16 +8,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-_SLICE_BYTES = 2 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+_SLICE_BYTES = 512 << 10
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python a few megabytes at a time, unless the session sets a limit of its own.
+
+    Spark's default lets a batch of documents reach 64 MB, of which a task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
 
 
 def map_texts(text: Column, compute: Callable[[pa.Array], Mapping], schema: str | StructType) -> Column:
     """A struct column from ``compute``, which gets whole texts (null as empty) and gives an array per field."""
+    limit_batches(SparkSession.active())
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = list(to_arrow_type(struct))
 
@@ -34,7 +46,7 @@ def map_texts(text: Column, compute: Callable[[pa.Array], Mapping], schema: str
 
 
 def slices(texts: pa.Array) -> list[slice]:
-    """Consecutive rows that hold a few megabytes of text. No text is cut, so a longer one makes its slice longer."""
+    """Consecutive rows whose texts fit a processor cache. No text is cut, so a longer one makes its slice longer."""
     filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
     return [slice(start, stop) for start, stop in pairwise(cuts) if stop > start]

@@ -13,7 +13,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeband.llm.batches import bounds_of, matches, slices
+from homeband.llm.batches import bounds_of, limit_batches, matches, slices
 
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -75,6 +75,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, separ
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1.")
+    limit_batches(docs.sparkSession)
     tokenizer = TokenizerFile.read(tokenizer_path)
     end = np.array([separator], ID_TYPE)
 
