@@ -62,13 +62,14 @@ class IsolationForest:
 
     def anomaly(self, points: np.ndarray) -> np.ndarray:
         """The anomaly of each row of a matrix. A forest that saw no rows gives 0.5."""
-        rows, lengths = np.arange(len(points)), []
-        for feature, cut, path in zip(self.feature, self.cut, self.path):
-            node = np.zeros(len(points), np.int64)
-            for _ in range(len(cut).bit_length()):
-                node = 2 * node + 1 + (points[rows, feature[node]] > cut[node])
-            lengths.append(path[node - len(cut)])
-        return 2.0 ** -np.mean(lengths or [np.ones(len(points))], axis=0)
+        if not len(self.cut):
+            return np.full(len(points), 0.5)
+        trees, inner = self.cut.shape
+        row, tree = np.ogrid[: len(points), :trees]
+        node = np.zeros((len(points), trees), np.int64)
+        for _ in range(inner.bit_length()):
+            node = 2 * node + 1 + (points[row, self.feature[tree, node]] > self.cut[tree, node])
+        return 2.0 ** -self.path[tree, node - inner].mean(axis=1)
 
 
 def expected_path(rows: int) -> float:

@@ -3,16 +3,19 @@
 Fitting works on the statistics alone, and judging is a plain pass over the rows, so texts are never shuffled.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeband.llm.batches import map_texts
 from homeband.llm.frames import known_labels
 from homeband.llm.isolation_forest import IsolationForest
-from homeband.llm.text_statistics import per_word
-from homeband.session import staged
+from homeband.llm.text_statistics import SMOOTHING_WORDS, measure_texts
+from homeband.session import releasing_scratch, staged
 
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -34,7 +37,7 @@ _FOREST_STATISTICS = (
 class QualityRules:
     """A fitted ``forest`` and the anomaly from which a document is rejected.
 
-    Both methods take rows with the columns that ``text_statistics`` adds for whole texts of any length.
+    ``fit`` and ``judge`` take rows with the columns that ``text_statistics`` adds for whole texts of any length.
     """
 
     forest: IsolationForest
@@ -50,14 +53,16 @@ class QualityRules:
         by being copied. Null ids and null or contradictory labels calibrate nothing. Unless both labels occur, as with
         an empty table, the threshold is ``UNCALIBRATED_THRESHOLD``, or higher if that would reject a good document.
         """
-        points = measured.where(~_fails_fixed_rules()).select("doc_id", "text_hash", _point().alias("point"))
+        point = F.array(*_shares(measured, F.least)).alias("point")
+        points = measured.where(~_fails_fixed_rules(measured)).select("doc_id", "text_hash", point)
         forest = IsolationForest.fit(points, ["text_hash"], trees, seed=seed)
         counts = np.zeros((2, _SCORE_STEPS + 1), np.int64)
         if labels is not None:
-            labelled = points.join(staged(known_labels(labels, "quality")), "doc_id")
-            steps = labelled.select("label", F.floor(forest.score(F.col("point")) * _SCORE_STEPS).alias("step"))
-            for label, step, count in steps.groupBy("label", "step").count().collect():
-                counts[label, step] = count
+            with releasing_scratch(measured.sparkSession):
+                labelled = points.join(staged(known_labels(labels, "quality")), "doc_id")
+                steps = labelled.select("label", F.floor(forest.score(F.col("point")) * _SCORE_STEPS).alias("step"))
+                for label, step, count in steps.groupBy("label", "step").count().collect():
+                    counts[label, step] = count
         return cls(forest, calibrated_threshold(bad=counts[0], good=counts[1]))
 
     def judge(self, measured: DataFrame) -> DataFrame:
@@ -66,9 +71,19 @@ class QualityRules:
         Null, empty and short texts fail the fixed rules. A tie with the threshold is rejected. Rows are handled one by
         one, so repeated rows get equal verdicts and other columns, null or not, pass through.
         """
-        scored = measured.withColumns({"base_failed": _fails_fixed_rules(), "anomaly": self.forest.score(_point())})
+        anomaly = self.forest.score(F.array(*_shares(measured, F.least)))
+        scored = measured.withColumns({"base_failed": _fails_fixed_rules(measured), "anomaly": anomaly})
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < self.threshold))
 
+    def survivors(self, docs: DataFrame) -> DataFrame:
+        """The documents that ``judge`` would keep, unchanged. They are measured and judged in a single step."""
+        return docs.where(map_texts(F.col("text"), self._judge_texts, "kept boolean").kept)
+
+    def _judge_texts(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        measured = measure_texts(texts)
+        anomaly = self.forest.anomaly(np.column_stack(_shares(measured, np.minimum)))
+        return {"kept": ~_fails_fixed_rules(measured) & (anomaly < self.threshold)}
+
 
 def calibrated_threshold(bad: np.ndarray, good: np.ndarray) -> float:
     """The middle one of the thresholds with the fewest mistakes, from counts per equal step of anomaly from 0 to 1."""
@@ -80,11 +95,12 @@ def calibrated_threshold(bad: np.ndarray, good: np.ndarray) -> float:
     return (int(best[len(best) // 2]) + 1) / steps
 
 
-def _fails_fixed_rules() -> Column:
-    words = F.col("n_words")
-    return (words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words)
+def _fails_fixed_rules(measured: DataFrame | Mapping[str, np.ndarray]) -> Column | np.ndarray:
+    words = measured["n_words"]
+    return (words < LEAST_WORDS) | (100 * measured["n_repeat_words"] > MOST_REPEATED_PERCENT * words)
 
 
-def _point() -> Column:
-    """Shares of what clean text has little of. Length is left out: a very long text is rare, but no worse."""
-    return F.array(*(F.least(per_word(name), F.lit(1.0)) for name in _FOREST_STATISTICS))
+def _shares(measured: DataFrame | Mapping[str, np.ndarray], least: Callable) -> list:
+    """What clean text has little of, per word and up to 1. Length is left out: a long text is rare, but no worse."""
+    words = measured["n_words"] + SMOOTHING_WORDS
+    return [least(measured[name], words) / words for name in _FOREST_STATISTICS]

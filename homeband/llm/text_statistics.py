@@ -26,7 +26,7 @@ STATISTICS = (
 )
 
 # Words that a text is taken to have on top of its own, so that a few odd ones in a short text count for little.
-_SMOOTHING_WORDS = 20
+SMOOTHING_WORDS = 20
 
 # Two marks in a row that running text does not put together.
 _CLUTTER = r"[!?#*$%&|<>~^=_]{2}"
@@ -45,7 +45,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 def per_word(statistic: str) -> Column:
     """A count as a smoothed share of the text's words."""
-    return F.col(statistic) / (F.col("n_words") + _SMOOTHING_WORDS)
+    return F.col(statistic) / (F.col("n_words") + SMOOTHING_WORDS)
 
 
 def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
