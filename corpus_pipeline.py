@@ -25,9 +25,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     other columns do not matter.
     """
     measured = staged(text_statistics(docs.select("doc_id", "text")).drop("text"))
-    rules = QualityRules.fit(measured, load(spark, sf_dir, "labels"))
-    rows = docs.select("text", F.struct("*").alias("whole"))
-    return rules.judge(text_statistics(rows)).where("kept").select("whole.*")
+    return QualityRules.fit(measured, load(spark, sf_dir, "labels")).survivors(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
