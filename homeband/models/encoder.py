@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from homeband.functions.bands import band_index
 from homeband.operators.encoding import Scale, category_counts, learn_scales
