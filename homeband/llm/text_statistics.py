@@ -40,7 +40,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     more, and ``n_echoes`` those that repeat the word before. All are 0 for a null or empty text.
     """
     schema = ", ".join(f"{name} bigint" for name in STATISTICS)
-    return with_fields(docs.withColumn("text_hash", F.xxhash64("text")), map_texts(F.col("text"), measure_texts, schema))
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    return with_fields(hashed, map_texts(F.col("text"), measure_texts, schema))
 
 
 def per_word(statistic: str) -> Column:

@@ -67,7 +67,7 @@ ODD_ROWS = [
     (5, prose(60, 2), "books"),
     (5, prose(60, 2), "books"),
     (5, prose(30, 3), "web"),
-    (-(2**63), "﻿\U0001f600 İ ß x y\x00z\x85\x1c", "é"),
+    (-(2**63), "\ufeff\U0001f600 İ ß\u00a0x\u2003y\x00z\x85\x1c", "é"),
     (2**63 - 1, prose(150_000, 4), "web"),
     (9, "x" * 20_000, ""),
 ]

@@ -40,7 +40,7 @@ def count_sequences(rows, capacity=2048):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizers_library(name):
     chance = Random(8)
-    parts = [*"  \n\t\r'.!0é中\x00\x85  ", "'s", "'LL", "the", "\U0001f600", "é", "<|endoftext|>"]
+    parts = [*"  \n\t\r'.!0é中\x00\x85\u00a0\u2028", "'s", "'LL", "the", "\U0001f600", "e\u0301", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(3000)]
     texts += ["a" * 30_000, " " * 30_000 + "a", "\U000e0080's", "ab" * 240]
 

@@ -72,7 +72,7 @@ def test_endless_runs_and_very_many_matches(spark):
 
 def test_masking_joins_overlaps_and_changes_nothing_else(spark):
     texts = {
-        "﻿\U0001f600 me@example.org,﻿10.0.0.1﻿": "﻿\U0001f600 [EMAIL],﻿[IP]﻿",
+        "\ufeff\U0001f600 me@example.org,\ufeff10.0.0.1\ufeff": "\ufeff\U0001f600 [EMAIL],\ufeff[IP]\ufeff",
         "x 1.2.3.4@10.0.0.1.org y": "x [EMAIL] y",
         "4111 1111 1111 1111 " + "and 1.1.1.1 " * 1500: "[CARD] " + "and [IP] " * 1500,
     }

@@ -68,7 +68,7 @@ def test_the_tagger_adds_what_the_patterns_miss_and_goes_by_the_neighbours(spark
 
 def test_base_spans_equal_those_of_the_plain_patterns_on_random_fragments(spark, tagger):
     chance = Random(2)
-    parts = [*"\"' :==\néx", "\U0001f600", "Token", "toKen", "API_KEY", "passwd", "AKIA", "QRST0123", "0123456789ab"]
+    parts = [*"\"' :==\néx", "\U0001f600", "Token", "to\u212aen", "API_KEY", "passwd", "AKIA", "QRST0123", "0123456789ab"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(5000)]
 
     found = [[span[:3] for span in spans if span.base] for spans in spans_of(spark, tagger, texts)]

@@ -34,8 +34,8 @@ def labelled_text(number):
 def test_folding():
     fold = Folding.standard()
 
-    assert fold("Y0U,  $n​0rk1t$$$\nЅΝОRКІТ! ｂl@z") == " you snorkit svorkit blaz "
-    assert fold("é \U00020000") == " é \U00020000 "
+    assert fold("Y0U,  $n\u200b0rk1t$$$\nЅΝОRКІТ! ｂl@z") == " you snorkit svorkit blaz "
+    assert fold("e\u0301 \U00020000") == " é \U00020000 "
     assert fold("") == fold("?!") == " "
 
 
