@@ -45,9 +45,9 @@ def map_texts(text: Column, compute: Callable[[pa.Array], Mapping], schema: str
     return F.arrow_udf(apply, struct).asNondeterministic()(text.cast("string"))
 
 
-def slices(texts: pa.Array) -> list[slice]:
-    """Consecutive rows whose texts fit a processor cache. No text is cut, so a longer one makes its slice longer."""
-    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _SLICE_BYTES
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> list[slice]:
+    """Consecutive rows with about ``size`` bytes of text. No text is cut, so a longer one makes its slice longer."""
+    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // size
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
     return [slice(start, stop) for start, stop in pairwise(cuts) if stop > start]
 

@@ -8,12 +8,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeband.llm.batches import bounds_of, limit_batches, matches, slices
+from homeband.llm.batches import bounds_of, limit_batches, matches, slices, utf8
 
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -24,12 +25,18 @@ _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Very long runs, which tiktoken handles badly, and characters that two versions of Unicode may class differently.
 _UNUSUAL = r"[^ \n]{500}|[\s\pZ\x0b\x85]{500}|[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]"
 
+# A noncharacter, which no usual text holds, and an id beyond any vocabulary. They keep words apart in one call.
+_DIVIDER, _DIVIDER_ID = "\uffff", 2**31 - 1
+
+_TEXT_BYTES_AT_ONCE = 1 << 20
+_REMEMBERED_BYTES = 1536 << 10
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
     """The content of a ``tokenizers`` JSON file. It travels with the job, so executors need no copy of the file.
 
-    For a plain byte-level BPE, ``ranks`` holds the same vocabulary for tiktoken, which gives the same ids about four
+    For a plain byte-level BPE, ``ranks`` holds the same vocabulary for tiktoken, which gives the same ids several
     times as fast. Texts with special tokens or unusual runs, and all other kinds of file, go to ``tokenizers``.
     """
 
@@ -46,23 +53,24 @@ class TokenizerFile:
 
     def encoder(self) -> Callable[[pa.Array], list[np.ndarray]]:
         """A function from texts to their ids, without special tokens added, for use within one task."""
-        quick = self.ranks and tiktoken.Encoding(
-            "file", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens={}
-        )
+        quick = self.ranks and _WordEncoder(self.ranks)
         unusual = "|".join([_UNUSUAL, *map(re.escape, self.added_tokens)])
         general = None
 
-        def encode_one(text: str, is_unusual: bool) -> np.ndarray:
+        def encode_one(text: pa.Scalar) -> np.ndarray:
             nonlocal general
-            if quick and not is_unusual:
-                return quick.encode_to_numpy(text, disallowed_special=())
             if general is None:
                 general = tokenizers.Tokenizer.from_str(self.definition)
                 general.no_truncation()
                 general.no_padding()
-            return np.array(general.encode(text, add_special_tokens=False).ids, ID_TYPE)
+            return np.array(general.encode(text.as_py(), add_special_tokens=False).ids, ID_TYPE)
+
+        def encode(texts: pa.Array) -> list[np.ndarray]:
+            usual = ~matches(texts, unusual) & bool(quick)
+            ready = iter(quick.encode(texts.filter(usual)) if usual.any() else ())
+            return [next(ready) if is_usual else encode_one(text) for text, is_usual in zip(texts, usual)]
 
-        return lambda texts: list(map(encode_one, texts.to_pylist(), matches(texts, unusual)))
+        return encode
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, separator: int = 0) -> DataFrame:
@@ -82,7 +90,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, separ
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoder()
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
                 encoded = encode(batch["text"][rows].fill_null(""))
                 ids = np.concatenate([part for text_ids in encoded for part in (text_ids, end)], dtype=ID_TYPE)
                 yield _pieces(batch["doc_id"][rows], np.array([len(each) + 1 for each in encoded]), ids, capacity)
@@ -90,6 +98,44 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, separ
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECE_SCHEMA)
 
 
+class _WordEncoder:
+    """Encodes each distinct word once, and remembers a bounded number of them between calls."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._encoding = tiktoken.Encoding(
+            "file", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={_DIVIDER: _DIVIDER_ID}
+        )
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text. No byte-level token reaches from a visible ASCII character over a space."""
+        data, text_bounds = utf8(texts)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+        cuts[text_bounds] = True
+        starts = np.flatnonzero(cuts).astype(np.int32)
+        word = self._learn(pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)))
+
+        ends = np.flatnonzero(self._ids == _DIVIDER_ID)
+        sizes = (np.diff(ends, prepend=-1) - 1)[word]
+        bounds = bounds_of(sizes)
+        ids = self._ids[np.repeat(ends[word] - bounds[1:], sizes) + np.arange(bounds[-1])]
+        return np.split(ids, bounds[np.searchsorted(starts, text_bounds[1:-1])])
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), np.zeros(0, ID_TYPE)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The number of each word among the remembered ones, after encoding those that are new."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        known, numbered = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
+        divided, _ = utf8(pc.binary_join_element_wise(numbered.dictionary[known:], _DIVIDER, ""))
+        new_ids = self._encoding.encode_to_numpy(divided.tobytes().decode(), allowed_special="all")
+        self._words, self._ids = numbered.dictionary, np.concatenate([self._ids, new_ids])
+        return numbered.indices[known:].to_numpy()
+
+
 def _pieces(doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     owner = np.repeat(np.arange(len(sizes)), counts)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from homeband.llm import queries
+from homeband.llm import queries, tokenizing
 from homeband.llm.packing import Evolution, Island, assemble_sequences, pack_pieces
 from homeband.llm.tables import load, tokenizer_path
 from homeband.llm.tokenizing import TokenizerFile, cut_pieces
@@ -38,13 +38,15 @@ def count_sequences(rows, capacity=2048):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_are_those_of_the_tokenizers_library(name):
+def test_ids_are_those_of_the_tokenizers_library(monkeypatch, name):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 20_000)
     chance = Random(8)
     parts = [*"  \n\t\r'.!0é中\x00\x85\u00a0\u2028", "'s", "'LL", "the", "\U0001f600", "e\u0301", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(3000)]
     texts += ["a" * 30_000, " " * 30_000 + "a", "\U000e0080's", "ab" * 240]
 
-    encoded = TokenizerFile.read(tokenizer_path(name)).encoder()(pa.array(texts))
+    encode = TokenizerFile.read(tokenizer_path(name)).encoder()
+    encoded = [ids for first in range(0, len(texts), 200) for ids in encode(pa.array(texts[first : first + 200]))]
 
     expected = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
     assert [ids.tolist() for ids in encoded] == [each.ids for each in expected]
