@@ -19,7 +19,7 @@ from homeband.models.forest import ForestSetting
 from homeband.models.price_model import ModelNotLoadedError, PriceModel
 from homeband.models.scoring import Predictor
 from homeband.models.search import SEARCH_SPACE, SearchPlan
-from homeband.plans import analyze, ingest, prepare, rate, score, train, upsert
+from homeband.plans import analyze, ingest, prepare, rate, retrain, score, train, upsert
 from homeband.queries.catalog import QUERIES
 from homeband.schema import MissingColumnsError
 from homeband.session import build_session
@@ -174,11 +174,13 @@ COMMANDS: dict[str, Callable[..., Tables | None]] = {
     "prepare": prepare.prepare_training_table,
     "train": _train,
     "refit": _refit,
+    "retrain": retrain.retrain_and_promote,
     "model-info": _model_info,
     "predict": _predict,
     "score-requests": score.score_requests,
     "score-feed": score.score_feed,
     "evaluate": score.evaluate_model,
+    "explain": score.explain_model,
     "analyze": analyze.analyze_descriptions,
     "rate": _rate,
     "stream-csv": _stream_csv,

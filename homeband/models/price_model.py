@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from homeband.functions.bands import leading_band
 from homeband.models.encoder import Slot, TrainingSet, encode_training_rows
 from homeband.models.forest import PROBABILITY, ForestSetting, fit_forest
-from homeband.operators.cleaning import FillValues
+from homeband.operators.cleaning import FillValues, learn_fill_values, staged_training_rows
 from homeband.schema import FEATURES, SEED
 from homeband.sources import files
 
@@ -51,6 +51,12 @@ class PriceModel:
         """Fit preprocessing and a forest on trainable ``rows``."""
         return cls.fit_encoded(encode_training_rows(rows, features), setting, seed)
 
+    @classmethod
+    def fit_listings(cls, listings: DataFrame, setting: ForestSetting = ForestSetting()) -> "PriceModel":
+        """Learn fill values from raw ``listings``, and fit on those that are trainable once their gaps are filled."""
+        fill_values = learn_fill_values(listings)
+        return replace(cls.fit(staged_training_rows(listings, fill_values), setting), fill_values=fill_values)
+
     @classmethod
     def fit_encoded(cls, training: TrainingSet, setting: ForestSetting, seed: int = SEED) -> "PriceModel":
         """Fit a forest on rows whose preprocessing is already fitted."""

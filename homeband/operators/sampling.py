@@ -21,6 +21,9 @@ TEST_SHARE = Fraction(1, 5)
 
 _BY_BAND = {band: f"price_range = '{band}'" for band in BANDS}
 
+# A time without a zone is measured as an interval, which no clock change of the session's zone can disturb.
+_SENT_MICROSECONDS = "bigint(CAST(sent_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(19, 6)) * 1000000)"
+
 
 def draw(key: str, seed: int, purpose: str) -> str:
     """SQL for a row's place in a random order. xxHash64 maps bigints one to one, so ids never tie."""
@@ -94,6 +97,23 @@ def hold_out(listings: DataFrame, test_share: Fraction = TEST_SHARE, seed: int =
     return rows.where("subset = 'train'").drop("subset"), rows.where("subset = 'test'").drop("subset")
 
 
+def newest_share(feed: DataFrame, among: Column, share: Fraction = TEST_SHARE) -> Column:
+    """A condition, never null, that marks the newest ``share`` (rounded up) of the rows that meet ``among``.
+
+    Rows go by ``sent_at`` and then by their unique ``feed_id``. Only the border is looked for; nothing is sorted.
+    """
+    sent = F.expr(_SENT_MICROSECONDS)
+    times = OrderStatistics(feed.where(among), {"sent": sent})
+    wanted = math.ceil(share * times.sizes["sent"])
+    if not wanted:
+        return F.lit(False)
+    (moment,) = times.at([("sent", times.sizes["sent"] - wanted + 1)]).values()
+    parts = {"tied": sent == moment, "later": sent > moment}
+    ids = OrderStatistics(feed.where(among), {name: F.when(part, F.col("feed_id")) for name, part in parts.items()})
+    (first_id,) = ids.at([("tied", sum(ids.sizes.values()) - wanted + 1)]).values()
+    return (among & (parts["later"] | (parts["tied"] & (F.col("feed_id") >= first_id)))).eqNullSafe(True)
+
+
 def with_folds(listings: DataFrame, folds: Mapping[str, int], seed: int = SEED) -> DataFrame:
     """The listings that carry a band, with one column of fold numbers per entry of ``folds``.
 

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeband.functions.bands import is_band
 from homeband.models.price_model import PriceModel
+from homeband.models.response import response_curves
 from homeband.models.scoring import PREDICTION_COLUMNS, Predictor, score_listings
-from homeband.models.studies import against_actual
+from homeband.models.studies import against_actual, top_importances
 from homeband.operators import metrics
+from homeband.operators.cleaning import staged_training_rows
 from homeband.operators.revisions import FEED_ORDER, latest_revisions
 from homeband.operators.sampling import exact_sample
 from homeband.schema import INPUTS, LABELLED_INPUTS
+from homeband.session import releasing_scratch
 from homeband.sources.listings import read_listings
 from homeband.sources.outputs import replacing
 from homeband.sources.tables import read_table, spread
@@ -60,3 +63,18 @@ def evaluate_model(
             }
         )
     return run.tables
+
+
+def explain_model(spark: SparkSession, model: str, listings: str, output: str) -> dict[str, DataFrame]:
+    """Show what the saved model relies on, and how its band moves as each numeric input of the listings changes.
+
+    Writes ``top_features`` and ``response_curves``. Gaps are filled with the model's own values, if it has any.
+    """
+    loaded = PriceModel.load(spark, model)
+    with releasing_scratch(spark), replacing(spark, output) as run:
+        raw = read_listings(spark, listings, LABELLED_INPUTS, run.write)
+        curves = response_curves(loaded, staged_training_rows(raw, loaded.fill_values or None))
+        run.write_reports(
+            {"top_features": top_importances(spark, loaded), "response_curves": curves.orderBy("feature", "percentile")}
+        )
+    return run.tables
