@@ -85,7 +85,7 @@ class ToxicityModel:
             words = dict(examples.groupBy("label").sum("n_words").collect())
             if not (words.get(0) and words.get(1)):
                 return cls({}, exceptions)
-            candidates = _telling_terms(examples, words[1] / (words[0] + words[1]), max_entries)
+            candidates = _undiluted(_telling_terms(examples, words[1] / (words[0] + words[1]), max_entries))
             return cls(_needed_terms(examples.where("label = 1"), candidates, fold), exceptions)._calibrated(examples)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -183,6 +183,15 @@ def _telling_terms(examples: DataFrame, toxic_share: float, most: int) -> list[R
     return rated.orderBy(F.desc("merit"), "term").take(most)
 
 
+def _undiluted(candidates: Sequence[Row]) -> list[Row]:
+    """The candidates less each stem that covers a better term: it owes its merit to that, and adds harmless words."""
+    best_covered = {}
+    for row in candidates:
+        for stem in {f"{row.term.rstrip('*')[:length]}*" for length in STEM_LENGTHS}:
+            best_covered[stem] = max(best_covered.get(stem, 0.0), row.merit)
+    return [row for row in candidates if row.merit >= best_covered.get(row.term, 0.0)]
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The uses of each word and stem in a batch of examples. A word counts once per text, however often it comes."""
     for batch in batches:

@@ -67,6 +67,13 @@ def test_a_learnt_lexicon_judges_held_out_texts(spark):
     assert [row.predicted for row in held_out] == [int(n % 7 == 0) for n in range(700)]
 
 
+def test_a_harmless_word_that_begins_like_an_insult_stays_out_of_the_lexicon(spark):
+    docs = documents(spark, [(n, labelled_text(n) + (" snow" if n % 25 == 0 else "")) for n in range(700)])
+    labels = small_table(spark, [(n, 1, int(n % 7 == 0)) for n in range(700)], LABEL_SCHEMA)
+
+    assert ToxicityModel.fit(docs, labels).lexicon.keys() == {"snorkit", "blaz*"}
+
+
 @pytest.mark.parametrize("labels", [[], [(5, 1, 1), (5, 1, 1), (1, 0, 1), (9, 0, 0), (None, 0, 1), (2, 0, None)]])
 def test_odd_rows_clashing_columns_and_odd_labels(spark, labels):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
