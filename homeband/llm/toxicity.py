@@ -11,7 +11,6 @@ from functools import partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -42,6 +41,7 @@ SMOOTHING_WORDS = 100
 _LEAST_EVIDENCE = 15.0
 _LEAST_WEIGHT = 0.3
 _LEAST_MERIT_SHARE = 0.1
+_LEAST_HARMLESS_USES = 3
 _TERMS_PER_TEXT = 5
 _MASS_UNITS = 1_000_000
 _DENSITY_STEPS = 2000
@@ -73,6 +73,7 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn up to ``max_entries`` words and stems from at most ``max_labelled`` ids with a ``toxic`` label.
 
+        Words that are at home in clean text do not count against a stem; up to as many of them join the ``exceptions``.
         Null ids and null or contradictory labels teach nothing, and copies of a text count once. Unless both labels
         occur, as with empty tables, the lexicon is empty and no text is toxic.
         """
@@ -85,8 +86,12 @@ class ToxicityModel:
             words = dict(examples.groupBy("label").sum("n_words").collect())
             if not (words.get(0) and words.get(1)):
                 return cls({}, exceptions)
-            candidates = _undiluted(_telling_terms(examples, words[1] / (words[0] + words[1]), max_entries))
-            return cls(_needed_terms(examples.where("label = 1"), candidates, fold), exceptions)._calibrated(examples)
+            uses = staged(_per_term(examples.mapInArrow(_count_words, _USE_SCHEMA)))
+            harmless = (F.col("clean") >= _LEAST_HARMLESS_USES) & (F.col("clean_mass") > F.col("toxic_mass"))
+            candidates = _telling_terms(uses.where(~harmless), words[1] / (words[0] + words[1]), max_entries)
+            lexicon = _needed_terms(examples.where("label = 1"), _undiluted(candidates), fold)
+            excused = _words_under_stems(uses.where(harmless), lexicon, max_entries)
+            return cls(lexicon, (*exceptions, *excused))._calibrated(examples)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with its ``score`` from 0 to 1, ``predicted``, its ``density`` and the ``terms`` that matched.
@@ -163,14 +168,28 @@ def _weigh_matches(
     return result
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, most: int) -> list[Row]:
+def _per_term(uses: DataFrame) -> DataFrame:
+    return uses.groupBy("term").agg(*(F.sum(name).alias(name) for name in uses.columns[1:]))
+
+
+def _stems(word: str) -> Column:
+    stems = (F.when(F.length(word) >= size, F.concat(F.left(word, F.lit(size)), F.lit("*"))) for size in STEM_LENGTHS)
+    return F.array_compact(F.array(*stems))
+
+
+def _words_under_stems(words: DataFrame, lexicon: Mapping[str, float], most: int) -> list[str]:
+    """The ``most`` used in clean text of the ``words`` that a stem of the lexicon would match."""
+    matched = words.where(F.exists(_stems("term"), lambda stem: stem.isin(list(lexicon))))
+    return [row.term for row in matched.orderBy(F.desc("clean"), "term").take(most)]
+
+
+def _telling_terms(words: DataFrame, toxic_share: float, most: int) -> list[Row]:
     """The ``most`` words and stems with the best ``merit`` as signs of toxic text, which has this share of all words.
 
     Evidence is the likelihood-ratio statistic of a term's uses. Its ``weight``, up to 1, says how much more density it
     would give to toxic texts than to clean ones. Merit is the product of the two.
     """
-    uses = examples.mapInArrow(_count_terms, _USE_SCHEMA)
-    terms = uses.groupBy("term").agg(*(F.sum(name).alias(name) for name in uses.columns[1:]))
+    terms = words.union(_per_term(words.withColumn("term", F.explode(_stems("term")))))
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(seen: Column, expected_share: float) -> Column:
@@ -184,23 +203,18 @@ def _telling_terms(examples: DataFrame, toxic_share: float, most: int) -> list[R
 
 
 def _undiluted(candidates: Sequence[Row]) -> list[Row]:
-    """The candidates less each stem that covers a better term: it owes its merit to that, and adds harmless words."""
+    """The candidates less each stem that is no better than a term which it covers, and so adds nothing toxic."""
     best_covered = {}
     for row in candidates:
-        for stem in {f"{row.term.rstrip('*')[:length]}*" for length in STEM_LENGTHS}:
+        for stem in {f"{row.term.rstrip('*')[:length]}*" for length in STEM_LENGTHS} - {row.term}:
             best_covered[stem] = max(best_covered.get(stem, 0.0), row.merit)
-    return [row for row in candidates if row.merit >= best_covered.get(row.term, 0.0)]
+    return [row for row in candidates if row.merit > best_covered.get(row.term, 0.0)]
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The uses of each word and stem in a batch of examples. A word counts once per text, however often it comes."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The uses of each word in a batch of examples. A word counts once per text, however often it comes."""
     for batch in batches:
-        by_word = _summed([_word_uses(batch[rows]) for rows in slices(batch["folded"])])
-        yield from by_word.to_batches()
-        for length in STEM_LENGTHS:
-            longer = by_word.filter(pc.greater_equal(pc.utf8_length(by_word["term"]), length))
-            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer["term"], 0, length), "*", "")
-            yield from _summed([longer.set_column(0, "term", stems)]).to_batches()
+        yield from _summed([_word_uses(batch[rows]) for rows in slices(batch["folded"])]).to_batches()
 
 
 def _word_uses(examples: pa.RecordBatch) -> pa.Table:

@@ -74,6 +74,16 @@ def test_a_harmless_word_that_begins_like_an_insult_stays_out_of_the_lexicon(spa
     assert ToxicityModel.fit(docs, labels).lexicon.keys() == {"snorkit", "blaz*"}
 
 
+def test_a_common_clean_word_under_a_toxic_stem_becomes_an_exception(spark):
+    docs = documents(spark, [(n, labelled_text(n) + (" blazer" if n % 2 else "")) for n in range(700)])
+    labels = small_table(spark, [(n, 1, int(n % 7 == 0)) for n in range(700)], LABEL_SCHEMA)
+
+    model = ToxicityModel.fit(docs, labels, exceptions=())
+
+    assert (model.lexicon.keys(), model.exceptions) == ({"snorkit", "blaz*"}, ("blazer",))
+    assert [row.predicted for row in scored(spark, ["blazer blazer blazer", "blazum blazet blazil"], model)] == [0, 1]
+
+
 @pytest.mark.parametrize("labels", [[], [(5, 1, 1), (5, 1, 1), (1, 0, 1), (9, 0, 0), (None, 0, 1), (2, 0, None)]])
 def test_odd_rows_clashing_columns_and_odd_labels(spark, labels):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
