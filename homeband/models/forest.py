@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import DataFrame
 
 from homeband.models.encoder import LABEL, VECTOR, TrainingSet
 from homeband.schema import SEED
@@ -18,6 +19,9 @@ SETTING_SCHEMA = "trees int, max_depth int, min_leaf int, min_split int, bootstr
 # The heap that a fit needs for each leaf that it might grow, with room to spare.
 _BYTES_PER_LEAF = 1000
 
+# From so many categories on, Spark tallies a feature in one histogram instead of testing subsets for every row.
+_ORDERED_CATEGORIES = 6
+
 
 @dataclass(frozen=True)
 class ForestSetting:
@@ -79,4 +83,19 @@ def fit_forest(training: TrainingSet, wanted: ForestSetting, seed: int = SEED) -
         cacheNodeIds=True,
         checkpointInterval=16,
     )
-    return classifier.fit(training.vectors)
+    return classifier.fit(_with_ordered_indicators(training))
+
+
+def _with_ordered_indicators(training: TrainingSet) -> DataFrame:
+    """The vectors with unused categories declared for each indicator. Spark finds the same splits, and sooner.
+
+    It refuses more categories than rows, but of so few rows it tries every value, so plain numbers do there.
+    """
+    description = training.vectors.schema[VECTOR].metadata["ml_attr"]
+    slots = dict(description["attrs"])
+    if indicators := slots.pop("binary", None):
+        if training.rows >= _ORDERED_CATEGORIES:
+            slots["nominal"] = [slot | {"num_vals": _ORDERED_CATEGORIES} for slot in indicators]
+        else:
+            slots["numeric"] = slots.get("numeric", []) + indicators
+    return training.vectors.withMetadata(VECTOR, {"ml_attr": description | {"attrs": slots}})

@@ -63,6 +63,28 @@ def test_a_tree_can_split_on_rare_categories_of_a_large_table(spark):
     assert tree.featureImportances.numNonzeros() == 10
 
 
+def test_a_forest_tells_rare_categories_of_a_large_table_from_unseen_ones(spark):
+    rows = spark.range(100_000).selectExpr(
+        "id AS uid", "IF(id < 4, 'rare' || id, NULL) AS city", f"IF(id < 4, '{MIDDLE}', '{LOW}') AS price_range"
+    )
+
+    model = PriceModel.fit(rows, ForestSetting(trees=12, bootstrap=False), ["city"])
+
+    assert len(model.slots) == 4 and all(model.importances().values())
+    scored = model.predict(spark.range(5).selectExpr("id AS uid", "'rare' || id AS city"))
+    chances = {uid: shares[2] for uid, shares in keyed(scored, "uid", "probabilities").items()}
+    assert chances.pop(4) < 0.001 and min(chances.values()) > 0.25
+
+
+@pytest.mark.parametrize("count", [1, 6])
+def test_a_handful_of_listings_is_enough_to_fit(spark, count):
+    rows = spark.range(count).selectExpr("id AS uid", "'town' || id AS city", f"'{MIDDLE}' AS price_range")
+
+    model = PriceModel.fit(rows, ForestSetting(trees=2, bootstrap=False), ["city"])
+
+    assert set(keyed(model.predict(rows), "uid", "prediction").values()) == {MIDDLE}
+
+
 def test_the_same_listings_give_the_same_forest_however_they_are_stored(split):
     train, test = split
 
