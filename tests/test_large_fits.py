@@ -6,7 +6,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from homeband.models.encoder import VECTOR, encode_training_rows
+from homeband.models.forest import ForestSetting
 from homeband.models.locality import alike_together
+from homeband.models.price_model import PriceModel
+from tests.comparing import keyed
 from tests.samples import LOW, MIDDLE
 
 ROWS = 200_000
@@ -28,6 +31,11 @@ def training(spark):
     return encode_training_rows(homes(spark, ROWS), ["latitude"])
 
 
+@pytest.fixture(scope="module")
+def model(training):
+    return PriceModel.fit_encoded(training, ForestSetting(trees=2, max_depth=2))
+
+
 def test_a_large_table_is_fitted_whole_with_alike_rows_together(spark, training):
     rows = laid_out(training)
 
@@ -43,3 +51,14 @@ def test_rows_that_are_all_alike_or_lack_values_still_fill_every_partition(spark
 
     sizes = [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000 and sizes == pytest.approx([2000] * 4, rel=0.1)
+
+
+def test_a_reloaded_model_scores_alike_rows_together_with_the_same_answers(spark, model, tmp_path):
+    rows = homes(spark, 500).coalesce(1)
+    model.save(spark, str(tmp_path))
+
+    loaded = PriceModel.load(spark, str(tmp_path))
+
+    scored = loaded.predict(loaded.in_scoring_order(rows))
+    assert np.count_nonzero(np.abs(np.diff([row.latitude for row in scored.collect()])) > 20) < 8
+    assert keyed(scored, "uid") == keyed(model.predict(rows), "uid")
