@@ -1,10 +1,13 @@
 """How large tables are laid out for fitting and scoring, and how many fits share the cluster."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from homeband.models import trials
 from homeband.models.encoder import VECTOR, encode_training_rows
 from homeband.models.forest import ForestSetting
 from homeband.models.locality import alike_together
@@ -62,3 +65,19 @@ def test_a_reloaded_model_scores_alike_rows_together_with_the_same_answers(spark
     scored = loaded.predict(loaded.in_scoring_order(rows))
     assert np.count_nonzero(np.abs(np.diff([row.latitude for row in scored.collect()])) > 20) < 8
     assert keyed(scored, "uid") == keyed(model.predict(rows), "uid")
+
+
+def test_one_huge_setting_does_not_make_the_small_ones_take_turns(spark, monkeypatch):
+    small, both_running = encode_training_rows(homes(spark, 100), ["latitude"]), threading.Barrier(2, timeout=10)
+
+    def measure(setting, rows):
+        if setting.trees < 3:
+            both_running.wait()
+        return setting.trees
+
+    monkeypatch.setattr(PriceModel, "fit_encoded", lambda training, setting, seed: setting)
+    monkeypatch.setattr(trials, "measure", measure)
+
+    scores = trials.score_settings([trials.Trial(small, None)], [ForestSetting(trees) for trees in (1, 10**9, 2)])
+
+    assert scores == [[1], [10**9], [2]]
