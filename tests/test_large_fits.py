@@ -81,3 +81,11 @@ def test_one_huge_setting_does_not_make_the_small_ones_take_turns(spark, monkeyp
     scores = trials.score_settings([trials.Trial(small, None)], [ForestSetting(trees) for trees in (1, 10**9, 2)])
 
     assert scores == [[1], [10**9], [2]]
+
+
+def test_partitions_stay_small_however_few_the_features(spark):
+    narrow = encode_training_rows(homes(spark, 300_000), ["latitude"], fits_at_once=8)
+
+    sizes = np.bincount(laid_out(narrow)["partition"])
+
+    assert sizes.sum() == 300_000 and sizes.max() <= 1 << 17
