@@ -1,6 +1,7 @@
 """How large tables are laid out for fitting and scoring, and how many fits share the cluster."""
 
 import threading
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from homeband.models import trials
 from homeband.models.encoder import VECTOR, encode_training_rows
-from homeband.models.forest import ForestSetting
+from homeband.models.forest import ForestSetting, concurrent_fits
 from homeband.models.locality import alike_together
 from homeband.models.price_model import PriceModel
 from tests.comparing import keyed
@@ -89,3 +90,12 @@ def test_partitions_stay_small_however_few_the_features(spark):
     sizes = np.bincount(laid_out(narrow)["partition"])
 
     assert sizes.sum() == 300_000 and sizes.max() <= 1 << 17
+
+
+def test_folds_that_fill_the_executors_are_fitted_one_at_a_time(spark, training):
+    cores = spark.sparkContext.defaultParallelism
+
+    def at_once(rows, partitions):
+        return concurrent_fits(replace(training, rows=rows, partitions=partitions), [ForestSetting()])
+
+    assert at_once(256_000 * cores, 2 * cores) == 1 < at_once(10_000, 1)
