@@ -1,6 +1,7 @@
 """How large tables are laid out for fitting and scoring, and how many fits share the cluster."""
 
 import threading
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from homeband.models import trials
+from homeband.models import studies, trials
 from homeband.models.encoder import VECTOR, encode_training_rows
 from homeband.models.forest import ForestSetting, concurrent_fits
 from homeband.models.locality import alike_together
@@ -99,3 +100,18 @@ def test_folds_that_fill_the_executors_are_fitted_one_at_a_time(spark, training)
         return concurrent_fits(replace(training, rows=rows, partitions=partitions), [ForestSetting()])
 
     assert at_once(256_000 * cores, 2 * cores) == 1 < at_once(10_000, 1)
+
+
+def test_feature_sets_of_a_table_that_fills_the_executors_take_turns(spark, model, monkeypatch):
+    rows, threads = homes(spark, 300_000 * spark.sparkContext.defaultParallelism), set()
+
+    def fit(*arguments):
+        threads.add(threading.get_ident())
+        time.sleep(0.5)
+        return model
+
+    monkeypatch.setattr(PriceModel, "fit", fit)
+
+    compared = studies.compare_feature_sets(rows, homes(spark, 10), {"one": ["latitude"], "other": ["latitude"]})
+
+    assert (compared.count(), len(threads)) == (2, 1)
