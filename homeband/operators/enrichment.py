@@ -1,7 +1,9 @@
 """Ratings of descriptions by an outside language service: prompts, calls and replies."""
 
+from collections import deque
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from homeband.functions.json_values import json_number, strict_object
 from homeband.operators.revisions import latest
-from homeband.sources.call_journal import CALL_SCHEMA, CallJournal
+from homeband.sources.call_journal import CALL_SCHEMA, CallJournal, call_table
 
 SCORE_KEYS = ("sentiment", "luxury_score", "appeal")
 REPLY_SCORES = tuple(f"reply_{key}" for key in SCORE_KEYS)
@@ -87,7 +89,8 @@ def call_service(prompts: DataFrame, service: RatingService, journal: CallJourna
     """
 
     def call(row: dict) -> dict:
-        record = {"prompt_key": row["prompt_key"], "called_at": datetime.now(timezone.utc).replace(tzinfo=None)}
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        record = {"prompt_key": row["prompt_key"], "called_at": now.isoformat(timespec="microseconds")}
         try:
             return {**record, "reply": service(row["prompt"], row["call_key"])}
         except Exception as failure:
@@ -95,17 +98,36 @@ def call_service(prompts: DataFrame, service: RatingService, journal: CallJourna
 
     def call_lot(rows: pa.Table) -> pa.Table:
         lot, failures = rows["lot"][0].as_py(), 0
-        made = [journal.read(lot)]
-        due = rows.join(made[0].select(["prompt_key"]), "prompt_key", join_type="left anti").to_pylist()
+        made, record = journal.read(lot), journal.writer(lot)
+        known = {outcome["prompt_key"] for outcome in made}
+        due = [row for row in rows.to_pylist() if row["prompt_key"] not in known]
         with ThreadPoolExecutor(at_once) as pool:
             while due and not journal.is_halted():
                 sent, due = due[:at_once], due[at_once:]
-                calls = list(pool.map(call, sent))
-                made.append(journal.add(lot, calls))
+                calls = _side_by_side(pool, call, sent)
+                record(calls)
+                made += calls
                 for row, outcome in zip(sent, calls):
                     failures = failures + (row["attempts"] is None) if "error" in outcome else 0
                 if failures >= FAILURES_OF_AN_OUTAGE:
                     journal.halt()
-        return pa.concat_tables(made).combine_chunks()
+        return call_table(made)
 
     return prompts.groupBy("lot").applyInArrow(call_lot, CALL_SCHEMA)
+
+
+def _side_by_side(pool: ThreadPoolExecutor, call: Callable[[dict], dict], rows: list[dict]) -> list[dict]:
+    """Like ``pool.map``, but each thread wakes one more only while rows wait, so quick calls need no hand-over."""
+    waiting, outcomes = deque(enumerate(rows)), [None] * len(rows)
+
+    def work() -> None:
+        helper = pool.submit(work) if len(waiting) > 1 else None
+        with suppress(IndexError):
+            while True:
+                place, row = waiting.popleft()
+                outcomes[place] = call(row)
+        if helper and not helper.cancel():
+            helper.result()
+
+    work()
+    return outcomes

@@ -13,7 +13,7 @@ from homeband.operators.revisions import latest
 from homeband.schema import TABLE_SCHEMAS
 from homeband.session import small_table, staged
 from homeband.sources import files
-from homeband.sources.call_journal import CALL_SCHEMA, CallJournal
+from homeband.sources.call_journal import CALL_SCHEMA, CallJournal, recorded_calls
 from homeband.sources.listings import read_listings
 from homeband.sources.outputs import replacing
 from homeband.sources.tables import read_table, spread
@@ -103,8 +103,7 @@ def _book_interrupted_runs(spark: SparkSession, journals: str, ledger: str) -> N
     for name in files.names(spark, f"{journals}/*"):
         folder = f"{journals}/{name}"
         if not files.exists(spark, f"{folder}/{_BOOKED}"):
-            reader = spark.read.schema(CALL_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-            _book(reader.parquet(folder), folder, ledger)
+            _book(recorded_calls(spark, folder), folder, ledger)
 
 
 def _book(calls: DataFrame, folder: str, ledger: str) -> None:

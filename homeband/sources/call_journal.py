@@ -1,12 +1,16 @@
 """A record of paid calls that tasks write as they go, so that neither a rerun nor a retried task pays again."""
 
+import json
 import posixpath
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 CALL_SCHEMA = "prompt_key string, called_at timestamp_ntz, reply string, error string"
 
@@ -20,21 +24,34 @@ class CallJournal:
 
     uri: str
 
-    def read(self, lot: int) -> pa.Table:
-        """The calls of a lot that are on record."""
+    def read(self, lot: int) -> list[dict]:
+        """The calls of a lot that are on record. A line that a stop cut short is none of them."""
         store, folder = self._place(str(lot))
-        entries = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-        tables = [pq.read_table(entry.path, filesystem=store) for entry in entries if entry.extension == "parquet"]
-        return pa.concat_tables([pa.schema(_FIELDS).empty_table(), *tables])
+        calls = []
+        for entry in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            if entry.extension == "jsonl":
+                with store.open_input_stream(entry.path) as stream:
+                    calls += map(json.loads, stream.read().split(b"\n")[:-1])
+        return calls
 
-    def add(self, lot: int, calls: list[dict]) -> pa.Table:
-        """Put some calls on record, in a file that gets its name only once it is whole, and return them."""
+    def writer(self, lot: int) -> Callable[[list[dict]], None]:
+        """A function that has put some calls on record when it returns, a line of JSON for each.
+
+        On a disk it appends to one file of its own. Object stores cannot append, so elsewhere it makes one each time.
+        """
         store, folder = self._place(str(lot))
-        table, path = pa.Table.from_pylist(calls, pa.schema(_FIELDS)), posixpath.join(folder, uuid.uuid4().hex)
         store.create_dir(folder)
-        pq.write_table(table, path, filesystem=store)
-        store.move(path, f"{path}.parquet")
-        return table
+        stem, parts = posixpath.join(folder, uuid.uuid4().hex), count()
+
+        def add(calls: list[dict]) -> None:
+            if isinstance(store, fs.LocalFileSystem):
+                stream = store.open_append_stream(f"{stem}.jsonl")
+            else:
+                stream = store.open_output_stream(f"{stem}-{next(parts)}.jsonl")
+            with stream:
+                stream.write("".join(f"{json.dumps(call)}\n" for call in calls).encode())
+
+        return add
 
     def halt(self) -> None:
         """Tell every task of the run to make no more calls."""
@@ -45,6 +62,22 @@ class CallJournal:
         store, path = self._place(_HALT)
         return store.get_file_info(path).is_file
 
+    @cached_property
+    def _root(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(self.uri)
+
     def _place(self, name: str) -> tuple[fs.FileSystem, str]:
-        store, folder = fs.FileSystem.from_uri(self.uri)
+        store, folder = self._root
         return store, posixpath.join(folder, name)
+
+
+def call_table(calls: list[dict]) -> pa.Table:
+    """Calls under ``CALL_SCHEMA``. In a journal, their times are ISO text."""
+    return pa.Table.from_pylist(calls, pa.schema(dict.fromkeys(_FIELDS, pa.string()))).cast(pa.schema(_FIELDS))
+
+
+def recorded_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """All whole records of the journal in ``folder``. Earlier versions of the library kept them as Parquet."""
+    reader = spark.read.schema(CALL_SCHEMA).option("recursiveFileLookup", True)
+    lines = reader.json(folder, pathGlobFilter="*.jsonl", mode="DROPMALFORMED")
+    return lines.unionByName(reader.parquet(folder, pathGlobFilter="*.parquet"))
