@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homeband.functions.numbers import none_null
 from homeband.models.price_model import PriceModel
+from homeband.models.totals import probability_totals
 from homeband.operators.cleaning import with_derived_features
 from homeband.operators.order_statistics import OrderStatistics
 from homeband.schema import BANDS, DERIVED_FEATURES, INPUTS, NUMERIC_INPUTS
@@ -35,10 +36,10 @@ def response_curves(
         "feature string, percentile int, input_value double, change int",
     )
 
-    means = [F.avg(F.col("probabilities")[position]) for position in range(len(BANDS))]
-    scored = model.predict(_changed(rows, changes)).groupBy("change")
-    responses = scored.agg(
-        F.count("*").alias("scored"),
+    means = [F.col("totals")[position] / F.col("scored") for position in range(len(BANDS))]
+    responses = probability_totals(model, _changed(rows, changes), "change").select(
+        "change",
+        "scored",
         F.array(*means).alias("mean_probabilities"),
         sum(code * mean for code, mean in enumerate(means, start=1)).alias("expected_code"),
     )
@@ -58,6 +59,8 @@ def _changed(rows: DataFrame, changes: Sequence[tuple[str, float]]) -> DataFrame
     numbers = F.lit(list(range(len(changes)))).cast("array<int>")
     copies = spread(rows.select("uid", *INPUTS)).withColumn("change", F.explode(numbers))
     values = {}
-    for number, (name, value) in enumerate(changes):
-        values[name] = F.when(F.col("change") == number, value).otherwise(values.get(name, F.col(name)))
+    # A lookup keeps the generated code short enough for the JVM to compile; a branch per change does not.
+    for name in dict(changes):
+        by_change = F.lit([value if changed == name else None for changed, value in changes])
+        values[name] = F.coalesce(F.get(by_change, "change"), name)
     return with_derived_features(copies.withColumns(values)).where(none_null(DERIVED_FEATURES))

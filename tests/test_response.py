@@ -1,13 +1,15 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from homeband.models import totals
 from homeband.models.forest import ForestSetting
 from homeband.models.price_model import PriceModel
 from homeband.models.response import PERCENTILES, response_curves
 from homeband.operators.cleaning import staged_training_rows, with_derived_features, with_model_values
 from homeband.plans.score import explain_model
 from homeband.schema import BANDS, NUMERIC_INPUTS
-from homeband.sources.tables import table_path
+from homeband.sources.tables import load, table_path
 from tests.comparing import keyed, plan_of
 from tests.samples import listing, table
 
@@ -65,3 +67,35 @@ def test_bathrooms_and_schools_raise_the_band_of_a_saved_model(spark, model_loca
     assert codes.keys() == {(name, percentile) for name in NUMERIC_INPUTS for percentile in PERCENTILES}
     assert codes["num_of_bathrooms", 95] - codes["num_of_bathrooms", 5] > 0.5
     assert codes["avg_school_rating", 95] - codes["avg_school_rating", 5] > 0.1
+
+
+def test_curves_do_not_predict_the_copies_one_by_one(model, rows, monkeypatch):
+    monkeypatch.setattr(PriceModel, "predict", lambda *arguments: pytest.fail("Every copy was predicted by itself."))
+
+    assert {point.scored for point in response_curves(model, rows, ["latitude"]).collect()} == {len(HOMES)}
+
+
+@pytest.mark.parametrize("bound", ["_ROWS_AT_ONCE", "_MOST_NODES"])
+def test_totals_are_the_sums_of_single_predictions(spark, model_location, tiny_tables, setting, monkeypatch, bound):
+    saved = PriceModel.load(spark, model_location)
+    city = F.expr("CASE uid % 9 WHEN 0 THEN NULL WHEN 1 THEN 'unseen' ELSE city END")
+    homes = staged_training_rows(load(spark, tiny_tables, "listings"))
+    homes = homes.withColumns({"city": city, "part": F.expr("int(sqrt(pmod(uid, 11)))")})
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "90")
+    monkeypatch.setattr(totals, bound, 200)
+
+    found = keyed(totals.probability_totals(saved, homes, "part"), "part")
+
+    predictions = saved.predict(homes).collect()
+    assert found.keys() == {0, 1, 2, 3}
+    for part, row in found.items():
+        members = [home.probabilities for home in predictions if home.part == part]
+        assert (row.scored, row.totals) == (len(members), pytest.approx(np.sum(members, axis=0), rel=1e-12))
+
+
+def test_trees_that_drew_no_row_have_no_vote(rows):
+    only = rows.where("uid = 6")
+
+    (point,) = response_curves(PriceModel.fit(only, ForestSetting(trees=12)), only, ["latitude"], [50]).collect()
+
+    assert point.mean_probabilities == [0, 0, 1, 0, 0]
