@@ -55,7 +55,7 @@ def _train(
     settings: int = SearchPlan.settings,
     folds: int = SearchPlan.folds,
     seed: int = SearchPlan.seed,
-    max_rows: int = SearchPlan.max_rows,
+    max_rows: int = 0,
 ) -> Tables:
     """Explore, clean, split, tune, cross-validate, evaluate on held-out listings and save the classifier.
 

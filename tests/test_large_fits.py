@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from homeband.models import studies, trials
+from homeband.models import search, studies, trials
 from homeband.models.encoder import VECTOR, encode_training_rows
 from homeband.models.forest import ForestSetting, concurrent_fits
 from homeband.models.locality import alike_together
@@ -41,6 +41,20 @@ def model(training):
     return PriceModel.fit_encoded(training, ForestSetting(trees=2, max_depth=2))
 
 
+@pytest.fixture
+def fitted_rows(monkeypatch):
+    """Gathers the size of each training set of a search, instead of fitting forests on it."""
+    sizes = []
+
+    def score_settings(folds, settings, seed):
+        sizes.extend(fold.training for fold in folds)
+        return [[trials.Score(1, 1)] * len(folds) for _ in settings]
+
+    monkeypatch.setattr(search, "encode_training_rows", lambda rows, fits_at_once: rows.count())
+    monkeypatch.setattr(search, "score_settings", score_settings)
+    return sizes
+
+
 def test_a_large_table_is_fitted_whole_with_alike_rows_together(spark, training):
     rows = laid_out(training)
 
@@ -115,3 +129,9 @@ def test_feature_sets_of_a_table_that_fills_the_executors_take_turns(spark, mode
     compared = studies.compare_feature_sets(rows, homes(spark, 10), {"one": ["latitude"], "other": ["latitude"]})
 
     assert (compared.count(), len(threads)) == (2, 1)
+
+
+def test_the_folds_of_a_search_hold_all_rows_of_a_large_table(spark, fitted_rows):
+    search.random_search(homes(spark, 540_000))
+
+    assert fitted_rows == [360_000] * 3
