@@ -135,3 +135,9 @@ def test_the_folds_of_a_search_hold_all_rows_of_a_large_table(spark, fitted_rows
     search.random_search(homes(spark, 540_000))
 
     assert fitted_rows == [360_000] * 3
+
+
+def test_halving_ends_on_all_rows_of_a_large_table(spark, fitted_rows):
+    search.halving_search(homes(spark, 540_000), homes(spark, 10))
+
+    assert fitted_rows == [60_000, 180_000, 540_000]
