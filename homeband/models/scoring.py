@@ -56,7 +56,8 @@ def answer_requests(requests: DataFrame, model: PriceModel | None) -> DataFrame:
 def _predict_unless_error(inputs: DataFrame, model: PriceModel) -> DataFrame:
     error = F.coalesce("error", F.when(~none_null(NUMBER_OR_FLAG_INPUTS), PREDICTION_ERROR))
     features = with_derived_features(with_model_values(inputs)).withColumn("error", error)
-    return model.predict(features, only=F.col("error").isNull())
+    ordered = features if features.isStreaming else model.in_scoring_order(features)
+    return model.predict(ordered, only=F.col("error").isNull())
 
 
 class Predictor:

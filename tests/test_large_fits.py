@@ -14,8 +14,9 @@ from homeband.models.encoder import VECTOR, encode_training_rows
 from homeband.models.forest import ForestSetting, concurrent_fits
 from homeband.models.locality import alike_together
 from homeband.models.price_model import PriceModel
+from homeband.models.scoring import score_listings
 from tests.comparing import keyed
-from tests.samples import LOW, MIDDLE
+from tests.samples import LOW, MIDDLE, listing, table
 
 ROWS = 200_000
 
@@ -141,3 +142,13 @@ def test_halving_ends_on_all_rows_of_a_large_table(spark, fitted_rows):
     search.halving_search(homes(spark, 540_000), homes(spark, 10))
 
     assert fitted_rows == [60_000, 180_000, 540_000]
+
+
+def test_incoming_listings_are_scored_alike_ones_together_with_the_same_answers(spark, model):
+    incoming = [listing(uid, latitude=uid * 37 % 100 + 0.5) for uid in range(200)]
+    rows = table(spark, "listings", incoming).coalesce(1)
+
+    scored = score_listings(rows, model)
+
+    assert np.count_nonzero(np.abs(np.diff([row.latitude for row in scored.collect()])) > 20) < 8
+    assert keyed(scored, "uid") == keyed(score_listings(rows, replace(model, octiles={})), "uid")
