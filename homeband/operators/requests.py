@@ -29,7 +29,9 @@ def parse_payloads(requests: DataFrame) -> DataFrame:
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Replace ``payload`` by the typed inputs and ``error``: absent keys, or else the first broken rule."""
-    absent = F.concat_ws("', '", *(F.expr(f"IF(_body.{key} IS NULL, '{key}', NULL)") for key in REQUIRED_FEATURES))
+    keys = F.array(*(F.expr(f"IF(_body.{key} IS NULL, '{key}', NULL)") for key in REQUIRED_FEATURES))
+    # Compacting keeps Spark from fusing the checks with the typing of the inputs, into more code than the JVM compiles.
+    absent = F.array_join(F.array_compact(keys), "', '")
     missing = F.when(absent != "", F.concat(F.lit(f"{MISSING_FEATURES}['"), absent, F.lit("']")))
     error = F.coalesce(missing, first_error(_breaks))
     return _with_inputs(requests).select(*_envelope(requests), *INPUTS, error.alias("error"))

@@ -1,7 +1,10 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
 import inspect
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -39,6 +42,13 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def is_compiled(table):
+    """Whether the JVM compiles the generated code: it interprets methods of over 8,000 bytes. Needs a fixed plan."""
+    with redirect_stdout(io.StringIO()) as code:
+        table.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) <= 8000
+
+
 def close(left, right):
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(map(close, left, right))

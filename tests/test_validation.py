@@ -9,9 +9,9 @@ from homeband.operators.enrichment import REPLY_SCORES, with_reply_scores
 from homeband.operators.requests import check_requests, parse_payloads, validate_requests
 from homeband.operators.validation import with_validation_error
 from homeband.plans.prepare import validate_listings
-from homeband.schema import REQUIRED_FEATURES, MissingColumnsError
+from homeband.schema import MISSING_FEATURES, REQUIRED_FEATURES, MissingColumnsError
 from homeband.session import small_table
-from tests.comparing import keyed, plan_of
+from tests.comparing import is_compiled, keyed, plan_of
 from tests.samples import NOT_ONE_OBJECT, listing, payload, reply, request, table, write_table
 
 BAD_LATITUDE = "Invalid latitude: must be between -90 and 90"
@@ -116,3 +116,13 @@ def test_stored_listings_are_delivered_apart_and_gaps_break_only_the_range_rules
 def test_a_table_without_all_inputs_is_refused(spark):
     with pytest.raises(MissingColumnsError, match=r"Missing required features: \['homeType', 'hasSpa'\]"):
         with_validation_error(table(spark, "listings", [listing(1)]).drop("has_spa", "home_type"))
+
+
+def test_requests_are_checked_by_code_that_the_jvm_compiles(spark, tmp_path):
+    rows = [request(1, 1, payload()), request(2, 1, "{}")]
+    stored = write_table(tmp_path / "requests.parquet", "score_requests", rows)
+
+    checked = check_requests(spark.read.parquet(stored))
+
+    assert is_compiled(checked)
+    assert keyed(checked, "request_id", "error") == {1: None, 2: f"{MISSING_FEATURES}{list(REQUIRED_FEATURES)}"}
