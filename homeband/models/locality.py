@@ -19,6 +19,9 @@ Octiles = Mapping[str, Sequence[float]]
 _ROWS_FOR_OCTILES = 4096
 _CELL_FEATURES = 15
 
+# The sort keys, each with the bit that it takes from the number of a feature's eighth.
+_KEYS = {"_halves": 2, "_quarters": 1, "_eighths": 0}
+
 
 def learn_octiles(rows: DataFrame, names: Sequence[str]) -> Octiles:
     """Rough octiles, from the rows whose ids hash lowest. They only order rows; trees find their own thresholds."""
@@ -31,9 +34,9 @@ def learn_octiles(rows: DataFrame, names: Sequence[str]) -> Octiles:
     }
 
 
-def likeness_order(octiles: Octiles) -> list[Column]:
-    """Sort keys of a Z-order: in which half of every feature a row lies, then in which quarter and eighth."""
-    return [_digits(octiles, step) for step in (4, 2, 1)]
+def sorted_by_likeness(rows: DataFrame, octiles: Octiles, *ties: str) -> DataFrame:
+    """Each partition in Z-order: by the half of every feature that a row lies in, then by the quarter and eighth."""
+    return _with_keys(rows, octiles).sortWithinPartitions(*_KEYS, *ties).drop(*_KEYS)
 
 
 def alike_together(rows: DataFrame, octiles: Octiles, partitions: int) -> DataFrame:
@@ -41,19 +44,34 @@ def alike_together(rows: DataFrame, octiles: Octiles, partitions: int) -> DataFr
 
     Rows take random places within their cell, so a cell that is larger than a partition is spread over several.
     """
-    celled = rows.withColumn("_cell", _digits(dict(list(octiles.items())[:_CELL_FEATURES]), 4))
+    celled = rows.withColumn("_cell", _cell(octiles))
     cells, sizes = zip(*sorted(celled.groupBy("_cell").count().collect()))
     spans = zip(cells, accumulate(sizes, initial=0), sizes)
     places = small_table(rows.sparkSession, spans, "_cell bigint, _start bigint, _size bigint")
     partition = F.expr(f"int((_start + pmod(xxhash64(uid), _size)) * {partitions} DIV {sum(sizes)})")
     dealt = celled.join(F.broadcast(places), "_cell").repartitionById(partitions, partition)
-    return dealt.select(*rows.columns).sortWithinPartitions(*likeness_order(octiles), "uid")
+    return sorted_by_likeness(dealt.select(*rows.columns), octiles, "uid")
 
 
-def _digits(octiles: Octiles, step: int) -> Column:
-    """A bit per feature, as far as a bigint goes: whether the row is above an odd number of every ``step``-th cut."""
-    bits = []
-    for place, (name, cuts) in zip(range(62, -1, -1), octiles.items()):
-        above = " ^ ".join(f"IF({name} > {cut!r}D, 1L, 0L)" for cut in cuts[step - 1 :: step])
-        bits.append(f"shiftleft({above}, {place})")
+def _cell(octiles: Octiles) -> Column:
+    """A bit per leading feature, set in its upper half. They are the lowest bits, which hash joins tell apart."""
+    medians = [(name, cuts[3]) for name, cuts in octiles.items()][:_CELL_FEATURES]
+    bits = (f"IF({name} > {cut!r}D, {1 << place}L, 0L)" for place, (name, cut) in enumerate(reversed(medians)))
     return F.expr(" | ".join(bits))
+
+
+def _with_keys(rows: DataFrame, octiles: Octiles) -> DataFrame:
+    """Add the sort keys, of a bit per feature as far as a bigint goes. A sort would compute them for each comparison.
+
+    The cuts are counted in a loop, since a branch for each makes more code than the JVM compiles.
+    """
+    eighths = {
+        f"_{name}_eighth": F.expr(f"size(filter(array({', '.join(f'{cut!r}D' for cut in cuts)}), _c -> {name} > _c))")
+        for name, cuts in octiles.items()
+    }
+    places = list(zip(eighths, range(62, -1, -1)))
+    keys = {
+        key: F.expr(" | ".join(f"shiftleft({eighth} >> {bit} & 1L, {place})" for eighth, place in places))
+        for key, bit in _KEYS.items()
+    }
+    return rows.withColumns(eighths).withColumns(keys).drop(*eighths)

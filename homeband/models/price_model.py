@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from homeband.functions.bands import leading_band
 from homeband.models.encoder import Slot, TrainingSet, encode_training_rows
 from homeband.models.forest import PROBABILITY, ForestSetting, fit_forest
-from homeband.models.locality import Octiles, likeness_order
+from homeband.models.locality import Octiles, sorted_by_likeness
 from homeband.operators.cleaning import FillValues, learn_fill_values, staged_training_rows
 from homeband.schema import FEATURES, SEED
 from homeband.sources import files
@@ -67,7 +67,7 @@ class PriceModel:
 
     def in_scoring_order(self, rows: DataFrame) -> DataFrame:
         """Rows with features, alike ones together in each partition. ``predict`` gives the same answers, sooner."""
-        return rows.sortWithinPartitions(*likeness_order(self.octiles)) if self.octiles else rows
+        return sorted_by_likeness(rows, self.octiles) if self.octiles else rows
 
     def predict(self, rows: DataFrame, only: Column | None = None) -> DataFrame:
         """Add ``prediction``, ``probabilities`` (in band order) and ``confidence`` to rows with features.
