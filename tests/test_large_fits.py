@@ -15,7 +15,8 @@ from homeband.models.forest import ForestSetting, concurrent_fits
 from homeband.models.locality import alike_together
 from homeband.models.price_model import PriceModel
 from homeband.models.scoring import score_listings
-from tests.comparing import keyed
+from homeband.session import materialize
+from tests.comparing import is_compiled, keyed, plan_of
 from tests.samples import LOW, MIDDLE, listing, table
 
 ROWS = 200_000
@@ -73,6 +74,23 @@ def test_rows_that_are_all_alike_or_lack_values_still_fill_every_partition(spark
     assert sum(sizes) == 8000 and sizes == pytest.approx([2000] * 4, rel=0.1)
 
 
+def test_rows_are_laid_out_in_z_order_by_keys_that_are_computed_before_the_sort(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    octiles = {f"x{number}": [-1.0, 0.0, 0.0, 1.0, 2.0, 3.0, 4.0] for number in range(22)}
+    values = (f"nullif(pmod(hash(id % 40, '{name}'), 6) + id % 3 - 2D, 2D) AS {name}" for name in octiles)
+    rows = materialize(spark.range(300).selectExpr("id AS uid", *values))
+
+    def place(row):
+        eighths = [sum(row[name] is not None and row[name] > cut for cut in cuts) for name, cuts in octiles.items()]
+        return [eighth // step for step in (4, 2, 1) for eighth in eighths], row.uid
+
+    dealt = alike_together(rows, octiles, 1)
+
+    assert dealt.collect() == sorted(rows.collect(), key=place)
+    (sort,) = (line for line in plan_of(dealt).splitlines() if "Sort [" in line)
+    assert "x0" not in sort and is_compiled(dealt)
+
+
 def test_a_reloaded_model_scores_alike_rows_together_with_the_same_answers(spark, model, tmp_path):
     rows = homes(spark, 500).coalesce(1)
     model.save(spark, str(tmp_path))
@@ -152,3 +170,13 @@ def test_incoming_listings_are_scored_alike_ones_together_with_the_same_answers(
 
     assert np.count_nonzero(np.abs(np.diff([row.latitude for row in scored.collect()])) > 20) < 8
     assert keyed(scored, "uid") == keyed(score_listings(rows, replace(model, octiles={})), "uid")
+
+
+def test_held_out_listings_are_scored_alike_ones_together_with_the_same_answers(spark, model):
+    rows = homes(spark, 500).coalesce(1)
+    latitudes = keyed(rows, "uid", "latitude")
+
+    pairs = studies.prediction_pairs(model, rows)
+
+    assert np.count_nonzero(np.abs(np.diff([latitudes[row.uid] for row in pairs.collect()])) > 20) < 8
+    assert keyed(pairs, "uid") == keyed(studies.prediction_pairs(replace(model, octiles={}), rows), "uid")
