@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from homeband.models import search, studies, trials
 from homeband.models.encoder import VECTOR, encode_training_rows
-from homeband.models.forest import ForestSetting, concurrent_fits
+from homeband.models.forest import ForestSetting, concurrent_fits, fit_forest
 from homeband.models.locality import alike_together
 from homeband.models.price_model import PriceModel
 from homeband.models.scoring import score_listings
@@ -135,6 +135,18 @@ def test_folds_that_fill_the_executors_are_fitted_one_at_a_time(spark, training)
     assert at_once(256_000 * cores, 2 * cores) == 1 < at_once(10_000, 1)
 
 
+def test_a_fit_that_outgrows_the_executors_caches_no_node_ids_and_gives_the_same_forest(spark):
+    rows = homes(spark, 2000).withColumn("city", F.expr("'town' || uid % 5"))
+    small, setting = encode_training_rows(rows, ["latitude", "city"]), ForestSetting(trees=4)
+
+    roomy, cramped = (fit_forest(training, setting) for training in (small, replace(small, rows=10**10)))
+
+    assert (roomy.getCacheNodeIds(), cramped.getCacheNodeIds()) == (True, False)
+    assert roomy.toDebugString.splitlines()[1:] == cramped.toDebugString.splitlines()[1:]
+    assert roomy.featureImportances == cramped.featureImportances
+    assert roomy.transform(small.vectors).collect() == cramped.transform(small.vectors).collect()
+
+
 def test_feature_sets_of_a_table_that_fills_the_executors_take_turns(spark, model, monkeypatch):
     rows, threads = homes(spark, 300_000 * spark.sparkContext.defaultParallelism), set()
 
