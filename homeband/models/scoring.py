@@ -56,8 +56,13 @@ def answer_requests(requests: DataFrame, model: PriceModel | None) -> DataFrame:
 def _predict_unless_error(inputs: DataFrame, model: PriceModel) -> DataFrame:
     error = F.coalesce("error", F.when(~none_null(NUMBER_OR_FLAG_INPUTS), PREDICTION_ERROR))
     features = with_derived_features(with_model_values(inputs)).withColumn("error", error)
-    ordered = features if features.isStreaming else model.in_scoring_order(features)
-    return model.predict(ordered, only=F.col("error").isNull())
+    arranged = _one_task_per_core(features) if features.isStreaming else model.in_scoring_order(features)
+    return model.predict(arranged, only=F.col("error").isNull())
+
+
+def _one_task_per_core(stream: DataFrame) -> DataFrame:
+    """Each task unpacks a copy of the forest, and a stream would run one per state partition in every micro-batch."""
+    return stream.coalesce(stream.sparkSession.sparkContext.defaultParallelism)
 
 
 class Predictor:

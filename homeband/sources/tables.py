@@ -12,6 +12,7 @@ from homeband.schema import TABLE_SCHEMAS, MissingColumnsError
 from homeband.sources.outputs import locate
 
 _FILES_PER_CORE = 4
+_PARQUET_BYTES_PER_CORE = 128 << 20
 _SMALL_INPUT_BYTES = 32 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
 
@@ -55,9 +56,13 @@ def stream_reader(spark: SparkSession) -> DataStreamReader:
 
 
 def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The Parquet files at ``location``, and those that arrive later, as a stream of the table ``name``."""
+    """The Parquet files at ``location``, and those that arrive later, as a stream of the table ``name``.
+
+    Every micro-batch saves all partitions of a stream's state, so a backlog is portioned by its bytes, not its files.
+    """
     parent, slash, leaf = locate(spark, location).rstrip("/").rpartition("/")
-    reader = stream_reader(spark).schema(read_table(spark, location, name).schema)
+    portion = _PARQUET_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.option("maxBytesPerTrigger", portion).schema(read_table(spark, location, name).schema)
     # A file stream takes a folder or a glob; as a glob, the location may be a single file too.
     return reader.parquet(f"{parent}{slash}{{{leaf}}}")
 

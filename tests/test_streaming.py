@@ -113,6 +113,32 @@ def test_streamed_requests_get_one_answer_each_and_the_same_as_in_a_batch(spark,
     assert answers.where("success <> (scored_at IS NOT NULL)").isEmpty()
 
 
+def test_a_stream_with_many_state_partitions_scores_in_one_task_per_core(spark, model_location, tmp_path, setting):
+    cores = spark.sparkContext.defaultParallelism
+    setting("spark.sql.shuffle.partitions", str(3 * cores))
+    ids = range(30 * cores)
+    inbox = write_table(tmp_path / "in.parquet", "score_requests", [request(each, 1, payload()) for each in ids] * 2)
+    job = RequestScoring(spark, str(tmp_path / "out"), PriceModel.load(spark, model_location))
+
+    answers = job.catch_up(read_stream(spark, inbox, "score_requests"))
+
+    assert sorted(answers.select("request_id", "success").collect()) == [(each, True) for each in ids]
+    assert len(answers.inputFiles()) <= cores
+
+
+def test_a_backlog_of_many_small_files_is_one_micro_batch(spark, tmp_path):
+    count = 5 * spark.sparkContext.defaultParallelism
+    for number in range(count):
+        write_table(tmp_path / f"inbox/{number}.parquet", "score_requests", [request(number, 1, payload())])
+    job = ValidationCounts(spark, str(tmp_path / "out"))
+
+    query = job.start(read_stream(spark, str(tmp_path / "inbox"), "score_requests"))
+    query.awaitTermination()
+
+    assert [batch.numInputRows for batch in query.recentProgress if batch.numInputRows] == [count]
+    assert job.result().select("outcome", "requests").collect() == [("valid", count)]
+
+
 def test_hours_are_wall_clock_hours_in_any_session_time_zone(spark, tmp_path, setting):
     setting("spark.sql.session.timeZone", "America/Chicago")
     skipped_there = 6 * 24 + 2
