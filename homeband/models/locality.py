@@ -18,9 +18,7 @@ Octiles = Mapping[str, Sequence[float]]
 
 _ROWS_FOR_OCTILES = 4096
 _CELL_FEATURES = 15
-
-# The sort keys, each with the bit that it takes from the number of a feature's eighth.
-_KEYS = {"_halves": 2, "_quarters": 1, "_eighths": 0}
+_KEY_BITS = 63
 
 
 def learn_octiles(rows: DataFrame, names: Sequence[str]) -> Octiles:
@@ -36,7 +34,8 @@ def learn_octiles(rows: DataFrame, names: Sequence[str]) -> Octiles:
 
 def sorted_by_likeness(rows: DataFrame, octiles: Octiles, *ties: str) -> DataFrame:
     """Each partition in Z-order: by the half of every feature that a row lies in, then by the quarter and eighth."""
-    return _with_keys(rows, octiles).sortWithinPartitions(*_KEYS, *ties).drop(*_KEYS)
+    keys = _sort_keys(octiles)
+    return rows.withColumns(keys).sortWithinPartitions(*keys, *ties).drop(*keys)
 
 
 def alike_together(rows: DataFrame, octiles: Octiles, partitions: int) -> DataFrame:
@@ -60,18 +59,26 @@ def _cell(octiles: Octiles) -> Column:
     return F.expr(" | ".join(bits))
 
 
-def _with_keys(rows: DataFrame, octiles: Octiles) -> DataFrame:
-    """Add the sort keys, of a bit per feature as far as a bigint goes. A sort would compute them for each comparison.
+def _sort_keys(octiles: Octiles) -> dict[str, Column]:
+    """A row's place in the Z-order, in as few bigints as hold it. A sort reads rows only where their first key ties.
 
-    The cuts are counted in a loop, since a branch for each makes more code than the JVM compiles.
+    The features' bits are joined in a loop, since all their branches make more code than the JVM compiles.
     """
-    eighths = {
-        f"_{name}_eighth": F.expr(f"size(filter(array({', '.join(f'{cut!r}D' for cut in cuts)}), _c -> {name} > _c))")
-        for name, cuts in octiles.items()
-    }
-    places = list(zip(eighths, range(62, -1, -1)))
-    keys = {
-        key: F.expr(" | ".join(f"shiftleft({eighth} >> {bit} & 1L, {place})" for eighth, place in places))
-        for key, bit in _KEYS.items()
-    }
-    return rows.withColumns(eighths).withColumns(keys).drop(*eighths)
+    width, keys = len(octiles), {}
+    spaced = [sum((eighth >> bit & 1) << bit * width for bit in range(3)) for eighth in range(8)]
+    for lowest in reversed(range(0, 3 * width, _KEY_BITS)):
+        parts = (
+            _by_stretch(name, cuts, [(bits << place >> lowest) % 2**_KEY_BITS for bits in spaced])
+            for place, (name, cuts) in enumerate(reversed(octiles.items()))
+        )
+        keys[f"_likeness_{lowest}"] = F.expr(f"aggregate(array({', '.join(parts)}), 0L, (_a, _b) -> _a | _b)")
+    return keys
+
+
+def _by_stretch(name: str, cuts: Sequence[float], numbers: Sequence[int]) -> str:
+    """SQL for one of ``numbers``, by how many of the rising ``cuts`` a column exceeds. It is found by bisection."""
+    if not cuts:
+        return f"{numbers[0]}L"
+    middle = len(cuts) // 2
+    above = _by_stretch(name, cuts[middle + 1 :], numbers[middle + 1 :])
+    return f"IF({name} > {cuts[middle]!r}D, {above}, {_by_stretch(name, cuts[:middle], numbers)})"

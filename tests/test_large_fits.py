@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from homeband.models import search, studies, trials
 from homeband.models.encoder import VECTOR, encode_training_rows
 from homeband.models.forest import ForestSetting, concurrent_fits, fit_forest
-from homeband.models.locality import alike_together
+from homeband.models.locality import alike_together, sorted_by_likeness
 from homeband.models.price_model import PriceModel
 from homeband.models.scoring import score_listings
 from homeband.session import materialize
@@ -91,6 +91,26 @@ def test_rows_are_laid_out_in_z_order_by_keys_that_are_computed_before_the_sort(
     assert "x0" not in sort and is_compiled(dealt)
 
 
+@pytest.mark.parametrize("width", [1, 15, 21])
+def test_one_sort_key_holds_the_whole_z_order_of_up_to_21_features(spark, setting, width):
+    setting("spark.sql.adaptive.enabled", "false")
+    cuts = [-1.0, 0.0, 0.0, 1.0, 2.0, 3.0, 4.0]
+    choices = "array(NULL, double('-inf'), -1D, -0D, 0.5D, 1D, 2D, 3D, 3.5D, 9D, double('nan'))"
+    names = [f"x{number}" for number in range(width)]
+    values = (f"{choices}[pmod(hash(id % 40, '{name}'), 9) + int(id % 3)] AS {name}" for name in names)
+    rows = materialize(spark.range(300, numPartitions=1).selectExpr("id AS uid", *values))
+
+    def place(row):
+        eighths = [0 if row[name] is None else np.searchsorted(cuts, row[name]) for name in names]
+        return [eighth // step for step in (4, 2, 1) for eighth in eighths], row.uid
+
+    ordered = sorted_by_likeness(rows, dict.fromkeys(names, cuts), "uid")
+
+    assert [row.uid for row in ordered.collect()] == [row.uid for row in sorted(rows.collect(), key=place)]
+    (sort,) = (line for line in plan_of(ordered).splitlines() if "Sort [" in line)
+    assert sort.count(" ASC ") == 2
+
+
 def test_a_reloaded_model_scores_alike_rows_together_with_the_same_answers(spark, model, tmp_path):
     rows = homes(spark, 500).coalesce(1)
     model.save(spark, str(tmp_path))
